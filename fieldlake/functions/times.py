@@ -30,6 +30,11 @@ def moment(value: datetime | date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    """The dates from ``first`` to ``last``, both included."""
+    return [first + DAY * offset for offset in range((last - first).days + 1)]
+
+
 def event_date() -> Column:
     return F.col("event_timestamp").cast("date").alias("event_date")
 

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.operators.series import with_slice
+from fieldlake.session import set_defaults
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
+    """Join rows to a summary that has one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
-    from a shuffle, and an aggregate on the join key does not. Rebalancing it, the small side,
-    restores that. It is still broadcast if its measured size allows.
+    from a shuffle, which an aggregate on the join key does not, and by default only if no later step
+    needs the key whole. Rebalancing the summary, the small side, and one setting lift both limits.
+    The summary is still broadcast if its measured size allows.
     """
+    set_defaults(rows.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     return rows.join(summary.hint("rebalance"), on, how)
 
 

@@ -4,55 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import HOUR, floor_time, utc_offset
-from fieldlake.metrics import AIR_TEMPERATURE
+from fieldlake.metrics import AIR_TEMPERATURE, Metric
+from fieldlake.operators.joins import join_summary
 from fieldlake.operators.quantiles import percentile, value_at, with_ranks
 from fieldlake.operators.records import valued
 from fieldlake.operators.spatial import CROWDED_SITES, SiteGrid, located
+from fieldlake.schemas import SENSOR_KEY
 from fieldlake.sources.folders import Scratch
 
 
-def with_neighbour_median(
-    values: DataFrame, occasion: Sequence[str], radius_km: float, crowded: int = CROWDED_SITES
-) -> DataFrame:
-    """Add the number of other fields within the radius, and the lower median of their values.
+def hourly_medians(readings: DataFrame, fields: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Each sensor's lower median ``value`` per UTC hour, with the columns of its field.
 
-    ``values`` is saved, and has a ``site``, ``point`` and ``value`` per field and ``occasion``. The
-    work is done once per site, on counts per value in the surrounding cubes. Those include the
-    field itself; leaving it out moves the median by at most one place.
+    Only ``fields`` with a ``utc_offset_minutes`` count.
     """
-    grid = SiteGrid(values, radius_km, crowded=crowded)
+    hour = floor_time(F.col("event_timestamp") - utc_offset(), HOUR).alias("hour_utc")
+    sensor_hour = ["hour_utc", *SENSOR_KEY]
+    clocks = fields.select("field_id", "utc_offset_minutes").dropna()
     counts = (
-        values.withColumn("node", F.explode(grid.nodes_holding()))
-        .groupBy("node", *occasion, "value")
+        join_summary(valued(readings, metrics), clocks, "field_id")
+        .groupBy(hour, *SENSOR_KEY, "value")
         .count()
     )
-    here = ["site", *occasion]
-    around = (
-        values.select(here)
-        .distinct()
-        .join(grid.surroundings().select("site", "node"), "site")
-        .join(counts, ["node", *occasion])
-    )
-    middle = F.floor(F.col("total") / 2)
-    medians = (
-        with_ranks(around, here)
-        .groupBy(here)
-        .agg(
-            (F.max("total") - 1).alias("neighbours"),
-            value_at(middle).alias("middle"),
-            value_at(middle + 1).alias("after_middle"),
-        )
-    )
-    own_is_before = F.col("value") <= F.col("middle")
-    median = F.when(own_is_before, F.col("after_middle")).otherwise(F.col("middle"))
     return (
-        values.join(medians, here)
-        .withColumn("neighbour_median", F.when(F.col("neighbours") > 0, median))
-        .drop("middle", "after_middle")
+        with_ranks(counts, sensor_hour)
+        .groupBy(sensor_hour)
+        .agg(percentile(50).alias("value"))
+        .join(fields, "field_id")
     )
 
 
@@ -64,29 +46,47 @@ def neighbour_check(
     tolerance_c: int = 4,
     crowded: int = CROWDED_SITES,
 ) -> DataFrame:
-    """Each field's hourly air temperature beside that of at least two fields nearby."""
-    fields = located(registry).where(F.col("utc_offset_minutes").isNotNull())
-    hour = floor_time(F.col("event_timestamp") - utc_offset(), HOUR).alias("hour_utc")
-    field_hour = ["field_id", "site", "point", "hour_utc"]
+    """Each field's hourly air temperature beside the median of at least two fields nearby.
+
+    The work is done once per site, on counts per value in the surrounding cubes. Those include the
+    field itself; leaving it out moves the median by at most one place.
+    """
+    hourly = scratch.save(
+        hourly_medians(readings, located(registry), [AIR_TEMPERATURE]).select(
+            "field_id", "hour_utc", "value", "site", "point"
+        )
+    )
+    grid = SiteGrid(hourly, radius_km, crowded=crowded)
     counts = (
-        valued(readings, [AIR_TEMPERATURE])
-        .join(fields.select("field_id", "utc_offset_minutes"), "field_id")
-        .groupBy("field_id", hour, "value")
+        hourly.withColumn("node", F.explode(grid.nodes_holding()))
+        .groupBy("hour_utc", "node", "value")
         .count()
     )
-    hourly = (
-        with_ranks(counts, ["field_id", "hour_utc"])
-        .groupBy("field_id", "hour_utc")
-        .agg(percentile(50).alias("value"))
-        .join(fields, "field_id")
-        .select(*field_hour, "value")
+    site_hour = ["hour_utc", "site"]
+    around = (
+        hourly.select(site_hour)
+        .distinct()
+        .join(grid.surroundings().select("site", "node"), "site")
+        .join(counts, ["hour_utc", "node"])
+    )
+    middle = F.floor(F.col("total") / 2)
+    sites = (
+        with_ranks(around, site_hour)
+        .groupBy(site_hour)
+        .agg(
+            (F.max("total") - 1).alias("neighbours"),
+            value_at(middle).alias("middle"),
+            value_at(middle + 1).alias("after_middle"),
+        )
+        .where(F.col("neighbours") >= 2)
     )
-    compared = with_neighbour_median(scratch.save(hourly), ["hour_utc"], radius_km, crowded)
-    return compared.where(F.col("neighbours") >= 2).select(
+    own = F.col("value")
+    median = F.when(own <= F.col("middle"), F.col("after_middle")).otherwise(F.col("middle"))
+    return hourly.join(sites, site_hour).select(
         "field_id",
         "hour_utc",
-        F.col("value").alias("own_value"),
+        own.alias("own_value"),
         "neighbours",
-        "neighbour_median",
-        (F.abs(F.col("value") - F.col("neighbour_median")) > tolerance_c).alias("suspect"),
+        median.alias("neighbour_median"),
+        (F.abs(own - median) > tolerance_c).alias("suspect"),
     )

@@ -10,6 +10,7 @@ from fieldlake.plans.sandbox import Sandbox
 from fieldlake.quality import (
     baselines,
     delivery,
+    drift,
     layers,
     neighbours,
     payloads,
@@ -142,3 +143,10 @@ def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's hourly air temperature against nearby fields, to expose biased sensors."""
     snapshot = Snapshot(spark, data_dir)
     return neighbours.neighbour_check(snapshot.readings, snapshot.registry, Scratch(spark))
+
+
+def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a sensor slowly drifts away from its neighbours and the forecast."""
+    snapshot = Snapshot(spark, data_dir)
+    forecast = forecasts.latest_forecasts(forecasts.inspect_responses(snapshot.responses))
+    return drift.detect_drift(snapshot.readings, snapshot.registry, forecast, Scratch(spark))

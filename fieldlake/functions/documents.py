@@ -1,8 +1,11 @@
-"""JSON documents as variants, which tell an absent key from a null and a number from its text."""
+"""JSON documents as variants, which tell an absent key from a null and a number from its text.
+
+Parsing relies on the session having the library's defaults, which allow repeated keys.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldlake.functions.binding import let
@@ -20,11 +23,6 @@ _JSON_TYPES = {
 }
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key win. By default Spark rejects the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _sealed(text: Column) -> Column:
     """``[text, hash of text]``, parsed.
 
@@ -69,9 +67,9 @@ def is_nothing(value: Column) -> Column:
 
 def as_number(value: Column, data_type: str) -> Column:
     """A JSON number that fits ``data_type``; null for anything else, quoted numbers included."""
-    return F.when(json_type(value) == "number", value.try_cast(data_type))
+    return F.to_json(value).try_cast(data_type)
 
 
 def as_text(value: Column) -> Column:
     """A JSON string; null for anything else."""
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -6,22 +6,18 @@ exploded, so validation needs no shuffle.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.binding import let
-from fieldlake.functions.documents import (
-    allow_repeated_keys,
-    as_number,
-    as_text,
-    json_type,
-    member,
-    parse_document,
-)
+from fieldlake.functions.documents import as_number, as_text, json_type, member, parse_document
 from fieldlake.functions.times import from_epoch_seconds
 from fieldlake.operators.conform import assign_ids
 from fieldlake.operators.merge import merge
 from fieldlake.schemas import FORECAST, FORECAST_KEY
+from fieldlake.session import set_defaults
 
 RESPONSE_COLUMNS = ("response_id", "location_name", "fetched_at")
 
@@ -49,25 +45,12 @@ _ELEMENT_RULES = ("missing_key", "bad_value", "too_wide")
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Each distinct response with its typed ``elements`` and its ``broken_rules``, both arrays."""
-    allow_repeated_keys(responses.sparkSession)
-    elements, location = F.col("elements"), F.col("location_name")
-    parsed = responses.dropDuplicates(["response_id"]).select(
-        *RESPONSE_COLUMNS, F.transform(_list_of(F.col("body")), _element).alias("elements")
-    )
-    longest = _COLUMNS["location_name"].max_length
-    times = F.array_compact(elements["dt"]["value"])
-    faults = F.concat(*(elements[name]["fault"] for name in ("dt", *VALUE_PATHS)))
-    response_rules = {
-        "bad_envelope": F.col("fetched_at").isNull(),
-        "bad_location": location.isNull() | ~F.length(location).between(1, longest),
-        "bad_body": elements.isNull(),
-        "repeated_dt": F.size(F.array_distinct(times)) < F.size(times),
-    }
-    broken = F.concat(
-        F.array_compact(F.array(*(F.when(test, rule) for rule, test in response_rules.items()))),
-        F.array_intersect(F.lit(list(_ELEMENT_RULES)), F.coalesce(faults, F.array())),
+    set_defaults(responses.sparkSession)
+    return (
+        responses.dropDuplicates(["response_id"])
+        .select(*RESPONSE_COLUMNS, _typed_elements().alias("elements"))
+        .withColumn("broken_rules", _broken_rules())
     )
-    return parsed.withColumn("broken_rules", broken)
 
 
 def is_accepted() -> Column:
@@ -138,7 +121,7 @@ def current_forecast(stored: DataFrame, responses: DataFrame) -> DataFrame:
 
 def promote_payload(forecast: DataFrame) -> DataFrame:
     """Lift the values of ``EXTRA_PATHS`` and all weather ``conditions`` out of stored payloads."""
-    allow_repeated_keys(forecast.sparkSession)
+    set_defaults(forecast.sparkSession)
     payload = F.col("payload")
     weather = F.try_variant_get(payload, "$.weather", "array<variant>")
     names = F.array_compact(F.transform(weather, lambda entry: as_text(member(entry, "$.main"))))
@@ -158,6 +141,29 @@ def _with_payload(elements: DataFrame) -> DataFrame:
     return elements.withColumn("raw_payload", F.to_json("element")).drop("element")
 
 
+@cache
+def _typed_elements() -> Column:
+    return F.transform(_list_of(F.col("body")), _element)
+
+
+@cache
+def _broken_rules() -> Column:
+    elements, location = F.col("elements"), F.col("location_name")
+    longest = _COLUMNS["location_name"].max_length
+    times = F.array_compact(elements["dt"]["value"])
+    faults = F.concat(*(elements[name]["fault"] for name in ("dt", *VALUE_PATHS)))
+    response_rules = {
+        "bad_envelope": F.col("fetched_at").isNull(),
+        "bad_location": location.isNull() | ~F.length(location).between(1, longest),
+        "bad_body": elements.isNull(),
+        "repeated_dt": F.size(F.array_distinct(times)) < F.size(times),
+    }
+    return F.concat(
+        F.array_compact(F.array(*(F.when(test, rule) for rule, test in response_rules.items()))),
+        F.array_intersect(F.lit(list(_ELEMENT_RULES)), F.coalesce(faults, F.array())),
+    )
+
+
 def _list_of(body: Column) -> Column:
     """A body's list as an array of variants: empty if it has none, null if the body is bad."""
 

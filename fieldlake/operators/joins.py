@@ -21,7 +21,7 @@ def join_summary(
     needs the key whole. Rebalancing the summary, the small side, and one setting lift both limits.
     The summary is still broadcast if its measured size allows.
     """
-    set_defaults(rows.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    set_defaults(rows.sparkSession)
     return rows.join(summary.hint("rebalance"), on, how)
 
 

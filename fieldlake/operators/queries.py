@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlake.metrics import CRITICAL_HIGH, PRECIPITATION, SOIL_MOISTURE
 from fieldlake.operators import forecasts, lookups, records, resample, reshape

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.status import per_metric
+from fieldlake.functions.times import event_date
 from fieldlake.metrics import DEFAULT_PHASE, METRICS
 from fieldlake.operators.conform import Clock, assign_ids, stamp_audit_time
 from fieldlake.operators.joins import join_summary
@@ -29,19 +31,20 @@ def overflowing_values(readings: DataFrame) -> DataFrame:
     return series_points(readings, METRICS).where(_too_wide())
 
 
-def require_fit(readings: DataFrame) -> None:
-    """Raise :class:`MetricOverflow` unless every record of ``readings`` fits TRUSTED.
+def require_fit(readings: DataFrame) -> list[date]:
+    """The readings' event dates, provided that every record fits TRUSTED.
 
-    Usually no single reading is too wide, which a scan of two columns shows without a shuffle.
+    Otherwise :class:`MetricOverflow` is raised. Usually no single reading is too wide, which the one
+    narrow scan for the dates shows without pivoting.
     """
-    suspects = readings.where(_too_wide())
-    if suspects.count() == 0:
-        return
-    overflows = overflowing_values(readings_of(readings, suspects))
-    described = F.concat_ws(" ", *RECORD_KEY, "measurement_type", "value")
-    examples = [text for (text,) in overflows.select(described).take(_EXAMPLES_IN_ERROR)]
-    if examples:
-        raise MetricOverflow(f"too wide for TRUSTED: {'; '.join(examples)}")
+    days = readings.groupBy(event_date()).agg(F.bool_or(_too_wide())).collect()
+    if any(has_suspects for _, has_suspects in days):
+        overflows = overflowing_values(readings_of(readings, readings.where(_too_wide())))
+        described = F.concat_ws(" ", *RECORD_KEY, "measurement_type", "value")
+        examples = [text for (text,) in overflows.select(described).take(_EXAMPLES_IN_ERROR)]
+        if examples:
+            raise MetricOverflow(f"too wide for TRUSTED: {'; '.join(examples)}")
+    return [day for day, _ in days]
 
 
 def trusted_rows(readings: DataFrame, clock: Clock, phase: str = DEFAULT_PHASE) -> DataFrame:
@@ -82,7 +85,4 @@ def narrow_batches(wide: DataFrame, batch: str) -> DataFrame:
 
 
 def _too_wide() -> Column:
-    value, narrowest = F.col("value"), min(metric.overflow_at for metric in METRICS)
-    # The first test is implied by the second, but Parquet can skip row groups by it.
-    beyond_narrowest = (value >= narrowest) | (value <= -narrowest)
-    return beyond_narrowest & (F.abs(value) >= per_metric(lambda metric: metric.overflow_at))
+    return F.abs("value") >= per_metric(lambda metric: metric.overflow_at)

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.binding import let
 from fieldlake.metrics import GRADUAL_METRICS
 from fieldlake.operators.records import series_points
 from fieldlake.schemas import SENSOR_KEY
 from fieldlake.sources.folders import Scratch
 
-VALUES_PER_ROW = 100_000
+VALUES_PER_ROW = 20_000
 
 _SENSOR = list(SENSOR_KEY)
 
@@ -37,109 +38,88 @@ def clipped_baselines(
         .withColumn("value", (F.col("value") * 100).cast("double"))
     )
     sizes = counts.groupBy(_SENSOR).agg(
-        F.count("*").alias("distinct_values"), F.round(F.avg("value")).alias("origin")
+        F.count("*").alias("distinct_values"),
+        F.sum("count").alias("points"),
+        F.round(F.avg("value")).alias("origin"),
     )
-    wide = sizes.where(F.col("distinct_values") > values_per_row).drop("distinct_values")
+    wide = sizes.where(F.col("distinct_values") > values_per_row)
     if wide.isEmpty():
         return _describe(_clip_in_rows(counts, deviations))
     wide = scratch.save(wide)
     in_rows = _clip_in_rows(counts.join(wide, _SENSOR, "left_anti"), deviations)
     in_jobs = _clip_in_jobs(counts.join(wide, _SENSOR), scratch, deviations)
-    return _describe(in_rows.unionByName(in_jobs))
-
-
-def _moments(origin: Column, count: Column, total: Column, squares: Column) -> Column:
-    """Sums of values measured from a nearby ``origin``, which keeps the variance accurate."""
-    parts = {"origin": origin, "count": count, "total": total, "squares": squares}
-    return F.struct(*(part.cast("double").alias(name) for name, part in parts.items()))
-
-
-def _scaled_variance(moments: Column) -> Column:
-    """The population variance times the squared count."""
-    spread = moments["count"] * moments["squares"] - moments["total"] * moments["total"]
-    return F.greatest(spread, F.lit(0.0))
-
-
-def _is_normal(value: Column, moments: Column, deviations: float) -> Column:
-    """Without a division or a root, so that a value exactly at the limit stays."""
-    distance = moments["count"] * (value - moments["origin"]) - moments["total"]
-    return distance * distance <= _scaled_variance(moments) * deviations**2
-
-
-def _moments_of(entries: Column) -> Column:
-    def add(moments: Column, entry: Column) -> Column:
-        offset, count = entry["value"] - moments["origin"], entry["count"]
-        return _moments(
-            moments["origin"],
-            moments["count"] + count,
-            moments["total"] + offset * count,
-            moments["squares"] + offset * offset * count,
-        )
-
-    middle, zero = entries[(F.size(entries) / 2).cast("int")]["value"], F.lit(0)
-    return F.aggregate(entries, _moments(middle, zero, zero, zero), add)
+    return _describe(in_rows).unionByName(_describe(in_jobs))
 
 
 def _clip_in_rows(counts: DataFrame, deviations: float) -> DataFrame:
-    def state(kept: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), settled.alias("settled"))
-
-    def one_pass(last: Column, _: Column) -> Column:
-        kept = last["kept"]
-
-        def normal(moments: Column) -> Column:
-            return F.filter(kept, lambda entry: _is_normal(entry["value"], moments, deviations))
-
-        left = let(_moments_of(kept), normal)
-        after = let(left, lambda rest: state(rest, F.size(rest) == F.size(kept)))
-        return F.when(last["settled"], last).otherwise(after)
-
-    entries = F.col("entries")
-    series = counts.groupBy(_SENSOR).agg(
-        F.sum("count").alias("points"),
-        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("entries"),
-    )
-    # Every pass but the last drops a value, so one pass per value is always enough.
-    moments = F.aggregate(
-        entries, state(entries, F.lit(False)), one_pass, lambda end: _moments_of(end["kept"])
+    """Per series, the sums that :func:`_describe` takes."""
+
+    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
+        while True:
+            origin = values[len(values) // 2]
+            offsets = values - origin
+            kept, total = weights.sum(), (weights * offsets).sum()
+            scatter = kept * (weights * offsets**2).sum() - total**2
+            normal = (kept * offsets - total) ** 2 <= scatter * deviations**2
+            if normal.all():
+                return origin, kept, total, scatter
+            values, weights = values[normal], weights[normal]
+
+    @F.pandas_udf("origin double, kept bigint, total double, scatter double")
+    def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, weights))
+
+    entries = F.sort_array(F.collect_list(F.struct("value", "count")))
+    return (
+        counts.groupBy(_SENSOR)
+        .agg(F.sum("count").alias("points"), entries.alias("entries"))
+        .withColumn("sums", clip_each("entries.value", "entries.count"))
+        .select(*_SENSOR, "points", "sums.*")
     )
-    return series.select(*_SENSOR, "points", moments.alias("moments"))
 
 
 def _clip_in_jobs(counts: DataFrame, scratch: Scratch, deviations: float) -> DataFrame:
-    value, count, moments = F.col("value"), F.col("count"), F.col("moments")
+    """The same as :func:`_clip_in_rows`, with every series spread over the cluster."""
+    value, count, kept, total = map(F.col, ("value", "count", "kept", "total"))
     offset = value - F.col("origin")
-    sums = (F.sum(term) for term in (count, offset * count, offset * offset * count))
-    summary = [
-        _moments(F.max("origin"), *sums).alias("moments"),
-        F.array(F.min(value), F.max(value)).alias("ends"),
+    sums = [
+        F.sum(count).alias("kept"),
+        F.sum(count * offset).alias("total"),
+        (F.sum(count) * F.sum(count * offset**2) - F.sum(count * offset) ** 2).alias("scatter"),
+        F.array(F.min(offset), F.max(offset)).alias("ends"),
     ]
-    is_settled = F.forall("ends", lambda end: _is_normal(end, moments, deviations))
 
-    points = counts.groupBy(_SENSOR).agg(F.sum(count).alias("points"))
-    settled = []
+    def is_normal(distance: Column) -> Column:
+        return (kept * distance - total) ** 2 <= F.col("scatter") * deviations**2
+
+    is_settled = F.forall("ends", is_normal)
+    series_key, settled = [*_SENSOR, "points", "origin"], []
     while not counts.isEmpty():
-        series = scratch.save(counts.groupBy(_SENSOR).agg(*summary))
-        settled.append(series.where(is_settled).drop("ends"))
+        series = scratch.save(counts.groupBy(series_key).agg(*sums))
+        settled.append(series.where(is_settled))
         counts = scratch.save(
-            counts.join(series.where(~is_settled), _SENSOR)
-            .where(_is_normal(value, moments, deviations))
-            .select(*_SENSOR, value, count, F.round(_mean(moments)).alias("origin"))
+            counts.join(series.where(~is_settled), series_key)
+            .where(is_normal(offset))
+            .select(*_SENSOR, "points", value, count, F.round(_mean()).alias("origin"))
         )
-    return points.join(reduce(DataFrame.unionByName, settled), _SENSOR)
+    return reduce(DataFrame.unionByName, settled)
 
 
-def _mean(moments: Column) -> Column:
-    return moments["origin"] + moments["total"] / moments["count"]
+def _mean() -> Column:
+    return F.col("origin") + F.col("total") / F.col("kept")
 
 
 def _describe(series: DataFrame) -> DataFrame:
-    moments = F.col("moments")
-    kept = moments["count"].cast("bigint")
+    """Figures from the ``total`` of the kept values, measured from a nearby ``origin``.
+
+    ``scatter`` is their variance times their squared number. With these whole numbers the test for
+    an outlier needs no division and no root, so a value exactly at the limit stays.
+    """
+    kept = F.col("kept")
     return series.select(
         *_SENSOR,
-        kept.alias("kept"),
+        kept,
         (F.col("points") - kept).alias("dropped"),
-        (_mean(moments) / 100).alias("mean_value"),
-        (F.sqrt(_scaled_variance(moments)) / kept / 100).alias("stddev_value"),
+        (_mean() / 100).alias("mean_value"),
+        (F.sqrt("scatter") / kept / 100).alias("stddev_value"),
     )

@@ -1,16 +1,24 @@
-"""Checks on the source JSON that RAW keeps beside each reading."""
+"""Checks on the source JSON that RAW keeps beside each reading.
+
+Most payloads are exactly what a logger writes for the reading's own columns. Comparing that text is
+many times cheaper than parsing it, so only the others are parsed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.documents import allow_repeated_keys, as_text, is_nothing, json_type
+from fieldlake.functions.documents import as_number, as_text, is_nothing, json_type
 from fieldlake.functions.times import event_date
+from fieldlake.session import set_defaults
+
+_USUAL_TYPES = {"value": "number", "unit": "string", "sensor": "string"}
 
 
 def audit_payloads(readings: DataFrame) -> DataFrame:
     """The readings whose columns disagree with their payload, each with its first ``finding``."""
+    set_defaults(readings.sparkSession)
     payload, sent = F.col("payload"), F.col("payload.value")
 
     def differs(key: str, typed: Column, column: str) -> Column:
@@ -21,11 +29,13 @@ def audit_payloads(readings: DataFrame) -> DataFrame:
         F.when(F.col("raw_payload").isNull(), "no_payload")
         .when(payload.isNull(), "not_object")
         .when(~json_type(sent).isin("number", "null"), "value_not_number")
-        .when(differs("value", sent.try_cast("decimal(10,2)"), "value"), "value_differs")
+        .when(differs("value", as_number(sent, "decimal(10,2)"), "value"), "value_differs")
         .when(differs("unit", as_text(payload["unit"]), "unit"), "unit_differs")
         .when(differs("sensor", as_text(payload["sensor"]), "measurement_type"), "type_differs")
     )
-    parsed = _with_payload(readings, "struct<value: variant, unit: variant, sensor: variant>")
+    parsed = readings.where(~_is_usual()).withColumn(
+        "payload", _payload_as("struct<value: variant, unit: variant, sensor: variant>")
+    )
     # A plain filter would be pushed below the parsing, and parse again for every comparison.
     findings = parsed.select("reading_id", "field_id", F.explode(F.array(finding)).alias("finding"))
     return findings.where(F.col("finding").isNotNull())
@@ -33,18 +43,25 @@ def audit_payloads(readings: DataFrame) -> DataFrame:
 
 def key_drift(readings: DataFrame) -> DataFrame:
     """Day by day, the top-level keys of the payloads and the JSON types of their values."""
-    entries = _with_payload(readings, "map<string, variant>").select(
-        "field_id", event_date(), F.explode("payload").alias("payload_key", "entry")
-    )
-    group = ("event_date", "payload_key", "json_type")
+    set_defaults(readings.sparkSession)
+    usual = F.create_map(*(F.lit(word) for pair in _USUAL_TYPES.items() for word in pair))
+    found = F.transform_values(_payload_as("map<string, variant>"), lambda _, v: json_type(v))
+    entries = F.explode(F.when(_is_usual(), usual).otherwise(found))
     return (
-        entries.withColumn("json_type", json_type(F.col("entry")))
-        .groupBy(*group)
+        readings.select("field_id", event_date(), entries.alias("payload_key", "json_type"))
+        .groupBy("event_date", "payload_key", "json_type")
         .agg(F.count("*").alias("readings"), F.count_distinct("field_id").alias("field_count"))
     )
 
 
-def _with_payload(readings: DataFrame, object_type: str) -> DataFrame:
-    """Add the ``payload`` as a struct or map, null unless it is a JSON object."""
-    allow_repeated_keys(readings.sparkSession)
-    return readings.withColumn("payload", F.try_parse_json("raw_payload").try_cast(object_type))
+def _is_usual() -> Column:
+    unit, kind = F.col("unit"), F.col("measurement_type")
+    parts = ('{"value": ', F.col("value"), ', "unit": "', unit, '", "sensor": "', kind, '"}')
+    written = F.concat(*(F.lit(part).cast("string") for part in parts))
+    needs_escapes = F.concat(unit, kind).rlike(r'["\\\x00-\x1f]')
+    return F.coalesce((F.col("raw_payload") == written) & ~needs_escapes, F.lit(False))
+
+
+def _payload_as(object_type: str) -> Column:
+    """The payload as a struct or map, null unless it is a JSON object."""
+    return F.try_parse_json("raw_payload").try_cast(object_type)

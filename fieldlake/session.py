@@ -9,11 +9,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+DEFAULTS = {
+    # Let the last value of a repeated JSON key win; Spark would reject the whole document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even if a later aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached increments by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Landed files are small and many, so pack more of them into a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # JSON compresses well and parses slowly, so keep even small shuffles on several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -29,7 +35,7 @@ def require_settings(**settings: object) -> None:
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``settings``, and the recommended ones wherever the cluster is silent."""
+    """A session for unattended jobs, with further ``settings``."""
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
@@ -37,7 +43,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    set_defaults(spark, RECOMMENDED_SETTINGS)
+    set_defaults(spark)
     return spark
 
 
@@ -46,7 +52,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> list[str]:
+def set_defaults(spark: SparkSession, defaults: Mapping[str, object] = DEFAULTS) -> list[str]:
     """Apply the settings that the session has no explicit value for, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

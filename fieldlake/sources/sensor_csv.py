@@ -11,10 +11,13 @@ other file landed when it was last modified, and takes its id from its path.
 
 from __future__ import annotations
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.functions.binding import let
 from fieldlake.functions.text import TIMESTAMP_FORMAT
 from fieldlake.schemas import RAW, ColumnSpec
 from fieldlake.sources import folders
@@ -99,45 +102,17 @@ def split_records(files: DataFrame) -> DataFrame:
     ``record_no`` counts from 1. So that every file is accounted for, one without records gives a
     single row numbered 0, and ``readable`` tells a bare header from a broken file.
     """
-    lines, rows, header = F.col("lines"), F.col("rows"), F.col("header")
-    split = (
-        files.select(
-            *FILE_COLUMNS,
-            F.is_valid_utf8("content").alias("is_text"),
-            F.regexp_extract_all("content", F.lit(_NEXT_RECORD)).alias("lines"),
-        )
-        .withColumn("rows", F.transform(lines, _cells))
-        .withColumn("header", F.transform(F.get(rows, 0), _unquoted))
-    )
-    readable = (
-        F.col("is_text")
-        & ~F.array_contains(lines, "")
-        & (F.size(F.array_intersect(header, F.lit(RAW.names))) == F.size(header))
-        & (F.size(F.array_except(F.lit(list(REQUIRED_HEADERS)), header)) == 0)
-        & F.forall(rows, lambda cells: F.size(cells) <= F.size(header))
-    )
-    judged = split.select(
-        *FILE_COLUMNS,
-        rows,
-        F.coalesce(readable, F.lit(False)).alias("readable"),
-        F.array(*(F.array_position(header, name).cast("int") for name in RAW.names)).alias("at"),
+    records = (
+        files.select(*FILE_COLUMNS, _bound_records().alias("records"))
+        .withColumn("readable", F.col("records").isNotNull())
+        .select(*FILE_COLUMNS, "readable", F.posexplode_outer("records").alias("index", "cells"))
     )
-    records = judged.select(
+    return records.select(
         *FILE_COLUMNS,
         "readable",
-        "at",
-        F.posexplode_outer(F.when(F.col("readable"), F.slice(rows, 2, F.size(rows)))),
+        F.coalesce(F.col("index") + 1, F.lit(0)).cast("bigint").alias("record_no"),
+        *map(_cell_or_null, RAW.columns),
     )
-    bound = records.select(
-        *FILE_COLUMNS,
-        "readable",
-        F.coalesce(F.col("pos") + 1, F.lit(0)).cast("bigint").alias("record_no"),
-        *(
-            _unquoted(F.get("col", F.col("at")[index] - 1)).alias(name)
-            for index, name in enumerate(RAW.names)
-        ),
-    )
-    return bound.withColumns({column.name: _null_if_missing(column) for column in RAW.columns})
 
 
 def data_records(files: DataFrame) -> DataFrame:
@@ -145,6 +120,38 @@ def data_records(files: DataFrame) -> DataFrame:
     return split_records(files).where(F.col("record_no") > 0).drop("readable")
 
 
+@cache
+def _bound_records() -> Column:
+    """A file's data records as arrays of cells in RAW's column order; null if it is unreadable."""
+
+    def split(lines: Column) -> Column:
+        intact = F.is_valid_utf8("content") & ~F.array_contains(lines, "")
+        return F.when(intact, let(F.transform(lines, _cells), _bound_by_header))
+
+    return let(F.regexp_extract_all("content", F.lit(_NEXT_RECORD)), split)
+
+
+def _bound_by_header(rows: Column) -> Column:
+    known, required = F.lit(RAW.names), F.lit(list(REQUIRED_HEADERS))
+
+    def picked(places: Column) -> Column:
+        return F.transform(
+            F.slice(rows, 2, F.size(rows)),
+            lambda cells: F.transform(places, lambda place: _unquoted(F.get(cells, place))),
+        )
+
+    def bound(header: Column) -> Column:
+        fits = (
+            (F.size(F.array_intersect(header, known)) == F.size(header))
+            & (F.size(F.array_except(required, header)) == 0)
+            & F.forall(rows, lambda cells: F.size(cells) <= F.size(header))
+        )
+        places = F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1)
+        return F.when(fits, let(places, picked))
+
+    return let(F.transform(F.get(rows, 0), _unquoted), bound)
+
+
 def _cells(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL))
 
@@ -154,9 +161,11 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _null_if_missing(column: ColumnSpec) -> Column:
+@cache
+def _cell_or_null(column: ColumnSpec) -> Column:
+    cell = F.col("cells")[RAW.columns.index(column)]
     missing = ("",) if column.type == "string" else ("", *MISSING_VALUE_TEXTS)
-    return F.when(~F.col(column.name).isin(*missing), F.col(column.name))
+    return F.when(~cell.isin(*missing), cell).alias(column.name)
 
 
 def write_readings(readings: DataFrame, folder: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.metrics import METRIC_COLUMNS
 from fieldlake.schemas import FORECAST, RAW, TRUSTED
+from fieldlake.session import set_defaults
 from fieldlake.sources.forecast_json import ENVELOPE
 from fieldlake.sources.sensor_csv import LANDED_FILE
 
@@ -37,6 +38,7 @@ class Snapshot:
     """The tables ``<folder>/<name>.parquet``, read with declared schemas and never written."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        set_defaults(spark)
         self.spark = spark
         self.folder = folder
 

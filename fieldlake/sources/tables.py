@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators.merge import Precedence, merge
 from fieldlake.schemas import FORECAST, FORECAST_LOG, RAW, SENSOR_LOG, TRUSTED, TableSpec
+from fieldlake.session import set_defaults
 
 
 def _sql_string(text: str) -> str:
@@ -116,6 +117,7 @@ class Warehouse:
     """The catalog database that holds the layers. It is created, at ``location``, if absent."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        set_defaults(spark)
         self.spark = spark
         self.database = database
         placed = f" LOCATION {_sql_string(location)}" if location else ""

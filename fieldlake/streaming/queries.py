@@ -110,7 +110,7 @@ def _replay_readings(
     box = Sandbox(spark, data_dir)
     table, inbox = box.warehouse.table(output), box.scratch.path("readings")
     for arrived in increments(box.snapshot.readings, "ingestion_timestamp"):
-        arrived.write.mode("append").parquet(inbox)
+        arrived.select(readings.MEASUREMENTS.names).write.mode("append").parquet(inbox)
         stream = readings.stream_readings(spark, inbox)
         start(stream, table, Progress(box.progress_folder)).awaitTermination()
     return table.read()

@@ -49,3 +49,8 @@ def _close(found: object, wanted: object) -> bool:
     if found != wanted and all(isinstance(v, str) and v.startswith("{") for v in (found, wanted)):
         return json.loads(found) == json.loads(wanted)
     return found == wanted
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final adaptive form once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()

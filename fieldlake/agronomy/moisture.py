@@ -114,7 +114,7 @@ def estimate_unsensed(
     """
     sensed = scratch.save(_on_the_map(daily_moisture(readings), registry))
     fields = located(registry)
-    site_day = ["event_date", "site"]
+    site_day = ["site", "event_date"]
 
     def first_few(rows: DataFrame, *order) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(site_day).orderBy(*order))
@@ -132,7 +132,7 @@ def estimate_unsensed(
     estimate = F.least(F.greatest(weighted, F.min(moisture)), F.max(moisture))
     # Distances that differ by less than a micrometre differ only by rounding, and count as a tie.
     estimates = (
-        first_few(offers, F.round(distance, 9), "field_id")
+        first_few(offers, F.rint(distance * 1e9), "field_id")
         .groupBy(site_day)
         .agg(F.count("*").cast("int").alias("donors"), estimate.alias("soil_moisture_pct"))
     )

@@ -64,27 +64,12 @@ def critical_spells(readings: DataFrame, max_gap: timedelta = 90 * MINUTE) -> Da
     """Unbroken runs of points in one critical band, each within ``max_gap`` of the one before."""
     value, status = F.col("value"), F.col("status")
     points = series_points(readings, STRESS_METRICS).withColumns(
-        {
-            # Null outside the critical bands, so that all other points form as few runs as possible.
-            "status": F.when(is_critical(stress_status()), stress_status()),
-            "points": F.lit(1),
-            "lowest": value,
-            "highest": value,
-        }
+        {"status": stress_status(), "points": F.lit(1), "lowest": value, "highest": value}
     )
     totals = {"points": F.sum, "lowest": F.min, "highest": F.max}
-    return (
-        find_runs(points, SENSOR_KEY, "status", totals, max_gap)
-        .where(status.isNotNull())
-        .select(
-            *SENSOR_KEY,
-            "started_at",
-            "ended_at",
-            status,
-            "points",
-            extreme_value(status, F.col("lowest"), F.col("highest")).alias("extreme_value"),
-        )
-    )
+    spells = find_runs(points, SENSOR_KEY, "status", totals, max_gap, keep=is_critical(status))
+    extreme = extreme_value(status, F.col("lowest"), F.col("highest")).alias("extreme_value")
+    return spells.select(*SENSOR_KEY, "started_at", "ended_at", status, "points", extreme)
 
 
 def most_stressed_fields(readings: DataFrame, registry: DataFrame, places: int = 3) -> DataFrame:

@@ -92,7 +92,7 @@ def _build_kpis(warehouse: Warehouse, options: Options) -> None:
 
 
 def _first_load(warehouse: Warehouse, options: Options) -> None:
-    """Start RAW and TRUSTED empty, load sensor CSV files, and build TRUSTED."""
+    """Create the layers, load sensor CSV files, and build TRUSTED."""
     layers.landing_to_trusted(warehouse, options.sensor_landing, _clock(options))
 
 

@@ -46,7 +46,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def in_seconds(span: Column) -> Column:
     """An interval's length as a double, microseconds included."""
-    return span.cast("decimal(20,6)").cast("double")
+    return span.cast("decimal(18,6)").cast("double")
 
 
 def whole_steps(span: Column, step: timedelta) -> Column:

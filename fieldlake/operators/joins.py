@@ -53,7 +53,7 @@ def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str
     Each key is cut into time slices, and every slice is seeded with the last fact before it. Seeds
     are worked out from one row per slice.
     """
-    sliced_keys = [*keys, "slice"]
+    sliced_keys = ["slice", *keys]
     rows, facts = with_slice(rows, time), with_slice(facts, time)
     closing = facts.select(*sliced_keys, F.struct(time, "fact").alias("closing"))
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

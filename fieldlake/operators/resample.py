@@ -57,16 +57,22 @@ def interpolate_gaps(
     # A point supplies the marks from its own time to just before the next point.
     until = F.coalesce(next_time - F.lit(MICROSECOND), time)
     count = whole_steps(until - F.col("first_mark"), step) + 1
-    marks = explode_steps(points, "slot", F.col("first_mark"), count, step)
+    gap, lead_in = next_time - time, F.col("first_mark") - time
+    per_second = (next_value - value).cast("double") / in_seconds(gap)
+    lines = points.withColumns(
+        {
+            "value": value.cast("double"),
+            "lead_in": in_seconds(lead_in),
+            "per_second": F.when(gap <= F.lit(max_gap), per_second),
+        }
+    )
 
-    gap = next_time - time
-    observed, bridged = slot == time, gap <= F.lit(max_gap)
-    elapsed = in_seconds(slot - time) / in_seconds(gap)
-    on_line = value.cast("double") + (next_value - value).cast("double") * elapsed
-    origin = F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing")
-    return marks.select(
+    elapsed = F.col("lead_in") + F.col("step_index") * step.total_seconds()
+    observed, on_line = elapsed == 0, value + F.col("per_second") * elapsed
+    origin = F.when(observed, "observed").when(on_line.isNull(), "missing")
+    return explode_steps(lines, "slot", F.col("first_mark"), count, step).select(
         *SENSOR_KEY,
         slot,
-        F.when(observed, value.cast("double")).when(bridged, on_line).alias("value"),
-        origin.alias("origin"),
+        F.when(observed, value).otherwise(on_line).alias("value"),
+        origin.otherwise("interpolated").alias("origin"),
     )

@@ -31,30 +31,35 @@ def with_slice(rows: DataFrame, time: str) -> DataFrame:
 
 
 def with_neighbours(
-    points: DataFrame, keys: Sequence[str], columns: Sequence[str], offsets: Mapping[str, int]
+    points: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    offsets: Mapping[str, int],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add structs of ``columns`` from other points of the series, null beyond its ends.
 
     ``offsets`` names them: ``{"next": 1}`` adds the following point as ``next``. A series has one
-    point per ``event_timestamp``.
+    point per ``event_timestamp``. ``keep`` filters the result, as early as possible.
     """
     own = F.struct(*columns)
     reach = max(abs(offset) for offset in offsets.values())
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("event_timestamp")
-    in_series = Window.partitionBy(*keys).orderBy("event_timestamp")
-    local = with_slice(points, "event_timestamp").withColumns(
-        {
-            **{name: F.lead(own, offset).over(in_slice) for name, offset in offsets.items()},
-            "at_edge": _near_edge(in_slice, reach),
-        }
-    )
-    edges = local.where("at_edge").withColumns(
-        {
-            name: F.coalesce(name, F.lead(own, offset).over(in_series))
-            for name, offset in offsets.items()
-        }
+    in_slice = Window.partitionBy("slice", *keys).orderBy("event_timestamp")
+    across_slices = Window.partitionBy("inside", *keys).orderBy("event_timestamp")
+    keep = F.lit(True) if keep is None else keep
+    nearby = {name: F.lead(own, offset).over(in_slice) for name, offset in offsets.items()}
+    beyond = {
+        name: F.coalesce(name, F.when(_at_edge(), F.lead(own, offset).over(across_slices)))
+        for name, offset in offsets.items()
+    }
+    return (
+        with_slice(points, "event_timestamp")
+        .withColumns({**nearby, "inside": _slice_unless_near_edge(in_slice, reach)})
+        .where(_at_edge() | keep)
+        .withColumns(beyond)
+        .where(keep)
+        .drop("slice", "inside")
     )
-    return local.where(~F.col("at_edge")).unionByName(edges).drop("slice", "at_edge")
 
 
 def find_runs(
@@ -63,31 +68,35 @@ def find_runs(
     same: str,
     totals: Totals,
     max_gap: timedelta | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """The longest stretches of consecutive points that agree in the column ``same``.
 
     A pause longer than ``max_gap`` also ends a run. Gives the keys, ``same``, ``started_at``,
-    ``ended_at`` and the ``totals``. A series has one point per ``event_timestamp``.
+    ``ended_at`` and the ``totals``. A series has one point per ``event_timestamp``. ``keep``
+    filters the result, as early as possible.
     """
+    time = F.col("event_timestamp")
+    in_slice, across_slices = _in_order(["slice", *keys]), _in_order(["inside", *keys])
+    keep = F.lit(True) if keep is None else keep
 
     def continues(order: WindowSpec) -> Column:
         agrees = F.col(same).eqNullSafe(F.lag(same).over(order))
         return agrees if max_gap is None else agrees & _follows_within(max_gap, order)
 
-    def continues_from_last_slice(order: WindowSpec) -> Column:
-        return continues(order) & (F.col("slice") != F.lag("slice").over(order))
+    def if_all_inside(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.max(name))
 
-    time = F.col("event_timestamp")
-    sliced_keys = [*keys, "slice"]
     spans = (
         with_slice(points, "event_timestamp")
         .withColumns({"started_at": time, "ended_at": time})
-        .withColumn("at_edge", _near_edge(_in_order(sliced_keys), 1))
+        .withColumn("inside", _slice_unless_near_edge(in_slice, 1))
     )
-    totals = {same: F.max, **totals}
-    pieces = _join_spans(spans, sliced_keys, continues, {**totals, "at_edge": F.max})
-    joined = _join_spans(pieces.where("at_edge"), keys, continues_from_last_slice, totals)
-    return pieces.where(~F.col("at_edge")).select(joined.columns).unionByName(joined)
+    pieces = _join_spans(
+        spans, ["slice", *keys], continues(in_slice), {**totals, "inside": if_all_inside}, same
+    ).where(_at_edge() | keep)
+    crosses = continues(across_slices) & (F.col("slice") != F.lag("slice").over(across_slices))
+    return _join_spans(pieces, ["inside", *keys], crosses, totals, same).where(keep).drop("inside")
 
 
 def find_bursts(
@@ -107,7 +116,7 @@ def join_bursts(
     bursts: DataFrame, keys: Sequence[str], max_gap: timedelta, totals: Totals
 ) -> DataFrame:
     """Chain the result of :func:`find_bursts` into episodes."""
-    return _join_spans(bursts, keys, lambda order: _follows_within(max_gap, order), totals)
+    return _join_spans(bursts, keys, _follows_within(max_gap, _in_order(keys)), totals)
 
 
 def find_episodes(
@@ -122,7 +131,8 @@ def explode_steps(
 ) -> DataFrame:
     """Repeat each row for ``count`` times from ``first`` on, ``step`` apart, in column ``name``.
 
-    It takes two stages, so that a clock that is off by centuries builds no huge array.
+    ``step_index`` numbers them from 0. It takes two stages, so that a clock that is off by
+    centuries builds no huge array.
     """
     count_column, chunk = F.col("step_count"), F.col("step_chunk")
     chunks = F.sequence(F.lit(0), count_column - 1, F.lit(_STEPS_PER_ARRAY))
@@ -132,7 +142,7 @@ def explode_steps(
         .withColumn("step_chunk", F.explode(F.when(count_column > 0, chunks)))
         .withColumn("step_index", F.explode(indexes))
         .withColumn(name, F.col(name) + F.lit(step) * F.col("step_index"))
-        .drop("step_count", "step_chunk", "step_index")
+        .drop("step_count", "step_chunk")
     )
 
 
@@ -140,8 +150,13 @@ def _in_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("started_at")
 
 
-def _near_edge(order: WindowSpec, reach: int) -> Column:
-    return F.lag("slice", reach).over(order).isNull() | F.lead("slice", reach).over(order).isNull()
+def _slice_unless_near_edge(order: WindowSpec, reach: int) -> Column:
+    """The value of ``inside``. Grouping by it brings only a series' edge rows together."""
+    return F.when(F.lag("slice", reach).over(order).isNotNull(), F.lead("slice", reach).over(order))
+
+
+def _at_edge() -> Column:
+    return F.col("inside").isNull()
 
 
 def _follows_within(max_gap: timedelta, order: WindowSpec) -> Column:
@@ -153,17 +168,14 @@ def _combined(totals: Totals) -> list[Column]:
 
 
 def _join_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    continues: Callable[[WindowSpec], Column],
-    totals: Totals,
+    spans: DataFrame, keys: Sequence[str], continues: Column, totals: Totals, *constant: str
 ) -> DataFrame:
-    order = _in_order(keys)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Join each span that ``continues`` to the one before it."""
+    so_far = _in_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.withColumn("starts", F.when(continues(order), 0).otherwise(1))
+        spans.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("starts").over(so_far))
-        .groupBy(*keys, "run")
+        .groupBy(*keys, "run", *constant)
         .agg(*_combined({"started_at": F.min, "ended_at": F.max, **totals}))
         .drop("run")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.geo import AXES, arc_of_chord, chord, chord_of_arc, cube_of, point_of
 from fieldlake.operators.joins import join_summary
 
-CROWDED_SITES = 64
+CROWDED_SITES = 32
 
 _MAX_DEPTH = 7
 _DIVISIONS = 4
@@ -79,13 +79,24 @@ class SiteGrid:
             open_nodes = pairs.where(~inside)
         return reduce(DataFrame.unionByName, found)
 
+    def neighbourhoods(self) -> DataFrame:
+        """Each ``site`` with its surrounding ``nodes``, and the name of its ``neighbourhood``.
+
+        Sites in a crowd mostly have the same surroundings, and then they share that name. The array
+        holds whole cubes for all but the rim of the radius, so it stays short.
+        """
+        nodes = F.sort_array(F.collect_list("node"))
+        name = F.unhex(F.sha2(F.array_join(nodes, " "), 256))
+        per_site = self.surroundings().groupBy("site", *self.by)
+        return per_site.agg(nodes.alias("nodes"), name.alias("neighbourhood"))
+
     def nearest(self, probes: DataFrame, count: int) -> DataFrame:
         """For each probe, at least its ``count`` nearest sites within the radius, and all ties.
 
         Probes have ``site`` and ``point``, and are answered for every group of ``by``. Gives
         ``by``, ``site``, ``near_site`` and ``distance_km``.
         """
-        per_probe = Window.partitionBy(*self.by, "site")
+        per_probe = Window.partitionBy("site", *self.by)
         sites_so_far = F.sum("sites").over(per_probe.orderBy("farthest"))
         enough_within = F.min(F.when(F.col("so_far") >= count, F.col("farthest"))).over(per_probe)
         open_nodes = self._entered(probes.select("site", "point").distinct())

@@ -8,17 +8,21 @@ from fieldlake.operators.conform import Clock
 from fieldlake.plans.forecast import ingest_forecast
 from fieldlake.plans.refined import refresh_daily_conditions
 from fieldlake.plans.sensors import ingest_sensor_csv
-from fieldlake.plans.setup import set_up_layers
+from fieldlake.plans.setup import create_layers
 from fieldlake.plans.trusted import raw_to_trusted
 from fieldlake.session import require_settings, run_together
 from fieldlake.sources.tables import Table, Warehouse
 
 
 def landing_to_trusted(warehouse: Warehouse, landing: str, clock: Clock) -> None:
-    """The first load: start RAW and TRUSTED empty, load the landed files, and build TRUSTED."""
+    """The first load: create the layers, load the landed files, and build TRUSTED.
+
+    Tables that exist already are kept, so after a stop the job is simply run again.
+    """
     require_settings(landing=landing, clock=clock)
-    set_up_layers(warehouse)
-    ingest_sensor_csv(landing, warehouse.raw, warehouse.sensor_log)
+    started_before = warehouse.raw.exists()
+    create_layers(warehouse)
+    ingest_sensor_csv(landing, warehouse.raw, warehouse.sensor_log, resume=started_before)
     raw_to_trusted(warehouse.raw, warehouse.trusted, clock)
 
 

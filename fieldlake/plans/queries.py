@@ -194,7 +194,7 @@ def _refusal_reported() -> Iterator[None]:
 def _database(spark: SparkSession) -> Database:
     """The database in the session's settings. A local session may do with an embedded one."""
     if is_local(spark) and not spark.conf.get(SETTINGS_PREFIX + "url", None):
-        return Database.embedded()
+        return Database.embedded(spark, Scratch(spark).root)
     return Database.from_settings(spark)
 
 

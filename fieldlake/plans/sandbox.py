@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
+from contextlib import suppress
 from functools import cached_property
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.schemas import RAW
@@ -27,6 +31,8 @@ class Sandbox:
         self.progress_folder = self.scratch.path("progress")
         database = f"fieldlake_sandbox_{uuid.uuid4().hex}"
         self.warehouse = Warehouse(spark, database, self.scratch.path("warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._leave_catalog)
 
     @cached_property
     def read_only_raw(self) -> Table:
@@ -52,3 +58,8 @@ class Sandbox:
         """Land ``responses``, by default all of the snapshot's."""
         responses = self.snapshot.responses if responses is None else responses
         land_responses(responses, self.forecast_landing)
+
+    def _leave_catalog(self) -> None:
+        """A shared metastore would otherwise keep listing this sandbox's database."""
+        with suppress(Py4JError, PySparkException):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.warehouse.database} CASCADE")

@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from fieldlake.sources.tables import Table, Warehouse
 
 
+def create_layers(warehouse: Warehouse) -> None:
+    """Create those of the layer tables that are absent."""
+    for table in warehouse.layers:
+        table.create()
+
+
 def set_up_layers(warehouse: Warehouse) -> None:
     """Start RAW and TRUSTED afresh, dropping their rows, and create the forecast table if absent.
 
-    Sensor files can be loaded again, but a past forecast cannot be fetched again.
+    Sensor files can be loaded again, but a past forecast cannot be fetched again. The log of sensor
+    loads goes with the rows that it describes.
     """
-    warehouse.raw.recreate()
-    warehouse.trusted.recreate()
-    warehouse.forecast.create()
+    for table in (warehouse.raw, warehouse.trusted, warehouse.sensor_log):
+        table.drop()
+    create_layers(warehouse)
 
 
 def describe_layers(warehouse: Warehouse) -> DataFrame:
     """The layer tables as the catalog reports them, one row per column, without storage columns."""
-    tables = (warehouse.raw, warehouse.trusted, warehouse.forecast)
-    return reduce(DataFrame.unionByName, map(_describe, tables))
+    return reduce(DataFrame.unionByName, map(_describe, warehouse.layers))
 
 
 def _describe(table: Table) -> DataFrame:

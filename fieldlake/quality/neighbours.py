@@ -48,7 +48,7 @@ def neighbour_check(
 ) -> DataFrame:
     """Each field's hourly air temperature beside the median of at least two fields nearby.
 
-    The work is done once per site, on counts per value in the surrounding cubes. Those include the
+    The work is done once per neighbourhood, on counts per value in its cubes. Those include the
     field itself; leaving it out moves the median by at most one place.
     """
     hourly = scratch.save(
@@ -62,17 +62,21 @@ def neighbour_check(
         .groupBy("hour_utc", "node", "value")
         .count()
     )
-    site_hour = ["hour_utc", "site"]
+    neighbourhoods = scratch.save(grid.neighbourhoods())
+    placed = join_summary(hourly, neighbourhoods.drop("nodes"), "site")
+    members = neighbourhoods.select("neighbourhood", F.explode("nodes").alias("node")).distinct()
+    place_hour = ["neighbourhood", "hour_utc"]
+    # This join multiplies rows. The hint keeps it spread by hour even when its inputs are small.
     around = (
-        hourly.select(site_hour)
+        placed.select(place_hour)
         .distinct()
-        .join(grid.surroundings().select("site", "node"), "site")
-        .join(counts, ["hour_utc", "node"])
+        .join(members, "neighbourhood")
+        .join(counts.hint("merge"), ["hour_utc", "node"])
     )
     middle = F.floor(F.col("total") / 2)
-    sites = (
-        with_ranks(around, site_hour)
-        .groupBy(site_hour)
+    medians = (
+        with_ranks(around, place_hour)
+        .groupBy(place_hour)
         .agg(
             (F.max("total") - 1).alias("neighbours"),
             value_at(middle).alias("middle"),
@@ -82,7 +86,7 @@ def neighbour_check(
     )
     own = F.col("value")
     median = F.when(own <= F.col("middle"), F.col("after_middle")).otherwise(F.col("middle"))
-    return hourly.join(sites, site_hour).select(
+    return placed.join(medians, place_hour).select(
         "field_id",
         "hour_utc",
         own.alias("own_value"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.documents import as_number, as_text, is_nothing, json_type
 from fieldlake.functions.times import event_date
+from fieldlake.schemas import FIELD_DAY
 from fieldlake.session import set_defaults
 
 _USUAL_TYPES = {"value": "number", "unit": "string", "sensor": "string"}
@@ -46,11 +47,15 @@ def key_drift(readings: DataFrame) -> DataFrame:
     set_defaults(readings.sparkSession)
     usual = F.create_map(*(F.lit(word) for pair in _USUAL_TYPES.items() for word in pair))
     found = F.transform_values(_payload_as("map<string, variant>"), lambda _, v: json_type(v))
-    entries = F.explode(F.when(_is_usual(), usual).otherwise(found))
+    shape = F.when(_is_usual(), F.map_entries(usual)).otherwise(F.map_entries(found))
     return (
-        readings.select("field_id", event_date(), entries.alias("payload_key", "json_type"))
+        readings.select("field_id", event_date(), shape.alias("shape"))
+        .groupBy(*FIELD_DAY, "shape")
+        .count()
+        .select(*FIELD_DAY, "count", F.inline_outer("shape").alias("payload_key", "json_type"))
+        .where(F.col("payload_key").isNotNull())
         .groupBy("event_date", "payload_key", "json_type")
-        .agg(F.count("*").alias("readings"), F.count_distinct("field_id").alias("field_count"))
+        .agg(F.sum("count").alias("readings"), F.count_distinct("field_id").alias("field_count"))
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +19,16 @@ _AROUND = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
 def stuck_sensors(readings: DataFrame, min_points: int = 12) -> DataFrame:
     """The runs of at least ``min_points`` points in which a sensor repeats one value."""
     points = series_points(readings, GRADUAL_METRICS).withColumn("points", F.lit(1))
-    runs = find_runs(points, SENSOR_KEY, "value", {"points": F.sum})
-    return runs.where(F.col("points") >= min_points).select(
-        *SENSOR_KEY, "started_at", "ended_at", "points", "value"
-    )
+    is_long = F.col("points") >= min_points
+    runs = find_runs(points, SENSOR_KEY, "value", {"points": F.sum}, keep=is_long)
+    return runs.select(*SENSOR_KEY, "started_at", "ended_at", "points", "value")
 
 
 def sensor_spikes(readings: DataFrame, jump: int = 10) -> DataFrame:
     """The points more than ``jump`` from the median of themselves and two on either side."""
-    value = F.col("value")
-    points = with_neighbours(
-        series_points(readings, GRADUAL_METRICS), SENSOR_KEY, ["value"], _AROUND
-    )
-    five = F.array(value, *(F.col(f"{name}.value") for name in _AROUND))
-    return (
-        points.dropna(subset=list(_AROUND))
-        .select(*SENSOR_KEY, "event_timestamp", value, F.sort_array(five)[2].alias("local_median"))
-        .where(F.abs(value - F.col("local_median")) > jump)
-    )
+    value, around = F.col("value"), [F.col(f"{name}.value") for name in _AROUND]
+    median = F.sort_array(F.array(value, *around))[2]
+    is_spike = reduce(and_, (v.isNotNull() for v in around)) & (F.abs(value - median) > jump)
+    points = series_points(readings, GRADUAL_METRICS)
+    spikes = with_neighbours(points, SENSOR_KEY, ["value"], _AROUND, keep=is_spike)
+    return spikes.select(*SENSOR_KEY, "event_timestamp", value, median.alias("local_median"))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -42,9 +42,11 @@ class Database:
         return cls(url, user, password, int(connections or cls.connections))
 
     @classmethod
-    def embedded(cls) -> Database:
-        """A new in-memory Derby database. Only a local session's own process can see it."""
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+    def embedded(cls, spark: SparkSession, folder: str) -> Database:
+        """A Derby database in a local folder. Only a local session's own process can see it."""
+        home = urlparse(folder).path
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/log")
+        return cls(f"jdbc:derby:{home}/database;create=true", connections=4)
 
     @property
     def credentials(self) -> dict[str, str]:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +34,10 @@ _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6})_(-?\d+)_(.*)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+# Atomic groups and possessive repeats keep matching linear and off the call stack.
+_QUOTED = r'(?:"[^"]*")++'
+_BARE = r'(?!")[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+'
+_CELL = rf"(?>{_QUOTED}|{_BARE})"
 _NEXT_CELL = rf"\G({_CELL}),"
 # Where the quoting is broken, the last branch takes the rest of the file and captures nothing.
 _NEXT_RECORD = (
@@ -48,7 +49,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``, with its whole text. A missing path gives no rows."""
     if not folders.exists(spark, path):
         return spark.createDataFrame([], LANDED_FILE)
-    return _identified(_listing(spark, path)).unionByName(empty_files(spark, path))
+    listing = _listing(spark, path)
+    return _identified(listing).unionByName(_unscanned(listing))
 
 
 def stream_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -61,9 +63,11 @@ def stream_files(spark: SparkSession, folder: str, max_files: int | None = None)
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of zero bytes, which Spark lists but leaves out of every scan."""
-    listing = _listing(spark, path)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    listed = uris.select(_plain_path(F.col("uri")).alias("path"))
+    return _unscanned(_listing(spark, path))
+
+
+def _unscanned(listing: DataFrame) -> DataFrame:
+    listed = folders.listed_files(listing).select(_plain_path(F.col("uri")).alias("path"))
     scanned = listing.select(_plain_path(F.col("_metadata.file_path")).alias("path"))
     return listed.join(scanned, "path", "left_anti").select(
         *_identity(F.col("path"), F.current_timestamp()), F.lit("").alias("content")

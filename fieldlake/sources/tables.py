@@ -37,10 +37,9 @@ class Table:
             f"PARTITIONED BY ({self.spec.partition}) COMMENT {_sql_string(self.spec.comment)}"
         )
 
-    def recreate(self) -> None:
-        """Drop the table with all its rows, and create it empty."""
+    def drop(self) -> None:
+        """Drop the table with all its rows, if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS IDENTIFIER({_sql_string(self.name)})")
-        self.create()
 
     def stored(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all, with their storage columns. An absent table has none."""
@@ -125,6 +124,7 @@ class Warehouse:
         self.raw = self.table(RAW)
         self.trusted = self.table(TRUSTED)
         self.forecast = self.table(FORECAST)
+        self.layers = (self.raw, self.trusted, self.forecast)
         self.sensor_log = self.table(SENSOR_LOG)
         self.forecast_log = self.table(FORECAST_LOG)
 

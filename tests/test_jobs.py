@@ -188,17 +188,17 @@ def test_refreshing_all_layers_again_after_a_stop(spark, warehouse, tmp_path, mo
     assert values(warehouse.sensor_log.read(), "outcome") == ["loaded"]
 
 
-def test_the_database_takes_a_file_only_once(spark, warehouse, landing):
+def test_the_database_takes_a_file_only_once(spark, warehouse, landing, tmp_path):
     (landing / "a.csv").write_text(csv_text([reading(value=number) for number in range(1100)]))
-    database = Database.embedded()
+    database = Database.embedded(spark, str(tmp_path))
     for _ in range(2):
         table = load_csv_to_database(spark, str(landing), database, warehouse.sensor_log)
     assert values(table.read(), "value") == list(range(1100))
 
 
-def test_a_database_insert_survives_a_task_that_had_already_committed(spark):
+def test_a_database_insert_survives_a_task_that_had_already_committed(spark, tmp_path):
     readings = [reading(value=number) for number in range(20)]
-    table = DatabaseTable(spark, Database.embedded(), RAW)
+    table = DatabaseTable(spark, Database.embedded(spark, str(tmp_path)), RAW)
     table.append(raw_frame(spark, readings[:5]))
     table.append(raw_frame(spark, readings))
     assert values(table.read(), "value") == list(range(20))

@@ -105,7 +105,8 @@ def climate_clusters(readings: DataFrame, scratch: Scratch, kinds: int = 4) -> D
     points = days.withColumn("features", array_to_vector(F.array(*varying)))
     fits = []
     for seed in range(_CLUSTERING_STARTS):
-        model = KMeans(k=kinds, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
+        k_means = KMeans(k=kinds, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
+        model = k_means.fit(points)
         unused = kinds - np.count_nonzero(model.summary.clusterSizes)
         left = model.summary.trainingCost / (count * len(varying))
         fits.append((unused, left, seed, model))
@@ -125,8 +126,8 @@ def impute_soil_temperature(
 ) -> DataFrame:
     """Predict soil temperature where it is missing, and for the ``held_out`` records as a check.
 
-    Soil follows the air, damped and late. One regression on air temperature and time of day captures
-    that for all fields, and each field adds its own typical offset.
+    Soil follows the air, damped and late. One regression on air temperature and time of day
+    captures that for all fields, and each field adds its own typical offset.
     """
     held_out = odd_afternoons() if held_out is None else held_out
     air, soil = F.col(AIR_TEMPERATURE.column), F.col(SOIL_TEMPERATURE.column)

@@ -18,18 +18,19 @@ from fieldlake.operators.joins import as_of_join
 from fieldlake.operators.records import pivot_readings
 
 
-def with_observed_phase(records: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add the phase last seen in each record's field, and that ``observation_id``.
-
-    Of two opinions on one visit the later entry counts. Before any visit the default applies.
-    """
+def visits(observations: DataFrame) -> DataFrame:
+    """One ``fact`` per field and visit. Of two opinions on one visit the later entry counts."""
     phase = F.lower(F.trim("phenological_phase"))
-    facts = (
+    return (
         observations.where(phase != "")
         .groupBy("field_id", F.col("observed_at").alias("event_timestamp"))
         .agg(F.max(F.struct("recorded_at", "observation_id", phase.alias("phase"))).alias("fact"))
     )
-    return as_of_join(records, facts, ["field_id"], "event_timestamp").select(
+
+
+def with_observed_phase(records: DataFrame, observations: DataFrame) -> DataFrame:
+    """Add the phase last seen in each record's field, or the default, and its observation."""
+    return as_of_join(records, visits(observations), ["field_id"], "event_timestamp").select(
         *records.columns,
         F.coalesce("fact.phase", F.lit(DEFAULT_PHASE)).alias("phenological_phase"),
         "fact.observation_id",

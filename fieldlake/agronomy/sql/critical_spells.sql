@@ -1,7 +1,8 @@
 -- uses: series_points, status_bands
 WITH marked AS (
     SELECT *, status = lag(status) OVER series
-              AND event_timestamp <= lag(event_timestamp) OVER series + INTERVAL 90 MINUTE AS goes_on
+              AND event_timestamp <= lag(event_timestamp) OVER series + INTERVAL 90 MINUTE
+              AS goes_on
     FROM series_points
     JOIN status_bands ON metric = measurement_type AND value BETWEEN low AND high
     WINDOW series AS (PARTITION BY field_id, measurement_type ORDER BY event_timestamp)

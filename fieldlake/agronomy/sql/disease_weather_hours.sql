@@ -9,7 +9,8 @@ WITH hours AS (
         row_number() OVER (PARTITION BY field_id, favourable ORDER BY clock_hour)) AS run
     FROM hours
 ), counted AS (
-    SELECT *, row_number() OVER (PARTITION BY field_id, favourable, run ORDER BY clock_hour) AS so_far
+    SELECT *,
+           row_number() OVER (PARTITION BY field_id, favourable, run ORDER BY clock_hour) AS so_far
     FROM grouped
 )
 SELECT field_id, clock_hour::DATE AS event_date, count(*)::INT AS observed_hours,

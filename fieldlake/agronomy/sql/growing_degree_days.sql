@@ -7,5 +7,6 @@ WITH days AS (
     WHERE measurement_type = 'air_temperature' AND (event_date < sown_on) IS NOT TRUE
     GROUP BY 1, 2
 )
-SELECT *, sum(gdd) OVER (PARTITION BY field_id ORDER BY event_date)::DECIMAL(16, 3) AS cumulative_gdd
+SELECT *,
+       sum(gdd) OVER (PARTITION BY field_id ORDER BY event_date)::DECIMAL(16, 3) AS cumulative_gdd
 FROM days

@@ -12,7 +12,8 @@ WITH RECURSIVE days AS MATERIALIZED (
     SELECT DISTINCT field_id, 0::BIGINT, 100::DOUBLE, 100::DOUBLE FROM days
     UNION ALL
     SELECT field_id, turn, least(greatest(water, 0), 100), water FROM (
-        SELECT days.field_id, days.turn, storage_mm + rain_mm - demand_mm * storage_mm / 100 AS water
+        SELECT days.field_id, days.turn,
+               storage_mm + rain_mm - demand_mm * storage_mm / 100 AS water
         FROM walk JOIN days ON days.field_id = walk.field_id AND days.turn = walk.turn + 1)
 )
 SELECT field_id, event_date, rain_mm, demand_mm, storage_mm, greatest(water - 100, 0) AS drainage_mm

@@ -25,7 +25,8 @@ def latest_status(readings: DataFrame, stale_after: timedelta = 3 * HOUR) -> Dat
             F.max_by(metric.column, measured_at).alias(metric.column),
             F.max(measured_at).alias(f"{metric.type}_at"),
         ]
-        columns += [metric.column, f"{metric.type}_at", status_of(metric).alias(metric.status_column)]
+        status = status_of(metric).alias(metric.status_column)
+        columns += [metric.column, f"{metric.type}_at", status]
     silence = readings.agg(F.max(time)).scalar() - F.col("last_event")
     fields = pivot_readings(readings).groupBy("field_id").agg(*aggregates)
     return fields.select(*columns, (silence > F.lit(stale_after)).alias("stale"))

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -118,15 +119,14 @@ def _scheduled_run(warehouse: Warehouse, options: Options) -> None:
 
 def _follow_sensors(warehouse: Warehouse, options: Options) -> None:
     """Keep RAW and TRUSTED current from landing CSV files."""
-    feeds.follow_sensor_feed(
-        warehouse, options.sensor_landing, _progress(options), lambda: _clock(options)
-    ).awaitTermination()
+    landing, clock = options.sensor_landing, partial(_clock, options)
+    feeds.await_feed(feeds.follow_sensor_feed(warehouse, landing, _progress(options), clock))
 
 
 def _follow_forecast(warehouse: Warehouse, options: Options) -> None:
     """Keep the forecast table current from landing responses."""
     landing = options.forecast_landing
-    feeds.follow_forecast_feed(warehouse, landing, _progress(options)).awaitTermination()
+    feeds.await_feed(feeds.follow_forecast_feed(warehouse, landing, _progress(options)))
 
 
 def _follow_readings(warehouse: Warehouse, options: Options) -> None:

@@ -9,6 +9,8 @@ CRITICAL_HIGH = "critical_high"
 IDEAL = "ideal"
 UNKNOWN = "unknown"
 
+# Growth stages in the order that a crop passes through them.
+PHASES = ("emergence", "vegetative", "flowering", "pod_set", "pod_fill")
 DEFAULT_PHASE = "vegetative"
 
 

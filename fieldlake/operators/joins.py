@@ -17,9 +17,9 @@ def join_summary(
     """Join rows to a summary that has one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
-    from a shuffle, which an aggregate on the join key does not, and by default only if no later step
-    needs the key whole. Rebalancing the summary, the small side, and one setting lift both limits.
-    The summary is still broadcast if its measured size allows.
+    from a shuffle, which an aggregate on the join key does not, and by default only if no later
+    step needs the key whole. Rebalancing the summary, the small side, and one setting lift both
+    limits. The summary is still broadcast if its measured size allows.
     """
     set_defaults(rows.sparkSession)
     return rows.join(summary.hint("rebalance"), on, how)

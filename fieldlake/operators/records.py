@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.status import measures, per_metric, status_of
 from fieldlake.functions.times import LOGGER_STEP, floor_time
 from fieldlake.metrics import LABELLED_METRICS, METRIC_COLUMNS, METRICS, Metric
+from fieldlake.operators.joins import join_summary
 from fieldlake.operators.reshape import unpivot_metrics
 from fieldlake.schemas import RECORD_KEY
 
@@ -97,7 +98,8 @@ def align_to_clock(readings: DataFrame, step: timedelta = LOGGER_STEP) -> DataFr
 
 def readings_of(readings: DataFrame, touched: DataFrame) -> DataFrame:
     """All readings of the records that ``touched`` has a reading for."""
-    return readings.join(touched.select(*RECORD_KEY), list(RECORD_KEY), "left_semi")
+    key = list(RECORD_KEY)
+    return join_summary(readings, touched.select(key).distinct(), key, "left_semi")
 
 
 def _records_with_known_types(readings: DataFrame) -> DataFrame:

@@ -35,17 +35,18 @@ def with_neighbours(
     keys: Sequence[str],
     columns: Sequence[str],
     offsets: Mapping[str, int],
+    order: Sequence[str] = ("event_timestamp",),
     keep: Column | None = None,
 ) -> DataFrame:
     """Add structs of ``columns`` from other points of the series, null beyond its ends.
 
-    ``offsets`` names them: ``{"next": 1}`` adds the following point as ``next``. A series has one
-    point per ``event_timestamp``. ``keep`` filters the result, as early as possible.
+    ``offsets`` names them: ``{"next": 1}`` adds the following point as ``next``. ``order`` is a
+    time and whatever it takes to break all ties. ``keep`` filters the result, as early as possible.
     """
     own = F.struct(*columns)
     reach = max(abs(offset) for offset in offsets.values())
-    in_slice = Window.partitionBy("slice", *keys).orderBy("event_timestamp")
-    across_slices = Window.partitionBy("inside", *keys).orderBy("event_timestamp")
+    in_slice = Window.partitionBy("slice", *keys).orderBy(*order)
+    across_slices = Window.partitionBy("inside", *keys).orderBy(*order)
     keep = F.lit(True) if keep is None else keep
     nearby = {name: F.lead(own, offset).over(in_slice) for name, offset in offsets.items()}
     beyond = {
@@ -53,7 +54,7 @@ def with_neighbours(
         for name, offset in offsets.items()
     }
     return (
-        with_slice(points, "event_timestamp")
+        with_slice(points, order[0])
         .withColumns({**nearby, "inside": _slice_unless_near_edge(in_slice, reach)})
         .where(_at_edge() | keep)
         .withColumns(beyond)

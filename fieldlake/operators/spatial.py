@@ -121,7 +121,7 @@ class SiteGrid:
         return cube_of(F.col("point"), self._side(level))
 
     def _depth_needed(self, crowded: int) -> int:
-        """The first level without a crowded cube. The last level's cubes are a metre or two wide."""
+        """The first level without a crowded cube. The finest cubes are a metre or two wide."""
         cubes = F.array(*(self._cube(level) for level in range(_MAX_DEPTH)))
         (deepest,) = (
             self.sites.select(*self.by, F.posexplode(cubes).alias("level", "cube"))

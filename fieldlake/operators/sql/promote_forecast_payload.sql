@@ -10,5 +10,6 @@ WITH lifted AS (
 )
 SELECT forecast_id, location_name, forecast_timestamp, numbers[1] AS pressure_hpa,
        numbers[2] AS wind_speed, numbers[3] AS wind_gust, numbers[4] AS cloud_pct,
-       numbers[5] AS rain_chance, if(len(words) > 0, array_to_string(words, ','), NULL) AS conditions
+       numbers[5] AS rain_chance,
+       if(len(words) > 0, array_to_string(words, ','), NULL) AS conditions
 FROM lifted

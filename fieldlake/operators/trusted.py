@@ -34,8 +34,8 @@ def overflowing_values(readings: DataFrame) -> DataFrame:
 def require_fit(readings: DataFrame) -> list[date]:
     """The readings' event dates, provided that every record fits TRUSTED.
 
-    Otherwise :class:`MetricOverflow` is raised. Usually no single reading is too wide, which the one
-    narrow scan for the dates shows without pivoting.
+    Otherwise :class:`MetricOverflow` is raised. Usually no single reading is too wide, which the
+    one narrow scan for the dates shows without pivoting.
     """
     days = readings.groupBy(event_date()).agg(F.bool_or(_too_wide())).collect()
     if any(has_suspects for _, has_suspects in days):

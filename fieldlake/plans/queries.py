@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +10,8 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import moment
 from fieldlake.operators.conform import Clock, typed_cell
 from fieldlake.operators.records import field_conditions
-from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import exports, forecast, layers, refined, scheduled, sensors, setup, trusted
-from fieldlake.plans.sandbox import Sandbox
+from fieldlake.plans.sandbox import Sandbox, refusal_reported
 from fieldlake.schemas import FORECAST, RAW
 from fieldlake.session import is_local, run_together
 from fieldlake.sources.folders import Scratch
@@ -23,8 +19,6 @@ from fieldlake.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
 from fieldlake.sources.sensor_csv import data_records, read_files
 from fieldlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 
-logger = logging.getLogger(__name__)
-
 FIRST_RUN_AT = "2024-07-08 12:00:00"
 
 
@@ -64,7 +58,7 @@ def raw_to_trusted(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_C
     """TRUSTED after pivoting, labelling and upserting all of RAW."""
     box = Sandbox(spark, data_dir)
     box.copy_trusted()
-    with _refusal_reported():
+    with refusal_reported():
         trusted.raw_to_trusted(box.read_only_raw, box.warehouse.trusted, clock)
     return box.warehouse.trusted.read()
 
@@ -79,7 +73,7 @@ def backfill_trusted_range(
     """TRUSTED after reprocessing a range of event dates."""
     box = Sandbox(spark, data_dir)
     box.copy_trusted()
-    with _refusal_reported():
+    with refusal_reported():
         trusted.backfill_trusted(box.read_only_raw, box.warehouse.trusted, first, last, clock)
     return box.warehouse.trusted.read()
 
@@ -90,7 +84,7 @@ def landing_to_trusted(
     """TRUSTED after a first load of the landed files into empty layers."""
     box = Sandbox(spark, data_dir)
     box.land_sensor_files()
-    with _refusal_reported():
+    with refusal_reported():
         layers.landing_to_trusted(box.warehouse, box.sensor_landing, clock)
     return box.warehouse.trusted.read()
 
@@ -121,7 +115,7 @@ def refresh_all_layers(
     copies = (box.copy_raw, box.copy_trusted, box.copy_forecast)
     run_together(spark, *copies, box.land_sensor_files, box.land_responses)
     registry = box.snapshot.registry
-    with _refusal_reported():
+    with refusal_reported():
         return layers.refresh_all_layers(
             box.warehouse, box.sensor_landing, box.forecast_landing, registry, clock
         ).read()
@@ -147,7 +141,8 @@ def ingest_incremental(
 ) -> DataFrame:
     """Daily conditions in a new warehouse that two scheduled runs have filled, TRUSTED included."""
     box = Sandbox(spark, data_dir)
-    _run_twice(box, first_run_at, clock)
+    with refusal_reported():
+        _run_twice(box, first_run_at, clock)
     return refined.refresh_daily_conditions(box.warehouse, box.snapshot.registry).read()
 
 
@@ -182,15 +177,6 @@ def build_reading_envelope(
     return cells.select(*(typed_cell(column).alias(column.name) for column in RAW.columns))
 
 
-@contextmanager
-def _refusal_reported() -> Iterator[None]:
-    """A refused run leaves its tables as they were, and that is then the query's answer."""
-    try:
-        yield
-    except MetricOverflow as refusal:
-        logger.error("the run was refused: %s", refusal)
-
-
 def _database(spark: SparkSession) -> Database:
     """The database in the session's settings. A local session may do with an embedded one."""
     if is_local(spark) and not spark.conf.get(SETTINGS_PREFIX + "url", None):

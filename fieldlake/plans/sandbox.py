@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import cached_property
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.schemas import RAW
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.forecast_json import land_responses
@@ -18,6 +21,17 @@ from fieldlake.sources.sensor_csv import land_files
 from fieldlake.sources.snapshot import Snapshot
 from fieldlake.sources.tables import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+@contextmanager
+def refusal_reported() -> Iterator[None]:
+    """Log a refused run and go on: the tables as it left them are then the outcome of the trial."""
+    try:
+        yield
+    except MetricOverflow as refusal:
+        logger.error("the run was refused: %s", refusal)
+
 
 class Sandbox:
     """A new warehouse and new landing folders, whose files last as long as the application."""

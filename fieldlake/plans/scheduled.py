@@ -14,7 +14,7 @@ from fieldlake.operators.conform import Clock
 from fieldlake.session import require_settings, run_together
 from fieldlake.sources import folders
 from fieldlake.sources.tables import Warehouse
-from fieldlake.streaming.feeds import follow_forecast_feed, follow_sensor_feed
+from fieldlake.streaming.feeds import await_feed, follow_forecast_feed, follow_sensor_feed
 from fieldlake.streaming.progress import Progress
 
 logger = logging.getLogger(__name__)
@@ -49,13 +49,12 @@ def run_ingestion(
         if folders.exists(spark, sensor_landing):
             clock = (lambda: trusted_clock) if trusted_clock else None
             progress = Progress(f"{progress_folder}/sensor")
-            feed = follow_sensor_feed(warehouse, sensor_landing, progress, clock, run_no)
-            feed.awaitTermination()
+            await_feed(follow_sensor_feed(warehouse, sensor_landing, progress, clock, run_no))
 
     def forecasts() -> None:
         if folders.exists(spark, forecast_landing):
             progress = Progress(f"{progress_folder}/forecast")
-            follow_forecast_feed(warehouse, forecast_landing, progress, run_no).awaitTermination()
+            await_feed(follow_forecast_feed(warehouse, forecast_landing, progress, run_no))
 
     run_together(spark, *(_retried(task, retry_delay) for task in (sensors, forecasts)))
 

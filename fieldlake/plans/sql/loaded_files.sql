@@ -2,7 +2,8 @@
 -- uses: check_sensor_files, check_reading_ids
 WITH RECURSIVE claims AS (
     SELECT file_id, ids.reading_id, already_stored, count(*) AS copies
-    FROM scan_sensor_csv cells JOIN check_reading_ids ids ON lower(cells.reading_id) = ids.reading_id
+    FROM scan_sensor_csv cells
+    JOIN check_reading_ids ids ON lower(cells.reading_id) = ids.reading_id
     GROUP BY ALL
 ), sound AS (
     SELECT file_id, landed_at FROM sensor_csv_files

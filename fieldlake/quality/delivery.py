@@ -68,7 +68,8 @@ def missed_forecast_runs(responses: DataFrame) -> DataFrame:
     run = F.col("fetched_in")
     runs = (
         inspect_responses(responses.where(F.col("location_name").isNotNull()))
-        .groupBy("location_name", floor_time(F.col("fetched_at"), FORECAST_STEP).alias("fetched_in"))
+        .withColumn("fetched_in", floor_time(F.col("fetched_at"), FORECAST_STEP))
+        .groupBy("location_name", run)
         .agg(
             F.count("*").alias("fetches"),
             F.max(F.when(is_accepted(), F.size("elements"))).alias("most_elements"),

@@ -143,10 +143,11 @@ def _moving_days(days: DataFrame) -> DataFrame:
     """The days with a ``move`` beyond the sensor's normal scatter, by the sharper witness."""
     sensor = Window.partitionBy(*SENSOR_KEY)
     by_neighbours, by_forecast = (
-        F.percentile_approx(f"{name}_error", 0.5).over(sensor) for name in ("neighbours", "forecast")
+        F.percentile_approx(f"{name}_error", 0.5).over(sensor)
+        for name in ("neighbours", "forecast")
     )
     error = F.when(F.col("neighbours").isNotNull(), by_neighbours).otherwise(by_forecast)
-    # A drifting sensor pulls the noisy hourly medians a little its way; the daily median undoes that.
+    # A drifting sensor pulls the noisy hourly medians its way; the daily median undoes that.
     return (
         _against_peers(days, "neighbours", "day")
         .withColumns(

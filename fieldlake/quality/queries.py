@@ -11,6 +11,7 @@ from fieldlake.quality import (
     baselines,
     delivery,
     drift,
+    fields,
     layers,
     neighbours,
     payloads,
@@ -150,3 +151,22 @@ def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     forecast = forecasts.latest_forecasts(forecasts.inspect_responses(snapshot.responses))
     return drift.detect_drift(snapshot.readings, snapshot.registry, forecast, Scratch(spark))
+
+
+def sensor_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the sensor load: which landed files it would refuse, and why."""
+    snapshot, scratch = Snapshot(spark, data_dir), Scratch(spark)
+    records = scratch.save(admission.typed_records(snapshot.sensor_files))
+    clashes = admission.stored_matches(records, snapshot.readings)
+    return admission.judge_files(records, clashes, scratch)
+
+
+def unregistered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field ids in RAW that the registry lacks, with the field that each probably means."""
+    snapshot = Snapshot(spark, data_dir)
+    return fields.unregistered_fields(snapshot.readings, snapshot.registry)
+
+
+def phase_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits at which a scout reported an earlier growth stage than at the visit before."""
+    return fields.phase_regressions(Snapshot(spark, data_dir).observations)

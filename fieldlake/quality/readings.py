@@ -54,7 +54,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 
 
 def incomplete_records(readings: DataFrame) -> DataFrame:
-    """Each faulty record with its missing, null and unknown types, and whether its flag misleads."""
+    """Each faulty record's missing, null and unknown types, and whether its flag misleads."""
     kind, has_value = F.col("measurement_type"), F.col("value").isNotNull()
     types = sorted(metric.type for metric in METRICS)
 

@@ -7,7 +7,8 @@ SELECT r.reading_id, field_id,
             WHEN json_type(raw_payload) <> 'OBJECT' THEN 'not_object'
             WHEN v.json_type <> 'number' THEN 'value_not_number'
             WHEN (v.spelled IS NOT NULL AND value IS NULL)
-                 OR TRY_CAST(v.spelled AS DECIMAL(10, 2)) IS DISTINCT FROM value THEN 'value_differs'
+                 OR TRY_CAST(v.spelled AS DECIMAL(10, 2)) IS DISTINCT FROM value
+                THEN 'value_differs'
             WHEN u.json_type <> 'string' OR u.spelled IS DISTINCT FROM unit THEN 'unit_differs'
             WHEN s.json_type <> 'string' OR s.spelled IS DISTINCT FROM measurement_type
                 THEN 'type_differs'

@@ -5,7 +5,8 @@ WITH fetches AS (
            response_id IN (SELECT response_id FROM flatten_forecast_history) AS usable
     FROM forecast_responses WHERE location_name IS NOT NULL
 ), runs AS (
-    SELECT location_name, unnest(generate_series(min(run_at), max(run_at), INTERVAL 3 HOUR)) AS run_at
+    SELECT location_name,
+           unnest(generate_series(min(run_at), max(run_at), INTERVAL 3 HOUR)) AS run_at
     FROM fetches GROUP BY location_name
 )
 SELECT location_name, run_at, count(response_id) AS responses,

@@ -1,6 +1,7 @@
 -- uses: field_distances
 WITH hourly AS (
-    SELECT field_id, date_trunc('hour', event_timestamp - to_minutes(utc_offset_minutes)) AS hour_utc,
+    SELECT field_id,
+           date_trunc('hour', event_timestamp - to_minutes(utc_offset_minutes)) AS hour_utc,
            list(value ORDER BY value)[(count(*) + 1) // 2] AS median
     FROM raw_sensor_readings JOIN field_registry USING (field_id)
     WHERE measurement_type = 'air_temperature' AND value IS NOT NULL

@@ -6,28 +6,24 @@ stream stops after every increment and is started again from its saved progress.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.functions.times import moment
 from fieldlake.operators.conform import Clock
-from fieldlake.operators.trusted import MetricOverflow
-from fieldlake.plans.sandbox import Sandbox
+from fieldlake.plans.sandbox import Sandbox, refusal_reported
 from fieldlake.plans.trusted import CONDITIONS, raw_to_trusted
 from fieldlake.schemas import TableSpec
 from fieldlake.session import run_together
 from fieldlake.sources.snapshot import SNAPSHOT_CLOCK
 from fieldlake.sources.tables import Table
-from fieldlake.streaming import feeds, readings
+from fieldlake.streaming import readings
+from fieldlake.streaming.feeds import await_feed, follow_forecast_feed, follow_sensor_feed
 from fieldlake.streaming.progress import Progress
 
-logger = logging.getLogger(__name__)
-
 INCREMENTS = 3
 
 
@@ -42,16 +38,11 @@ def ingest_sensors_incremental(
         box.copy_trusted()
         raw_to_trusted(box.read_only_raw, warehouse.trusted, clock)
 
-    try:
+    with refusal_reported():
         run_together(spark, box.copy_raw, catch_up)
         for files in increments(box.snapshot.sensor_files, "landed_at"):
             box.land_sensor_files(files)
-            feed = feeds.follow_sensor_feed(warehouse, box.sensor_landing, progress, lambda: clock)
-            feed.awaitTermination()
-    except (MetricOverflow, StreamingQueryException) as stop:
-        if not isinstance(stop, MetricOverflow) and MetricOverflow.__name__ not in str(stop):
-            raise
-        logger.error("the job stopped: %s", stop)
+            await_feed(follow_sensor_feed(warehouse, box.sensor_landing, progress, lambda: clock))
     return warehouse.trusted.read()
 
 
@@ -62,7 +53,7 @@ def ingest_forecast_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     progress = Progress(box.progress_folder)
     for responses in increments(box.snapshot.responses, "fetched_at"):
         box.land_responses(responses)
-        feeds.follow_forecast_feed(box.warehouse, box.forecast_landing, progress).awaitTermination()
+        await_feed(follow_forecast_feed(box.warehouse, box.forecast_landing, progress))
     return box.warehouse.forecast.read()
 
 

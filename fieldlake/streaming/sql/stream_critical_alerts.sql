@@ -7,7 +7,8 @@ WITH critical AS (
     WHERE status LIKE 'critical%'
 ), numbered AS (
     SELECT *, sum(if(event_timestamp <= previous + INTERVAL 3 HOUR, 0, 1))
-              OVER (PARTITION BY field_id, measurement_type, status ORDER BY event_timestamp) AS alert
+              OVER (PARTITION BY field_id, measurement_type, status ORDER BY event_timestamp)
+              AS alert
     FROM critical
 )
 SELECT field_id, measurement_type, status, min(event_timestamp) AS started_at,

@@ -23,8 +23,8 @@ WET_MM = Decimal("0.5")
 def window_totals(records: DataFrame, registry: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per field and UTC window, each column as a struct of its ``sum`` and ``mean``.
 
-    Fields without a registered offset are left out. Offsets are whole minutes, so records are summed
-    per minute before they meet the registry, which limits what the join sees of a busy field.
+    Fields without a registered offset are left out. Offsets are whole minutes, so records are
+    summed per minute before they meet the registry, which limits what a busy field brings to it.
     """
     minutes = records.groupBy(
         "field_id", floor_time(F.col("event_timestamp"), MINUTE).alias("minute")

@@ -11,30 +11,27 @@ from fieldlake.functions.times import DAY, FORECAST_STEP, HOUR, floor_time, utc_
 from fieldlake.metrics import AIR_TEMPERATURE, PLAUSIBLE_CELSIUS, PRECIPITATION
 from fieldlake.operators.joins import carry_forward
 from fieldlake.operators.records import pivot_readings, records_with
+from fieldlake.operators.series import with_neighbours
 from fieldlake.schemas import FORECAST_KEY, RECORD_KEY
 from fieldlake.weather.comparison import LOCATION_WINDOW, window_totals
 
 
 def forecast_revisions(history: DataFrame) -> DataFrame:
     """How the forecast for each place and time changed from fetch to fetch."""
-    temperature, wet = F.col("temperature_c"), F.col("rain_mm_3h") > 0
-    in_order = Window.partitionBy(*FORECAST_KEY).orderBy("fetched_at", "response_id")
-    return (
-        history.withColumns(
-            {
-                "version": F.row_number().over(in_order),
-                "step": F.abs(temperature - F.lag(temperature).over(in_order)),
-                "flips": wet != F.lag(wet).over(in_order),
-            }
-        )
-        .groupBy(*FORECAST_KEY)
-        .agg(
-            F.count("*").alias("versions"),
-            F.min_by(temperature, "version").alias("first_temperature_c"),
-            F.max_by(temperature, "version").alias("last_temperature_c"),
-            F.max("step").alias("largest_step_c"),
-            F.count_if("flips").alias("rain_flips"),
-        )
+    order = ("fetched_at", "response_id")
+    versions = with_neighbours(
+        history, FORECAST_KEY, ["temperature_c", "rain_mm_3h"], {"previous": -1}, order
+    )
+    version = F.struct(*order, "temperature_c")
+    flips = (F.col("rain_mm_3h") > 0) != (F.col("previous.rain_mm_3h") > 0)
+    return versions.groupBy(*FORECAST_KEY).agg(
+        F.count("*").alias("versions"),
+        F.min(version)["temperature_c"].alias("first_temperature_c"),
+        F.max(version)["temperature_c"].alias("last_temperature_c"),
+        F.max(F.abs(F.col("temperature_c") - F.col("previous.temperature_c"))).alias(
+            "largest_step_c"
+        ),
+        F.count_if(flips).alias("rain_flips"),
     )
 
 

@@ -85,7 +85,8 @@ def json_lines(responses: list[dict]) -> str:
 
 def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
     """``schema`` is the name of a snapshot table, or DDL."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema))))
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return pa.Table.from_pylist(rows, to_arrow_schema(columns))
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:

@@ -15,8 +15,9 @@ def responses_of(spark, bodies):
 
 
 def test_absent_rain_is_zero_and_json_null_is_null(spark):
+    rain_and_fog = [{"main": "Rain"}, {"main": "Fog"}]
     elements = [
-        element(at(hours=2), 21.505, rain={"3h": 1.25}, weather=[{"main": "Rain"}, {"main": "Fog"}]),
+        element(at(hours=2), 21.505, rain={"3h": 1.25}, weather=rain_and_fog),
         element(at(hours=5), -3.205, unused={"deep": [1, "é"]}),
         element(at(hours=8), None, rain={"3h": None}, weather=[{"main": None}]),
         element(datetime(9999, 12, 31, 23, 59, 59), 1e2, rain={"1h": 2}),

@@ -78,7 +78,7 @@ def test_resuming_completes_a_file_that_was_stored_in_part(spark, warehouse, lan
 
 
 def test_upsert_keeps_id_and_phase_takes_nulls_and_deletes_nothing(spark, warehouse):
-    stored = {"event_timestamp": START, "soil_moisture_pct": Decimal(70), "phenological_phase": None}
+    stored = {"event_timestamp": START, "soil_moisture_pct": Decimal(70)}
     rows = [{**stored, "trusted_id": uuid_of(n), "field_id": name} for n, name in enumerate("AB")]
     warehouse.trusted.append(frame(spark, TRUSTED.name, rows))
     warehouse.raw.append(raw_frame(spark, [reading(field="A"), reading(field="C")]))
@@ -172,7 +172,8 @@ def test_refreshing_all_layers_again_after_a_stop(spark, warehouse, tmp_path, mo
     (tmp_path / "a.csv").write_text(csv_text([reading(value=36)]))
     (tmp_path / "a.json").write_text(json_lines([response(1, [element(at(hours=27), 31)])]))
     entry = {"field_id": "A", "location_name": "Town", "utc_offset_minutes": -300}
-    inputs = str(tmp_path / "a.csv"), str(tmp_path / "a.json"), frame(spark, "field_registry", [entry])
+    registry = frame(spark, "field_registry", [entry])
+    inputs = str(tmp_path / "a.csv"), str(tmp_path / "a.json"), registry
 
     def stop(*_):
         raise InterruptedError

@@ -17,7 +17,7 @@ from fieldlake.agronomy import queries as agronomy
 from fieldlake.quality import queries as quality
 from fieldlake.quality.baselines import clipped_baselines
 from fieldlake.quality.drift import detect_drift
-from fieldlake.schemas import FORECAST, RECORD_KEY
+from fieldlake.schemas import FIELD_DAY, FORECAST, RECORD_KEY
 from fieldlake.sources.snapshot import Snapshot
 from tests.rows import TYPES, at, frame, raw_frame, reading, values
 
@@ -100,7 +100,7 @@ def test_baselines_equal_plain_repeated_clipping(spark, scratch, values_per_row)
 
 
 def test_clusters_are_compact_and_settled(spark, sample, records):
-    days = agronomy.field_climate_clusters(spark, sample).orderBy("field_id", "event_date").toPandas()
+    days = agronomy.field_climate_clusters(spark, sample).orderBy(*FIELD_DAY).toPandas()
     plausible = records.assign(
         **{
             name: records[kind].where(records[kind].between(low, high))
@@ -179,12 +179,13 @@ def test_slow_drift_is_reported_and_bias_jumps_and_weather_are_not(spark, scratc
 
     rng, days = random.Random(8), [hour / 24 for hour in range(14 * 24)]
     rows = [
-        reading("air_temperature", f"{weather(d) + fault(d) + rng.gauss(0, 0.3):.2f}", at(days=d), name)
+        reading(TYPES[0], f"{weather(d) + fault(d) + rng.gauss(0, 0.3):.2f}", at(days=d), name)
         for (_, name), fault in faults.items()
         for d in days
     ]
     registry = [
-        {"field_id": name, "location_name": place, "utc_offset_minutes": 0} for place, name in faults
+        {"field_id": name, "location_name": place, "utc_offset_minutes": 0}
+        for place, name in faults
     ]
     forecast = [
         {

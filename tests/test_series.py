@@ -17,7 +17,7 @@ from fieldlake.operators.series import (
     find_runs,
     with_neighbours,
 )
-from tests.rows import START, at, frame, values
+from tests.rows import START, at, everything, frame, values
 
 POINT = "key string, event_timestamp timestamp_ntz, value int"
 SPAN = ("key", "started_at", "ended_at", "points")
@@ -94,13 +94,13 @@ def test_as_of_join(spark, any_slice_length):
     series, rng = random_series(4), random.Random(4)
     times = rng.sample([time for time, _ in series["c"][20:]], 10)
     facts = {"b": [(at(days=-400), 0)], "c": [(rng.choice(times), n) for n in range(25)]}
-    known = points_of(spark, facts).select("key", "event_timestamp", F.struct("value").alias("fact"))
+    known = points_of(spark, facts).selectExpr("key", "event_timestamp", "struct(value) AS fact")
     joined = as_of_join(points_of(spark, series), known, ["key"], "event_timestamp")
 
     def latest(key, time):
         return max((fact for fact in facts.get(key, []) if fact[0] <= time), default=(0, None))[1]
 
-    found = values(joined.withColumn("value", F.col("fact.value")), "key", "event_timestamp", "value")
+    found = everything(joined.select("key", "event_timestamp", "fact.value"))
     assert found == [(key, time, latest(key, time)) for key in series for time, _ in series[key]]
 
 

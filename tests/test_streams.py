@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans.scheduled import RETRY_DELAY, ingestion_log, run_ingestion
 from fieldlake.plans.trusted import CONDITIONS
 from fieldlake.schemas import RAW
 from fieldlake.sources.snapshot import Snapshot
 from fieldlake.streaming import readings as jobs
-from fieldlake.streaming.feeds import follow_forecast_feed, follow_sensor_feed
+from fieldlake.streaming.feeds import await_feed, follow_forecast_feed, follow_sensor_feed
 from fieldlake.streaming.progress import Progress
 from fieldlake.streaming.queries import stream_drop_resends
 from tests.rows import (
@@ -103,7 +104,7 @@ def test_sensor_feed_survives_a_failed_increment_and_stops_on_overflow(
 ):
     def land_and_follow(name, readings):
         (landing / name).write_text(csv_text(readings))
-        follow_sensor_feed(warehouse, str(landing), progress, lambda: CLOCK).awaitTermination()
+        await_feed(follow_sensor_feed(warehouse, str(landing), progress, lambda: CLOCK))
 
     fail_after(monkeypatch, warehouse.raw, "append")
     with pytest.raises(StreamingQueryException, match="made-up failure"):
@@ -113,9 +114,10 @@ def test_sensor_feed_survives_a_failed_increment_and_stops_on_overflow(
     assert warehouse.raw.read().count() == 7
     assert values(warehouse.sensor_log.read(), "outcome") == ["loaded", "loaded"]
 
-    with pytest.raises(StreamingQueryException, match="MetricOverflow"):
+    with pytest.raises(MetricOverflow, match="air_temperature 1000.00"):
         land_and_follow("3.csv", [reading(value=1000), reading(field="B")])
-    assert values(warehouse.trusted.read(), "air_temperature_c", "is_record_complete") == [(25, True)]
+    trusted = warehouse.trusted.read()
+    assert values(trusted, "air_temperature_c", "is_record_complete") == [(25, True)]
 
 
 def test_a_late_response_never_replaces_a_newer_one(warehouse, landing, progress):

@@ -118,7 +118,7 @@ def climate_clusters(readings: DataFrame, scratch: Scratch, kinds: int = 4) -> D
 def odd_afternoons() -> Column:
     """The records kept out of training by default: odd days of the month, from noon on."""
     time = F.col("event_timestamp")
-    return (F.dayofmonth(time.cast("date")).bitwiseAND(1) == 1) & (F.hour(time) >= 12)
+    return (F.dayofmonth(time.cast("date")) % 2 == 1) & (F.hour(time) >= 12)
 
 
 def impute_soil_temperature(

@@ -16,6 +16,7 @@ from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import forecast, layers, refined, scheduled, sensors, setup, trusted
 from fieldlake.session import MissingSetting, build_session
 from fieldlake.sources.jdbc import Database
+from fieldlake.sources.snapshot import IN_CATALOG
 from fieldlake.sources.tables import Warehouse
 from fieldlake.streaming import feeds, readings
 from fieldlake.streaming.progress import Progress
@@ -170,15 +171,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **_OPTIONS[flag])
 
     commands.add_parser("list", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query on a snapshot.")
+    query = commands.add_parser("query", help="Run a named query; its inputs never change.")
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
-    query.add_argument("--snapshot", required=True, help="folder with one Parquet table per input")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--snapshot", help="folder with one Parquet table per input")
+    source.add_argument("--warehouse", help="catalog database that holds the inputs")
     query.add_argument("--output", help="new folder for the result; without it some rows are shown")
     return parser
 
 
 def _run_query(spark: SparkSession, options: Options) -> None:
-    result = named_queries()[options.name](spark, options.snapshot)
+    inputs = options.snapshot or IN_CATALOG + options.warehouse
+    result = named_queries()[options.name](spark, inputs)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -195,7 +199,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
 
     settings = dict(setting.split("=", 1) for setting in options.conf)
-    if options.command in _JOBS:
+    if options.warehouse:
         # The tables have to outlive the process, so they belong in a metastore.
         settings.setdefault("spark.sql.catalogImplementation", "hive")
     spark = spark or build_session(f"fieldlake {options.command}", settings)

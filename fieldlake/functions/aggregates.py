@@ -12,7 +12,7 @@ def mean(value: Column | str) -> Column:
 
 
 def mean_excess(value: Column | str, threshold: int) -> Column:
-    """A decimal with the sign of ``mean(value) - threshold``, so that edges are judged exactly."""
+    """A decimal with the sign of ``mean(value) - threshold``, so that edges compare exactly."""
     return F.sum(value) - F.count(value) * threshold
 
 

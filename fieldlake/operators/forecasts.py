@@ -1,6 +1,6 @@
 """From the weather service's JSON responses to typed forecast rows.
 
-A response is accepted or refused whole. It is judged within its own row, before its ``list`` is
+A response is accepted or refused whole. It is checked within its own row, before its ``list`` is
 exploded, so validation needs no shuffle.
 """
 
@@ -191,12 +191,12 @@ def _outcome(value: Column, fault: Column) -> Column:
 def _read_time(element: Column) -> Column:
     found = member(element, "$.dt")
 
-    def judged(seconds: Column) -> Column:
+    def checked(seconds: Column) -> Column:
         valid = seconds.between(0, _LAST_SECOND_OF_9999) & (seconds == F.floor(seconds))
         fault = F.when(valid, None).when(found.isNull(), "missing_key").otherwise("bad_value")
         return _outcome(F.when(valid, seconds.cast("long")), fault)
 
-    return let(as_number(found, "decimal(30,18)"), judged)
+    return let(as_number(found, "decimal(30,18)"), checked)
 
 
 def _read(element: Column, name: str) -> Column:
@@ -215,7 +215,7 @@ def _read(element: Column, name: str) -> Column:
     else:
         when_absent = F.lit("missing_key")
 
-    def judged(value: Column) -> Column:
+    def checked(value: Column) -> Column:
         fault = (
             F.when(found.isNull(), when_absent)
             .when(value.isNotNull() | F.is_variant_null(found), None)
@@ -224,4 +224,4 @@ def _read(element: Column, name: str) -> Column:
         )
         return _outcome(value, fault)
 
-    return let(fitting, judged)
+    return let(fitting, checked)

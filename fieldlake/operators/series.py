@@ -3,6 +3,9 @@
 A window over a whole series would put a field with a third of all readings into one task. Here
 each series is cut into slices of time, the work is done within the slices, and only the rows at
 their edges meet per series, so that the calendar limits their number and the data volume does not.
+
+The column ``inside`` tells the two apart: it holds the slice's number, or null at an edge.
+A window by series and ``inside`` thus leaves the inner rows in their slices.
 """
 
 from __future__ import annotations
@@ -152,7 +155,6 @@ def _in_order(keys: Sequence[str]) -> WindowSpec:
 
 
 def _slice_unless_near_edge(order: WindowSpec, reach: int) -> Column:
-    """The value of ``inside``. Grouping by it brings only a series' edge rows together."""
     return F.when(F.lag("slice", reach).over(order).isNotNull(), F.lead("slice", reach).over(order))
 
 

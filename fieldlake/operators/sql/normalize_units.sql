@@ -1,5 +1,5 @@
 -- uses: metric_units
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN unit IS NULL THEN 'assumed'
                    WHEN unit = standard_unit THEN 'standard'
                    WHEN (unit, standard_unit) IN (('°F', '°C'), ('in', 'mm'), ('kW/m²', 'W/m²'))
@@ -14,4 +14,4 @@ SELECT reading_id, measurement_type,
             WHEN unit = 'kW/m²' THEN (value * 1000)::DECIMAL(14, 2)
             ELSE value END AS standard_value,
        standard_unit, outcome
-FROM judged
+FROM classified

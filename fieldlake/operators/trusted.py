@@ -27,7 +27,7 @@ class MetricOverflow(ValueError):
 
 
 def overflowing_values(readings: DataFrame) -> DataFrame:
-    """The record metrics that TRUSTED cannot store. Only a metric's largest value is judged."""
+    """The record metrics that TRUSTED cannot store. Only a metric's largest value counts."""
     return series_points(readings, METRICS).where(_too_wide())
 
 

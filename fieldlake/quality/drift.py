@@ -6,7 +6,7 @@ Each hour takes that normal gap from the same hour a day earlier, and each senso
 whole history how much the gap scatters. A sensor drifts when the gap moves by more than that
 scatter explains, in one direction, day after day. A jump or a bad day does not count.
 
-Soil moisture is not judged: how fast a field dries depends on its soil and crop, so a steadily
+Soil moisture is left out: how fast a field dries depends on its soil and crop, so a steadily
 growing difference from its neighbours is normal.
 """
 

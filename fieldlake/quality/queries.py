@@ -153,12 +153,12 @@ def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.detect_drift(snapshot.readings, snapshot.registry, forecast, Scratch(spark))
 
 
-def sensor_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_sensor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the sensor load: which landed files it would refuse, and why."""
     snapshot, scratch = Snapshot(spark, data_dir), Scratch(spark)
     records = scratch.save(admission.typed_records(snapshot.sensor_files))
     clashes = admission.stored_matches(records, snapshot.readings)
-    return admission.judge_files(records, clashes, scratch)
+    return admission.decide_files(records, clashes, scratch)
 
 
 def unregistered_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,10 @@ class ColumnSpec:
 class TableSpec:
     """A table: its columns, its unique key, and how it is stored.
 
-    Rows are partitioned by the date of ``dated_by``, in a column named ``partition``. An upsert
-    leaves the ``kept_on_update`` columns of a matched row alone. ``origin`` names a storage column
-    for the id of the input that wrote each row, which lets an interrupted load be repeated.
+    Rows are partitioned by the date of ``dated_by``, in a column named ``partition``, and
+    files are ``sorted_by`` these columns or else by the key. An upsert leaves the
+    ``kept_on_update`` columns of a matched row alone. ``origin`` names a storage column for the id
+    of the input that wrote each row, which lets an interrupted load be repeated.
     """
 
     name: str
@@ -46,6 +47,7 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str = "event_timestamp"
     partition: str = "event_date"
+    sorted_by: tuple[str, ...] = ()
     kept_on_update: tuple[str, ...] = ()
     origin: str | None = None
 
@@ -86,6 +88,7 @@ RAW = TableSpec(
         ColumnSpec("raw_payload", format="json"),
     ),
     key=("reading_id",),
+    sorted_by=("event_timestamp", "field_id"),
     origin="file_id",
 )
 

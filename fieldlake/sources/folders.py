@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldlake.session import MissingSetting, is_local
 
@@ -28,6 +29,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def watch(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
+    """A reader that takes every file once, oldest first, and ``max_files`` per increment.
+
+    Left alone, Spark would pass over a file that arrives with a modification time a week back.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def listed_files(source: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for a source, without a trip to Python."""
     spark = source.sparkSession

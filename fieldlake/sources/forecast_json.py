@@ -27,10 +27,8 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The responses of a folder as they land."""
-    reader = spark.readStream.schema(_LANDED_LINE).options(**_OPTIONS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _identified(reader.json(folder))
+    lines = folders.watch(spark, _LANDED_LINE, max_files).options(**_OPTIONS).json(folder)
+    return _identified(lines)
 
 
 def _identified(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ built-in expressions. A file is the unit of parallelism, as with any CSV whose c
 breaks.
 
 A file named ``<yyyyMMddTHHmmss.SSSSSS>_<file id>_<name>`` states when it landed and its id. Any
-other file landed when it was last modified, and takes its id from its path.
+other file landed when it was last modified, and takes its id from that time and its path.
 """
 
 from __future__ import annotations
@@ -55,10 +55,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The files of a folder as they land, except :func:`empty_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _identified(reader.option("recursiveFileLookup", True).load(folder))
+    files = folders.watch(spark, _BINARY_FILE, max_files).format("binaryFile").load(folder)
+    return _identified(files)
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +68,7 @@ def _unscanned(listing: DataFrame) -> DataFrame:
     listed = folders.listed_files(listing).select(_plain_path(F.col("uri")).alias("path"))
     scanned = listing.select(_plain_path(F.col("_metadata.file_path")).alias("path"))
     return listed.join(scanned, "path", "left_anti").select(
-        *_identity(F.col("path"), F.current_timestamp()), F.lit("").alias("content")
+        *_identity(F.col("path"), F.lit(None).cast("timestamp")), F.lit("").alias("content")
     )
 
 
@@ -91,10 +89,11 @@ def _identified(binary_files: DataFrame) -> DataFrame:
 def _identity(path: Column, modified: Column) -> list[Column]:
     name = F.substring_index(path, "/", -1)
     stamp, number, given_name = (F.regexp_extract(name, _STAMPED_NAME, part) for part in (1, 2, 3))
-    modified_utc = F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz"))
+    noticed = F.coalesce(modified, F.current_timestamp()).cast("timestamp_ntz")
+    modified_utc = F.convert_timezone(None, F.lit("UTC"), noticed)
     iso_stamp = F.regexp_replace(stamp, r"(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
     return [
-        F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(number.try_cast("bigint"), F.xxhash64(path, modified)).alias("file_id"),
         F.when(stamp == "", name).otherwise(given_name).alias("file_name"),
         F.coalesce(iso_stamp.try_cast("timestamp_ntz"), modified_utc).alias("landed_at"),
     ]

@@ -1,8 +1,9 @@
-"""A snapshot: one folder with a Parquet copy of each input table, which named queries read."""
+"""A snapshot: the input tables of the named queries, in a folder or in a catalog database."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldlake.metrics import METRIC_COLUMNS
 from fieldlake.schemas import FORECAST, RAW, TRUSTED
@@ -13,6 +14,8 @@ from fieldlake.sources.sensor_csv import LANDED_FILE
 # The clock that jobs stamp their rows with when they run on a snapshot, so that runs compare equal.
 SNAPSHOT_CLOCK = "2024-07-10 00:00:00"
 
+IN_CATALOG = "catalog:"
+
 SCHEMAS = {
     RAW.name: RAW.ddl,
     TRUSTED.name: TRUSTED.ddl,
@@ -35,14 +38,20 @@ SCHEMAS = {
 
 
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``, read with declared schemas and never written."""
+    """The tables ``<folder>/<name>.parquet``, read with declared schemas and never written.
+
+    The folder ``catalog:<database>`` stands for the tables of that database.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         set_defaults(spark)
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
 
     def table(self, name: str) -> DataFrame:
+        if self.folder.startswith(IN_CATALOG):
+            stored = self.spark.table(f"{self.folder.removeprefix(IN_CATALOG)}.{name}")
+            return stored.select(StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property

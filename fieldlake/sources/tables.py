@@ -105,11 +105,11 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows gathered into evenly sized files, however unevenly they fall on dates.
 
-        Files are sorted by time, so that Parquet statistics serve range lookups.
+        Each file is sorted, so that Parquet's statistics serve lookups in place of an index.
         """
-        partition = self.spec.partition
-        balanced = self.in_stored_layout(rows).hint("rebalance", partition)
-        return balanced.sortWithinPartitions(partition, self.spec.dated_by)
+        spec = self.spec
+        balanced = self.in_stored_layout(rows).hint("rebalance", spec.partition)
+        return balanced.sortWithinPartitions(spec.partition, *(spec.sorted_by or spec.key))
 
 
 class Warehouse:

@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fieldlake.session import cached, set_defaults, temporary_defaults
+from fieldlake.session import cached, is_local, set_defaults, temporary_defaults
 from fieldlake.sources.tables import Table
 
+_MIN_CLUSTER_TASKS = 200
+
+# No reading is dropped for being late, so state only grows and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -63,19 +75,10 @@ def _writer(stream: DataFrame, progress: Progress) -> DataStreamWriter:
     return writer.trigger(availableNow=True)
 
 
-def _stream_defaults(spark: SparkSession):
-    """No reading is dropped for being late, so state only grows and belongs on disk."""
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
+    # A stream keeps its number of state partitions for good, and a cluster may still be growing.
     cores = spark.sparkContext.defaultParallelism
+    tasks = cores if is_local(spark) else max(cores, _MIN_CLUSTER_TASKS)
     # Left alone, Spark spends one task on looking up each new file.
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-    return temporary_defaults(
-        spark,
-        {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": cores,
-        },
-    )
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return temporary_defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": tasks})

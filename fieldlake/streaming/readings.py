@@ -18,6 +18,7 @@ from fieldlake.metrics import STRESS_METRICS
 from fieldlake.operators import records
 from fieldlake.operators.series import find_bursts, join_bursts
 from fieldlake.schemas import RECORD_KEY, SENSOR_KEY, TIMESTAMP, TableSpec, plain_columns
+from fieldlake.sources import folders
 from fieldlake.sources.tables import Table
 from fieldlake.streaming.progress import Progress, append_once, keep_current
 
@@ -78,10 +79,7 @@ CRITICAL_BURSTS = TableSpec(
 
 def stream_readings(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The readings in a folder's Parquet files as they arrive, with the columns the jobs use."""
-    reader = spark.readStream.schema(MEASUREMENTS.ddl).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return folders.watch(spark, MEASUREMENTS.ddl, max_files).parquet(folder)
 
 
 def follow_conditions(readings: DataFrame, table: Table, progress: Progress) -> StreamingQuery:

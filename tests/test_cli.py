@@ -26,6 +26,12 @@ def test_a_query_writes_its_result(spark, test_data, tmp_path):
     assert not spark.read.parquet(output).isEmpty()
 
 
+def test_a_query_reads_a_warehouse(spark, warehouse, capsys):
+    warehouse.raw.append(raw_frame(spark, [reading(value=36)]))
+    assert main(["query", "latest_field_status", "--warehouse", warehouse.database], spark) == 0
+    assert "critical_high" in capsys.readouterr().out
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "drought zones" in capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""Estimates and models, judged by their accuracy."""
+"""Estimates and models, scored by their accuracy."""
 
 from __future__ import annotations
 

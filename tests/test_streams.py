@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -120,6 +121,21 @@ def test_sensor_feed_survives_a_failed_increment_and_stops_on_overflow(
     assert values(trusted, "air_temperature_c", "is_record_complete") == [(25, True)]
 
 
+def test_an_empty_file_and_a_backdated_one_are_not_passed_over(warehouse, landing, progress):
+    deliveries = {"now.csv": csv_text([]), "empty.csv": "", "backdated.csv": csv_text([])}
+    for number, (name, text) in enumerate(deliveries.items(), start=1):
+        (landing / name).write_text(text)
+        if name == "backdated.csv":
+            os.utime(landing / name, (86_400, 86_400))
+        await_feed(follow_sensor_feed(warehouse, str(landing), progress, run_no=number))
+
+    assert values(warehouse.sensor_log.read(), "run_no", "input_name", "outcome") == [
+        (1, "now.csv", "loaded"),
+        (2, "empty.csv", "refused"),
+        (3, "backdated.csv", "loaded"),
+    ]
+
+
 def test_a_late_response_never_replaces_a_newer_one(warehouse, landing, progress):
     deliveries = [
         [response(5, [element(temp=5)], at(hours=1))],

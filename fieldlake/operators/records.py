@@ -96,10 +96,13 @@ def align_to_clock(readings: DataFrame, step: timedelta = LOGGER_STEP) -> DataFr
     return _flag_completeness(slots, readings.withColumn("slot", slot), key)
 
 
-def readings_of(readings: DataFrame, touched: DataFrame) -> DataFrame:
-    """All readings of the records that ``touched`` has a reading for."""
+def touched_by(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those of the records or readings in ``rows`` whose field and time occur in ``readings``.
+
+    Pivot first where possible: records are a sixth as many, and already partitioned by this key.
+    """
     key = list(RECORD_KEY)
-    return join_summary(readings, touched.select(key).distinct(), key, "left_semi")
+    return join_summary(rows, readings.select(key).distinct(), key, "left_semi")
 
 
 def _records_with_known_types(readings: DataFrame) -> DataFrame:

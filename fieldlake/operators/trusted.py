@@ -14,7 +14,7 @@ from fieldlake.metrics import DEFAULT_PHASE, METRICS
 from fieldlake.operators.conform import Clock, assign_ids, stamp_audit_time
 from fieldlake.operators.joins import join_summary
 from fieldlake.operators.merge import merge
-from fieldlake.operators.records import field_conditions, readings_of, series_points
+from fieldlake.operators.records import field_conditions, series_points, touched_by
 from fieldlake.schemas import RECORD_KEY, TRUSTED
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def require_fit(readings: DataFrame) -> list[date]:
     """
     days = readings.groupBy(event_date()).agg(F.bool_or(_too_wide())).collect()
     if any(has_suspects for _, has_suspects in days):
-        overflows = overflowing_values(readings_of(readings, readings.where(_too_wide())))
+        overflows = overflowing_values(touched_by(readings, readings.where(_too_wide())))
         described = F.concat_ws(" ", *RECORD_KEY, "measurement_type", "value")
         examples = [text for (text,) in overflows.select(described).take(_EXAMPLES_IN_ERROR)]
         if examples:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import moment
-from fieldlake.operators.conform import Clock, typed_cell
+from fieldlake.operators.conform import Clock
 from fieldlake.operators.records import field_conditions
 from fieldlake.plans import exports, forecast, layers, refined, scheduled, sensors, setup, trusted
 from fieldlake.plans.sandbox import Sandbox, refusal_reported
-from fieldlake.schemas import FORECAST, RAW
+from fieldlake.schemas import FORECAST
 from fieldlake.session import is_local, run_together
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
-from fieldlake.sources.sensor_csv import data_records, read_files
+from fieldlake.sources.sensor_csv import read_written_readings
 from fieldlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 
 FIRST_RUN_AT = "2024-07-08 12:00:00"
@@ -170,11 +170,10 @@ def narrow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_reading_envelope(
     spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK
 ) -> DataFrame:
-    """Logger exports as RAW rows, landed as CSV files and read back as the sensor load would."""
+    """Logger exports as RAW rows, landed as CSV files for the sensor load and read back."""
     landing = Scratch(spark).path("sensor_files")
     exports.deliver_as_readings(Snapshot(spark, data_dir).exports, landing, clock)
-    cells = data_records(read_files(spark, landing))
-    return cells.select(*(typed_cell(column).alias(column.name) for column in RAW.columns))
+    return read_written_readings(spark, landing)
 
 
 def _database(spark: SparkSession) -> Database:

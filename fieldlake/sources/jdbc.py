@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
+from uuid import UUID
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -61,11 +62,12 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.spec = spec
+        self.name = spec.name
         self.id = spec.names[0]
 
     def create(self) -> None:
         """Create the table, with a unique index on its id, if it is absent."""
-        name = self.spec.name
+        name = self.name
         self.spark.createDataFrame([], self.spec.ddl).limit(0).write.option(
             "createTableColumnTypes", f"{self.id} VARCHAR(36)"
         ).jdbc(self.database.url, name, "ignore", self.database.credentials)
@@ -79,14 +81,13 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of the indexed id."""
-        count, column = self.database.connections, self._quoted_id()
-        cuts = [f"'{part * 0x10000 // count:04x}'" for part in range(1, count)]
-        lower = ["1 = 1", *(f"{column} >= {cut}" for cut in cuts)]
-        upper = [*(f"{column} < {cut}" for cut in cuts), "1 = 1"]
+        column, cuts = self._quoted_id(), self._id_cuts()
+        lower = ["1 = 1", *(f"{column} >= '{cut}'" for cut in cuts)]
+        upper = [*(f"{column} < '{cut}'" for cut in cuts), "1 = 1"]
         options = {"fetchsize": str(BATCH_ROWS), "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(
             self.database.url,
-            self.spec.name,
+            self.name,
             predicates=[f"{start} AND {end}" for start, end in zip(lower, upper)],
             properties={**self.database.credentials, **options},
         )
@@ -103,14 +104,26 @@ class DatabaseTable:
         try:
             self._insert(rows, together)
         except (Py4JJavaError, PySparkException):
-            logger.warning("insert into %s failed; sending the missing rows", self.spec.name)
+            logger.warning("insert into %s failed; sending the missing rows", self.name)
             self._insert(rows.join(self.read().select(self.id), self.id, "left_anti"), together)
 
     def _insert(self, rows: DataFrame, together: str | None) -> None:
         transactions = rows.repartition(self.database.connections, together or self.id)
         transactions.select(self.spec.names).write.options(
             batchsize=BATCH_ROWS, isolationLevel="READ_COMMITTED"
-        ).jdbc(self.database.url, self.spec.name, "append", self.database.credentials)
+        ).jdbc(self.database.url, self.name, "append", self.database.credentials)
+
+    def _id_cuts(self) -> list[UUID]:
+        """Ids that divide the stored ones' range evenly among the connections."""
+        column, parts = self._quoted_id(), self.database.connections
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            row = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
+            row.next()
+            ends = [row.getString(1), row.getString(2)]
+        if None in ends:
+            return []
+        first, last = (UUID(end).int for end in ends)
+        return [UUID(int=first + (last - first) * part // parts) for part in range(1, parts)]
 
     def _quoted_id(self) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects

@@ -30,6 +30,17 @@ MISSING_VALUE_TEXTS = ("NA", "NaN", "null")
 
 RECORDS_PER_WRITTEN_FILE = 20_000
 
+_WRITTEN_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+}
+
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6})_(-?\d+)_(.*)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -173,16 +184,14 @@ def _cell_or_null(column: ColumnSpec) -> Column:
 
 def write_readings(readings: DataFrame, folder: str) -> None:
     """Add RAW rows to a landing folder as CSV files that :func:`read_files` reads back exactly."""
-    readings.select(RAW.names).write.mode("append").options(
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        quoteAll=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat=TIMESTAMP_FORMAT,
-        maxRecordsPerFile=RECORDS_PER_WRITTEN_FILE,
-    ).csv(folder)
+    writer = readings.select(RAW.names).write.mode("append").options(**_WRITTEN_DIALECT)
+    writer.option("maxRecordsPerFile", RECORDS_PER_WRITTEN_FILE).csv(folder)
+
+
+def read_written_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows from :func:`write_readings`. Their layout is known, so Spark's source will do."""
+    reader = spark.read.schema(RAW.ddl).options(**_WRITTEN_DIALECT)
+    return reader.options(multiLine=True, mode="FAILFAST").csv(folder)
 
 
 def land_files(files: DataFrame, folder: str) -> None:

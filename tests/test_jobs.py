@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from fieldlake.operators.reshape import build_readings
 from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import refined
+from fieldlake.plans.exports import deliver_as_readings
 from fieldlake.plans.forecast import ingest_forecast
 from fieldlake.plans.layers import refresh_all_layers
 from fieldlake.plans.queries import create_layer_tables
@@ -16,6 +18,7 @@ from fieldlake.plans.trusted import backfill_trusted, raw_to_trusted
 from fieldlake.schemas import FORECAST, RAW, TRUSTED
 from fieldlake.session import MissingSetting
 from fieldlake.sources.jdbc import Database, DatabaseTable
+from fieldlake.sources.sensor_csv import read_written_readings
 from fieldlake.sources.tables import Table
 from tests.rows import (
     CLOCK,
@@ -77,6 +80,20 @@ def test_resuming_completes_a_file_that_was_stored_in_part(spark, warehouse, lan
     assert values(warehouse.sensor_log.read(), "outcome", "rows_loaded") == [("loaded", 2)]
 
 
+def test_the_load_accepts_converted_exports_unchanged(spark, warehouse, landing):
+    lines = [
+        {"field_id": name, "event_timestamp": at(hours=2.5), "solar_radiation_wm2": Decimal(5)}
+        for name in ["NA", ' a "b",\r\n\\', "𝔽\r"]
+    ]
+    exports = frame(spark, "logger_exports", lines)
+    deliver_as_readings(exports, str(landing), CLOCK)
+    ingest_sensor_csv(str(landing), warehouse.raw, warehouse.sensor_log)
+
+    expected = everything(build_readings(exports, CLOCK))
+    assert everything(warehouse.raw.read()) == expected
+    assert everything(read_written_readings(spark, str(landing))) == expected
+
+
 def test_upsert_keeps_id_and_phase_takes_nulls_and_deletes_nothing(spark, warehouse):
     stored = {"event_timestamp": START, "soil_moisture_pct": Decimal(70)}
     rows = [{**stored, "trusted_id": uuid_of(n), "field_id": name} for n, name in enumerate("AB")]

@@ -68,7 +68,8 @@ class Snapshot:
 
     @property
     def sensor_files(self) -> DataFrame:
-        return self.table("sensor_csv_files")
+        """Spread over the cores, because a small Parquet split holds a great deal to parse."""
+        return self.table("sensor_csv_files").hint("rebalance")
 
     @property
     def responses(self) -> DataFrame:

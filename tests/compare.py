@@ -27,8 +27,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Row order, JSON layout and float noise do not matter."""
-    assert _layout(actual) == _layout(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 

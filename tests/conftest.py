@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from fieldlake.catalogue import named_queries
+from fieldlake.expected import expected_sql
 from fieldlake.session import build_session
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.tables import Warehouse
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.awkward import write_awkward_snapshot
+from tests.compare import plan_of, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
                 f"-Dderby.stream.error.file={home}/derby.log"
             ),
             "spark.sql.shuffle.partitions": "8",
@@ -56,3 +59,37 @@ def landing(tmp_path) -> Path:
     folder = tmp_path / "landing"
     folder.mkdir()
     return folder
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, test_data, tmp_path_factory):
+    """For each selected query and data set, a future of its result, plan and expected result."""
+    session, queries = spark.newSession(), named_queries()
+    folders = {
+        "sample": str(test_data / "sf0.01"),
+        "awkward": write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),
+    }
+
+    def run(name: str, data: str):
+        result = queries[name](session, folders[data])
+        return result.toArrow(), plan_of(result), run_sql(expected_sql(name), folders[data])
+
+    cases = [item.callspec.params for item in request.session.items if _awaits_query(item)]
+    with ThreadPoolExecutor(3) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request):
+    """Small jobs leave most cores idle, so the named queries run while the other tests do."""
+    if any(map(_awaits_query, request.session.items)):
+        request.getfixturevalue("query_runs")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_awaits_query)
+
+
+def _awaits_query(item) -> bool:
+    return "query_runs" in item.fixturenames

@@ -7,6 +7,7 @@ time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -35,6 +36,11 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + DAY * offset for offset in range((last - first).days + 1)]
 
 
+def is_one_of(day: Column, dates: Iterable[date]) -> Column:
+    """``isin`` for dates. They travel as text, because PySpark cannot pass on very early ones."""
+    return day.isin([str(one) for one in dates])
+
+
 def event_date() -> Column:
     return F.col("event_timestamp").cast("date").alias("event_date")
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.functions.times import is_one_of
 from fieldlake.operators.merge import Precedence, merge
 from fieldlake.schemas import FORECAST, FORECAST_LOG, RAW, SENSOR_LOG, TRUSTED, TableSpec
 from fieldlake.session import set_defaults
@@ -48,7 +49,7 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(t).alias(n) for n, t in types))
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        return rows if dates is None else rows.where(F.col(self.spec.partition).isin(list(dates)))
+        return rows if dates is None else rows.where(is_one_of(F.col(self.spec.partition), dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all, with the table's declared columns."""
@@ -89,7 +90,7 @@ class Table:
         dates = self.dates_of(updates) if dates is None else list(dates)
         if dates:
             # A row of any other date would replace a partition that was not merged.
-            updates = updates.where(self._date().isin(dates))
+            updates = updates.where(is_one_of(self._date(), dates))
             self.replace_dates(merge(self.stored(dates), updates, self.spec, replaces))
 
     def in_stored_layout(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import refined
 from fieldlake.plans.exports import deliver_as_readings
 from fieldlake.plans.forecast import ingest_forecast
-from fieldlake.plans.layers import refresh_all_layers
+from fieldlake.plans.layers import landing_to_trusted, refresh_all_layers
 from fieldlake.plans.queries import create_layer_tables
 from fieldlake.plans.sensors import ingest_sensor_csv, load_csv_to_database
 from fieldlake.plans.setup import describe_layers, set_up_layers
@@ -135,6 +135,15 @@ def test_only_an_overflowing_largest_value_in_range_refuses_the_run(spark, wareh
     assert values(trusted, "air_temperature_c", "processing_timestamp") == [(20, CLOCK)]
 
 
+def test_readings_from_unset_clocks_reach_trusted(warehouse, landing):
+    times = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23), datetime.max]
+    (landing / "a.csv").write_text(csv_text([reading(time=time) for time in times]))
+    for _ in range(2):
+        landing_to_trusted(warehouse, str(landing), CLOCK)
+    stored = warehouse.trusted.read().toArrow()["event_timestamp"]
+    assert sorted(stored.to_pylist()) == times
+
+
 def test_forecast_load_reports_refusals_and_can_be_repeated(warehouse, landing):
     responses = [
         response(1, [element(temp=1), element(at(hours=3), 1)]),

@@ -78,6 +78,9 @@ def test_lookups_and_refreshes_touch_only_their_dates(spark, warehouse):
     lookup = readings_by_type(warehouse.raw.stored(), ["air_temperature"], START, at(hours=1))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-03-10", plan_of(lookup))
 
+    one_day = plan_of(warehouse.raw.read([START.date()]))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(event_date#\d+ = 2024-03-10", one_day)
+
     raw_to_trusted(warehouse.raw, warehouse.trusted, CLOCK)
     before = set(warehouse.trusted.read().inputFiles())
     refresh_touched(warehouse.raw, warehouse.trusted, raw_frame(spark, readings[:1]), CLOCK)

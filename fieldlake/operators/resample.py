@@ -14,6 +14,7 @@ from fieldlake.operators.joins import join_summary
 from fieldlake.operators.records import series_points
 from fieldlake.operators.series import explode_steps, with_neighbours
 from fieldlake.schemas import RECORD_KEY, SENSOR_KEY
+from fieldlake.session import spread
 
 
 def time_grid(readings: DataFrame, step: timedelta = LOGGER_STEP) -> DataFrame:
@@ -28,7 +29,7 @@ def time_grid(readings: DataFrame, step: timedelta = LOGGER_STEP) -> DataFrame:
         "field_id", (first + F.lit(step) * whole_steps(time - first, step)).alias("slot"), "count"
     )
     expected = explode_steps(
-        spans, "slot", first, whole_steps(F.col("last") - first, step) + 1, step
+        spread(spans), "slot", first, whole_steps(F.col("last") - first, step) + 1, step
     ).select("field_id", "slot", F.lit(0).alias("count"))
     return (
         filled.unionByName(expected)

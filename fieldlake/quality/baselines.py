@@ -56,7 +56,7 @@ def _clip_in_rows(counts: DataFrame, deviations: float) -> DataFrame:
 
     def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
         while True:
-            origin = values[len(values) // 2]
+            origin = values.mean().round()
             offsets = values - origin
             kept, total = weights.sum(), (weights * offsets).sum()
             scatter = kept * (weights * offsets**2).sum() - total**2
@@ -69,7 +69,7 @@ def _clip_in_rows(counts: DataFrame, deviations: float) -> DataFrame:
     def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(clip, values, weights))
 
-    entries = F.sort_array(F.collect_list(F.struct("value", "count")))
+    entries = F.collect_list(F.struct("value", "count"))
     return (
         counts.groupBy(_SENSOR)
         .agg(F.sum("count").alias("points"), entries.alias("entries"))

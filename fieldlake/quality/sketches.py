@@ -9,8 +9,8 @@ from fieldlake.functions.times import event_date
 from fieldlake.operators.records import valued
 from fieldlake.schemas import RECORD_KEY, SENSOR_KEY, TableSpec, plain_columns
 
-# A quantile is off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size puts a quantile within about 0.1 percent of its rank.
+QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # 2 ** 15 registers give distinct counts a standard error of 0.6 percent.
@@ -30,15 +30,21 @@ DAILY_ACTIVITY = TableSpec(
 def metric_quantiles(readings: DataFrame) -> DataFrame:
     """Approximate quantiles of each metric per day, and over all days with a null date."""
     kind, day = F.col("measurement_type"), F.col("event_date")
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double(F.col("value").cast("double"), QUANTILE_SKETCH_SIZE)
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).cast("decimal(10,2)").alias(name)
+        for name, rank in QUANTILES.items()
+    )
     return (
         valued(readings)
-        .select(kind, event_date(), "value")
+        .groupBy(kind, event_date())
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         .groupingSets([[kind, day], [kind]], kind, day)
         .agg(
-            F.count("*").alias("readings"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.sum("readings").alias("readings"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select(kind, day, "readings", *estimates)
     )
 
 

@@ -81,6 +81,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark would size tasks by what they are now."""
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent tasks side by side. A failure is raised only after all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.binding import let
 
+# Where ``parse_document`` leaves a document. Lifting it out would copy all of it.
+ROOT = "$[0]"
+
 # The JSON type behind each type that Spark infers for a parsed value.
 _JSON_TYPES = {
     "VOID": "null",
@@ -42,10 +45,8 @@ def is_json(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """Text as a variant, or null unless the whole text is one JSON value."""
-    return let(
-        _sealed(text), lambda sealed: F.when(_seal_is_intact(sealed, text), member(sealed, "$[0]"))
-    )
+    """A variant with the document at the path ``ROOT``; null unless the text is one JSON value."""
+    return let(_sealed(text), lambda sealed: F.when(_seal_is_intact(sealed, text), sealed))
 
 
 def member(document: Column, path: str) -> Column:

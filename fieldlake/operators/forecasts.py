@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.binding import let
-from fieldlake.functions.documents import as_number, as_text, json_type, member, parse_document
+from fieldlake.functions.documents import (
+    ROOT,
+    as_number,
+    as_text,
+    json_type,
+    member,
+    parse_document,
+)
 from fieldlake.functions.times import from_epoch_seconds
 from fieldlake.operators.conform import assign_ids
 from fieldlake.operators.merge import merge
@@ -40,7 +47,7 @@ EXTRA_PATHS = {
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _COLUMNS = {column.name: column for column in FORECAST.columns}
-_ELEMENT_RULES = ("missing_key", "bad_value", "too_wide")
+_RAIN = "rain_mm_3h"
 
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
@@ -76,8 +83,8 @@ def accepted_elements(inspected: DataFrame) -> DataFrame:
         F.col("pos").alias("position"),
         "location_name",
         "fetched_at",
-        from_epoch_seconds(F.col("col.dt.value")).alias("forecast_timestamp"),
-        *(F.col(f"col.{name}.value").alias(name) for name in VALUE_PATHS),
+        from_epoch_seconds(F.col("col.dt")).alias("forecast_timestamp"),
+        *(f"col.{name}" for name in VALUE_PATHS),
         "col.element",
     )
 
@@ -150,78 +157,73 @@ def _typed_elements() -> Column:
 def _broken_rules() -> Column:
     elements, location = F.col("elements"), F.col("location_name")
     longest = _COLUMNS["location_name"].max_length
-    times = F.array_compact(elements["dt"]["value"])
-    faults = F.concat(*(elements[name]["fault"] for name in ("dt", *VALUE_PATHS)))
+    times = F.array_compact(elements["dt"])
+    faults = F.flatten(F.transform(elements, _faults))
     response_rules = {
         "bad_envelope": F.col("fetched_at").isNull(),
         "bad_location": location.isNull() | ~F.length(location).between(1, longest),
         "bad_body": elements.isNull(),
         "repeated_dt": F.size(F.array_distinct(times)) < F.size(times),
     }
-    return F.concat(
-        F.array_compact(F.array(*(F.when(test, rule) for rule, test in response_rules.items()))),
-        F.array_intersect(F.lit(list(_ELEMENT_RULES)), F.coalesce(faults, F.array())),
-    )
+    whole = F.array(*(F.when(is_broken, rule) for rule, is_broken in response_rules.items()))
+    return F.array_compact(F.array_union(whole, F.coalesce(faults, F.array())))
 
 
 def _list_of(body: Column) -> Column:
     """A body's list as an array of variants: empty if it has none, null if the body is bad."""
 
-    def elements(fields: Column) -> Column:
-        absent = fields.isNotNull() & fields["list"].isNull()
-        return F.when(absent, F.array()).otherwise(fields["list"].try_cast("array<variant>"))
+    def elements(parsed: Column) -> Column:
+        listed = F.try_variant_get(parsed, f"{ROOT}.list", "array<variant>")
+        fields = F.try_variant_get(parsed, ROOT, "struct<list: variant>")
+        return F.coalesce(listed, F.when(fields.isNotNull() & fields["list"].isNull(), F.array()))
 
-    return let(parse_document(body).try_cast("struct<list: variant>"), elements)
+    return let(parse_document(body), elements)
 
 
 def _element(element: Column) -> Column:
-    """Each value that is read from an element, as a struct of its typed ``value`` and ``fault``."""
-    read = {name: _read(element, name) for name in VALUE_PATHS}
-    return F.struct(
-        _read_time(element).alias("dt"),
-        *(outcome.alias(name) for name, outcome in read.items()),
-        element.alias("element"),
-    )
-
+    """An element with its typed values. One that cannot be read is null; ``_faults`` says why."""
+    values = (_value(element, name).alias(name) for name in VALUE_PATHS)
+    return F.struct(_time(element).alias("dt"), *values, element.alias("element"))
 
-def _outcome(value: Column, fault: Column) -> Column:
-    return F.struct(value.alias("value"), fault.alias("fault"))
 
+def _time(element: Column) -> Column:
+    def if_whole(seconds: Column) -> Column:
+        return F.when(seconds == F.floor(seconds), seconds.cast("long"))
 
-def _read_time(element: Column) -> Column:
     found = member(element, "$.dt")
+    whole = F.coalesce(as_number(found, "long"), let(as_number(found, "decimal(30,18)"), if_whole))
+    return let(whole, lambda seconds: F.when(seconds.between(0, _LAST_SECOND_OF_9999), seconds))
 
-    def checked(seconds: Column) -> Column:
-        valid = seconds.between(0, _LAST_SECOND_OF_9999) & (seconds == F.floor(seconds))
-        fault = F.when(valid, None).when(found.isNull(), "missing_key").otherwise("bad_value")
-        return _outcome(F.when(valid, seconds.cast("long")), fault)
 
-    return let(as_number(found, "decimal(30,18)"), checked)
-
-
-def _read(element: Column, name: str) -> Column:
-    """JSON null gives null. Only rain may be absent, which means a dry period."""
+def _value(element: Column, name: str) -> Column:
     column, found = _COLUMNS[name], member(element, VALUE_PATHS[name])
     if column.type == "string":
-        expected = "string"
-        fitting = let(as_text(found), lambda t: F.when(F.length(t) <= column.max_length, t))
-    else:
-        expected = "number"
-        fitting = as_number(found, column.type)
-
-    if name == "rain_mm_3h":
-        fitting = F.when(found.isNull(), F.lit(column.default).cast(column.type)).otherwise(fitting)
-        when_absent = F.when(json_type(member(element, "$.rain")) != "object", "bad_value")
-    else:
-        when_absent = F.lit("missing_key")
-
-    def checked(value: Column) -> Column:
-        fault = (
-            F.when(found.isNull(), when_absent)
-            .when(value.isNotNull() | F.is_variant_null(found), None)
+        return let(as_text(found), lambda text: F.when(F.length(text) <= column.max_length, text))
+    number = as_number(found, column.type)
+    if name != _RAIN:
+        return number
+    rain = member(element, "$.rain")
+    is_dry = rain.isNull() | (found.isNull() & (json_type(rain) == "object"))
+    return F.when(is_dry, F.lit(column.default).cast(column.type)).otherwise(number)
+
+
+def _faults(typed: Column) -> Column:
+    """The rule behind each null value of an element, unless that is an allowed JSON null."""
+
+    def fault(name: str) -> Column:
+        found = member(typed["element"], VALUE_PATHS[name])
+        expected = "string" if _COLUMNS[name].type == "string" else "number"
+        # Rain may be absent, so an absent amount is null only under something that is no object.
+        return (
+            F.when(typed[name].isNotNull() | F.is_variant_null(found), None)
+            .when(found.isNull(), "bad_value" if name == _RAIN else "missing_key")
             .when(json_type(found) == expected, "too_wide")
             .otherwise("bad_value")
         )
-        return _outcome(value, fault)
 
-    return let(fitting, checked)
+    time_fault = (
+        F.when(typed["dt"].isNotNull(), None)
+        .when(member(typed["element"], "$.dt").isNull(), "missing_key")
+        .otherwise("bad_value")
+    )
+    return F.array(time_fault, *map(fault, VALUE_PATHS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,8 +192,11 @@ def _run_twice(box: Sandbox, first_run_at: Clock, trusted_clock: Clock | None =
         return inputs.where(early if run_no == 1 else ~early)
 
     for run_no in (1, 2):
-        box.land_sensor_files(arriving(box.snapshot.sensor_files, "landed_at", run_no))
-        box.land_responses(arriving(box.snapshot.responses, "fetched_at", run_no))
+        files = arriving(box.snapshot.sensor_files, "landed_at", run_no)
+        responses = arriving(box.snapshot.responses, "fetched_at", run_no)
+        run_together(
+            box.spark, partial(box.land_sensor_files, files), partial(box.land_responses, responses)
+        )
         scheduled.run_ingestion(
             box.warehouse,
             box.sensor_landing,

@@ -3,7 +3,17 @@ from __future__ import annotations
 import pytest
 
 from fieldlake.cli import main
-from tests.rows import CLOCK, csv_text, raw_frame, reading, values
+from tests.rows import (
+    CLOCK,
+    at,
+    csv_text,
+    element,
+    json_lines,
+    raw_frame,
+    reading,
+    response,
+    values,
+)
 
 
 def test_first_load_and_a_refused_run(spark, warehouse, landing):
@@ -19,6 +29,46 @@ def test_first_load_and_a_refused_run(spark, warehouse, landing):
     ]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("ingest-sensors --sensor-landing {0}/csv --resume", "raw_sensor_readings"),
+        ("ingest-forecast --forecast-landing {0}/json", "raw_weather_forecast"),
+        ("follow-sensors --sensor-landing {0}/csv --progress {0}/p", "trusted_sensor_readings"),
+        ("follow-forecast --forecast-landing {0}/json --progress {0}/p", "raw_weather_forecast"),
+        (
+            "follow-readings --job alerts --readings {0}/parquet --progress {0}/p --max-files 1",
+            "critical_bursts",
+        ),
+        (
+            "scheduled-run --sensor-landing {0}/none --forecast-landing {0}/json --progress {0}/p",
+            "forecast_load_log",
+        ),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_fills_its_table(spark, warehouse, landing, command, table):
+    for folder in ("csv", "json"):
+        (landing / folder).mkdir()
+    (landing / "csv" / "a.csv").write_text(csv_text([reading()]))
+    (landing / "json" / "a.json").write_text(json_lines([response(1, [element()])]))
+    raw_frame(spark, [reading(value=36)]).write.parquet(str(landing / "parquet"))
+
+    assert main([*command.format(landing).split(), "--warehouse", warehouse.database], spark) == 0
+    assert spark.table(f"{warehouse.database}.{table}").count() == 1
+
+
+def test_kpis_for_a_range_of_dates_and_setup(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [reading(time=at(days=day)) for day in range(3)]))
+    target = ["--warehouse", warehouse.database]
+    assert main(["build-kpis", "--dates", "2024-03-11", "2024-03-12", *target], spark) == 0
+    assert spark.table(f"{warehouse.database}.refined_daily_kpis").count() == 2
+
+    assert main(["load-database", "--sensor-landing", "anywhere", *target], spark) == 1
+    assert main(["setup", *target], spark) == 0
+    assert warehouse.raw.read().isEmpty()
+
+
 def test_a_query_writes_its_result(spark, test_data, tmp_path):
     output = str(tmp_path / "result")
     snapshot = str(test_data / "sf0.001")

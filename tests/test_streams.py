@@ -29,6 +29,7 @@ from tests.rows import (
     element,
     everything,
     json_lines,
+    raw_frame,
     reading,
     response,
     values,
@@ -78,6 +79,21 @@ def test_records_follow_late_readings_and_a_replay_doubles_nothing(warehouse, de
     assert values(table.read(), *shown) == [(25, 8, False)]
 
 
+def test_a_running_stream_takes_increment_after_increment(spark, warehouse, landing, tmp_path):
+    table = warehouse.table(jobs.WINDOW_METRICS)
+    progress = Progress(str(tmp_path / "progress"), every="100 milliseconds")
+    stream = jobs.follow_window_metrics(jobs.stream_readings(spark, str(landing)), table, progress)
+    try:
+        for count in (1, 2):
+            raw_frame(spark, [reading()]).coalesce(1).write.mode("append").parquet(str(landing))
+            stream.processAllAvailable()
+            assert values(table.read(), "window_start", "readings") == [
+                (at(hours=start), count) for start in (-2, -1, 0)
+            ]
+    finally:
+        stream.stop()
+
+
 def test_a_late_reading_joins_two_alerts(warehouse, deliver):
     table = warehouse.table(jobs.CRITICAL_BURSTS)
     apart = [reading(value=36), reading(value=40, time=at(hours=6))]

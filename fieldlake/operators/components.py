@@ -1,4 +1,4 @@
-"""Connected components of a graph that is laid out on a map."""
+"""Connected components of any graph, and of one that is laid out on a map."""
 
 from __future__ import annotations
 
@@ -10,6 +10,41 @@ from pyspark.sql import functions as F
 from fieldlake.sources.folders import Scratch
 
 
+def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that is linked to an ``other``, with the smallest node of its ``component``.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten a chain
+    in a logarithmic number of passes. Neighbours are only aggregated and joined, never gathered,
+    so a node may have any number of them.
+    """
+    ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+    edges = scratch.save(links.select(*ends).where("high != low").distinct())
+    while not _are_stars(edges):
+        edges = scratch.save(_small_star(_large_star(edges)))
+    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return leaves.union(edges.select("low", "low").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.where("is_high = 1 AND n > 1").count() == 0
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lower end of each edge to that end's smallest neighbour."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return edges.join(lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
+
+
 def connected_components(links: DataFrame, by: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each ``node`` with its ``component``, for chains of links of any length.
 

@@ -34,7 +34,7 @@ class Shingles:
     """
 
     def __init__(self, texts: Texts, size: int):
-        words = texts.lower().words()
+        words = texts.words(lower=True)
         padded_counts = np.maximum(words.counts, size)
         starts = offsets_of(padded_counts)
         padded = np.zeros(starts[-1], np.uint64)

@@ -98,17 +98,26 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8("text"))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The ``text`` of every row, with the ``ROW`` columns."""
-    return docs.select(*_row_key(), "text").toDF(*ROW, "text")
+def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """The ``text`` and the ``others`` of every row, with the ``ROW`` columns."""
+    return docs.select(*_row_key(), "text", *others).toDF(*ROW, "text", *others)
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``ROW``."""
+def attach(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row per ``ROW``.
+
+    With ``once``, only one of the rows that have the same id and text is kept.
+    """
     key = [private_name() for _ in ROW]
     kept = _columns_except(docs, set(findings.columns) - set(ROW))
     keyed = docs.select(*kept, *(part.alias(name) for part, name in zip(_row_key(), key)))
-    return keyed.join(findings.withColumnsRenamed(dict(zip(ROW, key))), key, "left").drop(*key)
+    joined = keyed.join(findings.withColumnsRenamed(dict(zip(ROW, key))), key, "left")
+    return (joined.dropDuplicates(key) if once else joined).drop(*key)
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def private_name() -> str:
@@ -128,5 +137,4 @@ def _row_key() -> list[Column]:
 
 def _columns_except(docs: DataFrame, names: Iterable[str]) -> list[Column]:
     replaced = {name.lower() for name in names}
-    kept = [name for name in docs.columns if name.lower() not in replaced]
-    return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
+    return [column_named(name) for name in docs.columns if name.lower() not in replaced]

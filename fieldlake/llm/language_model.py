@@ -35,7 +35,7 @@ class _Tokens:
     """The tokens of a block, each text led by an end token that serves only as context."""
 
     def __init__(self, texts: Texts):
-        words = texts.lower().words()
+        words = texts.words(lower=True)
         self.counts = words.counts + 1
         self.offsets = offsets_of(self.counts)
         self.row, self.place = expand(words.counts + 2)

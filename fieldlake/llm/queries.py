@@ -1,23 +1,82 @@
-"""Named queries: each operator applied to the corpus tables of a folder."""
+"""Named queries: each operator applied to the corpus tables of a folder.
+
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
+``benchmark`` (item_id, text), each as ``<name>.parquet``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.llm.decontamination import decontaminate
 from fieldlake.llm.frames import attach
+from fieldlake.llm.language_id import fit_languages, identify_languages
 from fieldlake.llm.language_model import fit_language_model, score_texts, unigram_scores
+from fieldlake.llm.mixing import Mixture, Source, mix_sources
 from fieldlake.llm.near_duplicates import duplicate_classes
+from fieldlake.llm.pii import fit_span_model, mask_personal_data
+from fieldlake.llm.pii_patterns import PATTERNS
+from fieldlake.llm.quality_classifier import fit_quality, score_quality
+from fieldlake.llm.quality_rules import BASE_POLICY, FULL_POLICY, apply_policy, build_ledger
 from fieldlake.llm.substrings import remove_repeats
+from fieldlake.llm.toxicity import fit_toxicity, score_toxicity
+
+# A classifier predicts the label 1 from this score on.
+DECISION_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _held_out(folds: int, fold: int) -> Column:
-    """Whether the checksum of a row's id puts it in the fold that models do not learn from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def standard_mixture(docs: DataFrame) -> Mixture:
+    """Half as many words again as the corpus has, with the sources weighing 5, 2 and 1 in turn."""
+
+    def weights(sources: Sequence[Source]) -> dict[Source, int]:
+        return dict(zip(sources, cycle((5, 2, 1))))
+
+    return mix_sources(docs, weights, scale=1.5, max_repeats=2)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontaminate(docs, items, min_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", _predicted())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mixture takes of each document."""
+    documents = standard_mixture(read_table(spark, data_dir, "documents")).documents
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without a third of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(3, 1)
+    trees = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, trees).select("doc_id", held_out, "lang_pred", "score")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +94,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned without a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, "score", _predicted())
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     classes = duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -48,5 +114,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements and failure bits, with the verdicts of both policies."""
+    ledger = build_ledger(read_table(spark, data_dir, "documents"))
+    return apply_policy(ledger, FULL_POLICY).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        BASE_POLICY.rejects().alias("base_failed"),
+        "kept",
+        "failure_bits",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, and how many the patterns found of each kind."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        own = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return mask_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        _sha256(listed("base_spans")).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether the checksum of a row's id puts it in the fold that models do not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def _predicted() -> Column:
+    return (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

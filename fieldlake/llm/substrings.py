@@ -19,7 +19,6 @@ from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from fieldlake.llm.frames import (
     derive_rows,
     keyed_texts,
 )
-from fieldlake.llm.texts import merged_spans, window_hashes
+from fieldlake.llm.texts import merged_spans, span_sizes, window_hashes
 
 # Stands for the word before the first and after the last one of a stretch.
 _BORDER = 0
@@ -63,18 +62,17 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         paths = work.save(_paths(walks.join(cuts, "walk", "left"), window))
         removed = Workspace(spark).save(_repeated_spans(paths, stretches))
 
-    def cut(texts, found, is_null):
+    def cut(texts, found):
         words, spans = texts.words(), merged_spans(found)
-        kept = [words.without(row, own) for row, own in enumerate(spans)]
         return {
-            "text": pa.array(kept, pa.string(), mask=is_null.to_numpy(zero_copy_only=False)),
+            "text": words.without(spans),
             "n_words": words.counts,
-            "n_removed": [sum(end - first for first, end in own) for own in spans],
+            "n_removed": span_sizes(spans),
             "removed": spans,
         }
 
     schema = f"text string, n_words long, n_removed long, removed {WORD_SPANS}"
-    return annotate(attach(docs, removed), cut, schema, "removed", F.isnull("text"))
+    return annotate(attach(docs, removed), cut, schema, "removed")
 
 
 def _seeds(texts: DataFrame, window: int) -> DataFrame:

@@ -31,14 +31,15 @@ class Texts:
     """Texts laid end to end in ``data``, each followed by a line feed. Null counts as empty."""
 
     def __init__(self, column: pa.Array):
-        self.column = column.cast(pa.string()).fill_null("")
-        ended = pc.binary_join_element_wise(self.column, "", "\n")
+        self.column = column.cast(pa.string())
+        ended = pc.binary_join_element_wise(self.column.fill_null(""), "", "\n")
         self.offsets = offsets_of(pc.binary_length(ended).to_numpy())
         self.data = ended.buffers()[2][: self.offsets[-1]].to_pybytes()
 
     def __len__(self) -> int:
         return len(self.column)
 
+    @cached_property
     def lower(self) -> Texts:
         """The texts with A to Z in lower case. Every byte keeps its place."""
         return Texts(pc.ascii_lower(self.column))
@@ -46,8 +47,9 @@ class Texts:
     def translated(self, table: bytes) -> np.ndarray:
         return np.frombuffer(self.data.translate(table), np.uint8)
 
-    def words(self, alphabet: bytes = NON_SPACE) -> Words:
-        return Words(self, alphabet)
+    def words(self, alphabet: bytes = NON_SPACE, lower: bool = False) -> Words:
+        """The runs of ``alphabet``. With ``lower``, their hashes ignore the case of A to Z."""
+        return Words(self, alphabet, lower)
 
     @cached_property
     def eight_bytes(self) -> np.ndarray:
@@ -67,19 +69,14 @@ class Texts:
         sums[long] = mix(sums[long] + rest)
         return sums
 
-    def without(self, row: int, spans: Iterable[tuple[int, int]]) -> bytes:
-        """One text with some ordered, disjoint ranges of ``data`` cut out."""
-        edges = [self.offsets[row], *(edge for span in spans for edge in span)]
-        edges.append(self.offsets[row + 1] - 1)
-        return b"".join(self.data[start:end] for start, end in zip(edges[0::2], edges[1::2]))
-
 
 class Words:
     """The words of a block, numbered through all its texts. ``offsets`` divides them by text."""
 
-    def __init__(self, texts: Texts, alphabet: bytes):
+    def __init__(self, texts: Texts, alphabet: bytes, lower: bool):
         edges = np.flatnonzero(np.diff(texts.translated(alphabet).view(bool), prepend=False))
         self.texts = texts
+        self._hashed = texts.lower if lower else texts
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
@@ -94,7 +91,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.texts.hashes(self.starts, self.ends)
+        return self._hashed.hashes(self.starts, self.ends)
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words that begin ``size`` consecutive words of one text."""
@@ -110,9 +107,14 @@ class Words:
         """The words ``first`` to before ``end`` of one text, with what stands between them."""
         return self.texts.data[slice(*self.byte_range(row, first, end))]
 
-    def without(self, row: int, spans: Iterable[tuple[int, int]]) -> bytes:
-        """One text with some ordered, disjoint ranges of its words cut out."""
-        return self.texts.without(row, (self.byte_range(row, *span) for span in spans))
+    def without(self, spans: list[list[tuple[int, int]]]) -> pa.Array:
+        """The texts with each one's ordered, disjoint ranges of words cut out. Null stays null."""
+        texts, kept = self.texts, []
+        for row, own in enumerate(spans):
+            cuts = (edge for span in own for edge in self.byte_range(row, *span))
+            edges = [texts.offsets[row], *cuts, texts.offsets[row + 1] - 1]
+            kept.append(b"".join(texts.data[a:b] for a, b in zip(edges[0::2], edges[1::2])))
+        return pa.array(kept, pa.string(), mask=np.asarray(texts.column.is_null()))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -140,3 +142,8 @@ def merged_spans(column: pa.Array) -> list[list[tuple[int, int]]]:
     """The joined ranges of each row of an ``array<struct<first, end>>`` column."""
     rows = column.to_pylist()
     return [merged((span["first"], span["end"]) for span in spans or ()) for spans in rows]
+
+
+def span_sizes(spans: list[list[tuple[int, int]]]) -> list[int]:
+    """The number of places that each row's disjoint ranges cover."""
+    return [sum(end - first for first, end in own) for own in spans]

@@ -10,14 +10,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fieldlake.sources.snapshot import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -41,7 +41,10 @@ def capacity(max_bytes: int) -> int:
 
 
 def build_filter(levels: DataFrame, n_entries: int) -> np.ndarray:
-    """The pages of a filter for rows of ``key`` and ``level``, whose levels sum to ``n_entries``."""
+    """The pages of a filter for rows of ``key`` and ``level``; the levels sum to ``n_entries``.
+
+    Keys should come in sorted runs, so that a batch of them touches few pages.
+    """
     n_pages = max(1, math.ceil(n_entries * BITS_PER_ENTRY / 8 / PAGE_BYTES))
     schema = "page long, cells binary"
 

@@ -2,8 +2,8 @@
 
 Every shingle owns a plane of weight by rank, strewn with darts by a Poisson process that depends on
 the shingle alone. A text catches the darts that lie below its weight for the shingle. Each dart
-belongs to one coordinate of the signature, which keeps the dart of the earliest rank. Two texts then
-agree in a coordinate with a probability equal to their weighted Jaccard similarity.
+belongs to one coordinate of the signature, which keeps the dart of the earliest rank. Two texts
+then agree in a coordinate with a probability equal to their weighted Jaccard similarity.
 
 Only the early part of each plane is ever looked at, so ``k`` coordinates take about
 ``shingles + k log k`` darts, where classic MinHash takes ``shingles * k`` hashes.

@@ -29,8 +29,8 @@ def decontaminate(
     """Cut out every passage that matches a benchmark item for too long or for too much of it.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters, digits and non-ASCII
-    characters, with A to Z in lower case. A match counts from ``min_words`` words, or from the share
-    ``min_coverage`` of the item's words if that is fewer. Matches are judged on the input.
+    characters, with A to Z in lower case. A match counts from ``min_words`` words, or from the
+    share ``min_coverage`` of the item's words if that is fewer. Matches are judged on the input.
 
     Replaces ``text`` and adds ``n_words``, ``n_hit`` (the words cut), their ranges ``removed``
     and the sorted ``item_ids`` that matched. A clean text, null and empty ones too, is returned as

@@ -1,4 +1,4 @@
-"""Running block-wise text functions over a corpus, and joining their findings back to it."""
+"""Running block-wise text functions over a corpus."""
 
 from __future__ import annotations
 
@@ -23,9 +23,6 @@ from fieldlake.sources.folders import Scratch
 BLOCK_BYTES = 1 << 19
 _BYTES_PER_ROW = 512
 
-# The columns that tie a finding to its row. The text's hash tells apart rows that share an id.
-ROW = ["row_id", "row_hash"]
-
 # Ranges of word numbers within a text; the end is exclusive.
 WORD_SPANS = "array<struct<first: int, end: int>>"
 
@@ -77,7 +74,7 @@ def annotate(docs: DataFrame, compute: Callable[..., Columns], schema: str, *inp
 
     results = F.arrow_udf(evaluate, schema)(F.make_valid_utf8("text"), *inputs)
     # Behind a generator, a filter on the results cannot make Spark compute them twice.
-    return docs.select(*_columns_except(docs, layout.names), F.inline(F.array(results)))
+    return docs.select(*columns_except(docs, layout.names), F.inline(F.array(results)))
 
 
 def derive_rows(
@@ -98,28 +95,17 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8("text"))
 
 
-def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
-    """The ``text`` and the ``others`` of every row, with the ``ROW`` columns."""
-    return docs.select(*_row_key(), "text", *others).toDF(*ROW, "text", *others)
-
-
-def attach(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``ROW``.
-
-    With ``once``, only one of the rows that have the same id and text is kept.
-    """
-    key = [private_name() for _ in ROW]
-    kept = _columns_except(docs, set(findings.columns) - set(ROW))
-    keyed = docs.select(*kept, *(part.alias(name) for part, name in zip(_row_key(), key)))
-    joined = keyed.join(findings.withColumnsRenamed(dict(zip(ROW, key))), key, "left")
-    return (joined.dropDuplicates(key) if once else joined).drop(*key)
-
-
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def columns_except(docs: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The columns that results with these names, in any case, do not replace."""
+    replaced = {name.lower() for name in names}
+    return [column_named(name) for name in docs.columns if name.lower() not in replaced]
+
+
 def private_name() -> str:
     """A name for a helper column that none of the caller's columns has."""
     return f"helper_{uuid.uuid4().hex}"
@@ -129,12 +115,3 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls are ignored, and 1 wins a disagreement."""
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     return known.groupBy("doc_id").agg((F.max("label") > 0).cast("int").alias("label"))
-
-
-def _row_key() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.hash("text")]
-
-
-def _columns_except(docs: DataFrame, names: Iterable[str]) -> list[Column]:
-    replaced = {name.lower() for name in names}
-    return [column_named(name) for name in docs.columns if name.lower() not in replaced]

@@ -1,8 +1,8 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984).
 
 Each language has a tree of byte contexts with the counts of what followed them. A byte is coded in
-the longest context that has seen it, after an escape from every longer one. Escapes follow method C,
-with exclusion. The statistics are frozen after training, so all code lengths can be worked out
+the longest context that has seen it, after an escape from every longer one. Escapes follow method
+C, with exclusion. The statistics are frozen after training, so all code lengths can be worked out
 beforehand, and the language that codes a text in the fewest bits wins.
 
 A node of the trees is an n-gram packed into a number, last byte lowest, under a leading 1 bit.

@@ -17,15 +17,8 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import GOLDEN, KeyIndex, as_lists, expand, offsets_of, segment_sums
 from fieldlake.llm.bloom import build_filter, capacity, expected_counts, level_of, probe_levels
 from fieldlake.llm.counting import count_hashes
-from fieldlake.llm.frames import (
-    ROW,
-    Workspace,
-    annotate,
-    attach,
-    derive_rows,
-    keyed_texts,
-    private_name,
-)
+from fieldlake.llm.findings import ROW, ROW_SCHEMA, attach, keyed_texts
+from fieldlake.llm.frames import Workspace, annotate, derive_rows, private_name
 from fieldlake.llm.texts import Texts, window_hashes
 
 _END = GOLDEN
@@ -149,7 +142,7 @@ def _overflow_levels(docs: DataFrame, model: LanguageModel) -> DataFrame:
         owners = {name: block[name].take(rows[absent]) for name in ROW}
         return {**owners, "key": keys[absent].view(np.int64)}
 
-    wanted = derive_rows(keyed_texts(docs), missing, "row_id long, row_hash int, key long")
+    wanted = derive_rows(keyed_texts(docs), missing, f"{ROW_SCHEMA}, key long")
     found = wanted.join(model.overflow, "key")
     return found.groupBy(*ROW).agg(F.collect_set(F.struct("key", "level")).alias("levels"))
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import GOLDEN, as_lists, offsets_of
-from fieldlake.llm.frames import ROW, Workspace, annotate, attach, keyed_texts, private_name
+from fieldlake.llm.findings import ROW, attach, keyed_texts
+from fieldlake.llm.frames import Workspace, annotate, private_name
 
 Source = str | None
 # Weights by source, or a function that gives them for the sources, sorted and with null last.
@@ -27,6 +28,12 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # Sources are a matter of configuration, with a row each in a table that is broadcast.
 MAX_SOURCES = 200_000
 
+# What tells documents apart. ``copy`` numbers the rows that agree in the other columns.
+_DOCUMENT = [*ROW, "source_number", "copy"]
+_COPIES_PER_ARRAY = 1 << 16
+
+_PIECE = ("slot", "place", "epoch", "first_word", "n_words")
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -64,30 +71,23 @@ def mix_sources(
     may end inside a document. No document is taken again before all others of its source were.
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty
-    text has size 0 and no pieces. Rows with the same id and text are one document, of the source
-    that sorts first. The same input and ``seed`` give the same mix.
+    text has size 0 and no pieces. Every row is a document, so repeated rows and rows without
+    an id count too. The same input and ``seed`` give the same mix.
     """
     spark = docs.sparkSession
     work = Workspace(spark)
-    counted = annotate(
-        keyed_texts(docs, "doc_id", "source"), lambda t: {"size": t.words().counts}, "size long"
-    )
-    sized = work.save(
-        counted.groupBy(*ROW, "doc_id", "size").agg(F.min("source").cast("string").alias("source"))
-    )
+    sized = work.save(_sized(docs))
     plan = _plan(sized, weights, scale, max_repeats)
     sources = F.broadcast(spark.createDataFrame(plan))
     placed = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     n_blocks = -(-plan["quota"].to_numpy() // block_words)
-    blocks = _block_pieces(placed, block_words, seed)
-    pieces = work.save(
-        blocks.join(_schedule(spark, n_blocks), ["source_number", "block"]).select(
-            *ROW, "doc_id", "source", "slot", "place", "epoch", "first_word", "n_words"
-        )
+    scheduled = _block_pieces(placed, block_words, seed).join(
+        _schedule(spark, n_blocks), ["source_number", "block"]
     )
-    taken = pieces.groupBy(*ROW).agg(F.sum("n_words").alias("taken"))
-    documents = placed.join(taken, ROW, "left").select(
+    pieces = work.save(scheduled.select(*_DOCUMENT, "doc_id", "source", *_PIECE))
+    taken = pieces.groupBy(_DOCUMENT).agg(F.sum("n_words").alias("taken"))
+    documents = placed.join(taken, _DOCUMENT, "left").select(
         "doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
     )
     return Mixture(documents, pieces)
@@ -96,11 +96,15 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: a row per piece, with the columns of its document and its part of the text.
 
-    Ordered by ``slot`` and ``place``, the rows are the training stream.
+    Ordered by ``slot`` and ``place``, the rows are the training stream. Documents with the same id
+    and text all take their further columns from one of them.
     """
-    fields = ("slot", "place", "epoch", "first_word", "n_words")
     pieces, passages = private_name(), private_name()
-    per_row = mixture.pieces.groupBy(*ROW).agg(F.collect_list(F.struct(*fields)).alias(pieces))
+    per_document = (
+        mixture.pieces.groupBy(*_DOCUMENT, "source")
+        .agg(F.collect_list(F.struct(*_PIECE)).alias(pieces))
+        .select(*ROW, "source", pieces)
+    )
 
     def cut(texts, own):
         words, flat = texts.words(), own.flatten()
@@ -110,12 +114,27 @@ def mixed_texts(docs: DataFrame, mixture: Mixture) -> DataFrame:
         parts = pa.array(map(words.passage, rows, first, first + size), pa.string())
         return {passages: as_lists(parts, offsets_of(counts))}
 
-    taken = attach(docs, per_row, once=True).where(F.col(pieces).isNotNull())
-    whole = annotate(taken, cut, f"{passages} array<string>", pieces).drop("text", *fields)
+    taken = attach(docs, per_document, once=True).where(F.col(pieces).isNotNull())
+    whole = annotate(taken, cut, f"{passages} array<string>", pieces).drop("text", *_PIECE)
     parts = F.zip_with(pieces, passages, lambda piece, text: piece.withField("text", text))
     return whole.select("*", F.inline(parts)).drop(pieces, passages)
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """The ``size`` and the ``copy`` number of every row, without its text."""
+    texts = keyed_texts(docs, "doc_id", "source")
+    counted = annotate(texts, lambda block: {"size": block.words().counts}, "size long")
+    first, last = F.col("copy"), F.col("count") - 1
+    return (
+        counted.groupBy(*ROW, "doc_id", F.col("source").cast("string").alias("source"), "size")
+        .count()
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
+        .withColumn("copy", F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, last)))
+        .withColumn("copy", F.explode("copy"))
+        .drop("count")
+    )
+
+
 def _plan(sized: DataFrame, weights: Weights, scale: float, max_repeats: float) -> pa.Table:
     """A row per source, with its ``target`` and the ``quota`` of whole words that it gives."""
     totals = sized.groupBy("source").agg(F.sum("size"), F.count("*"))

@@ -43,9 +43,9 @@ class SpanModel:
 def fit_span_model(docs: DataFrame, examples_per_case: int = 500) -> SpanModel:
     """Estimate the labelers' accuracies on all candidates, and train the classifier.
 
-    A case is a kind with a pattern of votes. There are few cases whatever the corpus, and the
-    classifier learns from about ``examples_per_case`` distinct candidates of each, chosen by hash.
-    A corpus without candidates gives a model that accepts none.
+    A case is a kind with a pattern of votes, so the labelers bound the number of cases and the
+    corpus does not. The classifier learns from about ``examples_per_case`` distinct candidates of
+    each, chosen by hash. A corpus without candidates gives a model that accepts none.
     """
 
     def vote(texts, _):
@@ -63,7 +63,8 @@ def fit_span_model(docs: DataFrame, examples_per_case: int = 500) -> SpanModel:
         distinct = work.save(voted.groupBy(*case, "features").count())
         cases = distinct.groupBy(*case).agg(F.sum("count").alias("n"), F.count("*").alias("size"))
         is_drawn = F.pmod(F.xxhash64("features"), F.col("size")) < examples_per_case
-        examples = sorted(distinct.join(cases, case).where(is_drawn)["votes", "features"].collect())
+        drawn = distinct.join(F.broadcast(cases), case).where(is_drawn)
+        examples = sorted(drawn["votes", "features"].collect())
         tallies = sorted(cases["votes", "n"].collect())
 
     accuracies = estimate_accuracies(_vote_matrix(tallies), np.array([row.n for row in tallies]))

@@ -54,7 +54,7 @@ _OTHER_CUES = _listed(
 # Where a pattern has a group, that is the candidate. All repeats are bounded or cannot overlap.
 _PROPOSALS = (
     ("email", r"(?<![\w.%+-])[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,6}"),
-    ("email", r"(?<![\w.])[\w.]{1,64} ?[\[(]at[\])] ?\w{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)\w{1,63})+"),
+    ("email", r"(?<![\w.])[\w.]{1,64} ?[\[(]at[\])] ?\w++(?:(?: ?[\[(]dot[\])] ?|\.)\w++)+"),
     ("ip", r"\d(?<![\w.]\d)\d{0,2}(?:\.\d{1,3}){3}(?!\.?\d)"),
     ("card", r"\d(?<![\w.-]\d)(?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?!\w)"),
     ("phone", r"(?<![\w.+-])(?:\+\d{1,3} ?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{4}(?!-?\w)"),

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import as_lists, sigmoid
 from fieldlake.llm.frames import annotate, clean_labels

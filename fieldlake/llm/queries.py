@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm.decontamination import decontaminate
-from fieldlake.llm.frames import attach
+from fieldlake.llm.findings import attach
 from fieldlake.llm.language_id import fit_languages, identify_languages
 from fieldlake.llm.language_model import fit_language_model, score_texts, unigram_scores
 from fieldlake.llm.mixing import Mixture, Source, mix_sources

@@ -23,15 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import run_offsets
-from fieldlake.llm.frames import (
-    ROW,
-    WORD_SPANS,
-    Workspace,
-    annotate,
-    attach,
-    derive_rows,
-    keyed_texts,
-)
+from fieldlake.llm.findings import ROW, ROW_SCHEMA, attach, keyed_texts
+from fieldlake.llm.frames import WORD_SPANS, Workspace, annotate, derive_rows
 from fieldlake.llm.texts import merged_spans, span_sizes, window_hashes
 
 # Stands for the word before the first and after the last one of a stretch.
@@ -44,9 +37,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Words are separated by ASCII white space and compared unchanged. All occurrences go, the first
     too, and a repeat within one text counts. Windows are judged on the input, not on what is left.
 
-    Replaces ``text`` and adds ``n_words``, ``n_removed`` and the ``removed`` ranges of words. A text
-    without repeats, which includes null, empty and short ones, is returned as it came. Repeated
-    rows are copies of each other, and a null or shared id changes nothing.
+    Replaces ``text`` and adds ``n_words``, ``n_removed`` and the ``removed`` ranges of words. A
+    text without repeats, which includes null, empty and short ones, is returned as it came.
+    Repeated rows are copies of each other, and a null or shared id changes nothing.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with Workspace(spark) as work:
@@ -103,7 +96,7 @@ def _seeds(texts: DataFrame, window: int) -> DataFrame:
             "end": first + np.diff(runs),
         }
 
-    return derive_rows(texts, compute, "row_id long, row_hash int, seed long, first int, end int")
+    return derive_rows(texts, compute, f"{ROW_SCHEMA}, seed long, first int, end int")
 
 
 def _suspect_windows(seeds: DataFrame) -> DataFrame:
@@ -131,7 +124,7 @@ def _stretches(suspects: DataFrame, window: int) -> DataFrame:
             "text": passages,
         }
 
-    schema = "row_id long, row_hash int, origin int, stretch binary, text string"
+    schema = f"{ROW_SCHEMA}, origin int, stretch binary, text string"
     return derive_rows(suspects, compute, schema)
 
 

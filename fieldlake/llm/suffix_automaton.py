@@ -61,7 +61,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_target(self, state: int, token: Hashable) -> int:
-        """The state whose longest substring is that of ``state`` plus ``token``; split if need be."""
+        """The state whose longest substring is that of ``state`` plus ``token``. May split one."""
         target = self.moves[state][token]
         if self.length[target] == self.length[state] + 1:
             return target

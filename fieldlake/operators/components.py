@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlake.operators.joins import join_summary
 from fieldlake.sources.folders import Scratch
 
 
@@ -35,14 +36,16 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's smallest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = F.coalesce("lowest", "low").alias("low")
+    return join_summary(edges, lowest, "low", "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved, "lowest").toDF("high", "low").distinct()
+    links = join_summary(edges, lowest, "high").select(moved, "lowest")
+    return links.toDF("high", "low").distinct()
 
 
 def connected_components(links: DataFrame, by: Sequence[str], scratch: Scratch) -> DataFrame:

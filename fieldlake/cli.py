@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -11,12 +12,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from fieldlake.catalogue import named_queries
-from fieldlake.functions.times import dates_between
+from fieldlake.functions.times import HOUR, MINUTE, Slices
 from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import forecast, layers, refined, scheduled, sensors, setup, trusted
+from fieldlake.plans.sandbox import RunRefused
 from fieldlake.session import MissingSetting, build_session
 from fieldlake.sources.jdbc import Database
-from fieldlake.sources.snapshot import IN_CATALOG
+from fieldlake.sources.snapshot import warehouse_source
 from fieldlake.sources.tables import Warehouse
 from fieldlake.streaming import feeds, readings
 from fieldlake.streaming.progress import Progress
@@ -46,6 +48,14 @@ _OPTIONS = {
     "--retry-minutes": {"type": float, "default": scheduled.RETRY_DELAY.seconds / 60},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     "--max-files": {"type": int, "help": "files per increment"},
+    "--slice-minutes": {"type": int, "default": HOUR // MINUTE, "help": "partitions of new tables"},
+}
+
+# The inputs of a query that may lie outside the warehouse.
+_INPUT_FOLDERS = {
+    "--sensor-landing": "sensor_csv_files",
+    "--forecast-landing": "forecast_responses",
+    "--registry": "field_registry",
 }
 
 
@@ -89,8 +99,8 @@ def _build_trusted(warehouse: Warehouse, options: Options) -> None:
 
 def _build_kpis(warehouse: Warehouse, options: Options) -> None:
     """Write the REFINED daily figures for all of RAW, or a range of its dates."""
-    dates = dates_between(*options.dates) if options.dates else None
-    refined.refresh_daily_kpis(warehouse, warehouse.raw.read(dates))
+    during = Slices.of_dates(*options.dates) if options.dates else None
+    refined.refresh_daily_kpis(warehouse, warehouse.raw.read(during))
 
 
 def _first_load(warehouse: Warehouse, options: Options) -> None:
@@ -167,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--warehouse", required=True, help="catalog database of the layers")
         command.add_argument("--location", help="where to create that database if it is absent")
-        for flag in flags:
+        for flag in (*flags, "--slice-minutes"):
             command.add_argument(flag, **_OPTIONS[flag])
 
     commands.add_parser("list", help="List the named queries.")
@@ -176,13 +186,17 @@ def _parser() -> argparse.ArgumentParser:
     source = query.add_mutually_exclusive_group(required=True)
     source.add_argument("--snapshot", help="folder with one Parquet table per input")
     source.add_argument("--warehouse", help="catalog database that holds the inputs")
+    for flag, table in _INPUT_FOLDERS.items():
+        query.add_argument(flag, dest=table, help=f"with --warehouse: {_OPTIONS[flag]['help']}")
     query.add_argument("--output", help="new folder for the result; without it some rows are shown")
     return parser
 
 
 def _run_query(spark: SparkSession, options: Options) -> None:
-    inputs = options.snapshot or IN_CATALOG + options.warehouse
-    result = named_queries()[options.name](spark, inputs)
+    folders = {table: getattr(options, table) for table in _INPUT_FOLDERS.values()}
+    inputs = options.snapshot or warehouse_source(options.warehouse, **folders)
+    with warnings.catch_warnings(action="error", category=RunRefused):
+        result = named_queries()[options.name](spark, inputs)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -208,8 +222,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             _run_query(spark, options)
         else:
             job, _ = _JOBS[options.command]
-            job(Warehouse(spark, options.warehouse, options.location), options)
-    except (MetricOverflow, MissingSetting) as refusal:
+            slices = options.slice_minutes * MINUTE
+            job(Warehouse(spark, options.warehouse, options.location, slices), options)
+    except (MetricOverflow, MissingSetting, RunRefused) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

@@ -1,6 +1,6 @@
 """JSON documents as variants, which tell an absent key from a null and a number from its text.
 
-Parsing relies on the session having the library's defaults, which allow repeated keys.
+Call :func:`~fieldlake.session.allow_repeated_json_keys` on the session before parsing any.
 """
 
 from __future__ import annotations

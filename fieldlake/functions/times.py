@@ -7,7 +7,7 @@ time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -31,16 +31,6 @@ def moment(value: datetime | date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def dates_between(first: date, last: date) -> list[date]:
-    """The dates from ``first`` to ``last``, both included."""
-    return [first + DAY * offset for offset in range((last - first).days + 1)]
-
-
-def is_one_of(day: Column, dates: Iterable[date]) -> Column:
-    """``isin`` for dates. They travel as text, because PySpark cannot pass on very early ones."""
-    return day.isin([str(one) for one in dates])
-
-
 def event_date() -> Column:
     return F.col("event_timestamp").cast("date").alias("event_date")
 
@@ -85,3 +75,34 @@ def in_period(time: Column, start: datetime | date | str, end: datetime | date |
 def utc_offset() -> Column:
     """A registered field's clock minus UTC, as an interval."""
     return F.lit(MINUTE) * F.col("utc_offset_minutes")
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Some of the clock-aligned periods of one ``length``, by their :func:`step_number`."""
+
+    length: timedelta
+    numbers: frozenset[int]
+
+    @classmethod
+    def of_dates(cls, first: date, last: date) -> Slices:
+        """The dates from ``first`` to ``last``, both included."""
+        start, end = ((day - _EPOCH.date()).days for day in (first, last))
+        return cls(DAY, frozenset(range(start, end + 1)))
+
+    def __bool__(self) -> bool:
+        return bool(self.numbers)
+
+    def covered_by(self, length: timedelta) -> Slices:
+        """The slices of another length that overlap these."""
+        own, other = self.length // SECOND, length // SECOND
+        spans = (range(n * own // other, ((n + 1) * own - 1) // other + 1) for n in self.numbers)
+        return Slices(length, frozenset().union(*spans))
+
+    def hold(self, time: Column) -> Column:
+        """Whether a time lies in one of the slices, with plain bounds that a scan can skip by."""
+        if not self:
+            return F.lit(False)
+        edges = min(self.numbers), max(self.numbers) + 1
+        start, end = (moment(_EPOCH) + F.lit(self.length) * edge for edge in edges)
+        return (time >= start) & (time < end) & step_number(time, self.length).isin(*self.numbers)

@@ -24,7 +24,7 @@ from fieldlake.functions.times import from_epoch_seconds
 from fieldlake.operators.conform import assign_ids
 from fieldlake.operators.merge import merge
 from fieldlake.schemas import FORECAST, FORECAST_KEY
-from fieldlake.session import set_defaults
+from fieldlake.session import allow_repeated_json_keys
 
 RESPONSE_COLUMNS = ("response_id", "location_name", "fetched_at")
 
@@ -51,13 +51,13 @@ _RAIN = "rain_mm_3h"
 
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response with its typed ``elements`` and its ``broken_rules``, both arrays."""
-    set_defaults(responses.sparkSession)
-    return (
-        responses.dropDuplicates(["response_id"])
-        .select(*RESPONSE_COLUMNS, _typed_elements().alias("elements"))
-        .withColumn("broken_rules", _broken_rules())
-    )
+    """Each response with its typed ``elements`` and its ``broken_rules``, both arrays.
+
+    Repeated deliveries stay repeated: dropping them here would shuffle every body.
+    """
+    allow_repeated_json_keys(responses.sparkSession)
+    parsed = responses.select(*RESPONSE_COLUMNS, _typed_elements().alias("elements"))
+    return parsed.withColumn("broken_rules", _broken_rules())
 
 
 def is_accepted() -> Column:
@@ -70,7 +70,7 @@ def response_violations(responses: DataFrame) -> DataFrame:
     rules = inspect_responses(responses).select(
         "response_id", F.explode_outer("broken_rules").alias("rule"), "location_name", "fetched_at"
     )
-    return rules.where(F.col("rule").isNotNull())
+    return rules.where(F.col("rule").isNotNull()).distinct()
 
 
 def accepted_elements(inspected: DataFrame) -> DataFrame:
@@ -90,8 +90,13 @@ def accepted_elements(inspected: DataFrame) -> DataFrame:
 
 
 def forecast_history(responses: DataFrame) -> DataFrame:
-    """Every forecast ever issued, not only the latest for each target time."""
-    return _with_payload(accepted_elements(inspect_responses(responses)))
+    """Every forecast ever issued, with its payload, not only the latest for each target time."""
+    return _with_payload(accepted_elements(inspect_responses(responses))).distinct()
+
+
+def issued_values(responses: DataFrame) -> DataFrame:
+    """:func:`forecast_history` without the payloads, which make up nearly all of its size."""
+    return accepted_elements(inspect_responses(responses)).drop("element").distinct()
 
 
 def latest_forecasts(inspected: DataFrame) -> DataFrame:
@@ -109,26 +114,38 @@ def latest_forecasts(inspected: DataFrame) -> DataFrame:
         .where("age = 1")
         .withColumnRenamed("fetched_at", "ingestion_timestamp")
     )
-    return assign_ids(_with_payload(latest), FORECAST).select(*FORECAST.names, FORECAST.origin)
-
+    return assign_ids(_with_payload(latest), FORECAST).select(*FORECAST.names, "response_id")
 
-def is_newer(update: Column, stored: Column) -> Column:
-    """A response replaces any row that came from none, and those of responses fetched before it."""
 
-    def version(row: Column) -> Column:
-        return F.struct(row["ingestion_timestamp"].alias("at"), row[FORECAST.origin].alias("id"))
+def unless_superseded(latest: DataFrame, origins: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_forecasts` whose key no later response has supplied already.
 
-    return stored[FORECAST.origin].isNull() | (version(update) >= version(stored))
+    ``origins`` is the forecast table's side table, and ``is_new`` marks the rows that it lacks.
+    A stored row without an origin gives way to any response.
+    """
+    version, newest = F.struct("ingestion_timestamp", "response_id"), F.col("newest")
+    supplied = origins.groupBy(*FORECAST_KEY).agg(F.max(version).alias("newest"))
+    return (
+        latest.join(supplied, list(FORECAST_KEY), "left")
+        .where(newest.isNull() | (version >= newest))
+        .withColumn("is_new", newest.isNull() | (version > newest))
+        .drop("newest")
+    )
 
 
-def current_forecast(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def current_forecast(
+    stored: DataFrame, origins: DataFrame | None, responses: DataFrame
+) -> DataFrame:
     """The forecast table as loading ``responses`` into ``stored`` would leave it."""
-    return merge(stored, latest_forecasts(inspect_responses(responses)), FORECAST)
+    updates = latest_forecasts(inspect_responses(responses))
+    if origins is not None:
+        updates = unless_superseded(updates, origins)
+    return merge(stored, updates, FORECAST)
 
 
 def promote_payload(forecast: DataFrame) -> DataFrame:
     """Lift the values of ``EXTRA_PATHS`` and all weather ``conditions`` out of stored payloads."""
-    set_defaults(forecast.sparkSession)
+    allow_repeated_json_keys(forecast.sparkSession)
     payload = F.col("payload")
     weather = F.try_variant_get(payload, "$.weather", "array<variant>")
     names = F.array_compact(F.transform(weather, lambda entry: as_text(member(entry, "$.main"))))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +40,7 @@ def readings_by_type(
     return readings.where(during(readings, start, end) & of_type)
 
 
-def run_lookups(rows: DataFrame, **conditions: Column) -> DataFrame:
-    """Answer several named lookups in one pass: a row comes once per ``lookup`` that it matches."""
-    matched = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    found = rows.where(reduce(or_, conditions.values()))
-    return found.select(F.explode(matched).alias("lookup"), "*").where(F.col("lookup").isNotNull())
+def named_lookups(**found: DataFrame) -> DataFrame:
+    """The rows of several lookups, each led by the name of its ``lookup``."""
+    parts = (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in found.items())
+    return reduce(DataFrame.unionByName, parts)

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.schemas import TableSpec
 
-# Given an update and the stored row with its key, both as structs: does the update win?
-Precedence = Callable[[Column, Column], Column]
-
 
 def side_by_side(
     stored: DataFrame, updates: DataFrame, key: tuple[str, ...], how: str = "full_outer"
@@ -24,30 +19,19 @@ def side_by_side(
     return packed(stored, "old").join(packed(updates, "new"), list(key), how)
 
 
-def merge(
-    stored: DataFrame, updates: DataFrame, spec: TableSpec, replaces: Precedence | None = None
-) -> DataFrame:
+def merge(stored: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after an upsert, which never deletes.
 
     A matched row takes the update's values, nulls too, except in the columns that the table keeps
-    on update. ``replaces`` can protect stored rows from older updates. Keys are unique on both
-    sides, so the join cannot be skewed.
+    on update. Keys are unique on both sides, so the join cannot be skewed.
     """
     old, new = F.col("old"), F.col("new")
-    wins = new.isNotNull()
-    if replaces:
-        wins = wins & (old.isNull() | replaces(new, old))
 
     def merged(name: str) -> Column:
         if name in spec.key:
             return F.col(name)
-        takes_new = old.isNull() if name in spec.kept_on_update else wins
+        takes_new = old.isNull() if name in spec.kept_on_update else new.isNotNull()
         return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
 
-    names = spec.names
-    if spec.origin in stored.columns:
-        names.append(spec.origin)
-        if spec.origin not in updates.columns:
-            updates = updates.withColumn(spec.origin, F.lit(None).cast("bigint"))
-    pairs = side_by_side(stored.select(names), updates.select(names), spec.key)
-    return pairs.select(*map(merged, names))
+    pairs = side_by_side(stored.select(spec.names), updates.select(spec.names), spec.key)
+    return pairs.select(*map(merged, spec.names))

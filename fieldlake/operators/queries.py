@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.metrics import CRITICAL_HIGH, PRECIPITATION, SOIL_MOISTURE
 from fieldlake.operators import forecasts, lookups, records, resample, reshape
-from fieldlake.operators.trusted import current_trusted
-from fieldlake.schemas import RECORD_KEY
+from fieldlake.operators.trusted import TrustedPreview
+from fieldlake.schemas import RAW, RECORD_KEY, TRUSTED
+from fieldlake.sources.folders import Scratch
 from fieldlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 
 LOOKUP_START = "2024-07-06 06:00:00"
@@ -70,7 +71,8 @@ def filter_raw_readings(
     end: str = LOOKUP_END,
 ) -> DataFrame:
     """The RAW readings of some types in a period."""
-    return lookups.readings_by_type(Snapshot(spark, data_dir).readings, types, start, end)
+    readings = Snapshot(spark, data_dir).stored(RAW.name)
+    return lookups.readings_by_type(readings, types, start, end).select(RAW.names)
 
 
 def filter_trusted_readings(
@@ -81,11 +83,16 @@ def filter_trusted_readings(
     end: str = LOOKUP_END,
     statuses: Collection[str] = (CRITICAL_HIGH,),
 ) -> DataFrame:
-    """Two lookups in an up-to-date TRUSTED: by field and period, and by soil moisture status."""
+    """Two lookups in TRUSTED: by field and period, and by soil moisture status."""
     snapshot = Snapshot(spark, data_dir)
-    trusted = current_trusted(snapshot.trusted, snapshot.readings, SNAPSHOT_CLOCK)
-    return lookups.run_lookups(
-        trusted.drop("trusted_id", "processing_timestamp"),
-        by_field=lookups.of_fields(fields) & lookups.during(trusted, start, end),
-        by_status=lookups.with_soil_status(statuses),
-    )
+    stored = snapshot.stored(TRUSTED.name)
+    is_wanted = lookups.of_fields(fields) & lookups.during(stored, start, end)
+    # Jobs keep the table of a warehouse current, whereas that of a folder awaits the next run.
+    if snapshot.database:
+        by_field, by_status = map(stored.where, (is_wanted, lookups.with_soil_status(statuses)))
+    else:
+        preview = TrustedPreview(stored, snapshot.readings, SNAPSHOT_CLOCK)
+        by_field = preview.by_key(is_wanted)
+        by_status = preview.by_soil_status(statuses, Scratch(spark))
+    found = lookups.named_lookups(by_field=by_field, by_status=by_status)
+    return found.select("lookup", *TRUSTED.names).drop("trusted_id", "processing_timestamp")

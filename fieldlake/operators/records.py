@@ -97,10 +97,7 @@ def align_to_clock(readings: DataFrame, step: timedelta = LOGGER_STEP) -> DataFr
 
 
 def touched_by(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Those of the records or readings in ``rows`` whose field and time occur in ``readings``.
-
-    Pivot first where possible: records are a sixth as many, and already partitioned by this key.
-    """
+    """Those of the records or readings in ``rows`` whose field and time occur in ``readings``."""
     key = list(RECORD_KEY)
     return join_summary(rows, readings.select(key).distinct(), key, "left_semi")
 
@@ -115,7 +112,7 @@ def _flag_completeness(groups: DataFrame, readings: DataFrame, key: Sequence[str
     """Count each group's distinct types.
 
     A distinct count would shuffle every reading. The known types are bits of one integer, which
-    combines before the shuffle, and only the rare other types are counted by name.
+    combines before the shuffle, and only the other types are counted by name.
     """
     others = (
         readings.where(~measures())
@@ -124,7 +121,7 @@ def _flag_completeness(groups: DataFrame, readings: DataFrame, key: Sequence[str
     )
     types = F.bit_count("known_types") + F.coalesce("other_types", F.lit(0))
     return (
-        groups.join(others.hint("shuffle_hash"), list(key), "left")
+        groups.join(others, list(key), "left")
         .withColumn("is_record_complete", is_complete(types))
         .drop("known_types", "other_types")
     )

@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import step_number
+from fieldlake.functions.times import floor_time, step_number
 
 SLICE_SETTING = "spark.fieldlake.series.sliceMinutes"
 DEFAULT_SLICE_MINUTES = 60
@@ -111,7 +111,7 @@ def find_bursts(
     This is a plain aggregate, so it combines before the shuffle and also runs on a stream.
     """
     time = F.col("event_timestamp")
-    return events.groupBy(*keys, step_number(time, max_gap).alias("period")).agg(
+    return events.groupBy(*keys, floor_time(time, max_gap).alias("period")).agg(
         F.min(time).alias("started_at"), F.max(time).alias("ended_at"), *_combined(totals)
     )
 

@@ -79,7 +79,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of TRUSTED after the next run; nothing is written."""
     snapshot = Snapshot(spark, data_dir)
-    return trusted.current_trusted(snapshot.trusted, snapshot.readings, SNAPSHOT_CLOCK)
+    return trusted.TrustedPreview(snapshot.trusted, snapshot.readings, SNAPSHOT_CLOCK).rows()
 
 
 def phenological_phase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ def preserve_raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the forecast table after the next load; nothing is written."""
     snapshot = Snapshot(spark, data_dir)
-    return forecasts.current_forecast(snapshot.forecast, snapshot.responses)
+    stored, origins = snapshot.forecast, snapshot.forecast_origins
+    return forecasts.current_forecast(stored, origins, snapshot.responses)
 
 
 def _converted(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -149,5 +150,5 @@ def _labelled(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
 
 
 def _elements(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    history = forecasts.forecast_history(Snapshot(spark, data_dir).responses)
-    return history.select("response_id", "position", *names)
+    flatten = forecasts.forecast_history if "raw_payload" in names else forecasts.issued_values
+    return flatten(Snapshot(spark, data_dir).responses).select("response_id", "position", *names)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.status import per_metric
+from fieldlake.functions.status import measures, status_of
 from fieldlake.functions.times import event_date
-from fieldlake.metrics import DEFAULT_PHASE, METRICS
+from fieldlake.metrics import DEFAULT_PHASE, METRICS, SOIL_MOISTURE, UNKNOWN
 from fieldlake.operators.conform import Clock, assign_ids, stamp_audit_time
 from fieldlake.operators.joins import join_summary
+from fieldlake.operators.lookups import with_soil_status
 from fieldlake.operators.merge import merge
 from fieldlake.operators.records import field_conditions, series_points, touched_by
-from fieldlake.schemas import RECORD_KEY, TRUSTED
+from fieldlake.schemas import FIELD_DAY, RECORD_KEY, TRUSTED
+from fieldlake.sources.folders import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +27,11 @@ _EXAMPLES_IN_ERROR = 5
 
 
 class MetricOverflow(ValueError):
-    """A record's metric is too wide for TRUSTED, so the whole run is refused."""
+    """``count`` metrics of records are too wide for TRUSTED, so the whole run is refused."""
+
+    def __init__(self, message: str, count: int | None = None):
+        super().__init__(message)
+        self.count = count
 
 
 def overflowing_values(readings: DataFrame) -> DataFrame:
@@ -31,20 +39,28 @@ def overflowing_values(readings: DataFrame) -> DataFrame:
     return series_points(readings, METRICS).where(_too_wide())
 
 
-def require_fit(readings: DataFrame) -> list[date]:
-    """The readings' event dates, provided that every record fits TRUSTED.
+def require_fit(readings: DataFrame) -> None:
+    """Raise :class:`MetricOverflow` unless every record fits TRUSTED.
 
-    Otherwise :class:`MetricOverflow` is raised. Usually no single reading is too wide, which the
-    one narrow scan for the dates shows without pivoting.
+    Usually no single reading is too wide, which Parquet's statistics show for most row groups.
     """
-    days = readings.groupBy(event_date()).agg(F.bool_or(_too_wide())).collect()
-    if any(has_suspects for _, has_suspects in days):
-        overflows = overflowing_values(touched_by(readings, readings.where(_too_wide())))
+    suspects = readings.where(_too_wide())
+    if not suspects.count():
+        return
+    overflows = overflowing_values(touched_by(readings, suspects))
+    if count := overflows.count():
         described = F.concat_ws(" ", *RECORD_KEY, "measurement_type", "value")
         examples = [text for (text,) in overflows.select(described).take(_EXAMPLES_IN_ERROR)]
-        if examples:
-            raise MetricOverflow(f"too wide for TRUSTED: {'; '.join(examples)}")
-    return [day for day, _ in days]
+        raise MetricOverflow(f"{count} too wide for TRUSTED, such as {'; '.join(examples)}", count)
+
+
+def would_be_refused(readings: DataFrame) -> bool:
+    try:
+        require_fit(readings)
+    except MetricOverflow as refusal:
+        logger.error("the run would be refused: %s", refusal)
+        return True
+    return False
 
 
 def trusted_rows(readings: DataFrame, clock: Clock, phase: str = DEFAULT_PHASE) -> DataFrame:
@@ -54,14 +70,40 @@ def trusted_rows(readings: DataFrame, clock: Clock, phase: str = DEFAULT_PHASE)
     return rows.select(*(F.col(column.name).cast(column.type) for column in TRUSTED.columns))
 
 
-def current_trusted(stored: DataFrame, readings: DataFrame, clock: Clock) -> DataFrame:
-    """TRUSTED as a run over ``readings`` would leave it, which is unchanged if it is refused."""
-    try:
-        require_fit(readings)
-    except MetricOverflow as refusal:
-        logger.error("the run would be refused: %s", refusal)
-        return stored
-    return merge(stored, trusted_rows(readings, clock), TRUSTED)
+class TrustedPreview:
+    """TRUSTED as a run over ``readings`` would leave it, which is unchanged if it is refused.
+
+    Spark pushes no filter through the merge, so the lookups narrow both of its sides beforehand.
+    """
+
+    def __init__(self, stored: DataFrame, readings: DataFrame, clock: Clock):
+        self.stored = stored
+        self.readings = readings.limit(0) if would_be_refused(readings) else readings
+        self.clock = clock
+
+    def rows(self) -> DataFrame:
+        return self._merged(self.stored, self.readings)
+
+    def by_key(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition on field and time."""
+        return self._merged(self.stored.where(condition), self.readings.where(condition))
+
+    def by_soil_status(self, statuses: Collection[str], scratch: Scratch) -> DataFrame:
+        """Only the days on which a field has a reading or a row with such a status are pivoted."""
+        in_band = status_of(SOIL_MOISTURE, F.col("value")).isin(*statuses)
+        telling = F.lit(UNKNOWN in statuses) | (measures([SOIL_MOISTURE]) & in_band)
+        sides = self.readings.where(telling), self.stored.where(with_soil_status(statuses))
+        from_raw, from_stored = (side.select("field_id", event_date()) for side in sides)
+        days = scratch.save(from_raw.union(from_stored).distinct())
+
+        def on_those_days(rows: DataFrame) -> DataFrame:
+            return rows.select("*", event_date()).join(days, list(FIELD_DAY), "left_semi")
+
+        merged = self._merged(on_those_days(self.stored), on_those_days(self.readings))
+        return merged.where(with_soil_status(statuses))
+
+    def _merged(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
+        return merge(stored, trusted_rows(readings, self.clock), TRUSTED)
 
 
 def batch_overflows(wide: DataFrame, batch: str) -> DataFrame:
@@ -85,4 +127,10 @@ def narrow_batches(wide: DataFrame, batch: str) -> DataFrame:
 
 
 def _too_wide() -> Column:
-    return F.abs("value") >= per_metric(lambda metric: metric.overflow_at)
+    """Spelt out as plain comparisons, which reach the scan."""
+
+    def beyond(limit: int) -> Column:
+        is_outside = (F.col("value") >= limit) | (F.col("value") <= -limit)
+        return measures(m for m in METRICS if m.overflow_at == limit) & is_outside
+
+    return reduce(or_, map(beyond, sorted({metric.overflow_at for metric in METRICS})))

@@ -99,7 +99,7 @@ def refresh_late_readings(
     table = box.warehouse.table(trusted.CONDITIONS)
     table.append(field_conditions(readings.where(sent < moment(last_run))))
     arrived = readings.where((sent >= moment(last_run)) | sent.isNull())
-    return trusted.refresh_late_readings(readings, arrived, table, box.scratch)
+    return trusted.refresh_late_readings(box.read_only_raw, arrived, table, box.scratch)
 
 
 def refined_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

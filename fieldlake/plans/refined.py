@@ -27,5 +27,5 @@ def refresh_daily_conditions(warehouse: Warehouse, registry: DataFrame) -> Table
 def _write_daily(warehouse: Warehouse, name: str, comment: str, days: DataFrame) -> Table:
     columns = plain_columns(**dict(days.dtypes))
     table = warehouse.table(TableSpec(name, comment, columns, FIELD_DAY, dated_by="event_date"))
-    table.replace_dates(days)
+    table.replace_slices(days)
     return table

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import atexit
-import logging
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property
@@ -13,24 +13,31 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlake.functions.times import DAY, HOUR
 from fieldlake.operators.trusted import MetricOverflow
-from fieldlake.schemas import RAW
+from fieldlake.schemas import FORECAST_ORIGINS, RAW
+from fieldlake.session import estimated_bytes
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.forecast_json import land_responses
 from fieldlake.sources.sensor_csv import land_files
 from fieldlake.sources.snapshot import Snapshot
 from fieldlake.sources.tables import Table, Warehouse
 
-logger = logging.getLogger(__name__)
+# With less RAW than this, hourly partitions would only be tiny files.
+_WORTH_SLICING_BYTES = 1 << 30
+
+
+class RunRefused(UserWarning):
+    """A job in a sandbox was refused, so its result shows tables that it did not change."""
 
 
 @contextmanager
 def refusal_reported() -> Iterator[None]:
-    """Log a refused run and go on: the tables as it left them are then the outcome of the trial."""
+    """Warn of a refused run and go on: the tables as it left them are the outcome of the trial."""
     try:
         yield
     except MetricOverflow as refusal:
-        logger.error("the run was refused: %s", refusal)
+        warnings.warn(RunRefused(refusal), stacklevel=3)
 
 
 class Sandbox:
@@ -44,14 +51,17 @@ class Sandbox:
         self.forecast_landing = self.scratch.path("forecast_responses")
         self.progress_folder = self.scratch.path("progress")
         database = f"fieldlake_sandbox_{uuid.uuid4().hex}"
-        self.warehouse = Warehouse(spark, database, self.scratch.path("warehouse"))
+        slices = DAY if estimated_bytes(self.snapshot.readings) < _WORTH_SLICING_BYTES else HOUR
+        self.warehouse = Warehouse(spark, database, self.scratch.path("warehouse"), slices)
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(self._leave_catalog)
 
     @cached_property
     def read_only_raw(self) -> Table:
         """The snapshot's readings as a RAW table, without a copy, for jobs that only read it."""
-        view = Table(self.spark, RAW, f"{self.warehouse.database}_{RAW.name}")
+        if self.snapshot.database:
+            return Table(self.spark, RAW, f"{self.snapshot.database}.{RAW.name}")
+        view = Table(self.spark, RAW, f"{self.warehouse.database}_{RAW.name}", DAY)
         view.in_stored_layout(self.snapshot.readings).createTempView(view.name)
         return view
 
@@ -63,6 +73,8 @@ class Sandbox:
 
     def copy_forecast(self) -> None:
         self.warehouse.forecast.append(self.snapshot.forecast)
+        if (origins := self.snapshot.forecast_origins) is not None:
+            self.warehouse.forecast.side_table(FORECAST_ORIGINS).append(origins)
 
     def land_sensor_files(self, files: DataFrame | None = None) -> None:
         """Land ``files``, by default all of the snapshot's."""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.sources.tables import Table, Warehouse
+from fieldlake.sources.tables import SLICE, Table, Warehouse
 
 
 def create_layers(warehouse: Warehouse) -> None:
@@ -28,12 +28,12 @@ def set_up_layers(warehouse: Warehouse) -> None:
 
 
 def describe_layers(warehouse: Warehouse) -> DataFrame:
-    """The layer tables as the catalog reports them, one row per column, without storage columns."""
+    """The layer tables as the catalog reports them: a row per column but partition columns."""
     return reduce(DataFrame.unionByName, map(_describe, warehouse.layers))
 
 
 def _describe(table: Table) -> DataFrame:
-    catalog, storage = table.spark.catalog, (table.spec.origin, table.spec.partition)
+    catalog, layout = table.spark.catalog, (table.spec.partition, SLICE)
     columns = [
         F.struct(
             F.lit(column.name).alias("column_name"),
@@ -41,7 +41,7 @@ def _describe(table: Table) -> DataFrame:
             F.lit(column.dataType.simpleString()).alias("data_type"),
         )
         for position, column in enumerate(table.spark.table(table.name).schema, start=1)
-        if column.name not in storage
+        if column.name not in layout
     ]
     return (
         table.read()

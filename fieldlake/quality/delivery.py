@@ -71,7 +71,7 @@ def missed_forecast_runs(responses: DataFrame) -> DataFrame:
         .withColumn("fetched_in", floor_time(F.col("fetched_at"), FORECAST_STEP))
         .groupBy("location_name", run)
         .agg(
-            F.count("*").alias("fetches"),
+            F.count_distinct("response_id").alias("fetches"),
             F.max(F.when(is_accepted(), F.size("elements"))).alias("most_elements"),
         )
         .withColumn("next_run", F.lead(run).over(Window.partitionBy("location_name").orderBy(run)))

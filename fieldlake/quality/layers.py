@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import event_date
 from fieldlake.metrics import METRIC_COLUMNS, METRICS
 from fieldlake.operators.merge import side_by_side
-from fieldlake.operators.records import pivot_readings
+from fieldlake.operators.records import flagged_records, pivot_readings
 from fieldlake.schemas import RECORD_KEY
 
 
-def reconcile(readings: DataFrame, trusted: DataFrame) -> DataFrame:
+def reconcile(readings: DataFrame, trusted: DataFrame, after_run: bool = False) -> DataFrame:
     """Per field, whether RAW holds exactly six readings for each TRUSTED row.
 
-    Gaps and repeats can cancel out, so ``balanced`` also needs every row to be complete.
+    With ``after_run``, TRUSTED is taken as a run over ``readings`` would leave it. Gaps and repeats
+    can cancel out, so ``balanced`` also needs every row to be complete.
     """
-    raw_side = readings.select("field_id", F.lit(True).alias("is_raw"))
-    trusted_side = trusted.select("field_id", F.lit(False).alias("is_raw"), "is_record_complete")
+    records = flagged_records(readings).select(*RECORD_KEY, "reading_count", "is_record_complete")
+    is_replaced = F.lit(after_run) & F.col("new").isNotNull()
+    old_flag, new_flag = F.col("old.is_record_complete"), F.col("new.is_record_complete")
     counts = (
-        raw_side.unionByName(trusted_side, allowMissingColumns=True)
+        side_by_side(trusted.select(*RECORD_KEY, "is_record_complete"), records, RECORD_KEY)
         .groupBy("field_id")
         .agg(
-            F.count_if("is_raw").alias("raw_rows"),
-            F.count_if(~F.col("is_raw")).alias("trusted_rows"),
-            F.count_if("is_record_complete").alias("complete_rows"),
+            F.zeroifnull(F.sum("new.reading_count")).alias("raw_rows"),
+            F.count_if(is_replaced | F.col("old").isNotNull()).alias("trusted_rows"),
+            F.count_if(F.when(is_replaced, new_flag).otherwise(old_flag)).alias("complete_rows"),
         )
     )
     rows = F.col("trusted_rows")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from fieldlake.functions.documents import as_number, as_text, is_nothing, json_type
 from fieldlake.functions.times import event_date
 from fieldlake.schemas import FIELD_DAY
-from fieldlake.session import set_defaults
+from fieldlake.session import allow_repeated_json_keys
 
 _USUAL_TYPES = {"value": "number", "unit": "string", "sensor": "string"}
 
 
 def audit_payloads(readings: DataFrame) -> DataFrame:
     """The readings whose columns disagree with their payload, each with its first ``finding``."""
-    set_defaults(readings.sparkSession)
+    allow_repeated_json_keys(readings.sparkSession)
     payload, sent = F.col("payload"), F.col("payload.value")
 
     def differs(key: str, typed: Column, column: str) -> Column:
@@ -44,7 +44,7 @@ def audit_payloads(readings: DataFrame) -> DataFrame:
 
 def key_drift(readings: DataFrame) -> DataFrame:
     """Day by day, the top-level keys of the payloads and the JSON types of their values."""
-    set_defaults(readings.sparkSession)
+    allow_repeated_json_keys(readings.sparkSession)
     usual = F.create_map(*(F.lit(word) for pair in _USUAL_TYPES.items() for word in pair))
     found = F.transform_values(_payload_as("map<string, variant>"), lambda _, v: json_type(v))
     shape = F.when(_is_usual(), F.map_entries(usual)).otherwise(F.map_entries(found))

@@ -21,7 +21,7 @@ from fieldlake.quality import (
 )
 from fieldlake.schemas import RECORD_KEY
 from fieldlake.sources.folders import Scratch
-from fieldlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
+from fieldlake.sources.snapshot import Snapshot
 
 
 def check_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def check_trusted_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, whether RAW holds six readings for each row of an up-to-date TRUSTED."""
     snapshot = Snapshot(spark, data_dir)
-    current = trusted.current_trusted(snapshot.trusted, snapshot.readings, SNAPSHOT_CLOCK)
-    return layers.reconcile(snapshot.readings, current)
+    would_run = not trusted.would_be_refused(snapshot.readings)
+    return layers.reconcile(snapshot.readings, snapshot.trusted, after_run=would_run)
 
 
 def trusted_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated records and active sensors per day and trailing week, from stored summaries."""
     box = Sandbox(spark, data_dir)
     activity = box.warehouse.table(sketches.DAILY_ACTIVITY)
-    activity.replace_dates(sketches.daily_activity(box.snapshot.readings))
+    activity.replace_slices(sketches.daily_activity(box.snapshot.readings))
     return sketches.active_sensors(activity.read())
 
 

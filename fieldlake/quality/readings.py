@@ -74,7 +74,7 @@ def incomplete_records(readings: DataFrame) -> DataFrame:
     flag = is_complete(sum(F.col(name).isNotNull().cast("int") for name in types) + F.size(others))
     all_valued = F.least(*(F.coalesce(name, F.lit(False)) for name in types))
     return (
-        known.join(unknown.hint("shuffle_hash"), list(RECORD_KEY), "left")
+        known.join(unknown, list(RECORD_KEY), "left")
         .where(~all_valued | F.col("others").isNotNull())
         .select(
             *RECORD_KEY,

@@ -37,8 +37,8 @@ class TableSpec:
 
     Rows are partitioned by the date of ``dated_by``, in a column named ``partition``, and
     files are ``sorted_by`` these columns or else by the key. An upsert leaves the
-    ``kept_on_update`` columns of a matched row alone. ``origin`` names a storage column for the id
-    of the input that wrote each row, which lets an interrupted load be repeated.
+    ``kept_on_update`` columns of a matched row alone. ``side_tables`` record how the table came to
+    its rows; they are named after it and dropped with it.
     """
 
     name: str
@@ -49,7 +49,7 @@ class TableSpec:
     partition: str = "event_date"
     sorted_by: tuple[str, ...] = ()
     kept_on_update: tuple[str, ...] = ()
-    origin: str | None = None
+    side_tables: tuple[TableSpec, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -59,12 +59,8 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
-    @property
-    def stored_types(self) -> dict[str, str]:
-        """Every column on disk with its type, the partition column last."""
-        types = {c.name: c.type for c in self.columns if c.name != self.partition}
-        origin = {self.origin: "bigint"} if self.origin else {}
-        return {**types, **origin, self.partition: "date"}
+    def column(self, name: str) -> ColumnSpec:
+        return self.columns[self.names.index(name)]
 
 
 def plain_columns(**types: str) -> tuple[ColumnSpec, ...]:
@@ -72,6 +68,38 @@ def plain_columns(**types: str) -> tuple[ColumnSpec, ...]:
     return tuple(ColumnSpec(name, data_type) for name, data_type in types.items())
 
 
+ADMITTED_FILES = TableSpec(
+    name="files",
+    comment="The files whose readings were cleared for RAW, noted before any of them is stored.",
+    columns=plain_columns(file_id="bigint", landed_at=TIMESTAMP),
+    key=("file_id",),
+    dated_by="landed_at",
+    partition="arrival_date",
+)
+
+REFUSED_RUNS = TableSpec(
+    name="refusals",
+    comment="The runs that left TRUSTED unchanged because values were too wide for it.",
+    columns=plain_columns(run_at=TIMESTAMP, overflowing_values="bigint", reason="string"),
+    key=("run_at",),
+    dated_by="run_at",
+    partition="run_date",
+)
+
+FORECAST_ORIGINS = TableSpec(
+    name="origins",
+    comment="The responses that have supplied each forecast row, noted before the row changes.",
+    columns=plain_columns(
+        location_name="string",
+        forecast_timestamp=TIMESTAMP,
+        ingestion_timestamp=TIMESTAMP,
+        response_id="bigint",
+    ),
+    key=(*FORECAST_KEY, "response_id"),
+    dated_by="forecast_timestamp",
+    partition="forecast_date",
+)
+
 RAW = TableSpec(
     name="raw_sensor_readings",
     comment="Sensor readings as delivered, one row each. Append only.",
@@ -89,7 +117,7 @@ RAW = TableSpec(
     ),
     key=("reading_id",),
     sorted_by=("event_timestamp", "field_id"),
-    origin="file_id",
+    side_tables=(ADMITTED_FILES,),
 )
 
 TRUSTED = TableSpec(
@@ -107,6 +135,7 @@ TRUSTED = TableSpec(
     ),
     key=RECORD_KEY,
     kept_on_update=("trusted_id", "phenological_phase"),
+    side_tables=(REFUSED_RUNS,),
 )
 
 FORECAST = TableSpec(
@@ -127,7 +156,7 @@ FORECAST = TableSpec(
     dated_by="forecast_timestamp",
     partition="forecast_date",
     kept_on_update=("forecast_id",),
-    origin="response_id",
+    side_tables=(FORECAST_ORIGINS,),
 )
 
 SENSOR_LOG = TableSpec(

@@ -9,9 +9,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# None of these changes a result.
 DEFAULTS = {
-    # Let the last value of a repeated JSON key win; Spark would reject the whole document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even if a later aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached increments by their data.
@@ -60,6 +61,13 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, object] = DEFAULTS)
     return unset
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win. Otherwise valid inputs would be refused."""
+    set_defaults(spark, {_REPEATED_JSON_KEYS: "true"})
+    if spark.conf.get(_REPEATED_JSON_KEYS).lower() != "true":
+        raise MissingSetting(f"{_REPEATED_JSON_KEYS} must be true, or unset")
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
     """Like :func:`set_defaults`, for the length of a block."""
@@ -88,6 +96,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a source's size. It is huge where Spark has none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent tasks side by side. A failure is raised only after all have ended."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

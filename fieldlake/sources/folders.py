@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from fieldlake.session import MissingSetting, is_local
 
+_READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,3 +90,38 @@ class Scratch:
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+class Staging:
+    """A durable folder in which rows wait until they have replaced others.
+
+    Spark removes a partition's old files before it moves the new ones in. If the application stops
+    in between, the staged copy is all that is left, and ``publish`` is called on it again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, publish: Callable[[str], None]):
+        self.spark = spark
+        self.folder = folder
+        self.publish = publish
+        self._file_system, _ = _locate(spark, folder)
+
+    def pass_through(self, rows: DataFrame) -> None:
+        """Write rows to a new Parquet folder, publish that, and remove it."""
+        own = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(own)
+        self._file_system.create(self._path(own, _READY)).close()
+        self.publish(own)
+        # The marker goes first, so that a half-removed folder never looks complete.
+        self._file_system.delete(self._path(own, _READY), False)
+        self._file_system.delete(self._path(own), True)
+
+    def finish_pending(self) -> None:
+        """Publish what a stopped run had staged in full. Its folder is marked, and left alone."""
+        for marker in self._file_system.globStatus(self._path(self.folder, "*", _READY)) or ():
+            left = marker.getPath().getParent().toString()
+            if not self._file_system.exists(self._path(left, _PUBLISHED)):
+                self.publish(left)
+                self._file_system.create(self._path(left, _PUBLISHED)).close()
+
+    def _path(self, *parts: str):
+        return _locate(self.spark, "/".join(parts))[1]

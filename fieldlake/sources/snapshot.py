@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import parse_qsl, urlencode
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldlake.metrics import METRIC_COLUMNS
-from fieldlake.schemas import FORECAST, RAW, TRUSTED
-from fieldlake.session import set_defaults
-from fieldlake.sources.forecast_json import ENVELOPE
-from fieldlake.sources.sensor_csv import LANDED_FILE
+from fieldlake.schemas import FORECAST, FORECAST_ORIGINS, RAW, TRUSTED
+from fieldlake.session import MissingSetting, estimated_bytes, set_defaults
+from fieldlake.sources import folders
+from fieldlake.sources.forecast_json import ENVELOPE, read_responses
+from fieldlake.sources.sensor_csv import LANDED_FILE, read_files
+from fieldlake.sources.tables import no_rows
+
+logger = logging.getLogger(__name__)
 
 # The clock that jobs stamp their rows with when they run on a snapshot, so that runs compare equal.
 SNAPSHOT_CLOCK = "2024-07-10 00:00:00"
 
-IN_CATALOG = "catalog:"
+_IN_CATALOG = "catalog:"
+
+# Parquet packs landed text so well that below this size a scan has too few tasks to parse it.
+_FEW_SPLITS_BYTES = 256 << 20
+
+_LANDING_READERS = {"sensor_csv_files": read_files, "forecast_responses": read_responses}
+_FILLED_BY_JOBS = (RAW.name, TRUSTED.name, FORECAST.name, *_LANDING_READERS)
 
 SCHEMAS = {
     RAW.name: RAW.ddl,
@@ -37,22 +50,45 @@ SCHEMAS = {
 }
 
 
+def warehouse_source(database: str, **input_folders: str | None) -> str:
+    """What to give a :class:`Snapshot` for a warehouse, with folders for inputs kept outside it."""
+    given = {name: folder for name, folder in input_folders.items() if folder}
+    return f"{_IN_CATALOG}{database}?{urlencode(given)}"
+
+
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``, read with declared schemas and never written.
+    """The tables ``<source>/<name>.parquet``, or those of a :func:`warehouse_source`.
 
-    The folder ``catalog:<database>`` stands for the tables of that database.
+    They are read with declared schemas and never written. In a warehouse, a layer that no job has
+    filled yet and a feed without a landing folder count as empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: str):
         set_defaults(spark)
         self.spark = spark
-        self.folder = str(folder)
+        self.source = str(source)
+        self.database, self._input_folders = None, {}
+        if self.source.startswith(_IN_CATALOG):
+            self.database, _, given = self.source.removeprefix(_IN_CATALOG).partition("?")
+            self._input_folders = dict(parse_qsl(given))
+
+    def stored(self, name: str) -> DataFrame:
+        """A table with its partition columns, if it has any."""
+        spark, schema = self.spark, SCHEMAS[name]
+        if not self.database:
+            return spark.read.schema(schema).parquet(f"{self.source}/{name}.parquet")
+        if folder := self._input_folders.get(name):
+            read = _LANDING_READERS.get(name)
+            return read(spark, folder) if read else spark.read.schema(schema).parquet(folder)
+        if spark.catalog.tableExists(f"{self.database}.{name}"):
+            return spark.table(f"{self.database}.{name}")
+        if name not in _FILLED_BY_JOBS or not spark.catalog.databaseExists(self.database):
+            raise MissingSetting(f"there is no table {self.database}.{name}, and no folder for it")
+        logger.warning("%s has no %s, so they count as empty", self.database, name)
+        return no_rows(spark, schema)
 
     def table(self, name: str) -> DataFrame:
-        if self.folder.startswith(IN_CATALOG):
-            stored = self.spark.table(f"{self.folder.removeprefix(IN_CATALOG)}.{name}")
-            return stored.select(StructType.fromDDL(SCHEMAS[name]).names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.stored(name).select(StructType.fromDDL(SCHEMAS[name]).names)
 
     @property
     def readings(self) -> DataFrame:
@@ -66,14 +102,23 @@ class Snapshot:
     def forecast(self) -> DataFrame:
         return self.table(FORECAST.name)
 
+    @property
+    def forecast_origins(self) -> DataFrame | None:
+        """The forecast table's side table, if it has one."""
+        spark, name = self.spark, f"{FORECAST.name}_{FORECAST_ORIGINS.name}"
+        if self.database:
+            table = f"{self.database}.{name}"
+            return spark.table(table) if spark.catalog.tableExists(table) else None
+        path = f"{self.source}/{name}.parquet"
+        return spark.read.parquet(path) if folders.exists(spark, path) else None
+
     @property
     def sensor_files(self) -> DataFrame:
-        """Spread over the cores, because a small Parquet split holds a great deal to parse."""
-        return self.table("sensor_csv_files").hint("rebalance")
+        return self._landed("sensor_csv_files")
 
     @property
     def responses(self) -> DataFrame:
-        return self.table("forecast_responses")
+        return self._landed("forecast_responses")
 
     @property
     def exports(self) -> DataFrame:
@@ -86,3 +131,7 @@ class Snapshot:
     @property
     def observations(self) -> DataFrame:
         return self.table("phase_observations")
+
+    def _landed(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows.hint("rebalance") if estimated_bytes(rows) < _FEW_SPLITS_BYTES else rows

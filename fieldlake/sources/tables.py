@@ -1,127 +1,220 @@
-"""Date-partitioned Parquet tables in the session's catalog."""
+"""Parquet tables in the session's catalog, partitioned by date and by slices of the day."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+import json
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import is_one_of
-from fieldlake.operators.merge import Precedence, merge
+from fieldlake.functions.times import DAY, HOUR, MINUTE, Slices, step_number
+from fieldlake.operators.merge import merge
 from fieldlake.schemas import FORECAST, FORECAST_LOG, RAW, SENSOR_LOG, TRUSTED, TableSpec
 from fieldlake.session import set_defaults
+from fieldlake.sources.folders import Staging
+
+# The partition column for a slice's number. A table whose slices are whole days does without it.
+SLICE = "time_slice"
+
+_SLICE_PROPERTY = "fieldlake.sliceMinutes"
 
 
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """The name of a table or a database, for use in a statement."""
+    return f"IDENTIFIER({_sql_string(name)})"
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimiser takes out of joins and unions."""
+    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 class Table:
-    """The catalog table ``name``, laid out as ``spec``. It takes one writer at a time."""
+    """The catalog table ``name``, laid out as ``spec``. It takes one writer at a time.
+
+    A slice is the unit that an upsert rewrites. ``new_slice_length``, a whole number of minutes
+    that divides the day, applies when the table is created; after that it remembers its own.
+    """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        name: str | None = None,
+        new_slice_length: timedelta = HOUR,
+    ):
+        if new_slice_length < MINUTE or new_slice_length % MINUTE or DAY % new_slice_length:
+            raise ValueError(f"slices of {new_slice_length} are not whole minutes dividing the day")
         self.spark = spark
         self.spec = spec
         self.name = name or spec.name
+        self._new_slice_length = DAY if spec.dated_by == spec.partition else new_slice_length
+        self._known_definition: dict = {}
+
+    def side_table(self, spec: TableSpec) -> Table:
+        return Table(self.spark, spec, f"{self.name}_{spec.name}", DAY)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.stored_types.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_sql_string(self.name)}) ({columns}) "
+            f"CREATE TABLE IF NOT EXISTS {sql_name(self.name)} ({self._stored_ddl()}) "
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({self.spec.partition}) COMMENT {_sql_string(self.spec.comment)}"
+            f"PARTITIONED BY ({', '.join(self._partition_types())}) "
+            f"COMMENT {_sql_string(self.spec.comment)} "
+            f"TBLPROPERTIES ('{_SLICE_PROPERTY}' = '{self.slice_length // MINUTE}')"
         )
 
     def drop(self) -> None:
-        """Drop the table with all its rows, if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS IDENTIFIER({_sql_string(self.name)})")
-
-    def stored(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of ``dates``, or all, with their storage columns. An absent table has none."""
+        """Drop the table and its side tables with all their rows, if they exist."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {sql_name(self.name)}")
+        self._known_definition = {}
+        for spec in self.spec.side_tables:
+            self.side_table(spec).drop()
+
+    @property
+    def slice_length(self) -> timedelta:
+        if not (definition := self._definition()):
+            return self._new_slice_length
+        minutes = definition.get("table_properties", {}).get(_SLICE_PROPERTY)
+        return int(minutes) * MINUTE if minutes else DAY
+
+    def stored(self) -> DataFrame:
+        """All rows with their partition columns. An absent table has none."""
         if not self.exists():
-            types = self.spec.stored_types.items()
-            return self.spark.range(0).select(*(F.lit(None).cast(t).alias(n) for n, t in types))
+            return no_rows(self.spark, self._stored_ddl())
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        return rows if dates is None else rows.where(is_one_of(F.col(self.spec.partition), dates))
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of ``dates``, or all, with the table's declared columns."""
-        return self.stored(dates).select(self.spec.names)
-
-    def dates_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that ``rows`` belong in."""
-        return [day for (day,) in rows.select(self._date()).distinct().collect()]
+        return self.spark.table(self.name)
+
+    def read(self, during: Slices | None = None) -> DataFrame:
+        """The rows of some slices of any length, or all, with the table's declared columns."""
+        rows = self.stored()
+        if during is not None:
+            days = [F.date_from_unix_date(F.lit(day)) for day in during.covered_by(DAY).numbers]
+            rows = rows.where(F.col(self.spec.partition).isin(days) & during.hold(self._time()))
+            if SLICE in rows.columns:
+                rows = rows.where(F.col(SLICE).isin(*during.covered_by(self.slice_length).numbers))
+        return rows.select(self.spec.names)
+
+    def slices_of(self, rows: DataFrame) -> Slices:
+        """The slices that ``rows`` belong in."""
+        return self._slices(rows, step_number(self._time(), self.slice_length))
+
+    def filled_slices(self) -> Slices:
+        """The slices that hold rows, from the partition columns alone."""
+        rows, midnight = self.stored(), F.col(self.spec.partition).cast("timestamp_ntz")
+        return self._slices(rows, SLICE if SLICE in rows.columns else step_number(midnight, DAY))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self.create()
+        self._begin_writing()
         self._arranged(rows).write.insertInto(self.name)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong in, and leave the others alone."""
-        self.create()
-        (definition,) = self.spark.sql(
-            f"SHOW CREATE TABLE IDENTIFIER({_sql_string(self.name)})"
-        ).first()
-        if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
-            raise ValueError(
-                f"{self.name} lacks the option partitionOverwriteMode 'dynamic', "
-                "so writing some of its dates would erase all others"
-            )
+    def replace_slices(self, rows: DataFrame) -> None:
+        """Replace the slices that ``rows`` belong in. This is for rows that can be made again."""
+        self._begin_writing(replacing=True)
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
-    def upsert(
-        self,
-        updates: DataFrame,
-        dates: Collection[date] | None = None,
-        replaces: Precedence | None = None,
-    ) -> None:
-        """Merge rows with unique keys into the table, rewriting only their ``dates``.
+    def upsert(self, updates: DataFrame, during: Slices | None = None) -> None:
+        """Merge rows with unique keys into the table, rewriting only the slices ``during``.
 
-        Without ``dates`` the updates are computed twice, so cache them if they are costly.
+        The merged slices are staged before they replace the stored ones, and the next write
+        finishes a replacement that was interrupted, so a stop loses no stored row. Without
+        ``during`` the updates are computed twice, so cache them if they are costly.
         """
-        dates = self.dates_of(updates) if dates is None else list(dates)
-        if dates:
-            # A row of any other date would replace a partition that was not merged.
-            updates = updates.where(is_one_of(self._date(), dates))
-            self.replace_dates(merge(self.stored(dates), updates, self.spec, replaces))
+        staging = self._begin_writing(replacing=True)
+        during = self.slices_of(updates) if during is None else during.covered_by(self.slice_length)
+        if during:
+            # A row of any other slice would replace a partition that was not merged.
+            updates = updates.where(during.hold(self._time()))
+            staging.pass_through(self._arranged(merge(self.read(during), updates, self.spec)))
 
     def in_stored_layout(self, rows: DataFrame) -> DataFrame:
         """Rows with the columns that the table has on disk."""
-        spec = self.spec
-        if spec.origin and spec.origin not in rows.columns:
-            rows = rows.withColumn(spec.origin, F.lit(None).cast("bigint"))
-        return rows.withColumn(spec.partition, self._date()).select(*spec.stored_types)
+        time = self._time()
+        placed = rows.withColumns(
+            {self.spec.partition: time.cast("date"), SLICE: step_number(time, self.slice_length)}
+        )
+        return placed.select(*self._stored_types())
+
+    def _begin_writing(self, replacing: bool = False) -> Staging:
+        self.create()
+        definition = self._definition()
+        options = json.dumps(definition.get("storage_properties")).lower()
+        if replacing and '"partitionoverwritemode": "dynamic"' not in options:
+            raise ValueError(
+                f"{self.name} lacks the option partitionOverwriteMode 'dynamic', "
+                "so writing some of its partitions would erase all others"
+            )
+        staging = Staging(self.spark, f"{definition['location']}/_staged", self._publish)
+        staging.finish_pending()
+        return staging
+
+    def _publish(self, folder: str) -> None:
+        staged = self.spark.read.schema(self._stored_ddl()).parquet(folder)
+        self._sorted(staged).write.insertInto(self.name, overwrite=True)
 
-    def _date(self) -> Column:
-        return F.col(self.spec.dated_by).cast("date")
+    def _definition(self) -> dict:
+        """What the catalog says about the table; nothing if it is absent."""
+        if not self._known_definition and self.exists():
+            ((text,),) = self.spark.sql(f"DESC EXTENDED {sql_name(self.name)} AS JSON").collect()
+            self._known_definition = json.loads(text)
+        return self._known_definition
+
+    def _partition_types(self) -> dict[str, str]:
+        within_day = {SLICE: "bigint"} if self.slice_length < DAY else {}
+        return {self.spec.partition: "date"} | within_day
+
+    def _stored_types(self) -> dict[str, str]:
+        declared = {c.name: c.type for c in self.spec.columns if c.name != self.spec.partition}
+        return declared | self._partition_types()
+
+    def _stored_ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self._stored_types().items())
+
+    def _time(self) -> Column:
+        return F.col(self.spec.dated_by).cast("timestamp_ntz")
+
+    def _slices(self, rows: DataFrame, number: Column | str) -> Slices:
+        numbers = rows.select(number).distinct().collect()
+        return Slices(self.slice_length, frozenset(n for (n,) in numbers if n is not None))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered into evenly sized files, however unevenly they fall on dates.
+        """Rows gathered into evenly sized files, however unevenly they fall on partitions."""
+        return self._sorted(self.in_stored_layout(rows).hint("rebalance", *self._partition_types()))
 
-        Each file is sorted, so that Parquet's statistics serve lookups in place of an index.
-        """
-        spec = self.spec
-        balanced = self.in_stored_layout(rows).hint("rebalance", spec.partition)
-        return balanced.sortWithinPartitions(spec.partition, *(spec.sorted_by or spec.key))
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Each file is sorted, so that Parquet's statistics serve lookups in place of an index."""
+        order = self.spec.sorted_by or self.spec.key
+        return rows.sortWithinPartitions(*self._partition_types(), *order)
 
 
 class Warehouse:
-    """The catalog database that holds the layers. It is created, at ``location``, if absent."""
+    """The catalog database that holds the layers. It is created, at ``location``, if absent.
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    Tables that are created through it get slices of ``new_slice_length``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        new_slice_length: timedelta = HOUR,
+    ):
         set_defaults(spark)
         self.spark = spark
         self.database = database
+        self.new_slice_length = new_slice_length
         placed = f" LOCATION {_sql_string(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_sql_string(database)}){placed}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}{placed}")
         self.raw = self.table(RAW)
         self.trusted = self.table(TRUSTED)
         self.forecast = self.table(FORECAST)
@@ -130,4 +223,4 @@ class Warehouse:
         self.forecast_log = self.table(FORECAST_LOG)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.database}.{spec.name}")
+        return Table(self.spark, spec, f"{self.database}.{spec.name}", self.new_slice_length)

@@ -65,7 +65,7 @@ CRITICAL_BURSTS = TableSpec(
         field_id="string",
         measurement_type="string",
         status="string",
-        period="bigint",
+        period=TIMESTAMP,
         started_at=TIMESTAMP,
         ended_at=TIMESTAMP,
         readings="bigint",
@@ -73,7 +73,7 @@ CRITICAL_BURSTS = TableSpec(
         highest=_VALUE,
     ),
     key=(*_ALERT_KEY, "period"),
-    dated_by="started_at",
+    dated_by="period",
 )
 
 

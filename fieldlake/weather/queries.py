@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlake.operators.forecasts import current_forecast, forecast_history
+from fieldlake.operators.forecasts import issued_values
+from fieldlake.operators.steps import upsert_forecast
 from fieldlake.sources.snapshot import Snapshot
 from fieldlake.weather import comparison, history, outlook
 
@@ -12,7 +13,7 @@ from fieldlake.weather import comparison, history, outlook
 def sensor_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's measurements beside the current forecast, per three-hour window."""
     snapshot = Snapshot(spark, data_dir)
-    forecast = current_forecast(snapshot.forecast, snapshot.responses)
+    forecast = upsert_forecast(spark, data_dir)
     return comparison.compare_with_forecast(snapshot.readings, snapshot.registry, forecast)
 
 
@@ -30,20 +31,20 @@ def forecast_bias_correction(
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forecast for each place and time changed from fetch to fetch."""
-    return history.forecast_revisions(forecast_history(Snapshot(spark, data_dir).responses))
+    return history.forecast_revisions(issued_values(Snapshot(spark, data_dir).responses))
 
 
 def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature forecasts scored against the sensors, by location and days of lead."""
     snapshot = Snapshot(spark, data_dir)
-    issued = forecast_history(snapshot.responses)
+    issued = issued_values(snapshot.responses)
     return history.skill_by_lead(snapshot.readings, snapshot.registry, issued)
 
 
 def enrich_with_known_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the forecast that was known for it a day earlier."""
     snapshot = Snapshot(spark, data_dir)
-    issued = forecast_history(snapshot.responses)
+    issued = issued_values(snapshot.responses)
     return history.with_known_forecast(snapshot.readings, snapshot.registry, issued)
 
 
@@ -55,5 +56,5 @@ def field_outlook(
 ) -> DataFrame:
     """Every registered field's latest soil moisture beside five days of rain and heat."""
     snapshot = Snapshot(spark, data_dir)
-    forecast = current_forecast(snapshot.forecast, snapshot.responses)
+    forecast = upsert_forecast(spark, data_dir)
     return outlook.field_outlook(snapshot.readings, snapshot.registry, forecast, start, end)

@@ -8,11 +8,13 @@ from tests.rows import (
     at,
     csv_text,
     element,
+    frame,
     json_lines,
     raw_frame,
     reading,
     response,
     values,
+    write_snapshot,
 )
 
 
@@ -82,6 +84,34 @@ def test_a_query_reads_a_warehouse(spark, warehouse, capsys):
     assert "critical_high" in capsys.readouterr().out
 
 
+def test_reports_read_the_stored_forecast_and_landing_folders(spark, warehouse, landing, capsys):
+    (landing / "a.csv").write_text(csv_text([reading()]))
+    (landing / "b.csv").write_text(csv_text([reading(unit="x" * 21)]))
+    (landing / "a.json").write_text(json_lines([response(1, [element(temp=12.34)])]))
+    entry = {"field_id": "A", "location_name": "Town", "utc_offset_minutes": 0}
+    frame(spark, "field_registry", [entry]).write.parquet(str(landing / "registry"))
+
+    def run(command: str) -> int:
+        return main([*command.format(landing).split(), "--warehouse", warehouse.database], spark)
+
+    assert run("ingest-sensors --sensor-landing {0}/a.csv") == 0
+    assert run("ingest-forecast --forecast-landing {0}/a.json") == 0
+    assert run("query sensor_forecast_comparison") == 1
+    for command, shown in {
+        "query sensor_forecast_comparison --registry {0}/registry": "12.34",
+        "query flatten_forecast_history --forecast-landing {0}/a.json": "12.34",
+        "query check_sensor_files --sensor-landing {0}/*.csv": "too_long",
+        "query check_sensor_files": "file_id",
+    }.items():
+        assert run(command) == 0
+        assert shown in capsys.readouterr().out
+
+
+def test_a_query_whose_job_is_refused_fails(spark, tmp_path):
+    snapshot = write_snapshot(tmp_path, raw_sensor_readings=[reading(value=1000)])
+    assert main(["query", "raw_to_trusted", "--snapshot", snapshot], spark) == 1
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "drought zones" in capsys.readouterr().out

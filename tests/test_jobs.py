@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from fieldlake.operators.reshape import build_readings
+from fieldlake.operators.steps import upsert_forecast
 from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import refined
 from fieldlake.plans.exports import deliver_as_readings
@@ -15,10 +18,11 @@ from fieldlake.plans.queries import create_layer_tables
 from fieldlake.plans.sensors import ingest_sensor_csv, load_csv_to_database
 from fieldlake.plans.setup import describe_layers, set_up_layers
 from fieldlake.plans.trusted import backfill_trusted, raw_to_trusted
-from fieldlake.schemas import FORECAST, RAW, TRUSTED
+from fieldlake.schemas import FORECAST, RAW, REFUSED_RUNS, TRUSTED
 from fieldlake.session import MissingSetting
 from fieldlake.sources.jdbc import Database, DatabaseTable
 from fieldlake.sources.sensor_csv import read_written_readings
+from fieldlake.sources.snapshot import warehouse_source
 from fieldlake.sources.tables import Table
 from tests.rows import (
     CLOCK,
@@ -37,6 +41,10 @@ from tests.rows import (
 )
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_setup_empties_the_sensor_tables_and_keeps_the_forecast(spark, test_data):
     described = create_layer_tables(spark, str(test_data / "sf0.001")).collect()
     for spec in (RAW, TRUSTED, FORECAST):
@@ -54,6 +62,9 @@ def test_setup_works_in_an_empty_warehouse_and_twice(warehouse):
     first = everything(describe_layers(warehouse))
     set_up_layers(warehouse)
     assert everything(describe_layers(warehouse)) == first
+    for table in warehouse.layers:
+        listed = warehouse.spark.catalog.listColumns(table.name)
+        assert [column.name for column in listed if not column.isPartition] == table.spec.names
 
 
 def test_a_file_loads_whole_or_not_at_all_and_only_once(warehouse, landing):
@@ -70,14 +81,22 @@ def test_a_file_loads_whole_or_not_at_all_and_only_once(warehouse, landing):
     ]
 
 
-def test_resuming_completes_a_file_that_was_stored_in_part(spark, warehouse, landing):
+@pytest.mark.parametrize(
+    ("stored", "afterwards", "outcome"), [(1, [1, 2], ("loaded", 2)), (9, [9], ("refused", 0))]
+)
+def test_resuming_completes_a_file_that_was_stored_in_part_unless_another_took_its_id(
+    spark, warehouse, landing, monkeypatch, stored, afterwards, outcome
+):
     readings = [reading(value=1), reading(value=2, time=at(days=1))]
-    (landing / "20240310T000000.000000_7_a.csv").write_text(csv_text(readings))
-    warehouse.raw.append(raw_frame(spark, readings[:1]).selectExpr("*", "7L AS file_id"))
+    (landing / "a.csv").write_text(csv_text(readings))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warehouse.raw, "append", stop)
+        ingest_sensor_csv(str(landing), warehouse.raw, warehouse.sensor_log)
+    warehouse.raw.append(raw_frame(spark, [readings[0] | {"value": Decimal(stored)}]))
 
     ingest_sensor_csv(str(landing), warehouse.raw, warehouse.sensor_log, resume=True)
-    assert values(warehouse.raw.read(), "value") == [1, 2]
-    assert values(warehouse.sensor_log.read(), "outcome", "rows_loaded") == [("loaded", 2)]
+    assert values(warehouse.raw.read(), "value") == afterwards
+    assert values(warehouse.sensor_log.read(), "outcome", "rows_loaded") == [outcome]
 
 
 def test_the_load_accepts_converted_exports_unchanged(spark, warehouse, landing):
@@ -116,6 +135,47 @@ def test_upsert_keeps_id_and_phase_takes_nulls_and_deletes_nothing(spark, wareho
     assert values(warehouse.trusted.read(), "processing_timestamp") == [None, later, later]
 
 
+def test_a_stop_while_partitions_are_swapped_loses_no_row_id_or_phase(
+    spark, warehouse, monkeypatch
+):
+    stored = {"event_timestamp": START, "phenological_phase": "flowering"}
+    rows = [{**stored, "trusted_id": uuid_of(n), "field_id": name} for n, name in enumerate("AB")]
+    warehouse.trusted.append(frame(spark, TRUSTED.name, rows))
+    warehouse.raw.append(raw_frame(spark, [reading(value=1)]))
+
+    def lose_the_old_files_and_stop(_):
+        for file in warehouse.trusted.read().inputFiles():
+            Path(urlparse(file).path).unlink()
+        stop()
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warehouse.trusted, "_publish", lose_the_old_files_and_stop)
+        raw_to_trusted(warehouse.raw, warehouse.trusted, CLOCK)
+    assert warehouse.trusted.read().isEmpty()
+
+    warehouse.raw.append(raw_frame(spark, [reading(value=2)]))
+    restarted = Table(spark, TRUSTED, warehouse.trusted.name)
+    raw_to_trusted(warehouse.raw, restarted, CLOCK)
+    # A later write must not bring the staged rows back.
+    restarted.upsert(frame(spark, TRUSTED.name, []))
+    assert values(restarted.read(), "trusted_id", "phenological_phase", "air_temperature_c") == [
+        (uuid_of(0), "flowering", 2),
+        (uuid_of(1), "flowering", None),
+    ]
+
+
+@pytest.mark.parametrize("minutes", [5, 90, 1440])
+def test_a_table_keeps_the_slices_that_it_was_created_with(spark, warehouse, minutes):
+    Table(spark, TRUSTED, warehouse.trusted.name, timedelta(minutes=minutes)).create()
+    times = [at(minutes=20), at(minutes=80), at(minutes=100)]
+    warehouse.trusted.append(frame(spark, TRUSTED.name, [{"event_timestamp": times[0]}]))
+    warehouse.raw.append(raw_frame(spark, [reading(time=time) for time in times[1:]]))
+
+    raw_to_trusted(warehouse.raw, warehouse.trusted, CLOCK)
+    assert warehouse.trusted.slice_length == timedelta(minutes=minutes)
+    assert values(warehouse.trusted.read(), "event_timestamp") == times
+
+
 def test_only_an_overflowing_largest_value_in_range_refuses_the_run(spark, warehouse):
     harmless = [reading(value=-7999), reading(value=20), reading("wind", 123456)]
     fatal = [reading(value=-1000, time=at(days=1)), reading("precipitation", 10000, at(days=2))]
@@ -133,6 +193,8 @@ def test_only_an_overflowing_largest_value_in_range_refuses_the_run(spark, wareh
         raw_to_trusted(warehouse.raw, warehouse.trusted, CLOCK + timedelta(days=1))
     trusted = warehouse.trusted.read()
     assert values(trusted, "air_temperature_c", "processing_timestamp") == [(20, CLOCK)]
+    refusals = warehouse.trusted.side_table(REFUSED_RUNS).read()
+    assert values(refusals, "overflowing_values") == [1, 1, 2]
 
 
 def test_readings_from_unset_clocks_reach_trusted(warehouse, landing):
@@ -170,6 +232,28 @@ def test_forecast_load_reports_refusals_and_can_be_repeated(warehouse, landing):
     ]
 
 
+def test_the_forecast_preview_equals_the_load_after_a_late_response(spark, warehouse, landing):
+    on_time, late = landing / "on_time.json", landing / "late.json"
+    on_time.write_text(json_lines([response(2, [element(temp=20)], at(hours=1))]))
+    late.write_text(json_lines([response(1, [element(temp=10), element(at(hours=3), 11)])] * 2))
+    ingest_forecast(str(on_time), warehouse.forecast, warehouse.forecast_log)
+
+    source = warehouse_source(warehouse.database, forecast_responses=str(late))
+    preview = everything(upsert_forecast(spark, source))
+    ingest_forecast(str(late), warehouse.forecast, warehouse.forecast_log)
+    assert preview == everything(warehouse.forecast.read())
+    assert values(warehouse.forecast.read(), "temperature_c") == [11, 20]
+    assert values(warehouse.forecast_log.read(), "input_id") == [1, 2]
+
+
+def test_a_session_that_refuses_repeated_json_keys_loads_nothing(spark, warehouse, landing):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    forecast = Table(strict, FORECAST, warehouse.forecast.name)
+    with pytest.raises(MissingSetting, match="allowDuplicateKeys"):
+        ingest_forecast(str(landing), forecast, warehouse.forecast_log)
+
+
 def test_a_missing_setting_stops_a_job_before_it_starts(spark, warehouse):
     with pytest.raises(MissingSetting, match="landing, log"):
         ingest_forecast("", warehouse.forecast, None)
@@ -191,7 +275,7 @@ def test_a_table_whose_overwrite_would_erase_other_dates_is_refused(spark, wareh
         warehouse.raw.name
     )
     with pytest.raises(ValueError, match="partitionOverwriteMode"):
-        warehouse.raw.replace_dates(rows)
+        warehouse.raw.replace_slices(rows)
 
 
 def test_refreshing_all_layers_again_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
@@ -201,9 +285,6 @@ def test_refreshing_all_layers_again_after_a_stop(spark, warehouse, tmp_path, mo
     registry = frame(spark, "field_registry", [entry])
     inputs = str(tmp_path / "a.csv"), str(tmp_path / "a.json"), registry
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(warehouse.sensor_log, "append", stop)
         refresh_all_layers(warehouse, *inputs, CLOCK)

@@ -11,23 +11,43 @@ from pyspark.sql import functions as F
 
 from fieldlake.catalogue import named_queries
 from fieldlake.operators.joins import join_summary
-from fieldlake.operators.lookups import readings_by_type
 from fieldlake.plans.trusted import raw_to_trusted, refresh_touched
 from fieldlake.session import temporary_defaults
-from fieldlake.sources.folders import Scratch, shared_folder
+from fieldlake.sources.folders import Scratch, Staging, shared_folder
+from fieldlake.sources.snapshot import warehouse_source
 from tests.compare import plan_of
-from tests.rows import CLOCK, START, at, raw_frame, reading
+from tests.rows import CLOCK, at, raw_frame, reading, values
 
 
 @pytest.fixture
-def plan(spark, test_data):
-    def of_query(name: str) -> str:
+def plan(spark, test_data, monkeypatch):
+    """A query's plan, after those of the tables that it saves or stages on the way."""
+    written = []
+
+    def recording(write):
+        def record_and_write(folder, rows, *others):
+            if rows.sparkSession is spark:
+                written.append(plan_of(rows))
+            return write(folder, rows, *others)
+
+        return record_and_write
+
+    monkeypatch.setattr(Scratch, "save", recording(Scratch.save))
+    monkeypatch.setattr(Staging, "pass_through", recording(Staging.pass_through))
+
+    def of_query(name: str, source: str = str(test_data / "sf0.001")) -> str:
+        written.clear()
         with temporary_defaults(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-            return plan_of(named_queries()[name](spark, str(test_data / "sf0.001")))
+            result = plan_of(named_queries()[name](spark, source))
+        return "\n".join([*written, result])
 
     return of_query
 
 
+def scans_of_raw(plan: str) -> list[str]:
+    return re.findall(r"FileScan parquet .*raw_sensor_readings.*", plan)
+
+
 def test_the_pivot_combines_before_its_shuffle_and_skips_the_payload(plan):
     text = plan("field_conditions")
     assert "partial_max" in text and "partial_bit_or" in text
@@ -72,20 +92,43 @@ def test_a_hot_key_is_split_when_it_meets_its_summary(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_lookups_and_refreshes_touch_only_their_dates(spark, warehouse):
-    readings = [reading(time=at(days=day)) for day in range(3)]
-    warehouse.raw.append(raw_frame(spark, readings))
-    lookup = readings_by_type(warehouse.raw.stored(), ["air_temperature"], START, at(hours=1))
-    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-03-10", plan_of(lookup))
+@pytest.mark.parametrize("name", ["field_conditions", "raw_to_trusted", "reconcile_layers"])
+def test_raw_is_scanned_once_and_again_only_for_unknown_types(plan, name):
+    text = plan(name)
+    assert ["Not(In(measurement_type" in scan for scan in scans_of_raw(text)] == [False, True]
+    assert "ShuffledHashJoin" not in text
 
-    one_day = plan_of(warehouse.raw.read([START.date()]))
-    assert re.search(r"PartitionFilters: \[[^\]]*\(event_date#\d+ = 2024-03-10", one_day)
 
+@pytest.mark.parametrize(
+    "name", ["backfill_trusted_range", "refresh_late_readings", "filter_trusted_readings"]
+)
+def test_time_bounds_reach_both_scans_of_the_pivot_on_a_snapshot(plan, name):
+    bounds = r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp,.*LessThan\(event_timestamp,"
+    assert sum(bool(re.search(bounds, scan)) for scan in scans_of_raw(plan(name))) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["filter_raw_readings", "filter_trusted_readings", "backfill_trusted_range"]
+)
+def test_partitions_of_a_warehouse_are_pruned(spark, plan, warehouse, name):
+    warehouse.raw.append(raw_frame(spark, [reading()]))
+    warehouse.trusted.create()
+    text = plan(name, warehouse_source(warehouse.database))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ (>= |IN \()2024-07-0", text)
+    assert all("PartitionFilters: []" not in scan for scan in scans_of_raw(text))
+    assert bool(scans_of_raw(text)) == (name != "filter_trusted_readings")
+
+
+def test_a_late_reading_rewrites_one_hour_of_its_day(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [reading(time=at(hours=hour)) for hour in range(24)]))
     raw_to_trusted(warehouse.raw, warehouse.trusted, CLOCK)
     before = set(warehouse.trusted.read().inputFiles())
-    refresh_touched(warehouse.raw, warehouse.trusted, raw_frame(spark, readings[:1]), CLOCK)
-    (rewritten,) = before - set(warehouse.trusted.read().inputFiles())
-    assert "event_date=2024-03-10" in rewritten
+
+    late = raw_frame(spark, [reading(value=30, time=at(hours=5))])
+    warehouse.raw.append(late)
+    refresh_touched(warehouse.raw, warehouse.trusted, late, CLOCK)
+    assert (len(before), len(before - set(warehouse.trusted.read().inputFiles()))) == (24, 1)
+    assert values(warehouse.trusted.read(), "air_temperature_c") == [20] * 23 + [30]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):

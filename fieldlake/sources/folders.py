@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, path: str) -> list[str]:
+    """The full URIs of what a file name, a folder name or a glob pattern stands for."""
+    file_system, location = _locate(spark, path)
+    found = file_system.globStatus(location) or ()
+    return [status.getPath().toUri().toASCIIString() for status in found]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent, and return its full URI."""
     file_system, location = _locate(spark, path)
@@ -42,14 +49,6 @@ def watch(spark: SparkSession, schema: str, max_files: int | None) -> DataStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def listed_files(source: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for a source, without a trip to Python."""
-    spark = source.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without one."""
     context = spark.sparkContext
@@ -85,10 +84,10 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, *partitioned_by: str) -> DataFrame:
         """Compute rows once and cut their lineage, in a way that outlives any executor."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partitioned_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,12 +6,15 @@ built-in expressions. A file is the unit of parallelism, as with any CSV whose c
 breaks.
 
 A file named ``<yyyyMMddTHHmmss.SSSSSS>_<file id>_<name>`` states when it landed and its id. Any
-other file landed when it was last modified, and takes its id from that time and its path.
+other file landed when it was last modified, and takes its id from that time and its path. A name
+that no file system would take follows a ``~`` instead, in hexadecimal and split over subfolders.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +45,8 @@ _WRITTEN_DIALECT = {
 }
 
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
-_STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6})_(-?\d+)_(.*)\z"
+_STAMPED_PATH = r"/(\d{8}T\d{6}\.\d{6})_(-?\d+)(?:_([^/]*)|~([\p{XDigit}/]*))\z"
+_PLAIN_NAME = r"\A(?!.*_COPYING_)[\w.-]{0,200}\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Atomic groups and possessive repeats keep matching linear and off the call stack.
@@ -58,33 +62,49 @@ _NEXT_RECORD = (
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``, with its whole text. A missing path gives no rows."""
-    if not folders.exists(spark, path):
+    roots = folders.matching(spark, path)
+    if not roots:
         return spark.createDataFrame([], LANDED_FILE)
-    listing = _listing(spark, path)
-    return _identified(listing).unionByName(_unscanned(listing))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _identified(files).unionByName(as_empty_files(_zero_bytes(spark, roots)))
 
 
-def stream_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The files of a folder as they land, except :func:`empty_files`."""
-    files = folders.watch(spark, _BINARY_FILE, max_files).format("binaryFile").load(folder)
-    return _identified(files)
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as they land, except those of zero bytes."""
+    return _identified(folders.watch(spark, _BINARY_FILE, None).format("binaryFile").load(folder))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of zero bytes, which Spark lists but leaves out of every scan."""
-    return _unscanned(_listing(spark, path))
+def as_empty_files(listed: DataFrame) -> DataFrame:
+    """Landed files without text, from their ``uri`` and the time when they were ``modified``."""
+    identity = _identity(_plain_path(F.col("uri")), F.col("modified"))
+    return listed.select(*identity, F.lit("").alias("content"))
 
 
-def _unscanned(listing: DataFrame) -> DataFrame:
-    listed = folders.listed_files(listing).select(_plain_path(F.col("uri")).alias("path"))
-    scanned = listing.select(_plain_path(F.col("_metadata.file_path")).alias("path"))
-    return listed.join(scanned, "path", "left_anti").select(
-        *_identity(F.col("path"), F.lit(None).cast("timestamp")), F.lit("").alias("content")
-    )
+def _zero_bytes(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Spark leaves files of zero bytes out of every scan, so tasks look for them by their size."""
+    uris = list(map(_arrow_uri, roots))
+
+    def find(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSelector, FileSystem
+
+        for uri in (uris[number] for batch in batches for number in batch["id"].to_pylist()):
+            file_system, root = FileSystem.from_uri(uri)
+            is_file = file_system.get_file_info(root).is_file
+            selected = [root] if is_file else FileSelector(root, recursive=True)
+            for entry in file_system.get_file_info(selected):
+                below = entry.path.removeprefix(root)
+                if entry.size == 0 and not re.search(r"/[._]|\._COPYING_\Z", below):
+                    found = {"uri": [uri + quote(below)], "millis": [entry.mtime_ns // 10**6]}
+                    yield pa.record_batch(found)
+
+    tasks = spark.range(0, len(uris), 1, min(len(uris), spark.sparkContext.defaultParallelism))
+    listed = tasks.mapInArrow(find, "uri string, millis bigint")
+    return listed.select("uri", F.timestamp_millis("millis").alias("modified"))
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def _arrow_uri(uri: str) -> str:
+    return uri.replace("s3a://", "s3://", 1)
 
 
 def _plain_path(uri: Column) -> Column:
@@ -98,8 +118,9 @@ def _identified(binary_files: DataFrame) -> DataFrame:
 
 
 def _identity(path: Column, modified: Column) -> list[Column]:
+    stamp, number, plain, encoded = (F.regexp_extract(path, _STAMPED_PATH, n) for n in range(1, 5))
+    given_name = F.concat(plain, F.unhex(F.replace(encoded, F.lit("/"))).cast("string"))
     name = F.substring_index(path, "/", -1)
-    stamp, number, given_name = (F.regexp_extract(name, _STAMPED_NAME, part) for part in (1, 2, 3))
     noticed = F.coalesce(modified, F.current_timestamp()).cast("timestamp_ntz")
     modified_utc = F.convert_timezone(None, F.lit("UTC"), noticed)
     iso_stamp = F.regexp_replace(stamp, r"(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
@@ -200,23 +221,26 @@ def land_files(files: DataFrame, folder: str) -> None:
     Spark's writers cannot name their files, so each task writes its own. A retried task writes the
     same bytes under the same names.
     """
-    uri = folders.make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(folders.make_folder(files.sparkSession, folder))
 
     def write(batches):
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                if subfolder := name.rpartition("/")[0]:
+                    file_system.create_dir(f"{root}/{subfolder}")
                 with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
                     file.write(content.as_py())
         yield from ()
 
-    safe_name = F.right(F.regexp_replace("file_name", r"[^\w.-]|_COPYING_", "-"), F.lit(200))
+    encoded = F.concat(F.lit("~"), F.regexp_replace(F.hex("file_name"), ".{200}(?=.)", "$0/"))
+    name = F.when(F.col("file_name").rlike(_PLAIN_NAME), F.concat(F.lit("_"), "file_name"))
     # date_format would take the time through the session's zone.
     stamp = F.to_csv(F.struct("landed_at"), {"timestampNTZFormat": _STAMP_FORMAT})
     named = files.select(
-        F.concat_ws("_", stamp, "file_id", safe_name).alias("name"),
+        F.concat(stamp, F.lit("_"), "file_id", name.otherwise(encoded)).alias("name"),
         F.col("content").cast("binary"),
     )
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldlake.session import cached, is_local, set_defaults, temporary_defaults
@@ -38,12 +39,32 @@ class Progress:
 
 
 def for_each_increment(
-    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame], None]
+    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Call ``handle`` on the new or changed rows of each increment, again if it was interrupted."""
+    """Call ``handle`` with each increment's new or changed rows and its number.
+
+    An increment that was interrupted is handled again.
+    """
     writer = _writer(stream, progress).outputMode("update")
     with _stream_defaults(stream.sparkSession):
-        return writer.foreachBatch(lambda rows, _: handle(rows)).start()
+        return writer.foreachBatch(handle).start()
+
+
+def files_of_increment(spark: SparkSession, progress: Progress, number: int) -> DataFrame:
+    """The ``uri`` and ``modified`` time of the files that a stream has noted for an increment.
+
+    Unlike the increment's rows, they include files of zero bytes.
+    """
+    offsets = [f"{progress.folder}/offsets/{n}" for n in (number - 1, number) if n >= 0]
+    ends = spark.read.schema("logOffset bigint").json(offsets).dropna().collect()
+    before, last = sorted([-1, *(end for (end,) in ends)])[-2:]
+    names = ",".join(f"{entry},{entry}.compact" for entry in range(before + 1, last + 1))
+    return (
+        spark.read.schema("path string, timestamp bigint, batchId bigint")
+        .json(f"{progress.folder}/sources/0/{{{names}}}")
+        .where(F.col("batchId") > before)
+        .select(F.col("path").alias("uri"), F.timestamp_millis("timestamp").alias("modified"))
+    )
 
 
 def keep_current(aggregate: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
@@ -52,7 +73,7 @@ def keep_current(aggregate: DataFrame, table: Table, progress: Progress) -> Stre
     The stream emits totals, not differences, so a replayed increment writes the same rows again.
     """
 
-    def upsert(changed: DataFrame) -> None:
+    def upsert(changed: DataFrame, _: int) -> None:
         with cached(changed):
             table.upsert(changed)
 

@@ -137,6 +137,8 @@ def test_values_round_from_their_digits(spark):
 def test_landed_files_read_back_exactly(spark, tmp_path):
     skipped_by_summer_time = at(hours=2.5, microseconds=7)
     rows = [landed(-5, "\ufeffa\r", skipped_by_summer_time), landed(6, ""), landed(7, "é\n")]
+    names = ["", "a/b: *%2F?.csv", "a._COPYING_", "é" * 300]
+    rows += [landed(n, "x" * (n % 2)) | {"file_name": name} for n, name in enumerate(names)]
     files, folder = frame(spark, "sensor_csv_files", rows), str(tmp_path / "a folder+1%")
     land_files(files, folder)
     assert everything(read_files(spark, folder)) == everything(files)
@@ -145,7 +147,8 @@ def test_landed_files_read_back_exactly(spark, tmp_path):
 def test_files_with_any_name_or_content_are_accounted_for(spark, landing):
     (landing / "north + 5%.csv").write_text(csv_text([reading()]))
     os.utime(landing / "north + 5%.csv", (86_400, 86_400))
-    (landing / "empty.csv").touch()
+    for name in ("empty.csv", "_SUCCESS", ".hidden"):
+        (landing / name).touch()
     (landing / "latin.csv").write_bytes(csv_text([reading(unit="°C")]).encode("latin-1"))
 
     records = split_records(read_files(spark, str(landing)))

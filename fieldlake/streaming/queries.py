@@ -59,18 +59,18 @@ def ingest_forecast_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_field_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivoted, labelled records, kept current from readings that come late and out of order."""
-    return _replay_readings(spark, data_dir, readings.follow_conditions, CONDITIONS)
+    return _replay_readings(spark, data_dir, readings.follow_conditions, CONDITIONS).read()
 
 
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-hour figures per field and metric, sliding by the hour."""
     spec = readings.WINDOW_METRICS
-    return _replay_readings(spark, data_dir, readings.follow_window_metrics, spec)
+    return _replay_readings(spark, data_dir, readings.follow_window_metrics, spec).read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement once, though loggers resend it under new ids."""
-    return _replay_readings(spark, data_dir, readings.drop_resends, readings.MEASUREMENTS)
+    return _replay_readings(spark, data_dir, readings.drop_resends, readings.MEASUREMENTS).read()
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +97,11 @@ def _replay_readings(
     data_dir: str,
     start: Callable[[DataFrame, Table, Progress], StreamingQuery],
     output: TableSpec,
-) -> DataFrame:
+) -> Table:
     box = Sandbox(spark, data_dir)
     table, inbox = box.warehouse.table(output), box.scratch.path("readings")
     for arrived in increments(box.snapshot.readings, "ingestion_timestamp"):
         arrived.select(readings.MEASUREMENTS.names).write.mode("append").parquet(inbox)
         stream = readings.stream_readings(spark, inbox)
         start(stream, table, Progress(box.progress_folder)).awaitTermination()
-    return table.read()
+    return table

@@ -13,19 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.functions.aggregates import mean
-from fieldlake.functions.status import extreme_value, is_critical, measures, stress_status
-from fieldlake.metrics import STRESS_METRICS
+from fieldlake.functions.status import is_critical, measures, stress_status
+from fieldlake.functions.times import SECOND
+from fieldlake.metrics import CRITICAL_LOW, STRESS_METRICS
 from fieldlake.operators import records
-from fieldlake.operators.series import find_bursts, join_bursts
+from fieldlake.operators.series import find_bursts
 from fieldlake.schemas import RECORD_KEY, SENSOR_KEY, TIMESTAMP, TableSpec, plain_columns
 from fieldlake.sources import folders
-from fieldlake.sources.tables import Table
+from fieldlake.sources.tables import Table, sql_name
 from fieldlake.streaming.progress import Progress, append_once, keep_current
 
 ALERT_GAP = timedelta(hours=3)
 
 _ALERT_KEY = (*SENSOR_KEY, "status")
 _ALERT_TOTALS = {"readings": F.sum, "lowest": F.min, "highest": F.max}
+_ALERTS_SQL = f"""
+SELECT field_id, measurement_type, status,
+       min(started_at) AS started_at, max(ended_at) AS ended_at, sum(readings) AS readings,
+       if(status = '{CRITICAL_LOW}', min(lowest), max(highest)) AS extreme_value
+FROM (
+    SELECT *, count_if(started_at - lag(ended_at) OVER in_order
+                       > INTERVAL {ALERT_GAP // SECOND} SECONDS) OVER in_order AS episode
+    FROM {{bursts}}
+    WINDOW in_order AS (PARTITION BY field_id, measurement_type, status ORDER BY period)
+)
+GROUP BY field_id, measurement_type, status, episode
+"""
 _VALUE = "decimal(10,2)"
 
 WINDOW_METRICS = TableSpec(
@@ -120,7 +133,7 @@ def drop_resends(readings: DataFrame, table: Table, progress: Progress) -> Strea
 def follow_critical_readings(
     readings: DataFrame, table: Table, progress: Progress
 ) -> StreamingQuery:
-    """Keep a ``CRITICAL_BURSTS`` table current, from which :func:`alerts` are read.
+    """Keep a ``CRITICAL_BURSTS`` table current, and with it the view ``critical_alerts``.
 
     A late reading can join two alerts, but it only ever changes one burst, so no row is withdrawn.
     """
@@ -132,15 +145,19 @@ def follow_critical_readings(
         .withColumns({"readings": F.lit(1), "lowest": value, "highest": value})
     )
     bursts = find_bursts(critical, _ALERT_KEY, ALERT_GAP, _ALERT_TOTALS)
+    table.create()
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {sql_name(_alerts_view(table))} AS "
+        + _ALERTS_SQL.format(bursts=sql_name(table.name))
+    )
     return keep_current(bursts, table, progress)
 
 
-def alerts(bursts: DataFrame) -> DataFrame:
+def alerts(bursts: Table) -> DataFrame:
     """One row per episode of critical readings so far, open ones included."""
-    return join_bursts(bursts, _ALERT_KEY, ALERT_GAP, _ALERT_TOTALS).select(
-        *_ALERT_KEY,
-        "started_at",
-        "ended_at",
-        "readings",
-        extreme_value(F.col("status"), F.col("lowest"), F.col("highest")).alias("extreme_value"),
-    )
+    bursts.spark.catalog.refreshTable(bursts.name)
+    return bursts.spark.table(_alerts_view(bursts))
+
+
+def _alerts_view(bursts: Table) -> str:
+    return bursts.name.removesuffix(CRITICAL_BURSTS.name) + "critical_alerts"

@@ -40,7 +40,7 @@ def test_first_load_and_a_refused_run(spark, warehouse, landing):
         ("follow-forecast --forecast-landing {0}/json --progress {0}/p", "raw_weather_forecast"),
         (
             "follow-readings --job alerts --readings {0}/parquet --progress {0}/p --max-files 1",
-            "critical_bursts",
+            "critical_alerts",
         ),
         (
             "scheduled-run --sensor-landing {0}/none --forecast-landing {0}/json --progress {0}/p",

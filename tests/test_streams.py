@@ -14,10 +14,11 @@ from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans.scheduled import RETRY_DELAY, ingestion_log, run_ingestion
 from fieldlake.plans.trusted import CONDITIONS
 from fieldlake.schemas import RAW
+from fieldlake.sources import folders
 from fieldlake.sources.snapshot import Snapshot
 from fieldlake.streaming import readings as jobs
 from fieldlake.streaming.feeds import await_feed, follow_forecast_feed, follow_sensor_feed
-from fieldlake.streaming.progress import Progress
+from fieldlake.streaming.progress import Progress, files_of_increment, for_each_increment
 from fieldlake.streaming.queries import stream_drop_resends
 from tests.rows import (
     CLOCK,
@@ -98,10 +99,10 @@ def test_a_late_reading_joins_two_alerts(warehouse, deliver):
     table = warehouse.table(jobs.CRITICAL_BURSTS)
     apart = [reading(value=36), reading(value=40, time=at(hours=6))]
     deliver(jobs.follow_critical_readings, table, apart)
-    assert jobs.alerts(table.read()).count() == 2
+    assert jobs.alerts(table).count() == 2
 
     deliver(jobs.follow_critical_readings, table, [reading(value=37, time=at(hours=3))])
-    assert everything(jobs.alerts(table.read())) == [
+    assert everything(jobs.alerts(table)) == [
         ("A", "air_temperature", "critical_high", START, at(hours=6), 3, 40)
     ]
 
@@ -138,7 +139,7 @@ def test_sensor_feed_survives_a_failed_increment_and_stops_on_overflow(
 
 
 def test_an_empty_file_and_a_backdated_one_are_not_passed_over(warehouse, landing, progress):
-    deliveries = {"now.csv": csv_text([]), "empty.csv": "", "backdated.csv": csv_text([])}
+    deliveries = {"now + 5%.csv": csv_text([]), "empty.csv": "", "backdated.csv": csv_text([])}
     for number, (name, text) in enumerate(deliveries.items(), start=1):
         (landing / name).write_text(text)
         if name == "backdated.csv":
@@ -146,12 +147,43 @@ def test_an_empty_file_and_a_backdated_one_are_not_passed_over(warehouse, landin
         await_feed(follow_sensor_feed(warehouse, str(landing), progress, run_no=number))
 
     assert values(warehouse.sensor_log.read(), "run_no", "input_name", "outcome") == [
-        (1, "now.csv", "loaded"),
+        (1, "now + 5%.csv", "loaded"),
         (2, "empty.csv", "refused"),
         (3, "backdated.csv", "loaded"),
     ]
 
 
+def test_increments_of_one_file_follow_the_stamps_and_not_the_modification_times(
+    warehouse, landing, tmp_path
+):
+    shared = reading()
+    for hour, value in ((1, 11), (2, 22)):
+        file = landing / f"20240310T0{hour}0000.000000_{hour}_a.csv"
+        file.write_text(csv_text([shared | {"value": value}]))
+        os.utime(file, (86_400 - hour, 86_400 - hour))
+    progress = Progress(str(tmp_path / "progress"), max_files=1)
+    await_feed(follow_sensor_feed(warehouse, str(landing), progress))
+
+    assert values(warehouse.raw.read(), "value") == [11]
+    assert values(warehouse.sensor_log.read(), "input_id", "rows_loaded") == [(1, 1), (2, 0)]
+
+
+def test_each_increment_lists_only_its_own_files(spark, landing, tmp_path):
+    names = [f"{number:02}.txt" for number in range(12)]
+    for number, name in enumerate(names):
+        (landing / name).write_text("x" * (number % 2))
+        os.utime(landing / name, (86_400 + number, 86_400 + number))
+    progress, listed = Progress(str(tmp_path / "progress"), max_files=1), []
+
+    def note(_, number):
+        files = files_of_increment(spark, progress, number).collect()
+        listed.append([os.path.basename(file.uri) for file in files])
+
+    stream = folders.watch(spark, "value string", progress.max_files).text(str(landing))
+    for_each_increment(stream, progress, note).awaitTermination()
+    assert listed == [[name] for name in names]
+
+
 def test_a_late_response_never_replaces_a_newer_one(warehouse, landing, progress):
     deliveries = [
         [response(5, [element(temp=5)], at(hours=1))],

@@ -17,7 +17,7 @@ from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import forecast, layers, refined, scheduled, sensors, setup, trusted
 from fieldlake.plans.sandbox import RunRefused
 from fieldlake.session import MissingSetting, build_session
-from fieldlake.sources.jdbc import Database
+from fieldlake.sources.jdbc import Database, DatabaseTable, KeyConflict
 from fieldlake.sources.snapshot import warehouse_source
 from fieldlake.sources.tables import Warehouse
 from fieldlake.streaming import feeds, readings
@@ -63,6 +63,10 @@ def _clock(options: Options) -> datetime:
     return options.clock or datetime.now(UTC).replace(tzinfo=None)
 
 
+def _dates(options: Options) -> Slices | None:
+    return Slices.of_dates(*options.dates) if options.dates else None
+
+
 def _progress(options: Options) -> Progress:
     return Progress(options.progress, options.every, options.max_files)
 
@@ -89,6 +93,13 @@ def _load_database(warehouse: Warehouse, options: Options) -> None:
     sensors.load_csv_to_database(spark, options.sensor_landing, Database.from_settings(spark), log)
 
 
+def _publish_layers(warehouse: Warehouse, options: Options) -> None:
+    """Upsert TRUSTED and the forecast, or a range of their dates, into the JDBC database."""
+    database = Database.from_settings(warehouse.spark)
+    for table in (warehouse.trusted, warehouse.forecast):
+        DatabaseTable(warehouse.spark, database, table.spec).upsert(table.read(_dates(options)))
+
+
 def _build_trusted(warehouse: Warehouse, options: Options) -> None:
     """Upsert all of RAW, or a range of its dates, into TRUSTED."""
     if options.dates:
@@ -99,8 +110,7 @@ def _build_trusted(warehouse: Warehouse, options: Options) -> None:
 
 def _build_kpis(warehouse: Warehouse, options: Options) -> None:
     """Write the REFINED daily figures for all of RAW, or a range of its dates."""
-    during = Slices.of_dates(*options.dates) if options.dates else None
-    refined.refresh_daily_kpis(warehouse, warehouse.raw.read(during))
+    refined.refresh_daily_kpis(warehouse, warehouse.raw.read(_dates(options)))
 
 
 def _first_load(warehouse: Warehouse, options: Options) -> None:
@@ -155,6 +165,7 @@ _JOBS: dict[str, tuple[Callable[[Warehouse, Options], None], tuple[str, ...]]] =
     "ingest-sensors": (_ingest_sensors, ("--sensor-landing", "--resume")),
     "ingest-forecast": (_ingest_forecast, ("--forecast-landing",)),
     "load-database": (_load_database, ("--sensor-landing",)),
+    "publish-layers": (_publish_layers, ("--dates",)),
     "build-trusted": (_build_trusted, ("--dates", "--clock")),
     "build-kpis": (_build_kpis, ("--dates",)),
     "first-load": (_first_load, ("--sensor-landing", "--clock")),
@@ -224,7 +235,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             job, _ = _JOBS[options.command]
             slices = options.slice_minutes * MINUTE
             job(Warehouse(spark, options.warehouse, options.location, slices), options)
-    except (MetricOverflow, MissingSetting, RunRefused) as refusal:
+    except (KeyConflict, MetricOverflow, MissingSetting, RunRefused) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

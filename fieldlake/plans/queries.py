@@ -158,7 +158,7 @@ def load_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecast, published to a relational database and read back."""
     table = DatabaseTable(spark, _database(spark), FORECAST)
-    table.append(Snapshot(spark, data_dir).forecast)
+    table.upsert(Snapshot(spark, data_dir).forecast)
     return table.read()
 
 

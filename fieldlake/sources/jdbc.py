@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
-from uuid import UUID
+from uuid import UUID, uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +22,13 @@ logger = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.fieldlake.jdbc."
 BATCH_ROWS = 1000
 
+# The class of SQL states for a violated constraint.
+_VIOLATION = "23"
+
+
+class KeyConflict(ValueError):
+    """A row has the id or the key of a different stored row, so its whole batch is refused."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -58,30 +65,39 @@ class Database:
 class DatabaseTable:
     """A database table laid out as ``spec``, whose first column is a unique lower-case UUID."""
 
-    def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, database: Database, spec: TableSpec, name: str | None = None
+    ):
         self.spark = spark
         self.database = database
         self.spec = spec
-        self.name = spec.name
+        self.name = name or spec.name
         self.id = spec.names[0]
 
     def create(self) -> None:
-        """Create the table, with a unique index on its id, if it is absent."""
-        name = self.name
+        """Create the table, with unique indexes on its id and its key, if it is absent."""
+        name, unique = self.name, {self.spec.key: "key", (self.id,): "id"}
+        # Some databases count a character beyond the basic plane twice.
+        types = {
+            f"{column.name} VARCHAR({2 * column.max_length if column.max_length else 36})"
+            for column in map(self.spec.column, (self.id, *self.spec.key))
+            if column.type == "string"
+        }
         self.spark.createDataFrame([], self.spec.ddl).limit(0).write.option(
-            "createTableColumnTypes", f"{self.id} VARCHAR(36)"
+            "createTableColumnTypes", ", ".join(types)
         ).jdbc(self.database.url, name, "ignore", self.database.credentials)
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
+        with self._connection() as connection:
             catalog = connection.getMetaData()
             listed_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             with closing(catalog.getIndexInfo(None, None, listed_as, True, True)) as indexes:
-                indexed = indexes.next()
-            if not indexed:
-                statement.execute(f"CREATE UNIQUE INDEX {name}_id ON {name} ({self._quoted_id()})")
+                if indexes.next():
+                    return
+        for columns, suffix in unique.items():
+            self._execute(f"CREATE UNIQUE INDEX {name}_{suffix} ON {name} ({self._list(columns)})")
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of the indexed id."""
-        column, cuts = self._quoted_id(), self._id_cuts()
+        column, cuts = self._list([self.id]), self._id_cuts()
         lower = ["1 = 1", *(f"{column} >= '{cut}'" for cut in cuts)]
         upper = [*(f"{column} < '{cut}'" for cut in cuts), "1 = 1"]
         options = {"fetchsize": str(BATCH_ROWS), "preferTimestampNTZ": "true"}
@@ -93,29 +109,67 @@ class DatabaseTable:
         )
         return rows.select(*(F.col(c.name).cast(c.type) for c in self.spec.columns))
 
-    def append(self, rows: DataFrame, together: str | None = None) -> None:
-        """Insert rows in batches, creating the table if it is absent.
+    def append(self, rows: DataFrame) -> None:
+        """Insert all rows or none, creating the table if it is absent.
 
-        Each task is one transaction, so rows that agree in ``together`` arrive all or not at all.
-        If an executor is lost just after its commit, the unique index stops the retried task from
-        doubling the rows, and a second attempt sends only those that are still missing.
+        Rows that are stored already, equal in every column, are skipped. Any other clash with a
+        stored row raises :class:`KeyConflict`.
         """
+        insert = f"INSERT INTO {self.name} ({self._list(self.spec.names)}) SELECT * FROM {{batch}}"
+        try:
+            self._apply(insert, rows)
+        except KeyConflict:
+            self._apply(insert, rows.select(self.spec.names).subtract(self.read()))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge rows with unique keys into the table, all or none, by the warehouse's rules."""
+        spec = self.spec
+        replaced = [name for name in spec.names if name not in (*spec.key, *spec.kept_on_update)]
+        self._apply(
+            f"MERGE INTO {self.name} t USING {{batch}} b "
+            f"ON {self._list(spec.key, 't.{0} = b.{0}', ' AND ')} "
+            f"WHEN MATCHED THEN UPDATE SET {self._list(replaced, '{0} = b.{0}')} "
+            f"WHEN NOT MATCHED THEN INSERT ({self._list(spec.names)}) "
+            f"VALUES ({self._list(spec.names, 'b.{0}')})",
+            rows,
+        )
+
+    def _apply(self, statement: str, rows: DataFrame) -> None:
+        """Send rows to a new table in parallel, and run one statement on that ``{batch}``.
+
+        If an executor is lost just after its commit, the new table's index stops the retried task
+        from doubling the rows, and a second attempt sends those that are still missing.
+        """
+        batch = DatabaseTable(self.spark, self.database, self.spec, f"batch_{uuid4().hex}")
         self.create()
+        batch.create()
         try:
-            self._insert(rows, together)
-        except (Py4JJavaError, PySparkException):
-            logger.warning("insert into %s failed; sending the missing rows", self.name)
-            self._insert(rows.join(self.read().select(self.id), self.id, "left_anti"), together)
-
-    def _insert(self, rows: DataFrame, together: str | None) -> None:
-        transactions = rows.repartition(self.database.connections, together or self.id)
-        transactions.select(self.spec.names).write.options(
+            try:
+                batch._insert(rows)
+            except (Py4JJavaError, PySparkException):
+                logger.warning("sending a batch for %s failed; sending the rest", self.name)
+                batch._insert(rows.select(self.spec.names).exceptAll(batch.read()))
+            self._execute(statement.format(batch=batch.name))
+        finally:
+            self._execute(f"DROP TABLE {batch.name}")
+
+    def _insert(self, rows: DataFrame) -> None:
+        rows.select(self.spec.names).repartition(self.database.connections, self.id).write.options(
             batchsize=BATCH_ROWS, isolationLevel="READ_COMMITTED"
         ).jdbc(self.database.url, self.name, "append", self.database.credentials)
 
+    def _execute(self, sql: str) -> None:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.execute(sql)
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(_VIOLATION):
+                    raise KeyConflict(error.java_exception.getMessage()) from error
+                raise
+
     def _id_cuts(self) -> list[UUID]:
         """Ids that divide the stored ones' range evenly among the connections."""
-        column, parts = self._quoted_id(), self.database.connections
+        column, parts = self._list([self.id]), self.database.connections
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             row = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             row.next()
@@ -125,9 +179,10 @@ class DatabaseTable:
         first, last = (UUID(end).int for end in ends)
         return [UUID(int=first + (last - first) * part // parts) for part in range(1, parts)]
 
-    def _quoted_id(self) -> str:
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.database.url).quoteIdentifier(self.id)
+    def _list(self, columns: Sequence[str], form: str = "{0}", separator: str = ", ") -> str:
+        """Column names, quoted for this database and each put into ``form``."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
+        return separator.join(form.format(dialect.quoteIdentifier(name)) for name in columns)
 
     @contextmanager
     def _connection(self) -> Iterator:

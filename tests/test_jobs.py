@@ -20,7 +20,7 @@ from fieldlake.plans.setup import describe_layers, set_up_layers
 from fieldlake.plans.trusted import backfill_trusted, raw_to_trusted
 from fieldlake.schemas import FORECAST, RAW, REFUSED_RUNS, TRUSTED
 from fieldlake.session import MissingSetting
-from fieldlake.sources.jdbc import Database, DatabaseTable
+from fieldlake.sources.jdbc import Database, DatabaseTable, KeyConflict
 from fieldlake.sources.sensor_csv import read_written_readings
 from fieldlake.sources.snapshot import warehouse_source
 from fieldlake.sources.tables import Table
@@ -312,6 +312,30 @@ def test_a_database_insert_survives_a_task_that_had_already_committed(spark, tmp
     assert values(table.read(), "value") == list(range(20))
 
 
+def test_a_different_row_with_a_stored_id_refuses_its_whole_batch(spark, tmp_path):
+    stored = reading(value=1)
+    table = DatabaseTable(spark, Database.embedded(spark, str(tmp_path)), RAW)
+    table.append(raw_frame(spark, [stored]))
+    with pytest.raises(KeyConflict):
+        table.append(raw_frame(spark, [stored | {"unit": "K"}, reading(value=2), reading(value=3)]))
+    assert values(table.read(), "value", "unit") == [(1, None)]
+
+
+def test_publishing_again_refreshes_a_forecast_and_keeps_its_id(spark, tmp_path):
+    def forecast(number, location, condition):
+        names = ("forecast_id", "location_name", "forecast_timestamp", "weather_condition")
+        return dict(zip(names, (uuid_of(number), location, START, condition)))
+
+    table = DatabaseTable(spark, Database.embedded(spark, str(tmp_path)), FORECAST)
+    for rows in ([(1, "A", "Rain"), (2, "B", "Fog")], [(3, "A", None), (4, "C", "Clear")]):
+        table.upsert(frame(spark, FORECAST.name, [forecast(*row) for row in rows]))
+    assert values(table.read(), "forecast_id", "location_name", "weather_condition") == [
+        (uuid_of(1), "A", None),
+        (uuid_of(2), "B", "Fog"),
+        (uuid_of(4), "C", "Clear"),
+    ]
+
+
 def test_an_absent_table_reads_as_empty(spark):
     absent = Table(spark, TRUSTED, "no_such_table").read()
     assert absent.columns == TRUSTED.names

@@ -1,35 +1,26 @@
 """Each sensor's normal level and spread, by dropping outliers until none is left.
 
-The work is done on counts per distinct value, in hundredths. A sensor has few of those however long
-its series is, so all its passes run inside one row. Only a series with more distinct values than a
-row should hold takes a Spark job per pass.
+The work is done on counts per distinct value, in hundredths. What a series keeps is always one
+range of values, so a pass only has to hand on that range and three sums.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.metrics import GRADUAL_METRICS
+from fieldlake.operators.joins import join_summary
 from fieldlake.operators.records import series_points
 from fieldlake.schemas import SENSOR_KEY
 from fieldlake.sources.folders import Scratch
 
-VALUES_PER_ROW = 20_000
-
 _SENSOR = list(SENSOR_KEY)
 
 
-def clipped_baselines(
-    readings: DataFrame,
-    scratch: Scratch,
-    deviations: float = 3.5,
-    values_per_row: int = VALUES_PER_ROW,
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, scratch: Scratch, deviations: float = 3.5) -> DataFrame:
     """Per series: the points ``kept`` and ``dropped``, and the mean and deviation of those kept."""
     counts = scratch.save(
         series_points(readings, GRADUAL_METRICS)
@@ -37,72 +28,37 @@ def clipped_baselines(
         .count()
         .withColumn("value", (F.col("value") * 100).cast("double"))
     )
-    sizes = counts.groupBy(_SENSOR).agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("count").alias("points"),
-        F.round(F.avg("value")).alias("origin"),
-    )
-    wide = sizes.where(F.col("distinct_values") > values_per_row)
-    if wide.isEmpty():
-        return _describe(_clip_in_rows(counts, deviations))
-    wide = scratch.save(wide)
-    in_rows = _clip_in_rows(counts.join(wide, _SENSOR, "left_anti"), deviations)
-    in_jobs = _clip_in_jobs(counts.join(wide, _SENSOR), scratch, deviations)
-    return _describe(in_rows).unionByName(_describe(in_jobs))
-
-
-def _clip_in_rows(counts: DataFrame, deviations: float) -> DataFrame:
-    """Per series, the sums that :func:`_describe` takes."""
-
-    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
-        while True:
-            origin = values.mean().round()
-            offsets = values - origin
-            kept, total = weights.sum(), (weights * offsets).sum()
-            scatter = kept * (weights * offsets**2).sum() - total**2
-            normal = (kept * offsets - total) ** 2 <= scatter * deviations**2
-            if normal.all():
-                return origin, kept, total, scatter
-            values, weights = values[normal], weights[normal]
-
-    @F.pandas_udf("origin double, kept bigint, total double, scatter double")
-    def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights))
-
-    entries = F.collect_list(F.struct("value", "count"))
-    return (
-        counts.groupBy(_SENSOR)
-        .agg(F.sum("count").alias("points"), entries.alias("entries"))
-        .withColumn("sums", clip_each("entries.value", "entries.count"))
-        .select(*_SENSOR, "points", "sums.*")
-    )
 
+    def is_normal(value: str) -> Column:
+        distance = F.col("kept") * (F.col(value) - F.col("origin")) - F.col("total")
+        return distance**2 <= F.col("scatter") * deviations**2
 
-def _clip_in_jobs(counts: DataFrame, scratch: Scratch, deviations: float) -> DataFrame:
-    """The same as :func:`_clip_in_rows`, with every series spread over the cluster."""
-    value, count, kept, total = map(F.col, ("value", "count", "kept", "total"))
-    offset = value - F.col("origin")
-    sums = [
-        F.sum(count).alias("kept"),
-        F.sum(count * offset).alias("total"),
-        (F.sum(count) * F.sum(count * offset**2) - F.sum(count * offset) ** 2).alias("scatter"),
-        F.array(F.min(offset), F.max(offset)).alias("ends"),
-    ]
-
-    def is_normal(distance: Column) -> Column:
-        return (kept * distance - total) ** 2 <= F.col("scatter") * deviations**2
-
-    is_settled = F.forall("ends", is_normal)
-    series_key, settled = [*_SENSOR, "points", "origin"], []
-    while not counts.isEmpty():
-        series = scratch.save(counts.groupBy(series_key).agg(*sums))
-        settled.append(series.where(is_settled))
-        counts = scratch.save(
-            counts.join(series.where(~is_settled), series_key)
-            .where(is_normal(offset))
-            .select(*_SENSOR, "points", value, count, F.round(_mean()).alias("origin"))
+    sizes = counts.groupBy(_SENSOR).agg(
+        F.sum("count").alias("points"), F.round(F.avg("value")).alias("origin")
+    )
+    is_settled = is_normal("lowest") & is_normal("highest")
+    passes = [scratch.save(_sums(join_summary(counts, sizes, _SENSOR)))]
+    while not (unsettled := passes[-1].where(~is_settled)).isEmpty():
+        kept = (
+            counts.join(unsettled, _SENSOR)
+            .where(F.expr("value BETWEEN lowest AND highest") & is_normal("value"))
+            .withColumn("origin", F.round(_mean()))
         )
-    return reduce(DataFrame.unionByName, settled)
+        passes.append(scratch.save(_sums(kept)))
+    return _describe(reduce(DataFrame.unionByName, passes).where(is_settled))
+
+
+def _sums(counts: DataFrame) -> DataFrame:
+    """Per series, the range of its values and the sums that :func:`_describe` takes."""
+    count, offset = F.col("count"), F.col("value") - F.col("origin")
+    kept, total = F.sum(count), F.sum(count * offset)
+    return counts.groupBy(*_SENSOR, "points", "origin").agg(
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        kept.alias("kept"),
+        total.alias("total"),
+        (kept * F.sum(count * offset**2) - total**2).alias("scatter"),
+    )
 
 
 def _mean() -> Column:

@@ -1,13 +1,12 @@
 """Sensors that slowly lose their calibration.
 
-A sensor has two witnesses: its neighbours, which share its forecast location and so its weather,
-and the forecast. It normally reads some way off both, by an amount that depends on the time of day.
-Each hour takes that normal gap from the same hour a day earlier, and each sensor learns from its
-whole history how much the gap scatters. A sensor drifts when the gap moves by more than that
-scatter explains, in one direction, day after day. A jump or a bad day does not count.
-
-Soil moisture is left out: how fast a field dries depends on its soil and crop, so a steadily
-growing difference from its neighbours is normal.
+A sensor has two witnesses: its neighbours, which share its place and so its weather, and the
+forecast. It normally reads some way off both, by an amount that depends on the time of day and is
+learned from its whole history. What remains of the gap is summed up per day. The sensor drifts if a
+slow ramp explains those days far better than a constant or a jump does, however small each day's
+share of the change is.
+
+A sensor cannot be judged if it has neither two neighbours nor a forecast for its metric.
 """
 
 from __future__ import annotations
@@ -17,41 +16,61 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlake.functions.geo import cube_of
+from fieldlake.functions.ramps import best_ramp
 from fieldlake.functions.status import per_metric
-from fieldlake.functions.times import DAY, FORECAST_STEP, floor_time
+from fieldlake.functions.times import DAY, FORECAST_STEP, floor_time, utc_offset
 from fieldlake.metrics import (
     AIR_HUMIDITY,
     AIR_TEMPERATURE,
+    METRICS,
     PLAUSIBLE_CELSIUS,
     PLAUSIBLE_PERCENT,
+    PRECIPITATION,
+    SOIL_MOISTURE,
     SOIL_TEMPERATURE,
+    SOLAR_RADIATION,
 )
 from fieldlake.operators.joins import join_summary
+from fieldlake.operators.records import series_points
+from fieldlake.operators.spatial import located
 from fieldlake.quality.neighbours import hourly_medians
 from fieldlake.schemas import FORECAST_KEY, SENSOR_KEY
 from fieldlake.sources.folders import Scratch
 
 
 @dataclass(frozen=True)
-class Watch:
-    """A metric's plausible values, its forecast column, and the least drift worth reporting."""
-
-    plausible: tuple[int, int]
-    forecast_column: str | None
-    min_per_day: float
-    min_total: float
+class Calibration:
+    """How a metric is compared, and the ``tolerance`` beyond which a drift is worth reporting.
 
+    With ``ratio_from``, the sensor errs by a factor: values from that level on are compared by
+    their ratio, and the tolerance is in percent.
+    """
 
-WATCHED = {
-    AIR_TEMPERATURE: Watch(PLAUSIBLE_CELSIUS, "temperature_c", 0.15, 1.5),
-    AIR_HUMIDITY: Watch(PLAUSIBLE_PERCENT, "humidity_pct", 0.6, 6.0),
-    SOIL_TEMPERATURE: Watch(PLAUSIBLE_CELSIUS, None, 0.15, 1.5),
+    plausible: tuple[int, int]
+    tolerance: float
+    forecast_column: str | None = None
+    ratio_from: float | None = None
+
+
+CALIBRATIONS = {
+    AIR_TEMPERATURE: Calibration(PLAUSIBLE_CELSIUS, 1.5, "temperature_c"),
+    AIR_HUMIDITY: Calibration(PLAUSIBLE_PERCENT, 6.0, "humidity_pct"),
+    SOIL_TEMPERATURE: Calibration(PLAUSIBLE_CELSIUS, 1.5),
+    # Soils take up and lose the same rain at different rates.
+    SOIL_MOISTURE: Calibration(PLAUSIBLE_PERCENT, 10.0),
+    PRECIPITATION: Calibration((0, 300), 30.0, ratio_from=1.0),
+    SOLAR_RADIATION: Calibration((0, 2000), 15.0, ratio_from=50.0),
 }
 
+# A change within fewer days is a jump.
 MIN_DAYS = 3
 
-_MIN_HOURS_PER_DAY = 6
-_STANDARD_ERRORS = 2
+# A ramp must explain this many residual variances more than the best jump.
+_MIN_ADVANTAGE = 12
+
+# With fewer days, a sensor's normal gap is not known well enough to judge it or others by.
+_DAYS_TO_LEARN = 6
 
 # Of two sensors that disagree, either may be the one that drifts.
 _MIN_SENSORS_TO_COMPARE = 3
@@ -59,10 +78,16 @@ _MIN_SENSORS_TO_COMPARE = 3
 # The forecast's own error lasts for days, so alone it has to show this many times more drift.
 _FORECAST_CAUTION = 2
 
-# Below this share of the drift, the forecast says that it is the neighbours that move.
+# From this share of the drift on, the forecast confirms what the neighbours say.
 _MIN_CONFIRMED_SHARE = 1 / 3
 
+# A day's move of this many times the sensor's usual one starts afresh, as after a recalibration.
+_USUAL_MOVES_IN_JUMP = 4.5
+
+_NEIGHBOURHOOD_KM = 10
+
 _PEERS = ("location_name", "measurement_type")
+_WITNESSES = ("neighbours", "forecast")
 
 
 def detect_drift(
@@ -71,42 +96,63 @@ def detect_drift(
     """One row per sensor and period of drift, with UTC dates.
 
     The period runs from ``started_on`` to ``last_seen_on``. ``drift_per_day`` and ``total_drift``
-    are in the metric's unit. ``evidence`` says what the sensor moved away from: its neighbours, the
-    forecast, or both.
+    are in ``unit``: the metric's own, or percent of the reading for rain and radiation.
+    ``evidence`` says what the sensor moved away from: its neighbours, the forecast, or both.
     """
-    changes = scratch.save(_hourly_changes(readings, registry, forecast))
-    return _periods(_moving_days(scratch.save(_daily_moves(changes))))
+    levels = scratch.save(_levels(readings, scratch.save(_placed(registry)), forecast))
+    days = scratch.save(_daily_gaps(levels))
+    return _drifts(scratch.save(_fitted_stretches(_polished(days))))
 
 
 def _setting(name: str) -> Column:
-    return per_metric(lambda metric: getattr(WATCHED[metric], name), WATCHED)
+    return per_metric(lambda metric: F.lit(getattr(CALIBRATIONS[metric], name)).cast("double"))
 
 
-def _hourly_changes(readings: DataFrame, registry: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Each sensor's ``own`` change since the same hour a day earlier, and the ``expected`` one."""
-    plausible = per_metric(lambda m: F.col("value").between(*WATCHED[m].plausible), WATCHED)
-    forecast_metrics = [metric for metric, watch in WATCHED.items() if watch.forecast_column]
-    expected = per_metric(lambda m: F.col(WATCHED[m].forecast_column), forecast_metrics)
-    hour = F.col("hour_utc")
-    same_hour = Window.partitionBy(*SENSOR_KEY, F.hour(hour)).orderBy(hour)
+def _placed(registry: DataFrame) -> DataFrame:
+    """Each field's ``location_name`` and clock, completed from the fields around it.
+
+    A field without a location takes the usual one of its farm, or else of its part of the map. If
+    there is none, that part of the map is its location.
+    """
+
+    def completed(fields: DataFrame, name: str, among: str) -> DataFrame:
+        usual = fields.groupBy(among).agg(F.mode(name, deterministic=True).alias("usual"))
+        joined = join_summary(fields, usual, among, "left")
+        return joined.withColumn(name, F.coalesce(name, "usual")).drop("usual")
 
-    def change(value: Column) -> Column:
-        is_yesterday = F.lag(hour).over(same_hour) == hour - F.lit(DAY)
-        return F.when(is_yesterday, value - F.lag(value).over(same_hour)).cast("double")
+    cube = cube_of(F.col("point"), _NEIGHBOURHOOD_KM).alias("cube")
+    fields = registry.join(located(registry).select("field_id", cube), "field_id", "left")
+    for among in ("farm_id", "cube"):
+        fields = completed(fields, "location_name", among)
+    fields = fields.withColumn("location_name", F.coalesce("location_name", "cube"))
+    fields = completed(fields, "utc_offset_minutes", "location_name")
+    return fields.select("field_id", "location_name", "utc_offset_minutes").fillna(0).dropna()
 
-    fields = registry.select("field_id", "location_name", "utc_offset_minutes").dropna()
+
+def _levels(readings: DataFrame, fields: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each sensor's ``level`` per UTC hour beside the ``expected`` one. Rain is summed per day.
+
+    Levels that compare by ratio are logarithms, scaled so that small differences are percentages.
+    """
+    value, ratio_from = F.col("value"), _setting("ratio_from")
+    readings = readings.where(per_metric(lambda m: value.between(*CALIBRATIONS[m].plausible)))
+    day = floor_time(F.col("event_timestamp") - utc_offset(), DAY).alias("hour_utc")
+    rain = (
+        series_points(readings, [PRECIPITATION])
+        .join(fields, "field_id")
+        .groupBy(day, "field_id", *_PEERS)
+        .agg(F.sum(value).alias("value"))
+    )
+    others = hourly_medians(readings, fields, [m for m in METRICS if m is not PRECIPITATION])
+    forecast_metrics = [metric for metric in METRICS if CALIBRATIONS[metric].forecast_column]
+    expected = per_metric(lambda m: F.col(CALIBRATIONS[m].forecast_column), forecast_metrics)
+    level = F.when(ratio_from.isNull(), value).when(value >= ratio_from, 100 * F.log(value))
     return (
-        hourly_medians(readings.where(plausible), fields, list(WATCHED))
-        .withColumn("forecast_timestamp", floor_time(hour, FORECAST_STEP))
+        rain.unionByName(others.select(rain.columns))
+        .withColumn("forecast_timestamp", floor_time(F.col("hour_utc"), FORECAST_STEP))
         .join(forecast, list(FORECAST_KEY), "left")
-        .select(
-            "field_id",
-            *_PEERS,
-            hour,
-            change(F.col("value")).alias("own"),
-            change(expected).alias("expected"),
-        )
-        .where(F.col("own").isNotNull())
+        .select("field_id", *_PEERS, "hour_utc", level.alias("level"), expected.alias("expected"))
+        .dropna(subset="level")
     )
 
 
@@ -121,72 +167,85 @@ def _against_peers(rows: DataFrame, name: str, time: str) -> DataFrame:
     return compared.withColumn("neighbours", F.col(name) - F.col("peers")).drop("peers")
 
 
-def _daily_moves(changes: DataFrame) -> DataFrame:
-    """Per sensor and day, how far it moved from each witness, and how its hours scatter."""
+def _less_normal(name: str, *alike: Column) -> Column:
+    """A gap less the sensor's median one among its rows that agree in ``alike``."""
+    return F.col(name) - F.median(name).over(Window.partitionBy(*SENSOR_KEY, *alike))
 
-    def summary(name: str) -> list[Column]:
-        enough = F.count(name) >= _MIN_HOURS_PER_DAY
-        return [
-            F.when(enough, F.median(name)).alias(name),
-            F.when(enough, F.stddev(name) / F.sqrt(F.count(name))).alias(f"{name}_error"),
-        ]
 
+def _daily_gaps(levels: DataFrame) -> DataFrame:
+    """Per sensor and ``day``, how much further from each witness it reads than it normally does."""
+    hour = F.col("hour_utc")
     return (
-        _against_peers(changes, "own", "hour_utc")
-        .withColumn("forecast", F.col("own") - F.col("expected"))
-        .groupBy(F.col("hour_utc").cast("date").alias("day"), "field_id", *_PEERS)
-        .agg(*summary("neighbours"), *summary("forecast"))
+        _against_peers(levels, "level", "hour_utc")
+        .withColumn("forecast", F.col("level") - F.col("expected"))
+        .repartition(*SENSOR_KEY)
+        .withColumns({name: _less_normal(name, F.hour(hour)) for name in _WITNESSES})
+        .groupBy(F.unix_date(hour.cast("date")).alias("day"), "field_id", *_PEERS)
+        .agg(F.count("*").alias("weight"), *(F.median(name).alias(name) for name in _WITNESSES))
+        .withColumn("days", F.count("*").over(Window.partitionBy(*SENSOR_KEY)))
+        .where(F.col("days") >= _DAYS_TO_LEARN)
     )
 
 
-def _moving_days(days: DataFrame) -> DataFrame:
-    """The days with a ``move`` beyond the sensor's normal scatter, by the sharper witness."""
+def _polished(days: DataFrame) -> DataFrame:
+    """Take out what a location's sensors have in common each day, as in Tukey's median polish.
+
+    The hourly medians shift when a sensor joins, leaves, or drifts past the others.
+    """
+    once = _against_peers(days, "neighbours", "day")
+    centred = once.withColumn("neighbours", _less_normal("neighbours"))
+    return _against_peers(centred, "neighbours", "day")
+
+
+def _fitted_stretches(days: DataFrame) -> DataFrame:
+    """The best ``ramp`` through each stretch of a sensor's days between two jumps.
+
+    The neighbours are the sharper witness, so they decide if they saw most of the days.
+    """
     sensor = Window.partitionBy(*SENSOR_KEY)
-    by_neighbours, by_forecast = (
-        F.percentile_approx(f"{name}_error", 0.5).over(sensor)
-        for name in ("neighbours", "forecast")
-    )
-    error = F.when(F.col("neighbours").isNotNull(), by_neighbours).otherwise(by_forecast)
-    # A drifting sensor pulls the noisy hourly medians its way; the daily median undoes that.
+    in_order, value, tolerance = sensor.orderBy("day"), F.col("value"), _setting("tolerance")
+    has_neighbours = 2 * F.count("neighbours").over(sensor) > F.count("forecast").over(sensor)
+    chosen = F.when(F.col("has_neighbours"), F.col("neighbours")).otherwise(F.col("forecast"))
+    around = F.array(*(F.coalesce(F.lag(value, n).over(in_order), value) for n in (-1, 0, 1)))
+    usual = F.sort_array(around)[1]
+    without_bad_day = F.when(F.abs(value - usual) > tolerance, usual).otherwise(value)
+    jump = F.greatest(tolerance, _USUAL_MOVES_IN_JUMP * F.median("move").over(sensor))
+    point = F.struct(F.col("day").alias("time"), value, "weight", "forecast")
     return (
-        _against_peers(days, "neighbours", "day")
-        .withColumns(
-            {
-                "move": F.coalesce("neighbours", "forecast"),
-                "normal": F.greatest(error * _STANDARD_ERRORS, _setting("min_per_day")),
-            }
-        )
-        .where(F.abs("move") >= F.col("normal"))
+        days.withColumn("has_neighbours", has_neighbours)
+        .withColumn("value", chosen)
+        .dropna(subset="value")
+        .withColumn("value", without_bad_day)
+        .withColumn("move", F.abs(value - F.lag(value).over(in_order)))
+        .withColumn("jumps", F.col("move") > jump)
+        .withColumn("stretch", F.count_if("jumps").over(in_order))
+        .groupBy(*SENSOR_KEY, "has_neighbours", "stretch")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .where(F.size("points") >= _DAYS_TO_LEARN)
+        .withColumn("ramp", best_ramp(F.col("points"), MIN_DAYS))
     )
 
 
-def _periods(moving_days: DataFrame) -> DataFrame:
-    direction = [*SENSOR_KEY, "rising"]
-    position = F.row_number().over(Window.partitionBy(direction).orderBy("day"))
-    periods = (
-        moving_days.withColumn("rising", F.col("move") > 0)
-        .withColumn("period", F.col("day") - position)
-        .groupBy(*direction, "period")
-        .agg(
-            F.min("day").alias("started_on"),
-            F.max("day").alias("last_seen_on"),
-            F.count("*").alias("days"),
-            F.median("move").alias("drift_per_day"),
-            (F.count("neighbours") >= MIN_DAYS).alias("has_neighbours"),
-            F.when(F.count("forecast") >= MIN_DAYS, F.avg("forecast")).alias("by_forecast"),
-        )
-    )
-    rate, has_neighbours = F.col("drift_per_day"), F.col("has_neighbours")
-    total, confirmed = rate * F.col("days"), F.col("by_forecast") / rate >= _MIN_CONFIRMED_SHARE
-    needed = _setting("min_total") * F.when(has_neighbours, 1).otherwise(_FORECAST_CAUTION)
+def _drifts(stretches: DataFrame) -> DataFrame:
+    start, end, has_neighbours = map(F.col, ("ramp.start", "ramp.end", "has_neighbours"))
+    change, is_ratio = F.col("ramp.slope") * (end - start), _setting("ratio_from").isNotNull()
+    needed = _setting("tolerance") * F.when(has_neighbours, 1).otherwise(_FORECAST_CAUTION)
+    total = F.when(is_ratio, 100 * F.expm1(change / 100)).otherwise(change)
+    confirmed = F.col("by_forecast") / F.col("ramp.slope") >= _MIN_CONFIRMED_SHARE
     evidence = F.when(~has_neighbours, "forecast").when(confirmed, "both").otherwise("neighbours")
-    return periods.where(
-        (F.col("days") >= MIN_DAYS) & (F.abs(total) >= needed) & (confirmed.isNull() | confirmed)
-    ).select(
-        *SENSOR_KEY,
-        "started_on",
-        "last_seen_on",
-        rate,
-        total.alias("total_drift"),
-        evidence.alias("evidence"),
+    return (
+        stretches.where((F.col("ramp.advantage") >= _MIN_ADVANTAGE) & (F.abs(change) >= needed))
+        .select("*", F.inline("points"))
+        .where(F.col("time").between(start, end))
+        .groupBy(*SENSOR_KEY, has_neighbours, "ramp")
+        .agg(F.regr_slope("forecast", "time").alias("by_forecast"))
+        .select(
+            *SENSOR_KEY,
+            F.date_from_unix_date(start).alias("started_on"),
+            F.date_from_unix_date(end).alias("last_seen_on"),
+            (total / (end - start)).alias("drift_per_day"),
+            total.alias("total_drift"),
+            F.when(is_ratio, "% of reading").otherwise(per_metric(lambda m: m.unit)).alias("unit"),
+            evidence.alias("evidence"),
+        )
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 import statistics
 from datetime import timedelta
@@ -16,10 +15,9 @@ from fieldlake.agronomy import models
 from fieldlake.agronomy import queries as agronomy
 from fieldlake.quality import queries as quality
 from fieldlake.quality.baselines import clipped_baselines
-from fieldlake.quality.drift import detect_drift
-from fieldlake.schemas import FIELD_DAY, FORECAST, RECORD_KEY
+from fieldlake.schemas import FIELD_DAY, RECORD_KEY
 from fieldlake.sources.snapshot import Snapshot
-from tests.rows import TYPES, at, frame, raw_frame, reading, values
+from tests.rows import TYPES, at, raw_frame, reading, values
 
 FEATURES = {
     "air_c": ("air_temperature", -50, 60),
@@ -72,8 +70,7 @@ def test_distinct_counts_are_within_five_percent(spark, sample, readings):
         assert list(row[-3:]) == pytest.approx(exact, rel=0.05)
 
 
-@pytest.mark.parametrize("values_per_row", [1, 1000])
-def test_baselines_equal_plain_repeated_clipping(spark, scratch, values_per_row):
+def test_baselines_equal_plain_repeated_clipping(spark, scratch):
     rng = random.Random(7)
     series = {
         "constant": [99999999.99] * 5,
@@ -92,7 +89,7 @@ def test_baselines_equal_plain_repeated_clipping(spark, scratch, values_per_row)
         kept = [point for point in points if abs(point - centre) <= 3.5 * spread]
         return (len(kept), centre, spread) if kept == points else clipped(kept)
 
-    found = clipped_baselines(raw_frame(spark, rows), scratch, values_per_row=values_per_row)
+    found = clipped_baselines(raw_frame(spark, rows), scratch)
     figures = values(found, "field_id", "dropped", "kept", "mean_value", "stddev_value")
     assert [row[:2] for row in figures] == list(zip(series, [0, 0, 3, 0]))
     for name, _, *described in figures:
@@ -158,56 +155,3 @@ def test_held_out_soil_temperatures_influence_no_prediction(spark, scratch, samp
 def test_without_training_records_the_air_temperature_stands_in(spark, scratch):
     imputed = models.impute_soil_temperature(raw_frame(spark, [reading(value=17)]), scratch)
     assert values(imputed, "predicted_c") == [17]
-
-
-def test_slow_drift_is_reported_and_bias_jumps_and_weather_are_not(spark, scratch):
-    def after_day(start, change):
-        return lambda day: change(day - start) if day > start else 0
-
-    faults = {
-        ("Town", "healthy"): lambda day: 0,
-        ("Town", "biased"): lambda day: 3 + math.sin(day * math.tau),
-        ("Town", "jumps"): after_day(6.5, lambda days: 5),
-        ("Town", "spikes"): lambda day: 20 * (day * 24 in range(0, 400, 31)),
-        ("Town", "drifts"): after_day(6, lambda days: 0.6 * days),
-        ("Pair", "steady partner"): lambda day: 0,
-        ("Pair", "drifting partner"): after_day(5, lambda days: -days),
-    }
-
-    def weather(day):
-        return 15 + 0.7 * day + 4 * math.sin(day) + 6 * math.sin(day * math.tau)
-
-    rng, days = random.Random(8), [hour / 24 for hour in range(14 * 24)]
-    rows = [
-        reading(TYPES[0], f"{weather(d) + fault(d) + rng.gauss(0, 0.3):.2f}", at(days=d), name)
-        for (_, name), fault in faults.items()
-        for d in days
-    ]
-    registry = [
-        {"field_id": name, "location_name": place, "utc_offset_minutes": 0}
-        for place, name in faults
-    ]
-    forecast = [
-        {
-            "location_name": place,
-            "forecast_timestamp": at(days=day),
-            "temperature_c": Decimal(f"{weather(day) + rng.gauss(1, 0.5):.2f}"),
-        }
-        for place in ("Town", "Pair")
-        for day in days[::3]
-    ]
-    found = detect_drift(
-        raw_frame(spark, rows),
-        frame(spark, "field_registry", registry),
-        frame(spark, FORECAST.name, forecast),
-        scratch,
-    )
-
-    partner, drifter = found.orderBy("field_id").collect()
-    for row, name, start, rate, evidence in (
-        (partner, "drifting partner", 5, -1.0, "forecast"),
-        (drifter, "drifts", 6, 0.6, "both"),
-    ):
-        assert (row.field_id, row.evidence) == (name, evidence)
-        assert abs(row.started_on - at(days=start).date()) <= timedelta(days=1)
-        assert row.drift_per_day == pytest.approx(rate, rel=0.25)

@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import floor_time, step_number
+from fieldlake.session import spread
 
 SLICE_SETTING = "spark.fieldlake.series.sliceMinutes"
 DEFAULT_SLICE_MINUTES = 60
@@ -27,10 +28,14 @@ _STEPS_PER_ARRAY = 4096
 Totals = Mapping[str, Callable[[str], Column]]
 
 
+def slice_number(spark: SparkSession, time: Column) -> Column:
+    """The number of the slice that holds ``time``. Results never depend on its length."""
+    minutes = int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_MINUTES)))
+    return step_number(time, timedelta(minutes=minutes))
+
+
 def with_slice(rows: DataFrame, time: str) -> DataFrame:
-    """Add the number of the ``slice`` that holds ``time``. Results never depend on its length."""
-    minutes = int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_MINUTES)))
-    return rows.withColumn("slice", step_number(F.col(time), timedelta(minutes=minutes)))
+    return rows.withColumn("slice", slice_number(rows.sparkSession, F.col(time)))
 
 
 def with_neighbours(
@@ -136,14 +141,14 @@ def explode_steps(
     """Repeat each row for ``count`` times from ``first`` on, ``step`` apart, in column ``name``.
 
     ``step_index`` numbers them from 0. It takes two stages, so that a clock that is off by
-    centuries builds no huge array.
+    centuries makes neither a huge array nor a huge task.
     """
     count_column, chunk = F.col("step_count"), F.col("step_chunk")
     chunks = F.sequence(F.lit(0), count_column - 1, F.lit(_STEPS_PER_ARRAY))
     indexes = F.sequence(chunk, F.least(chunk + _STEPS_PER_ARRAY, count_column) - 1)
+    counted = rows.withColumns({name: first, "step_count": count})
     return (
-        rows.withColumns({name: first, "step_count": count})
-        .withColumn("step_chunk", F.explode(F.when(count_column > 0, chunks)))
+        spread(counted.withColumn("step_chunk", F.explode(F.when(count_column > 0, chunks))))
         .withColumn("step_index", F.explode(indexes))
         .withColumn(name, F.col(name) + F.lit(step) * F.col("step_index"))
         .drop("step_count", "step_chunk")

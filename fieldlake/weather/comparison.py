@@ -9,9 +9,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import FORECAST_STEP, MINUTE, floor_time, moment, utc_offset
+from fieldlake.functions.aggregates import mean
+from fieldlake.functions.times import FORECAST_STEP, floor_time, moment, utc_offset
 from fieldlake.metrics import AIR_HUMIDITY, AIR_TEMPERATURE, PLAUSIBLE_CELSIUS, PRECIPITATION
 from fieldlake.operators.forecasts import VALUE_PATHS
+from fieldlake.operators.joins import join_summary
 from fieldlake.operators.records import pivot_readings
 
 LOCATION_WINDOW = ["location_name", "window_start"]
@@ -23,23 +25,19 @@ WET_MM = Decimal("0.5")
 def window_totals(records: DataFrame, registry: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per field and UTC window, each column as a struct of its ``sum`` and ``mean``.
 
-    Fields without a registered offset are left out. Offsets are whole minutes, so records are
-    summed per minute before they meet the registry, which limits what a busy field brings to it.
+    Fields without a registered offset are left out.
     """
-    minutes = records.groupBy(
-        "field_id", floor_time(F.col("event_timestamp"), MINUTE).alias("minute")
-    ).agg(*(F.struct(F.sum(c).alias("sum"), F.count(c).alias("count")).alias(c) for c in columns))
 
-    def combined(name: str) -> Column:
-        total, count = F.sum(f"{name}.sum"), F.sum(f"{name}.count")
-        average = F.try_divide(total.cast("double"), count)
-        return F.struct(total.cast("decimal(20,2)").alias("sum"), average.alias("mean")).alias(name)
+    def summary(name: str) -> Column:
+        total = F.sum(name).cast("decimal(20,2)")
+        return F.struct(total.alias("sum"), mean(name).alias("mean")).alias(name)
 
+    window_start = floor_time(F.col("event_timestamp") - utc_offset(), FORECAST_STEP)
     return (
-        minutes.join(registry.where(F.col("utc_offset_minutes").isNotNull()), "field_id")
-        .withColumn("window_start", floor_time(F.col("minute") - utc_offset(), FORECAST_STEP))
+        join_summary(records, registry.dropna(subset="utc_offset_minutes"), "field_id")
+        .withColumn("window_start", window_start)
         .groupBy("field_id", *LOCATION_WINDOW)
-        .agg(*map(combined, columns))
+        .agg(*map(summary, columns))
     )
 
 

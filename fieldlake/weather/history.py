@@ -7,11 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import DAY, FORECAST_STEP, HOUR, floor_time, utc_offset, whole_steps
+from fieldlake.functions.times import (
+    DAY,
+    FORECAST_STEP,
+    MICROSECOND,
+    floor_time,
+    utc_offset,
+    whole_steps,
+)
 from fieldlake.metrics import AIR_TEMPERATURE, PLAUSIBLE_CELSIUS, PRECIPITATION
-from fieldlake.operators.joins import carry_forward
 from fieldlake.operators.records import pivot_readings, records_with
-from fieldlake.operators.series import with_neighbours
+from fieldlake.operators.series import slice_number, with_neighbours
 from fieldlake.schemas import FORECAST_KEY, RECORD_KEY
 from fieldlake.weather.comparison import LOCATION_WINDOW, window_totals
 
@@ -98,29 +104,45 @@ def with_known_forecast(
 ) -> DataFrame:
     """Each record with the latest forecast for it that was known ``notice`` ahead.
 
-    Records and forecasts meet per location and hour. All versions that were known when an hour
-    began count from its start, so only the last of them is shuffled.
+    Records meet the forecasts of their location and time slice in a plain join, which Spark can
+    split for a location of any size.
     """
     fields = registry.dropna(subset=["location_name", "utc_offset_minutes"])
-    # Records of unplaced fields keep their own clock, which spreads them over the hours too.
-    utc = F.coalesce(F.col("event_timestamp") - utc_offset(), "event_timestamp")
-    measured = [*RECORD_KEY, AIR_TEMPERATURE.column, PRECIPITATION.column]
-    records = (
-        pivot_readings(readings)
-        .join(fields, "field_id", "left")
-        .select(*measured, "location_name", utc.alias("utc"), floor_time(utc, HOUR).alias("hour"))
+    utc = F.col("event_timestamp") - utc_offset()
+    # Records of unplaced fields match nothing, so any key will do that keeps them from piling up.
+    own_slice = F.coalesce(slice_number(readings.sparkSession, utc), F.xxhash64(*RECORD_KEY))
+    records = pivot_readings(readings).join(fields, "field_id", "left")
+    is_known = (
+        (F.col("location_name") == F.col("place"))
+        & (own_slice == F.col("slice"))
+        & (utc >= F.col("valid_from"))
+        & (utc < F.col("valid_until"))
     )
+    return records.join(_validity(history, notice), is_known, "left").select(
+        *RECORD_KEY,
+        AIR_TEMPERATURE.column,
+        PRECIPITATION.column,
+        "version.response_id",
+        "version.temperature_c",
+        "version.rain_mm_3h",
+    )
+
+
+def _validity(history: DataFrame, notice: timedelta) -> DataFrame:
+    """For which part of its window each ``version`` is the latest known, once per ``slice``.
 
-    start, hour = F.col("forecast_timestamp"), F.col("hour")
-    known_at = F.col("fetched_at") + F.lit(notice)
-    hours = F.array(*(start + F.lit(step * HOUR) for step in range(FORECAST_STEP // HOUR)))
+    All versions that were known when the window began count from its start, where one of them wins.
+    """
+    spark, start = history.sparkSession, F.col("forecast_timestamp")
+    end, known_at = start + F.lit(FORECAST_STEP), F.col("fetched_at") + F.lit(notice)
     version = F.struct("fetched_at", "response_id", "temperature_c", "rain_mm_3h")
-    facts = (
-        history.withColumn("hour", F.explode(hours))
-        .where(known_at < hour + F.lit(HOUR))
-        .groupBy(hour, "location_name", F.greatest(known_at, hour).alias("utc"))
-        .agg(F.max(version).alias("fact"))
-    )
-    return carry_forward(records, facts, ["hour", "location_name"], "utc").select(
-        *measured, "fact.response_id", "fact.temperature_c", "fact.rain_mm_3h"
+    in_order = Window.partitionBy("place", start).orderBy("valid_from")
+    ends = F.col("valid_from"), F.col("valid_until") - F.lit(MICROSECOND)
+    return (
+        history.where((start == floor_time(start, FORECAST_STEP)) & (known_at < end))
+        .withColumnRenamed("location_name", "place")
+        .groupBy("place", start, F.greatest(known_at, start).alias("valid_from"))
+        .agg(F.max(version).alias("version"))
+        .withColumn("valid_until", F.coalesce(F.lead("valid_from").over(in_order), end))
+        .withColumn("slice", F.explode(F.sequence(*(slice_number(spark, time) for time in ends))))
     )

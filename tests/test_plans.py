@@ -10,13 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.catalogue import named_queries
+from fieldlake.operators.forecasts import issued_values
 from fieldlake.operators.joins import join_summary
 from fieldlake.plans.trusted import raw_to_trusted, refresh_touched
 from fieldlake.session import temporary_defaults
 from fieldlake.sources.folders import Scratch, Staging, shared_folder
 from fieldlake.sources.snapshot import warehouse_source
+from fieldlake.weather.history import with_known_forecast
 from tests.compare import plan_of
-from tests.rows import CLOCK, at, raw_frame, reading, values
+from tests.rows import CLOCK, START, at, element, frame, raw_frame, reading, response, values
+
+SMALL_IS_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -80,18 +88,33 @@ def test_the_best_rows_are_picked_before_the_shuffle(plan, name):
 
 def test_a_hot_key_is_split_when_it_meets_its_summary(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id < 60000, 0, id) AS key", "id")
-    small_is_large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with temporary_defaults(spark, small_is_large):
+    with temporary_defaults(spark, SMALL_IS_LARGE):
         joined = join_summary(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
         result = joined.groupBy("key").agg(F.max(F.col("id") - F.col("first")))
         result.collect()
     assert "skew=true" in plan_of(result)
 
 
+def test_the_records_of_one_location_and_hour_are_split_and_pass_no_window(spark):
+    readings = spark.range(0, 20_000, 1, 8).selectExpr(
+        "string(id) AS field_id",
+        f"TIMESTAMP_NTZ '{START}' AS event_timestamp",
+        "'air_temperature' AS measurement_type",
+        "20 AS value",
+    )
+    registry = readings.selectExpr("field_id", "'Town' location_name", "0 utc_offset_minutes")
+    responses = frame(spark, "forecast_responses", [response(1, [element()], at(days=-1))])
+    with temporary_defaults(spark, SMALL_IS_LARGE):
+        enriched = with_known_forecast(readings, registry, issued_values(responses))
+        assert set(enriched.toArrow()["response_id"].to_pylist()) == {1}
+    assert "skew=true" in plan_of(enriched)
+    assert set(re.findall(r"Window \[(\w+\(\w+)", plan_of(enriched))) == {"lead(valid_from"}
+
+
+def test_a_long_run_of_steps_is_dealt_out_before_it_is_expanded(plan):
+    assert re.search(r"(?s)Generate.*step_index.*RoundRobin.*Generate", plan("build_time_grid"))
+
+
 @pytest.mark.parametrize("name", ["field_conditions", "raw_to_trusted", "reconcile_layers"])
 def test_raw_is_scanned_once_and_again_only_for_unknown_types(plan, name):
     text = plan(name)

@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from fieldlake.llm.arrays import run_offsets
 from fieldlake.llm.texts import Texts
-from fieldlake.session import temporary_defaults
+from fieldlake.session import set_defaults, temporary_defaults
 from fieldlake.sources.folders import Scratch
 
 # Texts are handled in blocks of about this size, so that a task's arrays stay small.
 BLOCK_BYTES = 1 << 19
 _BYTES_PER_ROW = 512
 
+# A batch is held several times over on its way to Python, in memory that Spark does not manage.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Ranges of word numbers within a text; the end is exclusive.
 WORD_SPANS = "array<struct<first: int, end: int>>"
 
@@ -62,6 +65,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Texts, pa.R
 
 def annotate(docs: DataFrame, compute: Callable[..., Columns], schema: str, *inputs) -> DataFrame:
     """Add the columns ``schema``, given by ``compute(texts, *inputs)`` for each block of rows."""
+    set_defaults(docs.sparkSession, _SMALL_BATCHES)
     layout = arrow_schema(schema)
 
     def evaluate(*columns: pa.Array) -> pa.Array:
@@ -91,7 +95,8 @@ def derive_rows(
 
 
 def with_valid_text(rows: DataFrame) -> DataFrame:
-    """Bytes that are not UTF-8 become the replacement character, as Arrow would refuse them."""
+    """Rows fit for Python: Arrow would refuse bytes that are not UTF-8, so they are replaced."""
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     return rows.withColumn("text", F.make_valid_utf8("text"))
 
 

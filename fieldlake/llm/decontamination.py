@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import KeyIndex, true_runs
+from fieldlake.llm.findings import ROW, attach_few, keyed_texts
 from fieldlake.llm.frames import WORD_SPANS, Workspace, annotate, with_valid_text
 from fieldlake.llm.suffix_automaton import SuffixAutomaton
 from fieldlake.llm.texts import ALPHANUMERIC, Texts, Words, merged, merged_spans, span_sizes
@@ -42,14 +44,11 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    work = Workspace(docs.sparkSession)
-    shards = _shards(items, shard_bytes)
-    shard, earlier = next(shards), ()
-    for following in shards:
-        scan = _Benchmark(shard, min_words, min_coverage).scan
-        docs = work.save(annotate(docs, scan, _FINDINGS, *earlier))
-        shard, earlier = following, ("removed", "item_ids")
-    benchmark = _Benchmark(shard, min_words, min_coverage)
+    work, shards = Workspace(docs.sparkSession), _shards(items, shard_bytes)
+    benchmark, earlier = _Benchmark(next(shards), min_words, min_coverage), []
+    for shard in shards:
+        earlier.append(work.save(_hits(docs, benchmark)))
+        benchmark = _Benchmark(shard, min_words, min_coverage)
 
     def scan_and_cut(texts, *earlier_findings):
         found = benchmark.scan(texts, *earlier_findings)
@@ -61,7 +60,18 @@ def decontaminate(
         }
 
     schema = f"text string, n_words long, n_hit long, {_FINDINGS}"
-    return annotate(docs, scan_and_cut, schema, *earlier)
+    if not earlier:
+        return annotate(docs, scan_and_cut, schema)
+    names = ("removed", "item_ids")
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in names)
+    hits = work.save(reduce(DataFrame.union, earlier).groupBy(ROW).agg(*gathered))
+    return annotate(attach_few(docs, hits), scan_and_cut, schema, *names)
+
+
+def _hits(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The findings of one shard, for the rows that have any."""
+    found = annotate(keyed_texts(docs), benchmark.scan, _FINDINGS)
+    return found.where(F.size("removed") > 0).drop("text")
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
@@ -105,7 +115,7 @@ class _Benchmark:
         if removed is None:
             spans, found = [[] for _ in words.counts], [set() for _ in words.counts]
         else:
-            spans, found = merged_spans(removed), [set(ids) for ids in item_ids.to_pylist()]
+            spans, found = merged_spans(removed), [set(ids or ()) for ids in item_ids.to_pylist()]
         for row, first, tokens in self._known_runs(words):
             seen = set()
             for end, (state, matched) in enumerate(self.automaton.matches(tokens), first + 1):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import run_offsets, salted
 from fieldlake.llm.frames import Workspace, block_slices
 from fieldlake.operators.components import star_components
+from fieldlake.operators.joins import join_summary
 
 # Given a column of payloads, makes a test of whether the rows at two arrays of positions are alike.
 Likeness = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -44,7 +45,7 @@ def link_within_groups(
         .where("n_blocks > 1")
     )
     placed = members.join(large, "group", "left").withColumn("block", _dealt("n_blocks"))
-    blocks = F.when(F.col("node") == F.col("pivot"), _all_of("n_blocks")).otherwise(F.array("block"))
+    blocks = F.when(F.expr("node = pivot"), _all_of("n_blocks")).otherwise(F.array("block"))
     tiles = placed.withColumn("block", F.explode(blocks)).withColumns(
         {"tile": F.xxhash64("group", "block"), "side": F.col("node")}
     )
@@ -61,7 +62,7 @@ def _stray_tiles(crowd: DataFrame, block_rows: int) -> DataFrame:
     """Tiles that put each block of a group's strays against each block of the group."""
     is_stray = F.col("root") != F.col("pivot")
     sizes = crowd.where(is_stray).groupBy("group").agg(_n_blocks(block_rows).alias("n_strays"))
-    rows = crowd.join(sizes, "group")
+    rows = join_summary(crowd, sizes, "group")
     hosts = rows.withColumn("visit", F.explode(_all_of("n_strays"))).withColumn("side", F.lit(0))
     strays = (
         rows.where(is_stray)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -11,38 +12,70 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import as_lists, salted
 from fieldlake.llm.dart_minhash import Shingles, signatures
+from fieldlake.llm.findings import join_texts, may_be_among
 from fieldlake.llm.frames import Workspace, annotate, private_name
 from fieldlake.llm.linking import Likeness, link_within_groups
 from fieldlake.llm.texts import Texts
+from fieldlake.operators.joins import join_summary
 
 # A pair is verified if its signatures come within this many standard errors of the threshold.
 _STANDARD_ERRORS = 4.5
 _ROUNDING = 1e-12
 
 
-def duplicate_classes(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    bands: int = 28,
-    band_rows: int = 5,
-    block_rows: int = 256,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Matching:
+    """Near copies have a weighted Jaccard similarity of ``threshold`` or more in their shingles.
+
+    The default bands miss a pair at exactly 0.8 about twice in 100,000 times, and one at 0.85 less
+    than once in a million. ``block_rows`` bounds the rows that a task compares at once, and does
+    not change the result.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    bands: int = 28
+    band_rows: int = 5
+    block_rows: int = 256
+
+    @property
+    def coordinates(self) -> int:
+        return self.bands * self.band_rows
+
+
+def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``class_id``, the smallest id among the documents that a chain of near copies reaches.
 
-    Two texts are near copies if the weighted Jaccard similarity of their shingles is ``threshold``
-    or more. Every link is checked on the texts, so none is false. The default bands miss a pair
-    at exactly 0.8 about twice in 100,000 times, and one at 0.85 less than once in a million.
-    ``block_rows`` bounds the rows that a task compares at once and does not change the result.
+    Every link is checked on the texts, so none is false. Texts too short for a shingle match only
+    if they have the same words, and all texts without words, null ones too, form one class. Rows
+    that share an id get the smallest class of any of their texts. A row without an id has no class.
+    """
+    node, first = private_name(), private_name()
+    surplus = _surplus(docs, matching).toDF(node, first)
+    joined = join_texts(docs.withColumn(node, F.col("doc_id")), surplus, [node])
+    return joined.withColumn("class_id", F.coalesce(first, "doc_id")).drop(node, first)
+
 
-    Texts too short for a shingle match only if they have the same words, and all texts without
-    words, null ones too, form one class. Rows that share an id are one document, linked by any of
-    their texts. A row without an id has no class.
+def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Keep one row of each class: the smallest id, and of rows that share it the first text.
+
+    Rows without an id all stay. The columns are those of ``docs``.
     """
+    surplus = _surplus(docs, matching)
+    is_listed = F.col("doc_id").isNotNull() & may_be_among(F.col("doc_id"), surplus.select("node"))
+    listed = docs.where(is_listed).select(F.col("doc_id").alias("node"), F.struct("*").alias("own"))
+    in_order = Window.partitionBy("node").orderBy("own.text", F.hash(F.col("own").cast("string")))
+    firsts = listed.withColumn("turn", F.row_number().over(in_order)).where("turn = 1")
+    kept = join_texts(firsts, surplus.where("first != node"), ["node"], "left_anti")
+    return docs.where(~is_listed).union(kept.select("own.*"))
+
+
+def _surplus(docs: DataFrame, matching: Matching) -> DataFrame:
+    """Each id, as ``node``, that is repeated or is not the ``first`` of its class."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").dropna(subset="node")
     with Workspace(spark) as work:
-        signed = work.save(_signed(texts, shingle_words, bands, band_rows))
+        signed = work.save(_signed(texts, matching))
         originals = work.save(
             signed.groupBy("digest").agg(
                 F.min("node").alias("node"),
@@ -50,49 +83,43 @@ def duplicate_classes(
                 F.first("sketch").alias("payload"),
             )
         )
-        agree = _sketches_agree(bands * band_rows, threshold)
-        suspects = link_within_groups(_shared_buckets(originals), agree, block_rows, work)
-        candidates = suspects.join(texts, "node").select(
-            F.col("component").alias("group"), "node", F.make_valid_utf8("text").alias("payload")
-        )
-        agree = _texts_agree(shingle_words, threshold)
-        verified = link_within_groups(candidates, agree, block_rows, work)
+        verified = _verified_components(texts, originals, matching, work)
         by_digest = originals.join(verified, "node", "left").select(
-            "digest", F.coalesce("component", "node").alias("class_id")
+            "digest", F.coalesce("component", "node").alias("first")
+        )
+        return Workspace(spark).save(
+            signed.join(by_digest, "digest")
+            .groupBy("node")
+            .agg(F.min("first").alias("first"), F.count("*").alias("rows"))
+            .where("first != node OR rows > 1")
+            .drop("rows")
         )
-        members = signed.join(by_digest, "digest").where("class_id != node")
-        copies = Workspace(spark).save(members.groupBy("node").agg(F.min("class_id").alias("first")))
-
-    node, first = private_name(), private_name()
-    joined = docs.join(copies.toDF(node, first), F.col("doc_id") == F.col(node), "left")
-    return joined.withColumn("class_id", F.coalesce(first, "doc_id")).drop(node, first)
-
-
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Keep one row of each class: the smallest id, and of rows that share it the first text.
-
-    Rows without an id all stay. The columns are those of ``docs``.
-    """
-    own, turn = private_name(), private_name()
-    packed = docs.select("doc_id", "text", F.struct("*").alias(own))
-    firsts = duplicate_classes(packed, **settings).where("class_id <=> doc_id").drop("text")
-    by_text = F.col(own)["text"]
-    same_id = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.hash(by_text)))
-    numbered = firsts.withColumn(turn, F.row_number().over(same_id.orderBy(by_text)))
-    return numbered.where((F.col(turn) == 1) | F.isnull("doc_id")).select(f"{own}.*")
 
 
-def _signed(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
+def _verified_components(
+    texts: DataFrame, originals: DataFrame, matching: Matching, work: Workspace
+) -> DataFrame:
+    """Link by sketches within the band buckets, and then by texts within what that connects."""
+    agree = _sketches_agree(matching.coordinates, matching.threshold)
+    suspects = link_within_groups(_shared_buckets(originals), agree, matching.block_rows, work)
+    wanted = texts.where(may_be_among(F.col("node"), suspects.select("node")))
+    candidates = join_texts(wanted, suspects, ["node"], "inner").select(
+        F.col("component").alias("group"), "node", F.make_valid_utf8("text").alias("payload")
+    )
+    agree = _texts_agree(matching.shingle_words, matching.threshold)
+    return link_within_groups(candidates, agree, matching.block_rows, work)
+
+
+def _signed(texts: DataFrame, matching: Matching) -> DataFrame:
     """Per text: a ``digest`` of its shingles, a key per band, and a byte per coordinate."""
-    size = bands * band_rows
 
     def compute(texts):
-        shingles, rows = Shingles(texts, shingle_words), range(len(texts))
-        darts = salted(signatures(shingles, size), np.arange(size))
-        keys = darts.reshape(-1, band_rows).sum(axis=1).view(np.int64)
+        shingles, rows = Shingles(texts, matching.shingle_words), range(len(texts))
+        darts = salted(signatures(shingles, matching.coordinates), np.arange(matching.coordinates))
+        keys = darts.reshape(-1, matching.band_rows).sum(axis=1).view(np.int64)
         return {
             "digest": [blake2b(b"".join(shingles.of(r)), digest_size=16).digest() for r in rows],
-            "bands": as_lists(keys, np.arange(len(texts) + 1) * bands),
+            "bands": as_lists(keys, np.arange(len(texts) + 1) * matching.bands),
             "sketch": [sketch.tobytes() for sketch in darts.astype(np.uint8)],
         }
 
@@ -103,7 +130,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members, with their sketches, of every band bucket that has more than one."""
     buckets = originals.select("node", F.explode("bands").alias("group"))
     shared = buckets.groupBy("group").count().where("count > 1")
-    return buckets.join(shared, "group", "left_semi").join(originals["node", "payload"], "node")
+    members = join_summary(buckets, shared, "group", "left_semi")
+    return members.join(originals["node", "payload"], "node")
 
 
 def _sketches_agree(size: int, threshold: float) -> Likeness:

@@ -3,15 +3,16 @@
 Rows meet in tiles of bounded size. A tile skips the pairs that it has already connected and returns
 one link per row, so the output is linear even where all rows are alike.
 
-1. A group is dealt into blocks, and its first row, the pivot, is added to each. That settles every
-   small group, and every large one whose rows resemble each other.
+1. A group is dealt into blocks, and one of its rows, the pivot, is added to each. That settles
+   every small group, and every large one whose rows resemble each other.
 2. The strays of a large group, which did not reach its pivot, meet all its blocks. That finds every
-   remaining link, at a cost of the number of strays times the size of the group.
+   remaining link, and takes one more look at the group for each block of strays.
+3. A group with more than one block of strays is *scattered*. The caller may know a cheaper way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import run_offsets, salted
 from fieldlake.llm.frames import Workspace, block_slices
-from fieldlake.operators.components import star_components
-from fieldlake.operators.joins import join_summary
 
 # Given a column of payloads, makes a test of whether the rows at two arrays of positions are alike.
 Likeness = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -32,16 +31,24 @@ _BYTES_PER_PLACE = 8192
 
 
 def link_within_groups(
-    members: DataFrame, likeness: Likeness, block_rows: int, work: Workspace
+    members: DataFrame,
+    likeness: Likeness,
+    block_rows: int,
+    work: Workspace,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+    pivot_by: Sequence[str] = ("node",),
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that is like another one in any of its groups.
+    """Links from a ``node`` to an ``other`` that connect all rows of a group that are alike.
 
-    ``members`` has the long columns ``group`` and ``node``, and a ``payload`` to compare.
+    ``members`` has the long columns ``group`` and ``node``, and a ``payload`` to compare. The pivot
+    is a group's first row by ``pivot_by``. ``link_scattered`` takes the members of the scattered
+    groups, with their ``pivot``, and gives their links in place of the second step.
     """
     members = work.save(members.withColumn("places", _places(F.octet_length("payload"))))
+    pivot = F.min_by("node", F.struct(*pivot_by))
     large = work.save(
         members.groupBy("group")
-        .agg(_n_blocks(block_rows).alias("n_blocks"), F.min("node").alias("pivot"))
+        .agg(_n_blocks(block_rows).alias("n_blocks"), pivot.alias("pivot"))
         .where("n_blocks > 1")
     )
     placed = members.join(large, "group", "left").withColumn("block", _dealt("n_blocks"))
@@ -49,27 +56,31 @@ def link_within_groups(
     tiles = placed.withColumn("block", F.explode(blocks)).withColumns(
         {"tile": F.xxhash64("group", "block"), "side": F.col("node")}
     )
-    links = work.save(_link_tiles(tiles, likeness))
-
-    if not large.isEmpty():
-        crowd = placed.where("n_blocks > 1").join(links, ["group", "node"], "left")
-        crowd = work.save(crowd.withColumn("root", F.coalesce("root", "node")))
-        links = links.unionByName(_link_tiles(_stray_tiles(crowd, block_rows), likeness))
-    return star_components(links.select("node", F.col("root").alias("other")), work)
-
-
-def _stray_tiles(crowd: DataFrame, block_rows: int) -> DataFrame:
+    first_links = work.save(_link_tiles(tiles, likeness))
+    links = first_links.drop("group")
+    if large.isEmpty():
+        return links
+
+    crowd = placed.where("n_blocks > 1").join(first_links, ["group", "node"], "left")
+    crowd = work.save(crowd.withColumn("root", F.coalesce("other", "node")).drop("other"))
+    strays = crowd.where("root != pivot").groupBy("group")
+    sizes = work.save(strays.agg(_n_blocks(block_rows).alias("stray_blocks")))
+    if link_scattered and not (scattered := sizes.where("stray_blocks > 1")).isEmpty():
+        links = links.unionByName(link_scattered(crowd.join(scattered, "group", "left_semi")))
+        sizes = sizes.where("stray_blocks = 1")
+    tiles = _stray_tiles(crowd.join(sizes, "group"))
+    return links.unionByName(_link_tiles(tiles, likeness).drop("group"))
+
+
+def _stray_tiles(crowd: DataFrame) -> DataFrame:
     """Tiles that put each block of a group's strays against each block of the group."""
-    is_stray = F.col("root") != F.col("pivot")
-    sizes = crowd.where(is_stray).groupBy("group").agg(_n_blocks(block_rows).alias("n_strays"))
-    rows = join_summary(crowd, sizes, "group")
-    hosts = rows.withColumn("visit", F.explode(_all_of("n_strays"))).withColumn("side", F.lit(0))
+    hosts = crowd.withColumn("visit", F.explode(_all_of("stray_blocks")))
     strays = (
-        rows.where(is_stray)
+        crowd.where("root != pivot")
         .withColumn("block", F.explode(_all_of("n_blocks")))
-        .withColumns({"visit": _dealt("n_strays"), "side": F.lit(1)})
+        .withColumns({"visit": _dealt("stray_blocks"), "side": F.lit(1)})
     )
-    return hosts.unionByName(strays).withColumns(
+    return strays.unionByName(hosts.withColumn("side", F.lit(0))).withColumns(
         {"tile": F.xxhash64("group", "block", "visit"), "node": F.col("root")}
     )
 
@@ -91,7 +102,7 @@ def _all_of(n_blocks: str) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each ``node`` to the ``root``, the smallest node, of its class in its tile.
+    """Link each ``node`` to one ``other`` of its class in its tile: the pivot, or the smallest.
 
     Rows on the same ``side`` of a tile are not compared.
     """
@@ -100,12 +111,14 @@ def _link_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         for rows in _whole_tiles(batches):
             tile, node, side = (rows[name].to_numpy() for name in ("tile", "node", "side"))
             root = node[_first_of_class(tile, node, side, likeness(rows["payload"]))]
-            links = pa.record_batch({"group": rows["group"], "node": node, "root": root})
+            links = pa.record_batch({"group": rows["group"], "node": node, "other": root})
             yield links.filter(root != node)
 
-    columns = tiles.select("tile", "group", "node", "side", "payload")
-    ordered = columns.repartition("tile").sortWithinPartitions("tile", "node")
-    return ordered.mapInArrow(link, "group long, node long, root long")
+    columns = tiles.select("tile", "group", "pivot", "node", "side", "payload")
+    ordered = columns.repartition("tile").sortWithinPartitions(
+        "tile", F.expr("node != pivot"), "node"
+    )
+    return ordered.mapInArrow(link, "group long, node long, other long")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

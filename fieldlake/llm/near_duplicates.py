@@ -1,4 +1,9 @@
-"""Near-duplicate classes from banded DartMinHash signatures, verified on the texts."""
+"""Near-duplicate classes from banded DartMinHash signatures, verified on the texts.
+
+1. Texts with the same shingles are reduced to one original.
+2. Originals that share a band of their signatures are suspects if the whole signatures are close.
+3. The texts of connected suspects are compared exactly.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +18,15 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import as_lists, salted
 from fieldlake.llm.dart_minhash import Shingles, signatures
 from fieldlake.llm.findings import join_texts, may_be_among
-from fieldlake.llm.frames import Workspace, annotate, private_name
+from fieldlake.llm.frames import Workspace, annotate, derive_rows, private_name
 from fieldlake.llm.linking import Likeness, link_within_groups
 from fieldlake.llm.texts import Texts
+from fieldlake.operators.components import star_components
 from fieldlake.operators.joins import join_summary
 
 # A pair is verified if its signatures come within this many standard errors of the threshold.
 _STANDARD_ERRORS = 4.5
-_ROUNDING = 1e-12
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,7 @@ def _surplus(docs: DataFrame, matching: Matching) -> DataFrame:
                 F.first("sketch").alias("payload"),
             )
         )
-        verified = _verified_components(texts, originals, matching, work)
+        verified = _verified(_suspects(originals, matching, work), texts, matching, work)
         by_digest = originals.join(verified, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("first")
         )
@@ -96,18 +102,66 @@ def _surplus(docs: DataFrame, matching: Matching) -> DataFrame:
         )
 
 
-def _verified_components(
-    texts: DataFrame, originals: DataFrame, matching: Matching, work: Workspace
+def _suspects(originals: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
+    """Each ``node`` that may have a near copy, with a ``component`` that holds all of those."""
+
+    def suspect_all(scattered: DataFrame) -> DataFrame:
+        return scattered.select("node", F.col("pivot").alias("other"))
+
+    buckets, agree = _shared_buckets(originals), _sketches_agree(matching)
+    links = link_within_groups(buckets, agree, matching.block_rows, work, suspect_all)
+    return star_components(links, work)
+
+
+def _verified(
+    suspects: DataFrame, texts: DataFrame, matching: Matching, work: Workspace
 ) -> DataFrame:
-    """Link by sketches within the band buckets, and then by texts within what that connects."""
-    agree = _sketches_agree(matching.coordinates, matching.threshold)
-    suspects = link_within_groups(_shared_buckets(originals), agree, matching.block_rows, work)
+    """Each ``node`` that has a near copy, with the smallest node of its ``component``."""
+    settings = _texts_agree(matching), matching.block_rows, work
+
+    def link_regrouped(scattered: DataFrame) -> DataFrame:
+        regrouped = _by_rare_shingles(scattered, matching, work)
+        return link_within_groups(regrouped, *settings, pivot_by=("oddness", "node"))
+
     wanted = texts.where(may_be_among(F.col("node"), suspects.select("node")))
-    candidates = join_texts(wanted, suspects, ["node"], "inner").select(
+    members = join_texts(wanted, suspects, ["node"], "inner").select(
         F.col("component").alias("group"), "node", F.make_valid_utf8("text").alias("payload")
     )
-    agree = _texts_agree(matching.shingle_words, matching.threshold)
-    return link_within_groups(candidates, agree, matching.block_rows, work)
+    return star_components(link_within_groups(members, *settings, link_regrouped), work)
+
+
+def _by_rare_shingles(crowd: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
+    """Break up groups that only a common passage holds together, without losing a link.
+
+    This is the prefix filter of Xiao et al. (2008). What two texts share lies in their rarest
+    common shingle and the commoner ones. So for near copies, that ``rest`` is at least the share
+    ``t`` of either text, and ``2t / (1 + t)`` of the lighter one. ``oddness`` is least for the text
+    that is most typical of its new group, which is the likeliest to be like all the others.
+    """
+
+    def compute(texts, block):
+        shingles = Shingles(texts, matching.shingle_words)
+        return {
+            "node": block["node"].take(shingles.row),
+            "shingle": shingles.hashes.view(np.int64),
+            "share": shingles.weights / shingles.totals[shingles.row],
+        }
+
+    threshold, texts = matching.threshold, crowd.select("node", F.col("payload").alias("text"))
+    shingles = derive_rows(texts, compute, "node long, shingle long, share double")
+    counts = shingles.groupBy("shingle").count().where("count > 1")
+    own = Window.partitionBy("node")
+    figures = {
+        "rest": F.sum("share").over(own.orderBy(F.desc("count"), "shingle")) + _ROUNDING,
+        "oddness": -F.sum(F.col("share") * F.col("count")).over(own),
+    }
+    shared = join_summary(shingles, counts, "shingle").withColumns(figures)
+    rare = work.save(shared.where(F.col("rest") >= threshold))
+    rarest = rare.where(F.col("rest") >= 2 * threshold / (1 + threshold))
+    anchors = rarest.groupBy("shingle").agg(F.min("node").alias("other"))
+    groups = star_components(join_summary(rare, anchors, "shingle"), work).toDF("node", "group")
+    placed = groups.join(rare["node", "oddness"].distinct(), "node")
+    return join_texts(crowd["node", "payload"], placed, ["node"], "inner")
 
 
 def _signed(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -134,7 +188,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return members.join(originals["node", "payload"], "node")
 
 
-def _sketches_agree(size: int, threshold: float) -> Likeness:
+def _sketches_agree(matching: Matching) -> Likeness:
+    size, threshold = matching.coordinates, matching.threshold
     needed = size * threshold - _STANDARD_ERRORS * math.sqrt(size * threshold * (1 - threshold))
 
     def likeness(payloads):
@@ -144,13 +199,13 @@ def _sketches_agree(size: int, threshold: float) -> Likeness:
     return likeness
 
 
-def _texts_agree(shingle_words: int, threshold: float) -> Likeness:
+def _texts_agree(matching: Matching) -> Likeness:
     def likeness(payloads):
-        shingles = Shingles(Texts(payloads), shingle_words)
+        shingles = Shingles(Texts(payloads), matching.shingle_words)
 
         def alike(left, right):
             similarities = np.fromiter(map(shingles.similarity, left, right), float, len(left))
-            return similarities >= threshold - _ROUNDING
+            return similarities >= matching.threshold - _ROUNDING
 
         return alike
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from fieldlake.llm import linking
 from fieldlake.llm.dart_minhash import Shingles, signatures
 from fieldlake.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
 from fieldlake.llm.texts import Texts
@@ -69,6 +70,26 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, block_rows):
     assert 20 < len(set(expected)) < 70
 
 
+def test_a_common_passage_or_a_common_original_does_not_make_the_work_quadratic(spark, monkeypatch):
+    passage, original = prose(85, "passage"), prose(100, "original")
+    strangers = [f"{passage} {prose(15, number)}" for number in range(300)]
+    # Each of these is a near copy of the original, and hardly any is one of another.
+    places = random.Random(5).sample(list(combinations(range(100), 2)), 300)
+    variants = [edited(original, *pair).replace("edit", f"v{n}") for n, pair in enumerate(places)]
+    texts = [*strangers, edited(strangers[7], 90), *variants, original]
+
+    rows_in_tiles, link_tiles = [], linking._link_tiles
+
+    def count_and_link(tiles, likeness):
+        rows_in_tiles.append(tiles.count() if dict(tiles.dtypes)["payload"] == "string" else 0)
+        return link_tiles(tiles, likeness)
+
+    monkeypatch.setattr(linking, "_link_tiles", count_and_link)
+    found = in_id_order(duplicate_classes(documents(spark, texts), Matching(block_rows=10)))
+    assert [row.class_id for row in found] == [*range(300), 7, *[301] * 301]
+    assert sum(rows_in_tiles) < 3 * len(texts)
+
+
 def test_one_row_of_each_class_and_id_stays_and_so_do_rows_without_an_id(spark):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(5, text), (3, edited(text, 7)), (8, other), (8, other), (9, "b"), (9, "a")]

@@ -1,12 +1,20 @@
--- uses: document_words
-WITH repeats AS (
+-- uses: document_words, placed_words
+WITH windows AS (
+    SELECT
+        row_no,
+        place AS start,
+        string_agg(word, ' ') OVER (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+        ) AS passage
+    FROM placed_words
+    QUALIFY place + 7 <= n_words
+),
+repeats AS (
     SELECT row_no, count(DISTINCT place) AS n_repeat_words
     FROM (
         SELECT row_no, unnest(range(start, start + 8)) AS place
-        FROM (SELECT *, unnest(range(1, len(words) - 6)) AS start FROM document_words)
-        QUALIFY count(*) OVER (
-            PARTITION BY row_no, array_to_string(words[start:start + 7], ' ')
-        ) > 1
+        FROM windows
+        QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1
     )
     GROUP BY row_no
 ),

@@ -1,18 +1,22 @@
--- uses: document_words
-WITH removed AS (
+-- uses: document_words, placed_words
+WITH windows AS (
+    SELECT
+        row_no,
+        place AS start,
+        string_agg(word, ' ') OVER (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+        ) AS passage
+    FROM placed_words
+    QUALIFY place + 34 <= n_words
+),
+removed AS (
     SELECT DISTINCT row_no, unnest(range(start, start + 35)) AS place
-    FROM (
-        SELECT row_no, start
-        FROM (SELECT *, unnest(range(1, len(words) - 33)) AS start FROM document_words)
-        QUALIFY count(*) OVER (PARTITION BY array_to_string(words[start:start + 34], ' ')) > 1
-    )
+    FROM windows
+    WHERE passage IN (SELECT passage FROM windows GROUP BY passage HAVING count(*) > 1)
 ),
 kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_words
-    FROM (
-        SELECT row_no, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
-        FROM document_words
-    )
+    FROM placed_words
     ANTI JOIN removed USING (row_no, place)
     GROUP BY row_no
 )

@@ -41,7 +41,7 @@ def append_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW after loading the landed sensor files, each all or nothing."""
     box = Sandbox(spark, data_dir)
-    run_together(spark, box.copy_raw, box.land_sensor_files)
+    run_together(spark, box.overlay_raw, box.land_sensor_files)
     sensors.ingest_sensor_csv(box.sensor_landing, box.warehouse.raw, box.warehouse.sensor_log)
     return box.warehouse.raw.read()
 
@@ -113,7 +113,7 @@ def refresh_all_layers(
 ) -> DataFrame:
     """The REFINED table of daily conditions after both feeds have run through all layers."""
     box = Sandbox(spark, data_dir)
-    copies = (box.copy_raw, box.copy_trusted, box.copy_forecast)
+    copies = (box.overlay_raw, box.copy_trusted, box.copy_forecast)
     run_together(spark, *copies, box.land_sensor_files, box.land_responses)
     registry = box.snapshot.registry
     with refusal_reported():
@@ -128,7 +128,7 @@ def scheduled_ingestion(
 ) -> DataFrame:
     """What two scheduled runs made of every landed file and response."""
     box = Sandbox(spark, data_dir)
-    run_together(spark, box.copy_raw, box.copy_forecast)
+    run_together(spark, box.overlay_raw, box.copy_forecast)
     _run_twice(box, first_run_at)
     log = scheduled.ingestion_log(box.warehouse)
     return log.select("feed", "input_id", "run_no", "outcome", "rows_loaded")

@@ -7,13 +7,14 @@ import uuid
 import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from datetime import timedelta
 from functools import cached_property
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlake.functions.times import DAY, HOUR
+from fieldlake.functions.times import DAY, HOUR, Slices
 from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.schemas import FORECAST_ORIGINS, RAW
 from fieldlake.session import estimated_bytes
@@ -40,6 +41,22 @@ def refusal_reported() -> Iterator[None]:
         warnings.warn(RunRefused(refusal), stacklevel=3)
 
 
+class Overlay(Table):
+    """An append-only table that starts out with the rows of ``base``, without a copy of them."""
+
+    def __init__(self, base: Table, name: str, new_slice_length: timedelta):
+        super().__init__(base.spark, base.spec, name, new_slice_length)
+        self.base = base
+
+    def read(self, during: Slices | None = None) -> DataFrame:
+        return self.base.read(during).unionByName(super().read(during))
+
+    def filled_slices(self) -> Slices:
+        own = super().filled_slices()
+        below = self.base.filled_slices().covered_by(own.length)
+        return Slices(own.length, own.numbers | below.numbers)
+
+
 class Sandbox:
     """A new warehouse and new landing folders, whose files last as long as the application."""
 
@@ -65,6 +82,11 @@ class Sandbox:
         view.in_stored_layout(self.snapshot.readings).createTempView(view.name)
         return view
 
+    def overlay_raw(self) -> None:
+        """Start RAW from the snapshot's readings, for jobs that append to it."""
+        warehouse = self.warehouse
+        warehouse.raw = Overlay(self.read_only_raw, warehouse.raw.name, warehouse.new_slice_length)
+
     def copy_raw(self) -> None:
         self.warehouse.raw.append(self.snapshot.readings)
 

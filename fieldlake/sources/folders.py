@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from fieldlake.session import MissingSetting, is_local
+from fieldlake.session import MissingSetting, is_local, run_together
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -104,10 +104,10 @@ class Staging:
         self.publish = publish
         self._file_system, _ = _locate(spark, folder)
 
-    def pass_through(self, rows: DataFrame) -> None:
-        """Write rows to a new Parquet folder, publish that, and remove it."""
+    def pass_through(self, rows: DataFrame, *prerequisites: Callable[[], None]) -> None:
+        """Write rows to a new folder while the ``prerequisites`` run, publish it, and remove it."""
         own = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(own)
+        run_together(self.spark, lambda: rows.write.parquet(own), *prerequisites)
         self._file_system.create(self._path(own, _READY)).close()
         self.publish(own)
         # The marker goes first, so that a half-removed folder never looks complete.

@@ -14,7 +14,7 @@ def scan_sensor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of a landing folder's readable CSV files, bound by header name."""
     landing = Scratch(spark).path("sensor_files")
     sensor_csv.land_files(Snapshot(spark, data_dir).sensor_files, landing)
-    records = sensor_csv.data_records(sensor_csv.read_files(spark, landing))
+    records = sensor_csv.data_records(sensor_csv.filled_files(spark, landing))
     return records.select("file_id", "record_no", *RAW.names)
 
 

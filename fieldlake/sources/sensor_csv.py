@@ -62,11 +62,15 @@ _NEXT_RECORD = (
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``, with its whole text. A missing path gives no rows."""
-    roots = folders.matching(spark, path)
-    if not roots:
+    return filled_files(spark, path).unionByName(empty_files(spark, path))
+
+
+def filled_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_files` without the files of zero bytes, which Spark leaves out of every scan."""
+    if not folders.exists(spark, path):
         return spark.createDataFrame([], LANDED_FILE)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _identified(files).unionByName(as_empty_files(_zero_bytes(spark, roots)))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return _identified(reader.load(path))
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +84,9 @@ def as_empty_files(listed: DataFrame) -> DataFrame:
     return listed.select(*identity, F.lit("").alias("content"))
 
 
-def _zero_bytes(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """Spark leaves files of zero bytes out of every scan, so tasks look for them by their size."""
-    uris = list(map(_arrow_uri, roots))
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes at ``path``, which tasks look up by their size."""
+    uris = list(map(_arrow_uri, folders.matching(spark, path)))
 
     def find(batches):
         import pyarrow as pa
@@ -98,9 +102,9 @@ def _zero_bytes(spark: SparkSession, roots: list[str]) -> DataFrame:
                     found = {"uri": [uri + quote(below)], "millis": [entry.mtime_ns // 10**6]}
                     yield pa.record_batch(found)
 
-    tasks = spark.range(0, len(uris), 1, min(len(uris), spark.sparkContext.defaultParallelism))
-    listed = tasks.mapInArrow(find, "uri string, millis bigint")
-    return listed.select("uri", F.timestamp_millis("millis").alias("modified"))
+    tasks = min(max(len(uris), 1), spark.sparkContext.defaultParallelism)
+    listed = spark.range(0, len(uris), 1, tasks).mapInArrow(find, "uri string, millis bigint")
+    return as_empty_files(listed.withColumn("modified", F.timestamp_millis("millis")))
 
 
 def _arrow_uri(uri: str) -> str:

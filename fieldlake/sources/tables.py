@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,19 +123,23 @@ class Table:
         self._begin_writing(replacing=True)
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
-    def upsert(self, updates: DataFrame, during: Slices | None = None) -> None:
+    def upsert(
+        self, updates: DataFrame, during: Slices | None = None, *prerequisites: Callable[[], None]
+    ) -> None:
         """Merge rows with unique keys into the table, rewriting only the slices ``during``.
 
         The merged slices are staged before they replace the stored ones, and the next write
         finishes a replacement that was interrupted, so a stop loses no stored row. Without
         ``during`` the updates are computed twice, so cache them if they are costly.
+        ``prerequisites`` run meanwhile, and have succeeded by the time that the table changes.
         """
         staging = self._begin_writing(replacing=True)
         during = self.slices_of(updates) if during is None else during.covered_by(self.slice_length)
         if during:
             # A row of any other slice would replace a partition that was not merged.
             updates = updates.where(during.hold(self._time()))
-            staging.pass_through(self._arranged(merge(self.read(during), updates, self.spec)))
+            merged = merge(self.read(during), updates, self.spec)
+            staging.pass_through(self._arranged(merged), *prerequisites)
 
     def in_stored_layout(self, rows: DataFrame) -> DataFrame:
         """Rows with the columns that the table has on disk."""

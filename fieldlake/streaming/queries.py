@@ -33,13 +33,9 @@ def ingest_sensors_incremental(
     """TRUSTED, kept current together with RAW from the stream of landing CSV files."""
     box = Sandbox(spark, data_dir)
     warehouse, progress = box.warehouse, Progress(box.progress_folder)
-
-    def catch_up() -> None:
-        box.copy_trusted()
-        raw_to_trusted(box.read_only_raw, warehouse.trusted, clock)
-
+    run_together(spark, box.overlay_raw, box.copy_trusted)
     with refusal_reported():
-        run_together(spark, box.copy_raw, catch_up)
+        raw_to_trusted(warehouse.raw, warehouse.trusted, clock)
         for files in increments(box.snapshot.sensor_files, "landed_at"):
             box.land_sensor_files(files)
             await_feed(follow_sensor_feed(warehouse, box.sensor_landing, progress, lambda: clock))

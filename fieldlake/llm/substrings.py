@@ -26,6 +26,7 @@ from fieldlake.llm.arrays import run_offsets
 from fieldlake.llm.findings import ROW, ROW_SCHEMA, attach, keyed_texts
 from fieldlake.llm.frames import WORD_SPANS, Workspace, annotate, derive_rows
 from fieldlake.llm.texts import merged_spans, span_sizes, window_hashes
+from fieldlake.operators.joins import join_summary
 
 # Stands for the word before the first and after the last one of a stretch.
 _BORDER = 0
@@ -102,7 +103,7 @@ def _seeds(texts: DataFrame, window: int) -> DataFrame:
 def _suspect_windows(seeds: DataFrame) -> DataFrame:
     """Per row, the ``runs`` of windows whose seed occurs more than once."""
     shared = seeds.groupBy("seed").count().where("count > 1")
-    suspects = seeds.join(shared, "seed", "left_semi")
+    suspects = join_summary(seeds, shared, "seed", "left_semi")
     return suspects.groupBy(*ROW).agg(F.collect_set(F.struct("first", "end")).alias("runs"))
 
 
@@ -165,7 +166,7 @@ def _cuts(edges: DataFrame) -> DataFrame:
         F.when(F.col("branches_before"), step), F.when(F.col("branches_after"), step + 1)
     )
     return (
-        edges.join(junctions, "edge")
+        join_summary(edges, junctions, "edge")
         .select("walk", F.explode(F.array_compact(sides)).alias("cut"))
         .groupBy("walk")
         .agg(F.collect_set("cut").alias("cuts"))
@@ -197,10 +198,15 @@ def _paths(walks: DataFrame, window: int) -> DataFrame:
 def _repeated_spans(paths: DataFrame, stretches: DataFrame) -> DataFrame:
     """Per row, the paths that occur more than once, at their coordinates in its text."""
     repeated = paths.groupBy("path").agg(F.sum("copies").alias("n")).where("n > 1")
+    within_stretch = (
+        join_summary(paths, repeated, "path", "left_semi")
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    )
     span = F.struct(*((F.col("origin") + F.col(edge)).alias(edge) for edge in ("first", "end")))
     return (
-        paths.join(repeated, "path", "left_semi")
-        .join(stretches.drop("text"), "stretch")
+        join_summary(stretches, within_stretch, "stretch")
+        .select(*ROW, "origin", F.inline("spans"))
         .groupBy(*ROW)
         .agg(F.collect_set(span).alias("removed"))
     )

@@ -11,21 +11,52 @@ from fieldlake.operators.joins import join_summary
 from fieldlake.sources.folders import Scratch
 
 
-def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that is linked to an ``other``, with the smallest node of its ``component``.
+def star_components(links: DataFrame, scratch: Scratch, edges_per_task: int = 1 << 20) -> DataFrame:
+    """Each integer ``node`` that is linked to an ``other``, with the smallest of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten a chain
-    in a logarithmic number of passes. Neighbours are only aggregated and joined, never gathered,
-    so a node may have any number of them.
+    Tasks first flatten the edges that they hold. The large-star and small-star steps of Kiveris et
+    al. (2014) then alternate, which takes a logarithmic number of passes for a chain. Neighbours
+    are only aggregated and joined, never gathered, so a node may have any number of them.
     """
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-    edges = scratch.save(links.select(*ends).where("high != low").distinct())
+    edges = scratch.save(links.select(*ends).where("high != low"))
+    edges = scratch.save(_flattened_in_tasks(edges, edges_per_task).distinct())
     while not _are_stars(edges):
         edges = scratch.save(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
 
 
+def _flattened_in_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Link each node straight to the smallest one that it reaches by its task's edges."""
+
+    def flatten(held):
+        import numpy as np
+        import pyarrow as pa
+
+        table = pa.Table.from_batches(held)
+        nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
+        ends, first = ends.reshape(2, -1), np.arange(len(nodes))
+        while (first[ends[0]] != first[ends[1]]).any():
+            np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
+            while (first != first[first]).any():
+                first = first[first]
+        return pa.record_batch({"high": nodes, "low": nodes[first]}).filter(nodes != nodes[first])
+
+    def in_portions(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield flatten(held)
+                held = []
+        if held:
+            yield flatten(held)
+
+    tasks = edges.count() // edges_per_task + 1
+    return edges.coalesce(tasks).mapInArrow(in_portions, edges.schema)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

@@ -42,7 +42,7 @@ class Matching:
     threshold: float = 0.8
     bands: int = 28
     band_rows: int = 5
-    block_rows: int = 256
+    block_rows: int = 64
 
     @property
     def coordinates(self) -> int:

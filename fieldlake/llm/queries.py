@@ -151,7 +151,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(folds: int, fold: int) -> Column:
-    """Whether the checksum of a row's id puts it in the fold that models do not learn from."""
+    """Whether the checksum of a row's id puts it in the fold that models do not learn from.
+
+    It is null for a row without an id, which is scored but not learned from either.
+    """
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 
 

@@ -2,7 +2,7 @@
 
 Fields at the same coordinates are one site. Sites lie in a grid of cubes, and where cubes are
 crowded they are divided again and again. A search walks down these levels and decides about whole
-cubes at once, opening only those that could still matter.
+cubes at once, opening only those that could still matter. Away from crowds it takes a single step.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def located(registry: DataFrame) -> DataFrame:
     )
 
 
+class _Area(NamedTuple):
+    """Some sites, and how many levels of cubes lie between them and the top one."""
+
+    sites: DataFrame
+    depth: int
+
+
 class SiteGrid:
     """The sites of ``rows``, arranged for searches within ``radius_km``.
 
@@ -53,6 +61,7 @@ class SiteGrid:
         self.sites = rows.select(*by, "site", "point").distinct()
         self.reach = chord_of_arc(radius_km)
         self.depth = self._depth_needed(crowded)
+        self._areas = self._split(crowded) if self.depth else [_Area(self.sites, 0)]
 
     def patch(self) -> Column:
         """The cube around a row's point that is so small that all its sites reach each other."""
@@ -71,12 +80,14 @@ class SiteGrid:
 
         Gives ``by``, ``site``, ``point``, ``node`` and the node's ``node_patch``.
         """
-        open_nodes, found = self._entered(self.sites), []
-        for level in range(1, self.depth + 2):
-            pairs = self._opened(open_nodes, level)
-            inside = F.col("farthest") <= self.reach
-            found.append(pairs.where(inside).select(*self.sites.columns, "node", "node_patch"))
-            open_nodes = pairs.where(~inside)
+        found = []
+        for area in self._areas:
+            open_nodes = self._entered(self.sites)
+            for level in range(1, area.depth + 2):
+                pairs = self._opened(open_nodes, area, level)
+                inside = F.col("farthest") <= self.reach
+                found.append(pairs.where(inside).select(*self.sites.columns, "node", "node_patch"))
+                open_nodes = pairs.where(~inside)
         return reduce(DataFrame.unionByName, found)
 
     def neighbourhoods(self) -> DataFrame:
@@ -96,18 +107,21 @@ class SiteGrid:
         Probes have ``site`` and ``point``, and are answered for every group of ``by``. Gives
         ``by``, ``site``, ``near_site`` and ``distance_km``.
         """
+        return reduce(DataFrame.unionByName, (self._nearest(probes, count, a) for a in self._areas))
+
+    def _nearest(self, probes: DataFrame, count: int, area: _Area) -> DataFrame:
         per_probe = Window.partitionBy("site", *self.by)
         sites_so_far = F.sum("sites").over(per_probe.orderBy("farthest"))
         enough_within = F.min(F.when(F.col("so_far") >= count, F.col("farthest"))).over(per_probe)
         open_nodes = self._entered(probes.select("site", "point").distinct())
-        for level in range(1, self.depth + 1):
+        for level in range(1, area.depth + 1):
             open_nodes = (
-                self._opened(open_nodes, level)
+                self._opened(open_nodes, area, level)
                 .withColumn("so_far", sites_so_far)
                 .withColumn("bound", F.coalesce(enough_within, F.lit(self.reach)))
                 .where(F.col("nearest") <= F.col("bound"))
             )
-        return self._opened(open_nodes, self.depth + 1).select(
+        return self._opened(open_nodes, area, area.depth + 1).select(
             *self.by,
             "site",
             F.col("node").alias("near_site"),
@@ -132,6 +146,15 @@ class SiteGrid:
         )
         return 0 if deepest is None else deepest + 1
 
+    def _split(self, crowded: int) -> list[_Area]:
+        """The sites of the top-level cubes that are not crowded, and those of the others."""
+        placed, cube = self.sites.withColumn("top", self._cube(0)), [*self.by, "top"]
+        crowds = placed.groupBy(cube).count().where(F.col("count") > crowded)
+        return [
+            _Area(join_summary(placed, crowds, cube, "left_anti"), 0),
+            _Area(join_summary(placed, crowds, cube, "left_semi"), self.depth),
+        ]
+
     def _entered(self, probes: DataFrame) -> DataFrame:
         """Probes with each top-level cube that their radius can touch: at most two per axis."""
         reach = self.reach + _MARGIN_KM
@@ -139,13 +162,13 @@ class SiteGrid:
         cubes = F.array(*(cube_of(F.col("point"), self._side(0), corner) for corner in corners))
         return probes.withColumn("node", F.explode(F.array_distinct(cubes)))
 
-    def _nodes(self, level: int) -> DataFrame:
+    def _nodes(self, area: _Area, level: int) -> DataFrame:
         """A level's nodes, each with a ball of ``centre`` and ``spread`` around its sites."""
-        placed = self.sites.withColumns(
+        placed = area.sites.withColumns(
             {"parent": self._cube(level - 1), "node_patch": self.patch()}
         )
         shared = [*self.by, "parent", "node_patch"]
-        if level > self.depth:
+        if level > area.depth:
             return placed.select(
                 *shared,
                 F.col("site").alias("node"),
@@ -162,13 +185,13 @@ class SiteGrid:
             F.count("*").alias("sites"),
         )
 
-    def _opened(self, open_nodes: DataFrame, level: int) -> DataFrame:
+    def _opened(self, open_nodes: DataFrame, area: _Area, level: int) -> DataFrame:
         """Replace each node by its children within reach, with bounds on their sites' distance."""
         known = [name for name in self.by if name in open_nodes.columns]
         probes = open_nodes.select(*known, "site", "point", F.col("node").alias("parent"))
         distance, spread = chord(F.col("point"), F.col("centre")), F.col("spread")
         return (
-            join_summary(probes, self._nodes(level), [*known, "parent"])
+            join_summary(probes, self._nodes(area, level), [*known, "parent"])
             .withColumns({"nearest": distance - spread, "farthest": distance + spread})
             .where(F.col("nearest") <= self.reach)
         )

@@ -68,7 +68,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {sql_name(self.name)} ({self._stored_ddl()}) "
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(self._partition_types())}) "
+            f"PARTITIONED BY ({', '.join(self.partition_types())}) "
             f"COMMENT {_sql_string(self.spec.comment)} "
             f"TBLPROPERTIES ('{_SLICE_PROPERTY}' = '{self.slice_length // MINUTE}')"
         )
@@ -87,6 +87,10 @@ class Table:
         minutes = definition.get("table_properties", {}).get(_SLICE_PROPERTY)
         return int(minutes) * MINUTE if minutes else DAY
 
+    def partition_types(self) -> dict[str, str]:
+        within_day = {SLICE: "bigint"} if self.slice_length < DAY else {}
+        return {self.spec.partition: "date"} | within_day
+
     def stored(self) -> DataFrame:
         """All rows with their partition columns. An absent table has none."""
         if not self.exists():
@@ -173,13 +177,9 @@ class Table:
             self._known_definition = json.loads(text)
         return self._known_definition
 
-    def _partition_types(self) -> dict[str, str]:
-        within_day = {SLICE: "bigint"} if self.slice_length < DAY else {}
-        return {self.spec.partition: "date"} | within_day
-
     def _stored_types(self) -> dict[str, str]:
         declared = {c.name: c.type for c in self.spec.columns if c.name != self.spec.partition}
-        return declared | self._partition_types()
+        return declared | self.partition_types()
 
     def _stored_ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self._stored_types().items())
@@ -193,12 +193,12 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows gathered into evenly sized files, however unevenly they fall on partitions."""
-        return self._sorted(self.in_stored_layout(rows).hint("rebalance", *self._partition_types()))
+        return self._sorted(self.in_stored_layout(rows).hint("rebalance", *self.partition_types()))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """Each file is sorted, so that Parquet's statistics serve lookups in place of an index."""
         order = self.spec.sorted_by or self.spec.key
-        return rows.sortWithinPartitions(*self._partition_types(), *order)
+        return rows.sortWithinPartitions(*self.partition_types(), *order)
 
 
 class Warehouse:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldlake.session import cached, is_local, set_defaults, temporary_defaults
+from fieldlake.sources import folders
 from fieldlake.sources.tables import Table
 
 _MIN_CLUSTER_TASKS = 200
@@ -58,10 +59,10 @@ def files_of_increment(spark: SparkSession, progress: Progress, number: int) ->
     offsets = [f"{progress.folder}/offsets/{n}" for n in (number - 1, number) if n >= 0]
     ends = spark.read.schema("logOffset bigint").json(offsets).dropna().collect()
     before, last = sorted([-1, *(end for (end,) in ends)])[-2:]
-    names = ",".join(f"{entry},{entry}.compact" for entry in range(before + 1, last + 1))
+    logs = (f"{progress.folder}/sources/0/{entry}" for entry in range(before + 1, last + 1))
     return (
         spark.read.schema("path string, timestamp bigint, batchId bigint")
-        .json(f"{progress.folder}/sources/0/{{{names}}}")
+        .json([log if folders.exists(spark, log) else f"{log}.compact" for log in logs])
         .where(F.col("batchId") > before)
         .select(F.col("path").alias("uri"), F.timestamp_millis("timestamp").alias("modified"))
     )
@@ -86,7 +87,7 @@ def append_once(stream: DataFrame, table: Table, progress: Progress) -> Streamin
     table.create()
     writer = _writer(table.in_stored_layout(stream), progress).format("parquet")
     with _stream_defaults(stream.sparkSession):
-        return writer.partitionBy(table.spec.partition).toTable(table.name)
+        return writer.partitionBy(*table.partition_types()).toTable(table.name)
 
 
 def _writer(stream: DataFrame, progress: Progress) -> DataStreamWriter:

@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import run_offsets
-from fieldlake.llm.findings import ROW, ROW_SCHEMA, attach, keyed_texts
+from fieldlake.llm.findings import (
+    ROW,
+    ROW_SCHEMA,
+    attach_few,
+    join_texts,
+    keyed_texts,
+    may_be_among,
+)
 from fieldlake.llm.frames import WORD_SPANS, Workspace, annotate, derive_rows
 from fieldlake.llm.texts import merged_spans, span_sizes, window_hashes
 from fieldlake.operators.joins import join_summary
@@ -46,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     with Workspace(spark) as work:
         with Workspace(spark) as seeding:
             suspects = work.save(_suspect_windows(seeding.save(_seeds(texts, window))))
-        stretches = work.save(_stretches(texts.join(suspects, ROW), window))
+        wanted = texts.where(may_be_among(F.col("row_id"), suspects.select("row_id")))
+        stretches = work.save(_stretches(join_texts(wanted, suspects, ROW, "inner"), window))
         walks = work.save(
             stretches.groupBy("stretch")
             .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
@@ -66,7 +74,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         }
 
     schema = f"text string, n_words long, n_removed long, removed {WORD_SPANS}"
-    return annotate(attach(docs, removed), cut, schema, "removed")
+    return annotate(attach_few(docs, removed), cut, schema, "removed")
 
 
 def _seeds(texts: DataFrame, window: int) -> DataFrame:

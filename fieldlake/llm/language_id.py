@@ -73,15 +73,12 @@ def fit_languages(docs: DataFrame, order: int = 3, max_cells: int = 4_000_000) -
     the model. Where the counts exceed it, the trees end earlier along their rarest branches.
     """
     labelled = with_valid_text(docs.select("text", "lang").dropna(subset="lang"))
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")))
-    known = sorted(sizes.limit(_MAX_LANGUAGES + 1).collect())
+    known = dict(sorted(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()))
     if not 0 <= order <= _MAX_ORDER or len(known) > _MAX_LANGUAGES:
         raise ValueError(f"at most order {_MAX_ORDER} and {_MAX_LANGUAGES} languages are supported")
-    languages = tuple(language for language, _, _ in known)
-    n_docs = np.array([count for _, count, _ in known])
+    languages, n_docs = tuple(known), np.array(list(known.values()), float)
 
-    text_bytes = F.lit([float(size or 1) for _, _, size in known]).cast("array<double>")
-    share = F.col("n") / text_bytes[F.col("language")]
+    share = F.col("n") / F.lit(n_docs.tolist()).cast("array<double>")[F.col("language")]
     counts = _node_counts(labelled, languages, order)
     kept = counts.orderBy(share.desc(), "node", "language").limit(max_cells // max(len(known), 1))
     tables = _frozen(kept.toArrow(), len(languages), order)

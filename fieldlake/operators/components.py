@@ -20,7 +20,7 @@ def star_components(links: DataFrame, scratch: Scratch, edges_per_task: int = 1
     """
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     edges = scratch.save(links.select(*ends).where("high != low"))
-    edges = scratch.save(_flattened_in_tasks(edges, edges_per_task).distinct())
+    edges = scratch.save(_flattened_in_tasks(edges, edges_per_task))
     while not _are_stars(edges):
         edges = scratch.save(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

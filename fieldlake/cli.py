@@ -15,9 +15,12 @@ from fieldlake.catalogue import named_queries
 from fieldlake.functions.times import HOUR, MINUTE, Slices
 from fieldlake.operators.trusted import MetricOverflow
 from fieldlake.plans import forecast, layers, refined, scheduled, sensors, setup, trusted
+from fieldlake.plans.clean import build_clean_layer
+from fieldlake.plans.publish import publish_layers
 from fieldlake.plans.sandbox import RunRefused
 from fieldlake.session import MissingSetting, build_session
-from fieldlake.sources.jdbc import Database, DatabaseTable, KeyConflict
+from fieldlake.sources.forecast_json import read_responses
+from fieldlake.sources.jdbc import Database, KeyConflict
 from fieldlake.sources.snapshot import warehouse_source
 from fieldlake.sources.tables import Warehouse
 from fieldlake.streaming import feeds, readings
@@ -39,6 +42,7 @@ _OPTIONS = {
     "--forecast-landing": {"required": True, "help": "folder of forecast JSON files"},
     "--readings": {"required": True, "help": "folder of Parquet files with RAW's columns"},
     "--registry": {"required": True, "help": "Parquet table of registered fields"},
+    "--observations": {"required": True, "help": "Parquet table of observed growth stages"},
     "--progress": {"required": True, "help": "shared folder that remembers handled inputs"},
     "--job": {"required": True, "choices": list(_READING_JOBS)},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
@@ -56,6 +60,7 @@ _INPUT_FOLDERS = {
     "--sensor-landing": "sensor_csv_files",
     "--forecast-landing": "forecast_responses",
     "--registry": "field_registry",
+    "--observations": "phase_observations",
 }
 
 
@@ -94,10 +99,17 @@ def _load_database(warehouse: Warehouse, options: Options) -> None:
 
 
 def _publish_layers(warehouse: Warehouse, options: Options) -> None:
-    """Upsert TRUSTED and the forecast, or a range of their dates, into the JDBC database."""
+    """Upsert the JDBC database's forecast, and its TRUSTED from RAW or a range of its dates."""
     database = Database.from_settings(warehouse.spark)
-    for table in (warehouse.trusted, warehouse.forecast):
-        DatabaseTable(warehouse.spark, database, table.spec).upsert(table.read(_dates(options)))
+    responses = read_responses(warehouse.spark, options.forecast_landing)
+    raw = warehouse.raw.read(_dates(options))
+    publish_layers(raw, responses, database, warehouse, _clock(options))
+
+
+def _build_clean(warehouse: Warehouse, options: Options) -> None:
+    """Write the clean layer and the quarantine anew from all of RAW."""
+    inputs = map(warehouse.spark.read.parquet, (options.registry, options.observations))
+    build_clean_layer(warehouse, *inputs)
 
 
 def _build_trusted(warehouse: Warehouse, options: Options) -> None:
@@ -165,7 +177,8 @@ _JOBS: dict[str, tuple[Callable[[Warehouse, Options], None], tuple[str, ...]]] =
     "ingest-sensors": (_ingest_sensors, ("--sensor-landing", "--resume")),
     "ingest-forecast": (_ingest_forecast, ("--forecast-landing",)),
     "load-database": (_load_database, ("--sensor-landing",)),
-    "publish-layers": (_publish_layers, ("--dates",)),
+    "publish-layers": (_publish_layers, ("--forecast-landing", "--dates", "--clock")),
+    "build-clean": (_build_clean, ("--registry", "--observations")),
     "build-trusted": (_build_trusted, ("--dates", "--clock")),
     "build-kpis": (_build_kpis, ("--dates",)),
     "first-load": (_first_load, ("--sensor-landing", "--clock")),

@@ -40,6 +40,20 @@ def readings_by_type(
     return readings.where(during(readings, start, end) & of_type)
 
 
+def lookup_trusted(
+    trusted: DataFrame,
+    fields: Collection[str],
+    start: datetime | str,
+    end: datetime | str,
+    statuses: Collection[str],
+) -> DataFrame:
+    """The stored rows ``by_field`` and period, and those ``by_status`` of soil moisture."""
+    return named_lookups(
+        by_field=trusted.where(of_fields(fields) & during(trusted, start, end)),
+        by_status=trusted.where(with_soil_status(statuses)),
+    )
+
+
 def named_lookups(**found: DataFrame) -> DataFrame:
     """The rows of several lookups, each led by the name of its ``lookup``."""
     parts = (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in found.items())

@@ -13,6 +13,7 @@ from fieldlake.schemas import RAW, RECORD_KEY, TRUSTED
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 
+LOOKUP_FIELDS = ("FIELD_0000001", "FIELD_0000004")
 LOOKUP_START = "2024-07-06 06:00:00"
 LOOKUP_END = "2024-07-07 18:00:00"
 
@@ -78,21 +79,35 @@ def filter_raw_readings(
 def filter_trusted_readings(
     spark: SparkSession,
     data_dir: str,
-    fields: Collection[str] = ("FIELD_0000001", "FIELD_0000004"),
+    fields: Collection[str] = LOOKUP_FIELDS,
     start: str = LOOKUP_START,
     end: str = LOOKUP_END,
     statuses: Collection[str] = (CRITICAL_HIGH,),
 ) -> DataFrame:
-    """Two lookups in TRUSTED: by field and period, and by soil moisture status."""
+    """Two lookups in an up-to-date TRUSTED: by field and period, and by soil moisture status."""
     snapshot = Snapshot(spark, data_dir)
-    stored = snapshot.stored(TRUSTED.name)
-    is_wanted = lookups.of_fields(fields) & lookups.during(stored, start, end)
     # Jobs keep the table of a warehouse current, whereas that of a folder awaits the next run.
     if snapshot.database:
-        by_field, by_status = map(stored.where, (is_wanted, lookups.with_soil_status(statuses)))
+        found = lookup_stored_trusted(spark, data_dir, fields, start, end, statuses)
     else:
-        preview = TrustedPreview(stored, snapshot.readings, SNAPSHOT_CLOCK)
-        by_field = preview.by_key(is_wanted)
-        by_status = preview.by_soil_status(statuses, Scratch(spark))
-    found = lookups.named_lookups(by_field=by_field, by_status=by_status)
-    return found.select("lookup", *TRUSTED.names).drop("trusted_id", "processing_timestamp")
+        preview = TrustedPreview(snapshot.trusted, snapshot.readings, SNAPSHOT_CLOCK)
+        in_time = lookups.during(snapshot.trusted, start, end)
+        found = lookups.named_lookups(
+            by_field=preview.by_key(lookups.of_fields(fields) & in_time),
+            by_status=preview.by_soil_status(statuses, Scratch(spark)),
+        )
+    return found.drop("trusted_id", "processing_timestamp")
+
+
+def lookup_stored_trusted(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Collection[str] = LOOKUP_FIELDS,
+    start: str = "2024-06-23 18:00:00",
+    end: str = "2024-07-07 06:00:00",
+    statuses: Collection[str] = (CRITICAL_HIGH, "high"),
+) -> DataFrame:
+    """TRUSTED's rows as they are stored, by field and period and by soil moisture status."""
+    stored = Snapshot(spark, data_dir).stored(TRUSTED.name)
+    found = lookups.lookup_trusted(stored, fields, start, end, statuses)
+    return found.select("lookup", *TRUSTED.names)

@@ -78,6 +78,12 @@ def build_readings(wide: DataFrame, clock: Clock) -> DataFrame:
 
 def normalize_units(readings: DataFrame) -> DataFrame:
     """Each reading of a known type in its standard unit, with the ``outcome`` of converting it."""
+    converted = with_standard_value(readings.where(measures()))
+    return converted["reading_id", "measurement_type", "standard_value", "standard_unit", "outcome"]
+
+
+def with_standard_value(readings: DataFrame) -> DataFrame:
+    """Add the ``standard_unit``, the ``standard_value`` in it, and the ``outcome`` of that."""
     unit, standard, value = F.col("unit"), F.col("standard_unit"), F.col("value")
     converted = F.when(unit.isNull() | (unit == standard), value)
     outcome = F.when(unit.isNull(), "assumed").when(unit == standard, "standard")
@@ -85,14 +91,6 @@ def normalize_units(readings: DataFrame) -> DataFrame:
         applies = (unit == source) & (standard == target)
         converted = converted.when(applies, convert(value).cast("decimal(14,2)"))
         outcome = outcome.when(applies, "converted")
-    return (
-        readings.where(measures())
-        .withColumn("standard_unit", per_metric(lambda metric: metric.unit))
-        .select(
-            "reading_id",
-            "measurement_type",
-            converted.alias("standard_value"),
-            standard,
-            outcome.otherwise("unknown_unit").alias("outcome"),
-        )
+    return readings.withColumn("standard_unit", per_metric(lambda metric: metric.unit)).withColumns(
+        {"standard_value": converted, "outcome": outcome.otherwise("unknown_unit")}
     )

@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import moment
 from fieldlake.operators.conform import Clock
 from fieldlake.operators.records import field_conditions
-from fieldlake.plans import exports, forecast, layers, refined, scheduled, sensors, setup, trusted
+from fieldlake.plans import (
+    clean,
+    exports,
+    forecast,
+    layers,
+    publish,
+    refined,
+    scheduled,
+    sensors,
+    setup,
+    trusted,
+)
 from fieldlake.plans.sandbox import Sandbox, refusal_reported
-from fieldlake.schemas import FORECAST
+from fieldlake.schemas import FORECAST, TRUSTED
 from fieldlake.session import is_local, run_together
 from fieldlake.sources.folders import Scratch
 from fieldlake.sources.jdbc import SETTINGS_PREFIX, Database, DatabaseTable
@@ -162,6 +173,37 @@ def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def publish_layers_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_at: Clock = "2024-07-07 00:00:00",
+    clock: Clock = SNAPSHOT_CLOCK,
+) -> DataFrame:
+    """A relational database's TRUSTED and forecast tables after an early and a full publish."""
+    database, box = _database(spark), Sandbox(spark, data_dir)
+    tables = [DatabaseTable(spark, database, spec) for spec in (TRUSTED, FORECAST)]
+    for table in tables:
+        table.append(box.snapshot.table(table.name))
+
+    readings, responses, cut = box.snapshot.readings, box.snapshot.responses, moment(first_run_at)
+    sent, fetched = F.col("ingestion_timestamp") < cut, F.col("fetched_at") < cut
+    for inputs in ((readings.where(sent), responses.where(fetched)), (readings, responses)):
+        with refusal_reported():
+            publish.publish_layers(*inputs, database, box.warehouse, clock)
+    first, second = (t.read().select(F.lit(t.name).alias("table_name"), "*") for t in tables)
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def build_clean_layer(
+    spark: SparkSession, data_dir: str, limits: clean.Limits = clean.LIMITS
+) -> DataFrame:
+    """The clean layer: records of the believable readings, with counts of those quarantined."""
+    box = Sandbox(spark, data_dir)
+    box.overlay_raw()
+    registry, observations = box.snapshot.registry, box.snapshot.observations
+    return clean.build_clean_layer(box.warehouse, registry, observations, limits).read()
+
+
 def narrow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write logger exports in TRUSTED's types, refusing any export in which a value overflows."""
     folder = Scratch(spark).path("narrowed_exports")

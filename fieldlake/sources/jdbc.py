@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -14,8 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.functions.text import stable_uuid
 from fieldlake.schemas import TableSpec
 from fieldlake.session import require_settings
+from fieldlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +27,11 @@ BATCH_ROWS = 1000
 # The class of SQL states for a violated constraint.
 _VIOLATION = "23"
 
+# Many databases compare text without its trailing spaces or its case. This digest of the key is
+# stored as a last part of it, so that keys match exactly.
+_KEY_DIGEST = "key_digest"
+_UUID_LENGTH = 36
+
 
 class KeyConflict(ValueError):
     """A row has the id or the key of a different stored row, so its whole batch is refused."""
@@ -73,19 +80,23 @@ class DatabaseTable:
         self.spec = spec
         self.name = name or spec.name
         self.id = spec.names[0]
+        self._digests = () if spec.key == (self.id,) else (_KEY_DIGEST,)
+        self._key, self._columns = (*spec.key, *self._digests), (*spec.names, *self._digests)
 
     def create(self) -> None:
         """Create the table, with unique indexes on its id and its key, if it is absent."""
-        name, unique = self.name, {self.spec.key: "key", (self.id,): "id"}
+        self._create({self._key: "key", (self.id,): "id"})
+
+    def _create(self, unique: Mapping[tuple[str, ...], str]) -> None:
+        name, columns = self.name, map(self.spec.column, self.spec.key)
         # Some databases count a character beyond the basic plane twice.
-        types = {
-            f"{column.name} VARCHAR({2 * column.max_length if column.max_length else 36})"
-            for column in map(self.spec.column, (self.id, *self.spec.key))
-            if column.type == "string"
-        }
-        self.spark.createDataFrame([], self.spec.ddl).limit(0).write.option(
-            "createTableColumnTypes", ", ".join(types)
-        ).jdbc(self.database.url, name, "ignore", self.database.credentials)
+        widths = {c.name: 2 * c.max_length for c in columns if c.max_length}
+        widths |= dict.fromkeys((self.id, *self._digests), _UUID_LENGTH)
+        types = ", ".join(f"{column} VARCHAR({width})" for column, width in widths.items())
+        writer = self._laid_out(no_rows(self.spark, self.spec.ddl)).write
+        writer.option("createTableColumnTypes", types).jdbc(
+            self.database.url, name, "ignore", self.database.credentials
+        )
         with self._connection() as connection:
             catalog = connection.getMetaData()
             listed_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name
@@ -115,7 +126,7 @@ class DatabaseTable:
         Rows that are stored already, equal in every column, are skipped. Any other clash with a
         stored row raises :class:`KeyConflict`.
         """
-        insert = f"INSERT INTO {self.name} ({self._list(self.spec.names)}) SELECT * FROM {{batch}}"
+        insert = f"INSERT INTO {self.name} ({self._list(self._columns)}) SELECT * FROM {{batch}}"
         try:
             self._apply(insert, rows)
         except KeyConflict:
@@ -127,10 +138,10 @@ class DatabaseTable:
         replaced = [name for name in spec.names if name not in (*spec.key, *spec.kept_on_update)]
         self._apply(
             f"MERGE INTO {self.name} t USING {{batch}} b "
-            f"ON {self._list(spec.key, 't.{0} = b.{0}', ' AND ')} "
+            f"ON {self._list(self._key, 't.{0} = b.{0}', ' AND ')} "
             f"WHEN MATCHED THEN UPDATE SET {self._list(replaced, '{0} = b.{0}')} "
-            f"WHEN NOT MATCHED THEN INSERT ({self._list(spec.names)}) "
-            f"VALUES ({self._list(spec.names, 'b.{0}')})",
+            f"WHEN NOT MATCHED THEN INSERT ({self._list(self._columns)}) "
+            f"VALUES ({self._list(self._columns, 'b.{0}')})",
             rows,
         )
 
@@ -142,7 +153,7 @@ class DatabaseTable:
         """
         batch = DatabaseTable(self.spark, self.database, self.spec, f"batch_{uuid4().hex}")
         self.create()
-        batch.create()
+        batch._create({(self.id,): "id"})
         try:
             try:
                 batch._insert(rows)
@@ -153,8 +164,12 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {batch.name}")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        digest = stable_uuid(*map(F.col, self.spec.key))
+        return rows.withColumn(_KEY_DIGEST, digest).select(*self._columns)
+
     def _insert(self, rows: DataFrame) -> None:
-        rows.select(self.spec.names).repartition(self.database.connections, self.id).write.options(
+        self._laid_out(rows).repartition(self.database.connections, self.id).write.options(
             batchsize=BATCH_ROWS, isolationLevel="READ_COMMITTED"
         ).jdbc(self.database.url, self.name, "append", self.database.credentials)
 

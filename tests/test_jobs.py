@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from fieldlake.metrics import AIR_TEMPERATURE
 from fieldlake.operators.reshape import build_readings
 from fieldlake.operators.steps import upsert_forecast
 from fieldlake.operators.trusted import MetricOverflow
-from fieldlake.plans import refined
+from fieldlake.plans import clean, refined
 from fieldlake.plans.exports import deliver_as_readings
 from fieldlake.plans.forecast import ingest_forecast
 from fieldlake.plans.layers import landing_to_trusted, refresh_all_layers
@@ -262,6 +263,28 @@ def test_a_missing_setting_stops_a_job_before_it_starts(spark, warehouse):
     assert not warehouse.forecast.exists()
 
 
+def test_rejected_readings_are_quarantined_unchanged_and_a_rerun_doubles_none(spark, warehouse):
+    readings = [
+        reading(" Air_Temperature", 140, unit="°F"),
+        reading("Wind ", None),
+        reading(value=None, unit="K"),
+        reading(value=300, unit="K"),
+        reading(value=60.01, time=at(days=1)),
+    ]
+    warehouse.raw.append(raw_frame(spark, readings))
+    inputs = [frame(spark, name, []) for name in ("field_registry", "phase_observations")]
+    quarantine = warehouse.table(clean.QUARANTINE)
+
+    table = clean.build_clean_layer(warehouse, *inputs)
+    assert values(table.read(), "air_temperature_c", "accepted") == [(None, 0), (60, 1)]
+    assert everything(quarantine.read()) == [
+        (*row, reason) for row, reason in zip(everything(warehouse.raw.read())[1:], clean.REASONS)
+    ]
+
+    table = clean.build_clean_layer(warehouse, *inputs, clean.LIMITS | {AIR_TEMPERATURE: (0, 50)})
+    assert (values(table.read(), "accepted"), quarantine.read().count()) == ([0, 0], 5)
+
+
 def test_rewriting_a_refined_day_leaves_the_other_days(spark, warehouse):
     both_days = raw_frame(spark, [reading(value=1), reading(value=2, time=at(days=1))])
     refined.refresh_daily_kpis(warehouse, both_days)
@@ -321,18 +344,18 @@ def test_a_different_row_with_a_stored_id_refuses_its_whole_batch(spark, tmp_pat
     assert values(table.read(), "value", "unit") == [(1, None)]
 
 
-def test_publishing_again_refreshes_a_forecast_and_keeps_its_id(spark, tmp_path):
+def test_publishing_again_refreshes_exactly_equal_keys_and_keeps_their_ids(spark, tmp_path):
     def forecast(number, location, condition):
         names = ("forecast_id", "location_name", "forecast_timestamp", "weather_condition")
         return dict(zip(names, (uuid_of(number), location, START, condition)))
 
     table = DatabaseTable(spark, Database.embedded(spark, str(tmp_path)), FORECAST)
-    for rows in ([(1, "A", "Rain"), (2, "B", "Fog")], [(3, "A", None), (4, "C", "Clear")]):
+    for rows in ([(1, "A", "Rain"), (2, "B", "Fog")], [(3, "A", None), (4, "B ", "Clear")]):
         table.upsert(frame(spark, FORECAST.name, [forecast(*row) for row in rows]))
     assert values(table.read(), "forecast_id", "location_name", "weather_condition") == [
         (uuid_of(1), "A", None),
         (uuid_of(2), "B", "Fog"),
-        (uuid_of(4), "C", "Clear"),
+        (uuid_of(4), "B ", "Clear"),
     ]
 
 

@@ -30,6 +30,10 @@ def spark(tmp_path_factory):
                 f"-Dderby.stream.error.file={home}/derby.log"
             ),
             "spark.sql.shuffle.partitions": "8",
+            # On a few rows, clearing large pages and compiling stages cost more than the work.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
@@ -65,6 +69,7 @@ def landing(tmp_path) -> Path:
 def query_runs(request, spark, test_data, tmp_path_factory):
     """For each selected query and data set, a future of its result, plan and expected result."""
     session, queries = spark.newSession(), named_queries()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
     folders = {
         "sample": str(test_data / "sf0.01"),
         "awkward": write_awkward_snapshot(tmp_path_factory.mktemp("awkward")),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import GOLDEN, KeyIndex, as_lists, expand, offsets_of, segment_sums
@@ -83,18 +83,23 @@ def fit_language_model(
     n_tokens, n_distinct = vocabulary.agg(F.sum("n"), F.count("*")).first()
 
     levels = counts.select("key", level_of(F.col("n")).alias("level"))
-    n_entries, left_out = 0, 0
-    for level, n_grams in sorted(levels.groupBy("level").count().collect(), reverse=True):
-        if n_entries + level * n_grams > capacity(max_filter_bytes):
-            left_out = level
-            break
-        n_entries += level * n_grams
+    left_out, n_entries = _levels_that_fit(levels, F.col("level"), capacity(max_filter_bytes))
     pages = build_filter(levels.where(F.col("level") > left_out), n_entries)
     overflow = levels.where(F.col("level") <= left_out) if left_out else None
     shared = spark.sparkContext.broadcast(pages)
     return LanguageModel(order, shared, overflow, vocabulary, n_tokens or 0, n_distinct)
 
 
+def _levels_that_fit(levels: DataFrame, size: Column, room: int) -> tuple[int, int]:
+    """Fill ``room`` from the top ``level`` down: the first one left out or 0, and the room used."""
+    used = 0
+    for level, needed in sorted(levels.groupBy("level").agg(F.sum(size)).collect(), reverse=True):
+        if used + needed > room:
+            return level, used
+        used += needed
+    return 0, used
+
+
 def score_texts(
     docs: DataFrame, model: LanguageModel, smoothing: float = 50.0, added: float = 0.1
 ) -> DataFrame:
@@ -163,11 +168,13 @@ def unigram_scores(
     """The exact additive unigram baseline, as findings for :func:`~fieldlake.llm.frames.attach`.
 
     ``n_known`` counts a text's tokens that occurred in training, and ``base_score`` is the base-10
-    logarithm of its probability. The counts of the ``broadcast_words`` most frequent tokens go to
+    logarithm of its probability. The counts of up to ``broadcast_words`` frequent tokens go to
     every task. All other tokens are joined with the vocabulary, where none of them is hot.
     """
     spark = docs.sparkSession
-    frequent = model.vocabulary.orderBy(F.desc("n"), "key").limit(broadcast_words).toArrow()
+    levels = model.vocabulary.withColumn("level", level_of(F.col("n")))
+    left_out, _ = _levels_that_fit(levels, F.lit(1), broadcast_words)
+    frequent = levels.where(F.col("level") > left_out).toArrow()
     index = KeyIndex(frequent["key"].to_numpy().view(np.uint64))
     gains = np.append(np.log10(frequent["n"].to_numpy() / added + 1), 0.0)
 

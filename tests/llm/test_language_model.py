@@ -50,7 +50,7 @@ def test_the_filter_never_understates_a_level_and_rarely_overstates_it(spark):
     assert (probed > levels).mean() < 0.02
 
 
-@pytest.mark.parametrize("broadcast_words", [5, 500_000])
+@pytest.mark.parametrize("broadcast_words", [0, 40, 500_000])
 def test_the_baseline_equals_counting_in_a_dictionary(spark, model, broadcast_words):
     counts = Counter(token for text in TRAINING for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)

@@ -14,8 +14,9 @@ from fieldlake.llm.arrays import run_offsets, scaled, segment_sums
 from fieldlake.llm.frames import arrow_schema, as_batch, text_blocks, with_valid_text
 from fieldlake.llm.texts import Texts
 
-# A task combines this many keys before it sends them on.
-_KEYS_PER_FLUSH = 2_000_000
+# A task combines this many keys before it sends them on. That takes about a hundred bytes a key,
+# which a reused Python worker holds on to through all later stages.
+_KEYS_PER_FLUSH = 500_000
 # The key space is cut into one range for every so many bytes of text.
 _TEXT_BYTES_PER_RANGE = 4_000_000
 

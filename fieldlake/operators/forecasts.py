@@ -91,7 +91,7 @@ def accepted_elements(inspected: DataFrame) -> DataFrame:
 
 def forecast_history(responses: DataFrame) -> DataFrame:
     """Every forecast ever issued, with its payload, not only the latest for each target time."""
-    return _with_payload(accepted_elements(inspect_responses(responses))).distinct()
+    return _with_payload(accepted_elements(inspect_responses(responses.distinct())))
 
 
 def issued_values(responses: DataFrame) -> DataFrame:

@@ -77,6 +77,19 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each segment. They shuffle and compress better than an array column."""
+    parts = (offsets * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, parts)])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values that :func:`packed` was given, and the size of each segment."""
+    parts = column.to_pylist()
+    values = np.frombuffer(bytearray().join(parts), kind)
+    return values, np.fromiter(map(len, parts), np.int64, len(parts)) // values.itemsize
+
+
 class KeyIndex:
     """A hash table from distinct 64-bit keys to their positions, probed a whole array at a time."""
 

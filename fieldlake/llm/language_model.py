@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import GOLDEN, KeyIndex, as_lists, expand, offsets_of, segment_sums
 from fieldlake.llm.bloom import build_filter, capacity, expected_counts, level_of, probe_levels
 from fieldlake.llm.counting import count_hashes
-from fieldlake.llm.findings import ROW, ROW_SCHEMA, attach, keyed_texts
-from fieldlake.llm.frames import Workspace, annotate, derive_rows, private_name
+from fieldlake.llm.findings import ROW, attach, keyed_texts
+from fieldlake.llm.frames import Workspace, annotate
+from fieldlake.llm.lookups import with_all_levels
 from fieldlake.llm.texts import Texts, window_hashes
 
 _END = GOLDEN
@@ -67,7 +67,7 @@ def fit_language_model(
     """Count all n-grams of up to ``order`` tokens in all rows, repeated rows included.
 
     The filter grows with the corpus until it reaches ``max_filter_bytes``. Beyond that it takes the
-    most frequent levels, and the others stay in a table that scoring joins; none is dropped. The
+    most frequent levels, and the others stay in a table that scoring asks; none is dropped. The
     model of an empty table knows only the unknown token, and gives every text the score 0.
     """
     spark = docs.sparkSession
@@ -112,60 +112,37 @@ def score_texts(
     order, pages = model.order, model.pages
     total = model.n_tokens + added * (model.n_distinct + 1)
 
-    def compute(texts, joined=None):
+    def probe(texts):
         tokens = _Tokens(texts)
-        levels_of = _level_lookup(pages.value, joined)
-        counts = expected_counts(levels_of(tokens.grams(1)))
+        keys = [tokens.grams(size) * (tokens.place >= size - 1) for size in range(1, order + 1)]
+        levels = [probe_levels(pages.value, own) for own in keys]
+        sizes = (tokens.counts + 1) * order
+        return np.column_stack(keys).ravel(), np.column_stack(levels).ravel(), sizes
+
+    def finish(levels, sizes):
+        n_tokens, (_, place) = sizes // order - 1, expand(sizes // order)
+        counts = expected_counts(levels[::order])
         chance = np.minimum((counts + added) / total, 1.0)
         for size in range(2, order + 1):
-            context = np.roll(counts, 1) * tokens.complete(size)
+            context = np.roll(counts, 1) * (place >= size - 1)
             # No n-gram is more frequent than its parts, which hides most false positives.
-            probed = expected_counts(levels_of(tokens.grams(size)))
+            probed = expected_counts(levels[size - 1 :: order])
             counts = np.minimum(probed, np.minimum(counts, context))
             weight = smoothing * np.sqrt(np.maximum(context, 1.0))
             chance = (counts + weight * chance) / (context + weight)
-        score = segment_sums(np.log10(chance[tokens.scored]), tokens.offsets)
-        return {"n_tokens": tokens.counts, "score": score}
+        score = segment_sums(np.log10(chance[place > 0]), offsets_of(n_tokens))
+        return {"n_tokens": n_tokens, "score": score}
 
     schema = "n_tokens long, score double"
     if model.overflow is None:
-        return annotate(docs, compute, schema)
-    rare = private_name()
-    with_rare = attach(docs, _overflow_levels(docs, model).withColumnRenamed("levels", rare))
-    return annotate(with_rare, compute, schema, rare).drop(rare)
-
-
-def _overflow_levels(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row, the ``levels`` of its n-grams that are in the overflow table."""
-    order, pages = model.order, model.pages
-
-    def missing(texts, block):
-        tokens, sizes = _Tokens(texts), range(1, order + 1)
-        keys = np.concatenate([tokens.grams(size)[tokens.complete(size)] for size in sizes])
-        rows = np.concatenate([tokens.row[tokens.complete(size)] for size in sizes])
-        absent = probe_levels(pages.value, keys) == 0
-        owners = {name: block[name].take(rows[absent]) for name in ROW}
-        return {**owners, "key": keys[absent].view(np.int64)}
-
-    wanted = derive_rows(keyed_texts(docs), missing, f"{ROW_SCHEMA}, key long")
-    found = wanted.join(model.overflow, "key")
-    return found.groupBy(*ROW).agg(F.collect_set(F.struct("key", "level")).alias("levels"))
-
-
-def _level_lookup(pages: np.ndarray, joined):
-    """A function from keys to levels: from the filter, or from what was joined to the block."""
-    if joined is None:
-        return lambda keys: probe_levels(pages, keys)
-    rare = pc.list_flatten(joined)
-    known, first = np.unique(rare.field("key").to_numpy().view(np.uint64), return_index=True)
-    index, levels = KeyIndex(known), np.append(rare.field("level").to_numpy()[first], np.int32(0))
-    return lambda keys: np.maximum(probe_levels(pages, keys), levels[index.find(keys)])
+        return annotate(docs, lambda texts: finish(*probe(texts)[1:]), schema)
+    return attach(docs, with_all_levels(docs, model.overflow, probe, finish, schema))
 
 
 def unigram_scores(
     docs: DataFrame, model: LanguageModel, added: float = 0.1, broadcast_words: int = 500_000
 ) -> DataFrame:
-    """The exact additive unigram baseline, as findings for :func:`~fieldlake.llm.frames.attach`.
+    """The exact unigram baseline, as findings for :func:`~fieldlake.llm.findings.attach`.
 
     ``n_known`` counts a text's tokens that occurred in training, and ``base_score`` is the base-10
     logarithm of its probability. The counts of up to ``broadcast_words`` frequent tokens go to

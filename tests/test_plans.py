@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.catalogue import named_queries
+from fieldlake.operators.admission import file_violations, typed_records
 from fieldlake.operators.forecasts import issued_values
 from fieldlake.operators.joins import join_summary
 from fieldlake.plans.trusted import raw_to_trusted, refresh_touched
 from fieldlake.session import temporary_defaults
 from fieldlake.sources.folders import Scratch, Staging, shared_folder
-from fieldlake.sources.snapshot import warehouse_source
+from fieldlake.sources.snapshot import Snapshot, warehouse_source
 from fieldlake.weather.history import with_known_forecast
 from tests.compare import plan_of
 from tests.rows import CLOCK, START, at, element, frame, raw_frame, reading, response, values
@@ -161,3 +162,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
         assert scratch.save(spark.range(3)).count() == 3
         assert own.parent == shared and any(own.iterdir())
     assert shared.exists() and not own.exists()
+
+
+@pytest.mark.parametrize("check", [typed_records, file_violations])
+def test_the_jvm_can_compile_the_code_that_converts_cells(spark, test_data, check):
+    longest_compiled_method = 8000
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = check(Snapshot(session, test_data / "sf0.001").sensor_files)
+    code = session._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert 0 < max(sizes) < longest_compiled_method

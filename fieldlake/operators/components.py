@@ -20,8 +20,10 @@ def star_components(links: DataFrame, scratch: Scratch, edges_per_task: int = 1
     """
     ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     edges = scratch.save(links.select(*ends).where("high != low"))
-    edges = scratch.save(_flattened_in_tasks(edges, edges_per_task))
-    while not _are_stars(edges):
+    tasks = edges.count() // edges_per_task + 1
+    edges = scratch.save(_flattened_in_tasks(edges.coalesce(tasks), edges_per_task))
+    # Flattening leaves stars, so only those of different tasks can still touch.
+    while tasks > 1 and not _are_stars(edges):
         edges = scratch.save(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
@@ -53,8 +55,7 @@ def _flattened_in_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if held:
             yield flatten(held)
 
-    tasks = edges.count() // edges_per_task + 1
-    return edges.coalesce(tasks).mapInArrow(in_portions, edges.schema)
+    return edges.mapInArrow(in_portions, edges.schema)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -117,6 +117,11 @@ class Table:
         rows, midnight = self.stored(), F.col(self.spec.partition).cast("timestamp_ntz")
         return self._slices(rows, SLICE if SLICE in rows.columns else step_number(midnight, DAY))
 
+    def prepare(self) -> None:
+        """Do the catalog work of a first write ahead of it, while its rows are being computed."""
+        self.create()
+        self._definition()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         self._begin_writing()

@@ -72,7 +72,7 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty
     text has size 0 and no pieces. Every row is a document, so repeated rows and rows without
-    an id count too. The same input and ``seed`` give the same mix.
+    an id count too, and each is shuffled on its own. The same input and ``seed`` give the same mix.
     """
     spark = docs.sparkSession
     work = Workspace(spark)
@@ -185,7 +185,7 @@ def _block_pieces(placed: DataFrame, block_words: int, seed: int) -> DataFrame:
     copies = (
         placed.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *ROW))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *ROW, "copy"))
         .withColumn("part", F.col("epoch") * F.col("n_parts") + F.pmod("draw", "n_parts"))
     )
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), F.col("quota"))
@@ -193,7 +193,7 @@ def _block_pieces(placed: DataFrame, block_words: int, seed: int) -> DataFrame:
     block_start = F.col("block") * block_words
     begin = F.greatest(start, block_start)
     return (
-        _with_start(copies, order=["draw", *ROW])
+        _with_start(copies, order=["draw", *ROW, "copy"])
         .where("start < quota")
         .withColumn("block", F.explode(blocks))
         .withColumns(

@@ -91,3 +91,12 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(docs, mixture):
         return everything(mixed.pieces)
 
     assert pieces(0) == everything(mixture.pieces) != pieces(1)
+
+
+def test_repeated_rows_are_spread_over_the_mix_and_do_not_come_in_one_run(spark):
+    ids = [*range(1, 201), *[0] * 100]
+    docs = documents(spark, [prose(8, number) for number in ids], doc_id=ids, source=["web"] * 300)
+    pieces = mix_sources(docs, {"web": 1}).pieces.orderBy("slot", "place").collect()
+    order = [piece.doc_id for piece in pieces]
+    assert sorted(order) == sorted(ids)
+    assert all(15 < order[start : start + 100].count(0) < 50 for start in (0, 100, 200))

@@ -7,8 +7,8 @@ A join would shuffle a row for nearly every token, there and back. Here they tra
 2. Each range of the table answers the questions that stream past it, with a byte for each.
 3. The answers meet their portion, which noted where each one belongs. No text is shuffled.
 
-Within its range a key goes by a mark of 32 bits. As in the filter, a level is thus never too low. It
-is too high at most about once in 4,000 times.
+Within its range a key goes by a mark of 32 bits. As in the filter, a level is thus never too low.
+It is too high at most about once in 4,000 times.
 """
 
 from __future__ import annotations
@@ -54,9 +54,9 @@ def with_all_levels(
 ) -> DataFrame:
     """The findings ``schema`` of each distinct row, for :func:`~fieldlake.llm.findings.attach`.
 
-    ``table`` has the ``level`` of each ``key`` that ``probe`` does not know; a key that it lacks too
-    keeps the level 0. A task holds about ``portion_keys`` keys of texts, or ``range_keys`` of the
-    table, at a time. A longer text is a portion of its own.
+    ``table`` has the ``level`` of each ``key`` that ``probe`` does not know; a key that it lacks
+    too keeps the level 0. A task holds about ``portion_keys`` keys of texts, or ``range_keys`` of
+    the table, at a time. A longer text is a portion of its own.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -72,7 +72,7 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty
     text has size 0 and no pieces. Every row is a document, so repeated rows and rows without
-    an id count too, and each is shuffled on its own. The same input and ``seed`` give the same mix.
+    an id count too, each shuffled on its own. The same input and ``seed`` give the same mix.
     """
     spark = docs.sparkSession
     work = Workspace(spark)

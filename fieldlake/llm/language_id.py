@@ -6,21 +6,30 @@ C, with exclusion. The statistics are frozen after training, so all code lengths
 beforehand, and the language that codes a text in the fewest bits wins.
 
 A node of the trees is an n-gram packed into a number, last byte lowest, under a leading 1 bit.
+
+A tree is stored as cells of a key and its bits. A byte is charged 8 bits and the escape from each
+of its contexts, and each of its n-grams that the language knows gives back what it saves over the
+next shorter one. A code length is thus a sum over cells, which can be taken in any number of parts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlake.llm.arrays import KeyIndex, offsets_of, segment_sums
+from fieldlake.llm.arrays import KeyIndex, as_lists, offsets_of, run_offsets, segment_sums
 from fieldlake.llm.counting import gathered
-from fieldlake.llm.frames import annotate, text_blocks, with_valid_text
+from fieldlake.llm.findings import ROW, attach, keyed_texts
+from fieldlake.llm.frames import Workspace, annotate, private_name, text_blocks, with_valid_text
 from fieldlake.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -28,61 +37,86 @@ UNDETERMINED = "und"
 _MAX_ORDER = 5
 _GRAM_BITS = 8 * (_MAX_ORDER + 1)
 _MAX_LANGUAGES = 1 << 63 - _GRAM_BITS
+# Multiples of this add up to the same sum in any order, so shards do not disturb a tie.
+_BIT_STEP = 2.0**-30
 _SPACE = ord(" ")
 # Digits, punctuation and layout say little about a language, so they all read as a space.
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256))
 
 
+class _Shard:
+    """Some cells, as a sparse table for each of the ``languages`` that they belong to."""
+
+    def __init__(self, cells: pa.Table, order: int):
+        cells = cells.sort_by("language")
+        language, keys, bits = (cells[name].to_numpy() for name in ("language", "key", "bits"))
+        edges = run_offsets(language)
+        self.order, self.languages = order, language[edges[:-1]]
+        # The bits end with a zero, for keys that have no cell.
+        self.tables = [
+            (KeyIndex(keys[start:end].view(np.uint64)), np.append(bits[start:end], 0.0))
+            for start, end in pairwise(edges)
+        ]
+
+    def code_lengths(self, texts: Texts) -> np.ndarray:
+        """What these cells add to the bits of each text, with a column per language."""
+        grams, offsets = _grams(texts, self.order)
+        grams, gram_at = _distinct(grams)
+        nodes = [_node(grams, size) for size in range(1, self.order + 2)]
+        keys, key_at = _distinct(np.concatenate([*nodes, *(~(node >> 8) for node in nodes)]))
+        key_at = key_at.reshape(2 * len(nodes), len(grams))
+        bits = np.zeros((len(texts), len(self.tables)))
+        for column, (index, cell_bits) in enumerate(self.tables):
+            gram_bits = cell_bits[index.find(keys)][key_at].sum(axis=0)
+            bits[:, column] = segment_sums(gram_bits[gram_at], offsets)
+        return bits
+
+
 @dataclass(frozen=True)
 class LanguageTrees:
-    """The trees of all languages over one set of nodes, with a column per language."""
+    """The whole trees of all languages, in a table that is read a shard at a time."""
 
     languages: tuple[str, ...]
     order: int
-    nodes: KeyIndex
-    # The bits for a node's last byte after its others, and for an escape from it as a context.
-    # Both have a last row of zeros, for n-grams that are no node.
-    symbol_bits: np.ndarray
-    escape_bits: np.ndarray
+    # The ``bits`` and the ``shard`` of each ``language`` and ``key``.
+    cells: DataFrame
+    n_shards: int
     prior_bits: np.ndarray
 
+    def shards(self) -> Iterator[_Shard]:
+        for number in range(self.n_shards):
+            own = self.cells.where(F.col("shard") == number).drop("shard")
+            yield _Shard(own.toArrow(), self.order)
+
     def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits that each language needs for each text."""
-        grams, offsets = _grams(texts, self.order)
-        row = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        """The bits that each language needs for each text. It reads the table, so not in a task."""
         bits = np.zeros((len(texts), len(self.languages)))
-
-        def add(table: np.ndarray, nodes: np.ndarray) -> None:
-            bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-            for language, column in enumerate(table.T):
-                bits[:, language] += segment_sums(column[nodes], bounds)
-
-        for size in range(self.order + 1, 0, -1):
-            found = self.nodes.find(_node(grams, size))
-            add(self.symbol_bits, found)
-            grams, row = grams[found < 0], row[found < 0]
-            add(self.escape_bits, self.nodes.find(_node(grams, size) >> 8))
-        return bits + 8 * np.bincount(row, minlength=len(texts))[:, None]
+        for shard in self.shards():
+            bits[:, shard.languages] += shard.code_lengths(texts)
+        return bits
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_cells: int = 4_000_000) -> LanguageTrees:
     """Count the contexts of up to ``order`` bytes in every row whose ``lang`` is not null.
 
     Texts are put in lower case, and runs of ASCII non-letters become one space. Repeated rows count
-    as often as they occur. ``max_cells`` bounds nodes times languages, and with that the size of
-    the model. Where the counts exceed it, the trees end earlier along their rarest branches.
+    as often as they occur. Every count is kept. A shard has about ``max_cells`` n-grams and
+    contexts, which bounds what the tasks are sent. Scoring takes a pass over the corpus per shard,
+    with the same result.
     """
+    if max_cells < 1:
+        raise ValueError("max_cells must be positive")
     labelled = with_valid_text(docs.select("text", "lang").dropna(subset="lang"))
     known = dict(sorted(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()))
     if not 0 <= order <= _MAX_ORDER or len(known) > _MAX_LANGUAGES:
         raise ValueError(f"at most order {_MAX_ORDER} and {_MAX_LANGUAGES} languages are supported")
     languages, n_docs = tuple(known), np.array(list(known.values()), float)
 
-    share = F.col("n") / F.lit(n_docs.tolist()).cast("array<double>")[F.col("language")]
-    counts = _node_counts(labelled, languages, order)
-    kept = counts.orderBy(share.desc(), "node", "language").limit(max_cells // max(len(known), 1))
-    tables = _frozen(kept.toArrow(), len(languages), order)
-    return LanguageTrees(languages, order, *tables, np.log2(n_docs.sum() / n_docs))
+    with Workspace(docs.sparkSession) as work:
+        counts = work.save(_node_counts(labelled, languages, order))
+        cells = Workspace(docs.sparkSession).save(_cells(counts, order))
+    prior_bits = np.log2(n_docs.sum() / n_docs)
+    return LanguageTrees(languages, order, *_sharded(cells, max_cells), prior_bits)
 
 
 def identify_languages(docs: DataFrame, trees: LanguageTrees) -> DataFrame:
@@ -91,18 +125,52 @@ def identify_languages(docs: DataFrame, trees: LanguageTrees) -> DataFrame:
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
     with the score 0, and so is every text if no language was learned.
     """
-    names = np.array([*trees.languages, UNDETERMINED], object)
-
-    def compute(texts):
+    names, prior_bits = np.array([*trees.languages, UNDETERMINED], object), trees.prior_bits
+    work, shards = Workspace(docs.sparkSession), trees.shards()
+    shard, earlier, earlier_languages = next(shards), [], []
+    for number in range(trees.n_shards - 1):
+        earlier.append(work.save(_partial_bits(docs, shard, number)))
+        earlier_languages.extend(shard.languages)
+        shard = next(shards)
+
+    def compute(texts, earlier_bits=None):
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         lettered = np.asarray(pc.match_substring_regex(texts.column, r"\pL").fill_null(False))
-        if trees.languages:
-            bits = (trees.code_lengths(texts) + trees.prior_bits)[lettered]
+        if len(prior_bits):
+            bits = np.zeros((len(texts), len(prior_bits)))
+            bits[:, shard.languages] = shard.code_lengths(texts)
+            if earlier_languages:
+                parts = earlier_bits.flatten().to_numpy().reshape(len(texts), -1)
+                np.add.at(bits.T, earlier_languages, parts.T)
+            bits = (bits + prior_bits)[lettered]
             best[lettered] = bits.argmin(axis=1)
             score[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         return {"lang_pred": names[best], "score": score}
 
-    return annotate(docs, compute, "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    if not earlier:
+        return annotate(docs, compute, schema)
+    name, in_order = private_name(), F.flatten(F.sort_array(F.collect_set("part"))["bits"])
+    findings = reduce(DataFrame.union, earlier).groupBy(ROW).agg(in_order.alias(name))
+    return annotate(attach(docs, findings), compute, schema, name).drop(name)
+
+
+def _partial_bits(docs: DataFrame, shard: _Shard, number: int) -> DataFrame:
+    """Each row's ``part``: the number of a shard, and the ``bits`` for each of its languages."""
+
+    def compute(texts):
+        bits = shard.code_lengths(texts)
+        return {"bits": as_lists(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])}
+
+    scored = annotate(keyed_texts(docs), compute, "bits array<double>")
+    return scored.select(*ROW, F.struct(F.lit(number).alias("shard"), "bits").alias("part"))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the place of each key among them."""
+    ordered = np.sort(keys)
+    distinct = ordered[run_offsets(ordered)[:-1]]
+    return distinct, KeyIndex(distinct).find(keys)
 
 
 def _grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,38 +220,51 @@ def _node_counts(labelled: DataFrame, languages: tuple[str, ...], order: int) ->
     return nodes.groupBy("language", "node").agg(F.sum("sum(n)").alias("n"))
 
 
-def _frozen(table: pa.Table, n_languages: int, order: int):
-    """The index of all nodes and contexts, with their symbol bits and escape bits."""
-    counted = table["node"].to_numpy().view(np.uint64)
-    root = np.array([1], np.uint64)
-    levels = [root] + [counted[counted >> 8 * size == 1] for size in range(1, order + 2)]
-    for size in range(order + 1, 0, -1):
-        levels[size] = np.unique(levels[size])
-        shorter = levels[size - 1], levels[size] >> 8, _node(levels[size], size - 1)
-        levels[size - 1] = np.unique(np.concatenate(shorter))
-    index = KeyIndex(np.concatenate(levels))
-
-    shape = len(index.keys), n_languages
-    counts, totals, kinds, excluded = (np.zeros(shape) for _ in range(4))
-    symbol_bits, escape_bits = np.zeros(shape, order="F"), np.zeros(shape, order="F")
-    counts[index.find(counted), table["language"].to_numpy()] = table["n"].to_numpy()
-    for size in range(1, order + 2):
-        node, context = index.find(levels[size]), index.find(levels[size] >> 8)
-        suffix, seen = index.find(_node(levels[size], size - 1)), counts[node] > 0
-        np.add.at(totals, context, counts[node] + seen)
-        np.add.at(kinds, context, seen)
-        np.add.at(excluded, context, seen * (counts[suffix] if size > 1 else 1.0))
-
-        # After an escape, the shorter context leaves out the bytes that this one would have coded.
-        contexts = index.find(levels[size - 1])
-        below = totals[index.find(_node(levels[size - 1], size - 2))] if size > 1 else 256.0
-        escape = _bits(kinds[contexts], totals[contexts]) - _bits(below - excluded[contexts], below)
-        escape_bits[contexts] = escape
-        escaped = escape_bits[context] + (symbol_bits[suffix] if size > 1 else 8.0)
-        symbol_bits[node] = np.where(seen, _bits(counts[node], totals[context]), escaped)
-    return index, symbol_bits, escape_bits
-
-
-def _bits(part: np.ndarray, whole: np.ndarray | float) -> np.ndarray:
-    """The code length of a share of a count. A context that was never seen costs nothing."""
-    return np.log2(np.maximum(whole, 1)) - np.log2(np.maximum(part, 1))
+def _cells(counts: DataFrame, order: int) -> DataFrame:
+    """The ``bits`` of each ``language`` and ``key``: a node, or the complement of a context."""
+    node, n, total = F.col("node"), F.col("n"), F.col("total")
+    # No more than 256 nodes share a context.
+    siblings = Window.partitionBy("language", "context")
+    nodes = counts.withColumn("context", F.shiftright(node, 8))
+    nodes = nodes.withColumn("total", F.sum(n + 1).over(siblings))
+
+    tops = [256**size for size in range(order, -1, -1)]
+    suffix = F.coalesce(*(F.when(node >= 256 * top, node % top + top) for top in tops))
+    shorter = nodes.selectExpr("language", "node AS suffix", "n AS n_below", "total AS below")
+    nodes = nodes.withColumn("suffix", suffix).join(shorter, ["language", "suffix"], "left")
+    # Below the empty context all bytes are equally likely.
+    n_below, below = F.coalesce("n_below", F.lit(1)), F.coalesce("below", F.lit(256))
+
+    # After an escape, the shorter context leaves out the bytes that this one would have coded.
+    kinds, excluded = F.count("*").over(siblings), F.sum(n_below).over(siblings)
+    nodes = nodes.withColumn("escape", _bits(kinds, total) - _bits(below - excluded, below))
+    nodes = nodes.withColumn("is_first", node == F.min(node).over(siblings))
+
+    def cell(key: Column, bits: Column) -> Column:
+        return F.struct(key.alias("key"), (F.rint(bits / _BIT_STEP) * _BIT_STEP).alias("bits"))
+
+    symbol = cell(node, _bits(n, total) - _bits(n_below, below) - F.col("escape"))
+    plain = F.when(F.col("context") == 1, 8).otherwise(0)
+    escape = cell(F.bitwise_not("context"), F.col("escape") + plain)
+    own = F.when(F.col("is_first"), F.array(symbol, escape)).otherwise(F.array(symbol))
+    return nodes.select("language", F.inline(own))
+
+
+def _sharded(cells: DataFrame, max_cells: int) -> tuple[DataFrame, int]:
+    """The cells with their ``shard``, and the number of shards.
+
+    Languages fill the shards one after another. One that crosses a border is split by a hash.
+    """
+    counted = dict(cells.groupBy("language").count().collect())
+    sizes = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+    start, size = (
+        F.lit(values).cast("array<long>")[F.col("language")]
+        for values in (offsets_of(sizes).tolist(), sizes)
+    )
+    shard = F.floor((start + F.pmod(F.xxhash64("key"), size)) / max_cells)
+    return cells.withColumn("shard", shard), max(1, math.ceil(sum(sizes) / max_cells))
+
+
+def _bits(part: Column, whole: Column) -> Column:
+    """The code length of a share of a count."""
+    return F.log2(whole) - F.log2(F.greatest(part, F.lit(1)))

@@ -56,8 +56,25 @@ def test_code_lengths_equal_coding_byte_by_byte(spark, order):
         assert bits == pytest.approx([coded_plainly(text, TEXTS[n::3], order) for n in range(3)])
 
 
+def test_shards_smaller_than_a_language_change_no_code_length_and_no_score(spark):
+    lone = prose(40, 99, ["zu", "xe", "qo", "vy", "ta"])
+    training = documents(spark, [*TEXTS, lone, lone], lang=[*LANGUAGES, "dd", "ee"])
+    whole, sharded = fit_languages(training), fit_languages(training, max_cells=250)
+    texts = ["ta", "ro", "zuxe", "unheard-of ещё 字", "", *TEXTS[:3]]
+    known = [*(TEXTS[n::3] for n in range(3)), [lone], [lone]]
+    for text, bits in zip(texts, sharded.code_lengths(Texts(pa.array(texts)))):
+        assert bits == pytest.approx([coded_plainly(text, own, 3) for own in known])
+
+    docs = documents(spark, [*texts, None])
+    docs = docs.union(docs)
+    assert sharded.n_shards > len(known)
+    assert in_id_order(identify_languages(docs, sharded)) == in_id_order(
+        identify_languages(docs, whole)
+    )
+
+
 @pytest.mark.parametrize("max_cells", [4_000_000, 450])
-def test_new_texts_get_their_language_even_from_pruned_trees(spark, max_cells):
+def test_new_texts_get_their_language_even_from_sharded_trees(spark, max_cells):
     training = documents(spark, [*TEXTS, "unlabelled", None], lang=[*LANGUAGES, None, "aa"])
     texts = [prose(8, -number - 1, SYLLABLES[name]) for number, name in enumerate(LANGUAGES)]
     docs = documents(spark, [*texts, None, "", "12 + 3 — 🙂"])

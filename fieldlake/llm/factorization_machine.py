@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
-from fieldlake.llm.arrays import expand, offsets_of, segment_sums, sigmoid
+from fieldlake.llm.arrays import offsets_of, segment_sums, sigmoid
 
 
 @dataclass(frozen=True)
@@ -18,11 +20,13 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        sizes = self.offsets[rows + 1] - self.offsets[rows]
-        owner, step = expand(sizes)
-        entries = self.offsets[rows][owner] + step
-        return SparseRows(offsets_of(sizes), self.columns[entries], self.values[entries])
+    def compacted(self, n_columns: int) -> tuple[np.ndarray, SparseRows]:
+        """The columns in use, and the rows with those columns numbered from zero."""
+        is_used, numbers = np.zeros(n_columns, bool), np.empty(n_columns, np.int64)
+        is_used[self.columns] = True
+        used = np.flatnonzero(is_used)
+        numbers[used] = np.arange(len(used))
+        return used, SparseRows(self.offsets, numbers.take(self.columns), self.values)
 
     def per_entry(self, row_values: np.ndarray) -> np.ndarray:
         return np.repeat(row_values, np.diff(self.offsets), axis=0)
@@ -32,6 +36,33 @@ class SparseRows:
         return self.values / self.per_entry(np.sqrt(segment_sums(self.values**2, self.offsets)))
 
 
+class StoredRows:
+    """Sparse rows in a file, in the order of their keys, so that memory holds only a batch.
+
+    ``rows`` gives a key, the bytes of the 32-bit columns and those of the 32-bit values for each.
+    """
+
+    def __init__(self, file: BinaryIO, rows: Iterable[tuple[int, bytes, bytes]]):
+        self._file, self._places = file, []
+        for key, columns, values in rows:
+            self._places.append((key, file.tell(), len(columns)))
+            file.write(columns + values)
+        self._places.sort()
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        columns, values = [], []
+        for row in rows:
+            _, start, size = self._places[row]
+            self._file.seek(start)
+            columns.append(np.frombuffer(self._file.read(size), np.int32))
+            values.append(np.frombuffer(self._file.read(size), np.float32))
+        offsets = offsets_of(list(map(len, columns)))
+        return SparseRows(offsets, np.concatenate(columns), np.concatenate(values))
+
+
 @dataclass
 class FactorizationMachine:
     """The logit is ``bias + sum(w[i] x[i]) + sum(<v[i], v[j]> u[i] u[j] for i < j)``.
@@ -50,21 +81,28 @@ class FactorizationMachine:
         """The gradient of the summed log loss: for the bias, and for weights beside factors."""
         logits, slopes = self._forward(rows)
         errors = sigmoid(logits) - labels
-        entries = np.column_stack([rows.values, slopes]) * rows.per_entry(errors)[:, None]
-        sums = [np.bincount(rows.columns, part, len(self.weights)) for part in entries.T]
-        return errors.sum(), np.column_stack(sums)
+        shares, size = rows.per_entry(errors), len(self.weights)
+        sums = [np.bincount(rows.columns, part * shares, size) for part in (rows.values, *slopes)]
+        return errors.sum(), np.array(sums).T
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logits, and their derivatives by each entry's factors, in time linear in the rows."""
-        unit = rows.unit_values()[:, None]
-        parts = self.factors[rows.columns] * unit
-        partners = rows.per_entry(segment_sums(parts, rows.offsets)) - parts
-        shares = self.weights[rows.columns] * rows.values + (parts * partners).sum(axis=1) / 2
-        return self.bias + segment_sums(shares, rows.offsets), partners * unit
+        unit, slopes = rows.unit_values(), []
+        shares = 2 * self.weights.take(rows.columns) * rows.values
+        for factor in self.factors.T:
+            parts = factor.take(rows.columns)
+            parts *= unit
+            partners = rows.per_entry(segment_sums(parts, rows.offsets))
+            partners -= parts
+            parts *= partners
+            shares += parts
+            partners *= unit
+            slopes.append(partners)
+        return self.bias + segment_sums(shares, rows.offsets) / 2, slopes
 
 
 def train(
-    rows: SparseRows,
+    rows: StoredRows,
     labels: np.ndarray,
     n_columns: int,
     rank: int = 4,
@@ -78,23 +116,48 @@ def train(
     """Minimise the log loss by proximal AdaGrad on random batches.
 
     The loss is summed over all rows. ``lasso`` weighs the absolute weights against it, which sets
-    those of idle columns to zero, and ``factor_ridge`` weighs half the squared factors.
+    those of idle columns to zero, and ``factor_ridge`` weighs half the squared factors. A step
+    touches only the columns of its batch; the others pay their penalties when they are next used.
     """
     random = np.random.default_rng(seed)
-    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    parameters = np.column_stack([np.zeros(n_columns), random.normal(0, 0.1, (n_columns, rank))])
-    machine = FactorizationMachine(prior, parameters[:, 0], parameters[:, 1:])
-    bias_history, history = 1.0, np.full(parameters.shape, 1e-2)
-    batch_rows = min(batch_rows, len(rows))
-    for _ in range(steps if len(rows) else 0):
-        batch = random.choice(len(rows), batch_rows, replace=False)
-        bias_slope, slopes = machine.gradients(rows.take(batch), labels[batch])
+    bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    parameters = [np.zeros(n_columns), *random.normal(0, 0.1, (n_columns, rank)).T.copy()]
+    bias_history, history = 1.0, np.full((rank + 1, n_columns), 1e-2)
+    batch_rows, steps = min(batch_rows, len(rows)), steps if len(rows) else 0
+    share, paid = rate * batch_rows / max(len(rows), 1), np.zeros(n_columns)
+
+    def penalised(columns: np.ndarray, step: int) -> np.ndarray:
+        """The weights and the factors of some columns, after the penalties of all earlier steps."""
+        owed = step - paid.take(columns)
+        own = np.array([values.take(columns) for values in parameters])
+        limit = lasso * share * owed / np.sqrt(history[0].take(columns))
+        own[0] -= np.clip(own[0], -limit, limit)
+        for factor, squares in zip(own[1:], history[1:]):
+            factor *= (1 + factor_ridge * share / np.sqrt(squares.take(columns))) ** -owed
+        return own
+
+    is_trained = np.zeros(n_columns, bool)
+    for step, batch in zip(range(steps), _batches(len(rows), batch_rows, random)):
+        used, examples = rows.take(batch).compacted(n_columns)
+        own = penalised(used, step)
+        machine = FactorizationMachine(bias, own[0], own[1:].T)
+        bias_slope, slopes = machine.gradients(examples, labels[batch])
         bias_history += bias_slope**2
-        history += slopes**2
-        machine.bias -= rate * bias_slope / np.sqrt(bias_history)
-        step = rate / np.sqrt(history)
-        parameters -= step * slopes
-        penalty = step * batch_rows / len(rows)
-        machine.weights -= np.clip(machine.weights, -lasso * penalty[:, 0], lasso * penalty[:, 0])
-        machine.factors /= 1 + factor_ridge * penalty[:, 1:]
-    return machine
+        bias -= rate * bias_slope / np.sqrt(bias_history)
+        for values, squares, current, slope in zip(parameters, history, own, slopes.T):
+            squares[used] = total = squares.take(used) + slope**2
+            values[used] = current - rate * slope / np.sqrt(total)
+        paid[used], is_trained[used] = step, True
+    # The random start of a column that no batch has used would only add noise.
+    own = penalised(np.arange(n_columns), steps) * is_trained
+    return FactorizationMachine(bias, own[0], own[1:].T)
+
+
+def _batches(n_rows: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Shuffled passes over all rows, so that no rare column waits until the lasso has erased it."""
+    waiting = np.zeros(0, np.int64)
+    while True:
+        if len(waiting) < size:
+            waiting = np.append(waiting, random.permutation(n_rows))
+        yield waiting[:size]
+        waiting = waiting[size:]

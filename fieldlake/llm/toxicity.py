@@ -7,21 +7,24 @@ as an insult beside the name of a group.
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.llm.arrays import KeyIndex, as_lists, run_offsets, salted
+from fieldlake.llm.arrays import KeyIndex, packed, run_offsets, salted, scaled
 from fieldlake.llm.counting import count_hashes
-from fieldlake.llm.factorization_machine import FactorizationMachine, SparseRows, train
+from fieldlake.llm.factorization_machine import FactorizationMachine, SparseRows, StoredRows, train
 from fieldlake.llm.frames import Workspace, annotate, clean_labels
 from fieldlake.llm.texts import ALPHANUMERIC, LOW_BYTES, Texts
 
 _STEM_BYTES = (4, 5, 6, 7)
 # A term is the upper part of a hash. The lower bits are left free for a row number or a label.
 _FREE_BITS = 20
+# Terms without a column of their own share the first so many columns, by their hash.
+_BUCKETS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_rows`` documents with a ``label`` in ``labels``, where 1 means toxic.
 
-    The sample is chosen by a hash of the id. Spark counts all its terms, and the model takes the
-    ``telling_terms`` most typical of toxic texts. It adds the ``frequent_terms``, which may say
-    nothing alone but something in a pair. So training holds at most ``max_rows`` times that many
-    values, however long the texts are. ``training`` goes to :func:`~.factorization_machine.train`.
+    The sample is chosen by a hash of the id. Every term has a weight and factors, in a fixed table
+    of hash buckets. The ``telling_terms`` most typical of toxic texts and the ``frequent_terms``
+    get columns of their own, since a collision would cost them most. The encoded sample waits in a
+    temporary file, so training holds one batch at a time. ``training`` goes to
+    :func:`~.factorization_machine.train`.
 
     Null labels and ids are ignored, and an id counts once. Without any labels all scores are 0.5.
     """
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, tempfile.TemporaryFile() as file:
         sample = work.save(_labelled_sample(docs, labels, max_rows))
         chosen = _chosen_terms(sample, telling_terms, frequent_terms, work)
         terms = KeyIndex(chosen)
@@ -55,21 +59,21 @@ def fit_toxicity(
         def encode(texts):
             rows = _encoded(texts, terms)
             return {
-                "columns": as_lists(rows.columns, rows.offsets),
-                "values": as_lists(rows.values, rows.offsets),
+                "columns": packed(rows.columns, rows.offsets),
+                "values": packed(rows.values, rows.offsets),
             }
 
-        encoded = annotate(sample, encode, "columns array<int>, values array<float>")
-        table = encoded.drop("text").toArrow().sort_by("doc_id")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(*map(np.asarray, (columns.offsets, columns.values, values.values)))
-    return ToxicityModel(terms, train(rows, table["label"].to_numpy(), len(chosen), **training))
+        encoded = annotate(sample, encode, "columns binary, values binary")
+        encoded = work.save(encoded.select("doc_id", "columns", "values"))
+        rows = StoredRows(file, encoded.toLocalIterator())
+        targets = sample.drop("text").toArrow().sort_by("doc_id")["label"].to_numpy()
+        return ToxicityModel(terms, train(rows, targets, _BUCKETS + len(chosen), **training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic.
 
-    A text without known terms, which includes null and empty ones, gets the model's base rate.
+    A text without terms, which includes null and empty ones, gets the model's base rate.
     """
 
     def compute(texts):
@@ -98,11 +102,11 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encoded(texts: Texts, terms: KeyIndex) -> SparseRows:
-    """Each text's known terms, valued at the logarithm of one more than their count."""
+    """The columns of each text's terms, valued at the logarithm of one more than their count."""
     rows, occurrences = _terms(texts)
-    columns = terms.find(occurrences)
-    known = columns >= 0
-    cells, counts = np.unique(rows[known] << 32 | columns[known], return_counts=True)
+    own = terms.find(occurrences)
+    columns = np.where(own >= 0, _BUCKETS + own, scaled(occurrences, _BUCKETS))
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
     return SparseRows(offsets, cells.astype(np.int32), np.log1p(counts).astype(np.float32))
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -50,6 +51,34 @@ def test_factors_learn_pairs_of_terms_that_say_nothing_alone(spark):
     assert held_out_accuracy(rank=0) <= 0.65
 
 
+def test_pairs_are_learned_among_thousands_of_other_words(spark):
+    # Made-up abuse of made-up groups. No group is frequent, and none says anything alone.
+    rng = random.Random(4)
+
+    def words(count, size):
+        return ["".join(rng.choices(ascii_lowercase, k=size)) for _ in range(count)]
+
+    groups, common, rare = words(40, 8), words(40, 8), words(3000, 8)
+    chosen = [(rng.randrange(2), rng.randrange(40)) for _ in range(6000)]
+    texts = [
+        " ".join([*rng.sample(common, 2), *rng.sample(rare, 2), ("vile", "foul")[side], groups[n]])
+        for side, n in chosen
+    ]
+    docs, toxic = documents(spark, texts), [int(side == n % 2) for side, n in chosen]
+    model = fit_toxicity(docs, labels(spark, toxic[:5000]))
+    scored = in_id_order(score_toxicity(docs, model))[5000:]
+    assert np.mean([(row.score > 0.5) == toxic[row.doc_id] for row in scored]) >= 0.95
+
+
+def test_every_one_of_thousands_of_insults_counts(spark):
+    # Made-up words, every other one of which stands for an insult.
+    rng = random.Random(5)
+    words = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(4000)]
+    model = fit_toxicity(documents(spark, words * 2), labels(spark, [0, 1] * 4000))
+    scored = in_id_order(score_toxicity(documents(spark, words), model))
+    assert [row.score > 0.5 for row in scored] == [False, True] * 2000
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, ["some words", None])
     scored = score_toxicity(docs, fit_toxicity(docs, labels(spark, [None])))

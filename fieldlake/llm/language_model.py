@@ -55,6 +55,8 @@ class LanguageModel:
     # The filter, and the ``key`` and ``level`` of the rare n-grams that it had no room for.
     pages: Broadcast
     overflow: DataFrame | None
+    # The highest level in ``overflow``, or 0. Every n-gram in the filter has a higher one.
+    left_out: int
     # The exact count ``n`` of every token's ``key``, with the sum and the number of these counts.
     vocabulary: DataFrame
     n_tokens: int
@@ -87,7 +89,7 @@ def fit_language_model(
     pages = build_filter(levels.where(F.col("level") > left_out), n_entries)
     overflow = levels.where(F.col("level") <= left_out) if left_out else None
     shared = spark.sparkContext.broadcast(pages)
-    return LanguageModel(order, shared, overflow, vocabulary, n_tokens or 0, n_distinct)
+    return LanguageModel(order, shared, overflow, left_out, vocabulary, n_tokens or 0, n_distinct)
 
 
 def _levels_that_fit(levels: DataFrame, size: Column, room: int) -> tuple[int, int]:
@@ -109,15 +111,17 @@ def score_texts(
     ones in the manner of Witten and Bell. The weight of the shorter one is the number of distinct
     successors of the context, which Heaps' law puts at ``smoothing * sqrt(count)``.
     """
-    order, pages = model.order, model.pages
+    order, pages, left_out = model.order, model.pages, model.left_out
     total = model.n_tokens + added * (model.n_distinct + 1)
 
     def probe(texts):
         tokens = _Tokens(texts)
         keys = [tokens.grams(size) * (tokens.place >= size - 1) for size in range(1, order + 1)]
-        levels = [probe_levels(pages.value, own) for own in keys]
+        levels = np.column_stack([probe_levels(pages.value, own) for own in keys]).ravel()
+        # A level this low is a false positive, and the true one may be higher: ask the table.
+        levels[levels <= left_out] = 0
         sizes = (tokens.counts + 1) * order
-        return np.column_stack(keys).ravel(), np.column_stack(levels).ravel(), sizes
+        return np.column_stack(keys).ravel(), levels, sizes
 
     def finish(levels, sizes):
         n_tokens, (_, place) = sizes // order - 1, expand(sizes // order)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,15 @@ def test_scores_follow_the_quantised_counts_whatever_fits_the_filter(spark, max_
     assert scores == pytest.approx(list(map(scored_plainly, texts)), rel=tolerance)
 
 
+def test_a_false_positive_does_not_hide_the_count_of_an_overflowed_gram(spark):
+    exact = fit_language_model(documents(spark, TRAINING), 2, max_filter_bytes=0)
+    # A filter made up for the test, in which every overflowed n-gram is a false positive.
+    pages = build_filter(exact.overflow.selectExpr("key", "1 AS level"), 1_000_000)
+    misled = replace(exact, pages=spark.sparkContext.broadcast(pages))
+    docs = documents(spark, [phrased(1), phrased(-1000)])
+    assert in_id_order(score_texts(docs, misled)) == in_id_order(score_texts(docs, exact))
+
+
 def test_word_order_counts_in_new_texts(spark, model):
     fluent = phrased(-1000)
     shuffled = " ".join(random.Random(6).sample(fluent.split(), 150))

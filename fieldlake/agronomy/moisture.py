@@ -11,7 +11,7 @@ from fieldlake.metrics import SOIL_MOISTURE
 from fieldlake.operators.components import connected_components
 from fieldlake.operators.joins import join_summary
 from fieldlake.operators.records import records_with
-from fieldlake.operators.spatial import CROWDED_SITES, SiteGrid, located
+from fieldlake.operators.spatial import CROWDED_SITES, SiteGrid, distance_order, located
 from fieldlake.schemas import FIELD_DAY
 from fieldlake.sources.folders import Scratch
 
@@ -130,9 +130,8 @@ def estimate_unsensed(
     weight = F.greatest(distance, F.lit(_MIN_DISTANCE_KM)) ** -2
     weighted = F.sum(moisture * weight) / F.sum(weight)
     estimate = F.least(F.greatest(weighted, F.min(moisture)), F.max(moisture))
-    # Distances that differ by less than a micrometre differ only by rounding, and count as a tie.
     estimates = (
-        first_few(offers, F.rint(distance * 1e9), "field_id")
+        first_few(offers, distance_order(), "field_id")
         .groupBy(site_day)
         .agg(F.count("*").cast("int").alias("donors"), estimate.alias("soil_moisture_pct"))
     )

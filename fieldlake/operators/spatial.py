@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.geo import AXES, arc_of_chord, chord, chord_of_arc, cube_of, point_of
 from fieldlake.operators.joins import join_summary
+from fieldlake.session import spread
 
 CROWDED_SITES = 32
 
@@ -36,6 +37,11 @@ def located(registry: DataFrame) -> DataFrame:
     )
 
 
+def distance_order() -> Column:
+    """Sorts by ``distance_km``. Less than a micrometre is only rounding, and counts as a tie."""
+    return F.rint(F.col("distance_km") * 1e9)
+
+
 class _Area(NamedTuple):
     """Some sites, and how many levels of cubes lie between them and the top one."""
 
@@ -102,18 +108,30 @@ class SiteGrid:
         return per_site.agg(nodes.alias("nodes"), name.alias("neighbourhood"))
 
     def nearest(self, probes: DataFrame, count: int) -> DataFrame:
-        """For each probe, at least its ``count`` nearest sites within the radius, and all ties.
+        """For each probe, its ``count`` nearest sites within the radius, and all ties.
 
         Probes have ``site`` and ``point``, and are answered for every group of ``by``. Gives
         ``by``, ``site``, ``near_site`` and ``distance_km``.
+
+        A few probes make many pairs, so the pairs are shuffled before they are ranked. Spark then
+        sizes the sorting tasks by the pairs; otherwise it would sort them where they are made.
         """
-        return reduce(DataFrame.unionByName, (self._nearest(probes, count, a) for a in self._areas))
+        probes = spread(probes.select("site", "point").distinct())
+        found = (self._nearest(probes, count, area) for area in self._areas)
+        place = F.rank().over(Window.partitionBy("site", *self.by).orderBy(distance_order()))
+        return (
+            reduce(DataFrame.unionByName, found)
+            .repartition("site", *self.by)
+            .withColumn("place", place)
+            .where(F.col("place") <= count)
+            .drop("place")
+        )
 
     def _nearest(self, probes: DataFrame, count: int, area: _Area) -> DataFrame:
         per_probe = Window.partitionBy("site", *self.by)
         sites_so_far = F.sum("sites").over(per_probe.orderBy("farthest"))
         enough_within = F.min(F.when(F.col("so_far") >= count, F.col("farthest"))).over(per_probe)
-        open_nodes = self._entered(probes.select("site", "point").distinct())
+        open_nodes = self._entered(probes)
         for level in range(1, area.depth + 1):
             open_nodes = (
                 self._opened(open_nodes, area, level)
@@ -189,9 +207,9 @@ class SiteGrid:
         """Replace each node by its children within reach, with bounds on their sites' distance."""
         known = [name for name in self.by if name in open_nodes.columns]
         probes = open_nodes.select(*known, "site", "point", F.col("node").alias("parent"))
-        distance, spread = chord(F.col("point"), F.col("centre")), F.col("spread")
+        distance, extent = chord(F.col("point"), F.col("centre")), F.col("spread")
         return (
             join_summary(probes, self._nodes(area, level), [*known, "parent"])
-            .withColumns({"nearest": distance - spread, "farthest": distance + spread})
+            .withColumns({"nearest": distance - extent, "farthest": distance + extent})
             .where(F.col("nearest") <= self.reach)
         )

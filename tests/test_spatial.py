@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from fieldlake.expected import expected_sql
 from fieldlake.operators.spatial import SiteGrid, located
 from fieldlake.quality.neighbours import neighbour_check
 from fieldlake.sources.snapshot import Snapshot
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.rows import at, frame, raw_frame, reading, values, write_snapshot
 
 
@@ -66,6 +67,15 @@ def test_a_crowd_is_searched_without_pairing_its_sites(spark, scratch):
     assert grid.nearest(sites, 3).count() <= 100 * len(crowd)
 
 
+def test_pairs_are_shuffled_before_they_are_sorted_and_only_the_nearest_go_on(spark, scratch):
+    row = [field(str(n), 0.0, n / 128) for n in range(-6, 7)]
+    sites = scratch.save(located(frame(spark, "field_registry", row)))
+    near = SiteGrid(sites, 15).nearest(sites.where("field_id = '0'"), 2)
+
+    assert re.search(r"(?s)Sort .*Exchange hashpartitioning\(site.*Join", plan_of(near))
+    assert values(near, "near_site") == ["0.0,-0.0078125", "0.0,0.0", "0.0,0.0078125"]
+
+
 def test_a_zone_follows_a_chain_across_many_regions(spark, scratch):
     registry = [field(f"F{n:04d}", 0.0, n * 0.08) for n in range(700) if n != 500]
     readings = [reading("soil_moisture", 10, field=entry["field_id"]) for entry in registry]

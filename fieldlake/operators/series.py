@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import floor_time, step_number
-from fieldlake.session import spread
+from fieldlake.session import sorting_tasks, spread
 
 SLICE_SETTING = "spark.fieldlake.series.sliceMinutes"
 DEFAULT_SLICE_MINUTES = 60
@@ -84,9 +84,13 @@ def find_runs(
     A pause longer than ``max_gap`` also ends a run. Gives the keys, ``same``, ``started_at``,
     ``ended_at`` and the ``totals``. A series has one point per ``event_timestamp``. ``keep``
     filters the result, as early as possible.
+
+    Points compress so well that Spark, going by shuffled bytes, would have one task sort and group
+    millions of them. So the number of tasks is set from the size of their source.
     """
-    time = F.col("event_timestamp")
-    in_slice, across_slices = _in_order(["slice", *keys]), _in_order(["inside", *keys])
+    time, tasks = F.col("event_timestamp"), sorting_tasks(points)
+    sliced, whole = ["slice", *keys], ["inside", *keys]
+    in_slice, across_slices = _in_order(sliced), _in_order(whole)
     keep = F.lit(True) if keep is None else keep
 
     def continues(order: WindowSpec) -> Column:
@@ -98,14 +102,16 @@ def find_runs(
 
     spans = (
         with_slice(points, "event_timestamp")
+        .repartition(tasks, *sliced)
         .withColumns({"started_at": time, "ended_at": time})
         .withColumn("inside", _slice_unless_near_edge(in_slice, 1))
     )
+    piece_totals = {**totals, "inside": if_all_inside}
     pieces = _join_spans(
-        spans, ["slice", *keys], continues(in_slice), {**totals, "inside": if_all_inside}, same
-    ).where(_at_edge() | keep)
+        spans, sliced, continues(in_slice), piece_totals, same, keep=_at_edge() | keep
+    ).repartition(tasks, *whole)
     crosses = continues(across_slices) & (F.col("slice") != F.lag("slice").over(across_slices))
-    return _join_spans(pieces, ["inside", *keys], crosses, totals, same).where(keep).drop("inside")
+    return _join_spans(pieces, whole, crosses, totals, same, keep=keep).drop("inside")
 
 
 def find_bursts(
@@ -176,14 +182,26 @@ def _combined(totals: Totals) -> list[Column]:
 
 
 def _join_spans(
-    spans: DataFrame, keys: Sequence[str], continues: Column, totals: Totals, *constant: str
+    spans: DataFrame,
+    keys: Sequence[str],
+    continues: Column,
+    totals: Totals,
+    *constant: str,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Join each span that ``continues`` to the one before it."""
+    """Join each span that ``continues`` to the one before it, and filter the result by ``keep``.
+
+    A span that joins no other is judged as it is, so an unwanted one takes no room as a group.
+    """
+    keep = F.lit(True) if keep is None else keep
     so_far = _in_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    alone = (F.col("starts") == 1) & (F.lead("starts", 1, 1).over(_in_order(keys)) == 1)
     return (
         spans.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("run", F.sum("starts").over(so_far))
+        .withColumns({"run": F.sum("starts").over(so_far), "alone": alone})
+        .where(~F.col("alone") | keep)
         .groupBy(*keys, "run", *constant)
         .agg(*_combined({"started_at": F.min, "ended_at": F.max, **totals}))
+        .where(keep)
         .drop("run")
     )

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 _REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# Of Spark's estimate, which counts compressed bytes. Sorted and grouped, rows take far more.
+_BYTES_PER_SORTING_TASK = 16 << 20
+
+# Joins and tables without statistics give estimates beyond this, whatever their size.
+_LARGEST_TRUSTED_ESTIMATE = 1 << 38
+
 # None of these changes a result.
 DEFAULTS = {
     # Split a hot join key even if a later aggregate then needs a shuffle of its own.
@@ -91,9 +97,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply. Spark would size tasks by what they are now."""
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(_shuffle_tasks(rows.sparkSession))
+
+
+def sorting_tasks(rows: DataFrame) -> int:
+    """So many tasks that the share of ``rows`` in each does not grow with their source.
+
+    Without a believable estimate of their size, the session's shuffle partitions decide.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size > _LARGEST_TRUSTED_ESTIMATE:
+        return _shuffle_tasks(spark)
+    return max(size // _BYTES_PER_SORTING_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

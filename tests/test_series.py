@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -17,6 +18,7 @@ from fieldlake.operators.series import (
     find_runs,
     with_neighbours,
 )
+from tests.compare import plan_of
 from tests.rows import START, at, everything, frame, values
 
 POINT = "key string, event_timestamp timestamp_ntz, value int"
@@ -84,6 +86,26 @@ def test_runs(spark, any_slice_length, max_gap):
     )
 
 
+@pytest.mark.parametrize("lengths", [(1,), (2, 4, 5)])
+def test_runs_are_filtered_as_wholes(spark, lengths):
+    series, keep = random_series(2), F.col("points").isin(*lengths)
+    runs = find_runs(points_of(spark, series), ["key"], "value", {"points": F.sum}, keep=keep)
+    expected = spans_of(series, lambda a, b: a[1] == b[1])
+    assert values(runs, *SPAN) == [span for span in expected if span[-1] in lengths]
+
+
+def test_ten_times_the_points_are_sorted_by_ten_times_the_tasks(spark):
+    def tasks_per_shuffle(count: int) -> list[int]:
+        time = moment(START) + F.lit(MINUTE) * F.col("id")
+        points = spark.range(count).select(F.col("id") % 9, time, F.col("id") % 2)
+        runs = find_runs(points.toDF("key", "event_timestamp", "value"), ["key"], "value", {})
+        return [int(n) for n in re.findall(r"Exchange hashpartitioning.*?, (\d+)\)", plan_of(runs))]
+
+    few, many = tasks_per_shuffle(10**8), tasks_per_shuffle(10**9)
+    assert len(few) == len(many) == 2
+    assert min(many) > 9 * max(few)
+
+
 def test_episodes(spark):
     series = random_series(3)
     episodes = find_episodes(points_of(spark, series), ["key"], 90 * MINUTE, {"points": F.sum})

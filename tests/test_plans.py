@@ -13,10 +13,12 @@ from fieldlake.catalogue import named_queries
 from fieldlake.operators.admission import file_violations, typed_records
 from fieldlake.operators.forecasts import issued_values
 from fieldlake.operators.joins import join_summary
+from fieldlake.plans.forecast import load_responses
 from fieldlake.plans.trusted import raw_to_trusted, refresh_touched
 from fieldlake.session import temporary_defaults
 from fieldlake.sources.folders import Scratch, Staging, shared_folder
 from fieldlake.sources.snapshot import Snapshot, warehouse_source
+from fieldlake.sources.tables import Table
 from fieldlake.weather.history import with_known_forecast
 from tests.compare import plan_of
 from tests.rows import CLOCK, START, at, element, frame, raw_frame, reading, response, values
@@ -155,6 +157,29 @@ def test_a_late_reading_rewrites_one_hour_of_its_day(spark, warehouse):
     assert values(warehouse.trusted.read(), "air_temperature_c") == [20] * 23 + [30]
 
 
+def test_a_forecast_load_parses_the_responses_once(spark, scratch, warehouse, monkeypatch):
+    fetches = [response(number, [element(temp=number)]) for number in (1, 2, 1, 2)]
+    responses = scratch.save(frame(spark, "forecast_responses", [*fetches, response(3, None)]))
+    plans = []
+
+    def recording(step):
+        def record_and_run(owner, rows, *others):
+            if rows.sparkSession is spark:
+                plans.append(plan_of(rows))
+            return step(owner, rows, *others)
+
+        return record_and_run
+
+    steps = {"save": Scratch, "pass_through": Staging, "append": Table, "slices_of": Table}
+    for name, owner in steps.items():
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    load_responses(responses, warehouse.forecast, warehouse.forecast_log)
+
+    assert sum("parseJson" in text for text in plans) == 1
+    assert values(warehouse.forecast.read(), "temperature_c") == [2]
+    assert values(warehouse.forecast_log.read(), "outcome") == ["loaded", "loaded", "refused"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     with Scratch(spark) as scratch:
